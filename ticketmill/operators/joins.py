@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from ticketmill import settings
+from ticketmill.functions.columns import named
 from ticketmill.operators.sizes import estimated_bytes, fits_broadcast
 from ticketmill.operators.skew import HotKeys
 
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 MAX_SALTS = 4096
 
 BYTES_PER_KEY = 8
 
 
-def is_small_dimension(dimension: DataFrame) -> bool:
-    return estimated_bytes(dimension) <= settings.dimension_limit(dimension.sparkSession)
+def is_small_dimension(dimension: DataFrame, copies: int = 1) -> bool:
+    """Whether that many ``copies`` of a configuration table may be broadcast."""
+    return copies * estimated_bytes(dimension) <= settings.dimension_limit(dimension.sparkSession)
 
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -53,7 +55,7 @@ def lookup(
     # A retried task reads the same partition again, so its rows get the same salts. The partition
     # number separates rows that are exact copies of each other.
     cheap = [f.name for f in rows.schema if isinstance(f.dataType, NumericType | TimestampNTZType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *cheap), F.lit(salts))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *cheap), F.lit(salts)).cast("int")
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -68,27 +70,35 @@ class KeySet:
     """
 
     def __init__(self, ids: DataFrame):
-        self.ids = ids
+        self._ids = ids
 
-    @cached_property
+    @property
     def size(self) -> int:
-        return self.ids.count()
+        return self._summary["size"]
 
     @cached_property
     def is_small(self) -> bool:
-        limit = settings.broadcast_limit(self.ids.sparkSession)
-        return limit > 0 and (fits_broadcast(self.ids) or self.size * BYTES_PER_KEY <= limit)
+        limit = settings.broadcast_limit(self._ids.sparkSession)
+        return limit > 0 and (fits_broadcast(self._ids) or self.size * BYTES_PER_KEY <= limit)
 
     def keep(self, rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
-        """The rows whose ``key`` is one of the ids."""
-        return self._filter(rows, key, "left_semi", hot)
+        """Exactly the rows whose ``key`` is one of the ids."""
+        ids = self._ids.toDF(key)
+        if self.is_small:
+            return rows.join(F.broadcast(ids), key, "left_semi")
+        return lookup(rows, ids, key, "left_semi", hot)
 
-    def discard(self, rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
-        """The rows whose ``key`` is none of the ids."""
-        return self._filter(rows, key, "left_anti", hot)
+    def prefilter(self, rows: DataFrame, key: str) -> DataFrame:
+        """Ahead of a join, drop as many rows of other ids as can be dropped without a shuffle.
 
-    def _filter(self, rows: DataFrame, key: str, how: str, hot: HotKeys | None) -> DataFrame:
-        ids = self.ids.toDF(key)
-        if self.is_small:
-            return rows.join(F.broadcast(ids), key, how).select(rows.columns)
-        return lookup(rows, ids, key, how, hot).select(rows.columns)
+        The range of the ids reaches the scan, which skips the files that lie outside it.
+        """
+        if fits_broadcast(rows):
+            return rows
+        rows = rows.where(F.col(key).between(self._summary["low"], self._summary["high"]))
+        return self.keep(rows, key) if self.is_small else rows
+
+    @cached_property
+    def _summary(self) -> Row:
+        figures = named(size="count(*)", low="min(id)", high="max(id)")
+        return self._ids.toDF("id").agg(*figures).first()

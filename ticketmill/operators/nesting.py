@@ -7,60 +7,133 @@ a list never depends on partitioning or arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.ordered import position, scan_in_order
+from ticketmill import settings
+from ticketmill.operators.frames import union_all
+from ticketmill.operators.ordered import SLICE, position, scan_in_order, slice_in_order
+from ticketmill.operators.sizes import row_bytes
 from ticketmill.operators.skew import HotKeys
+from ticketmill.parallel import run_together
 
 LIST_INDEX = "list_idx"
+LIST_OFFSET = "list_offset"
 PLAIN_VALUE = "value"
 
 
-def sorted_list(*fields: str) -> Column:
-    """Aggregate ``fields`` into an ordered list that keeps repeats and nulls.
+class ListTooLarge(ValueError):
+    """A key has more children than one row can hold."""
 
-    ``collect_list`` skips null values, so even a plain value travels inside a struct.
-    """
-    elements = F.sort_array(F.collect_list(F.struct(*fields)))
-    return elements[PLAIN_VALUE] if fields == (PLAIN_VALUE,) else elements
-
-
-def collect_lists(children: DataFrame, key: str, name: str) -> DataFrame:
-    """One row per key with its list, called ``name``."""
-    return children.groupBy(key).agg(sorted_list(*_fields(children, key)).alias(name))
 
+def collect_lists(
+    children: DataFrame, key: str, name: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """One row per key with its list, called ``name``. Repeats and nulls are kept.
 
-def nest(parent: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
+    Children that carry a ``list_idx`` are put in that order. The children of hot keys are sorted
+    and packed by many tasks, which leaves one task only to string the pieces together; their size
+    is checked first, so that no task is handed a list that cannot exist.
+    """
+    order = [column for column in children.columns if column != key]
+    order.sort(key=lambda column: column != LIST_INDEX)
+    hot = (hot or HotKeys.probe(children, key)).without_null()
+    if not hot.values:
+        return children.groupBy(key).agg(_elements(_sorted(*order), order).alias(name))
+
+    heavy = children.where(hot.contains(key))
+    _check_size(heavy, key, name)
+    long_pieces = slice_in_order(heavy, [key, *order]).groupBy(key, SLICE).agg(_sorted(*order))
+    single_pieces = children.where(~hot.contains(key)).select(
+        key, F.lit(0).alias(SLICE), F.array(F.struct(*order)).alias("piece")
+    )
+    whole = F.flatten(_sorted(SLICE, "piece")["piece"])
+    return single_pieces.union(long_pieces).groupBy(key).agg(_elements(whole, order).alias(name))
+
+
+def nest(
+    parent: DataFrame,
+    key: str,
+    children: Mapping[str, DataFrame],
+    hot: Mapping[str, HotKeys] | None = None,
+) -> DataFrame:
     """Add one list per kind of children to ``parent``; null, not empty, where there are none.
 
     Children are aggregated before they are joined. The joins are therefore one to one, never
     multiply the lists with each other, and all use the partitioning of the aggregations.
     """
-    for name, rows in children.items():
-        parent = parent.join(collect_lists(rows, key, name), key, "left")
+
+    def collect(name: str) -> DataFrame:
+        return collect_lists(children[name], key, name, hot[name] if hot else None)
+
+    for lists in run_together(parent.sparkSession, collect, children).values():
+        parent = parent.join(lists, key, "left")
     return parent
 
 
-def number_elements(children: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
-    """Give each child the position it has in its list, without ever building that list."""
-    fields = _fields(children, key)
-    numbered = scan_in_order(children, [key], fields, {LIST_INDEX: position()}, hot)
-    return numbered.select(key, LIST_INDEX, *fields)
+def number_elements(
+    children: DataFrame, key: str, hot: HotKeys | None = None, parents: DataFrame | None = None
+) -> DataFrame:
+    """Give each child the position it has in its list, without ever building that list.
 
+    With ``parents``, only their children are kept, and get the parent's other columns.
+    """
+    fields = [column for column in children.columns if column != key]
+    inherited = [] if parents is None else parents.drop(key).columns
+    scans = {LIST_INDEX: position()}
+    numbered = scan_in_order(children, [key], fields, scans, hot, parents=parents)
+    return numbered.select(key, F.col(LIST_INDEX).cast("int"), *fields, *inherited)
 
-def renest(parent: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
-    """Like :func:`nest` for numbered children: their stored positions decide the order."""
-    for name, rows in children.items():
-        fields = _fields(rows.drop(LIST_INDEX), key)
-        element = F.col(PLAIN_VALUE) if fields == [PLAIN_VALUE] else F.struct(*fields)
-        placed = rows.select(key, LIST_INDEX, element.alias("element"))
-        lists = placed.groupBy(key).agg(sorted_list(LIST_INDEX, "element")["element"].alias(name))
-        parent = parent.join(lists, key, "left")
-    return parent
 
+def nest_in_pages(
+    parent: DataFrame, key: str, numbered: Mapping[str, DataFrame], page_size: int
+) -> DataFrame:
+    """Like :func:`nest` for numbered children, but no list is longer than ``page_size``.
 
-def _fields(children: DataFrame, key: str) -> list[str]:
-    return [column for column in children.columns if column != key]
+    Longer lists continue in further rows, which hold nothing else of the parent but its key.
+    ``list_offset`` is the position at which a row's lists start, so 0 marks the parent's own row.
+    """
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    offset = F.col(LIST_INDEX) - F.col(LIST_INDEX) % page_size
+    parts = [parent.select(key, F.lit(0).alias(LIST_OFFSET), F.struct("*").alias("_parent"))]
+    lists = []
+    for name, rows in numbered.items():
+        order = [LIST_INDEX, *rows.drop(key, LIST_INDEX).columns]
+        parts.append(rows.select(key, offset.alias(LIST_OFFSET), F.struct(*order).alias(name)))
+        elements = _elements(F.sort_array(F.collect_list(name)), order)
+        lists.append(F.when(F.count(name) > 0, elements).alias(name))
+    pages = (
+        union_all(parts)
+        .groupBy(key, LIST_OFFSET)
+        .agg(F.first("_parent", ignorenulls=True).alias("_parent"), *lists)
+    )
+    own = [F.col("_parent")[column].alias(column) for column in parent.drop(key).columns]
+    return pages.select(key, LIST_OFFSET, *own, *numbered)
+
+
+def _sorted(*fields: str) -> Column:
+    """``collect_list`` skips null values, so even a lone field travels inside a struct."""
+    return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
+def _elements(structs: Column, order: Sequence[str]) -> Column:
+    """Sorted structs of the columns ``order`` as the list that readers get."""
+    fields = [column for column in order if column != LIST_INDEX]
+    if fields == [PLAIN_VALUE]:
+        return structs[PLAIN_VALUE]
+    if LIST_INDEX not in order:
+        return structs
+    return F.transform(structs, lambda row: F.struct(*[row[name].alias(name) for name in fields]))
+
+
+def _check_size(children: DataFrame, key: str, name: str) -> None:
+    sizes = children.groupBy(key).agg(F.sum(row_bytes(children.drop(key))).alias("bytes"))
+    excess = sizes.where(F.col("bytes") > settings.list_limit(children.sparkSession)).first()
+    if excess:
+        raise ListTooLarge(
+            f"list {name} of {key} {excess[key]} takes {excess['bytes']} bytes, more than "
+            f"{settings.LIST_LIMIT} allows in one row; export it in pages or as flat tables"
+        )

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketmill import settings
-from ticketmill.operators.joins import lookup
 from ticketmill.operators.skew import HotKeys
 from ticketmill.storage import materialize
 
+SLICE = "_slice"
 SLICES_PER_PARTITION = 3
 
 
@@ -36,13 +36,23 @@ class Scan:
     sliced: Callable[[Column, WindowSpec], Column]
 
 
-def position(start: int = 0) -> Scan:
-    """The row's number within its group."""
+def position() -> Scan:
+    """The number of rows before this one in its group."""
     return Scan(
-        whole=lambda group: F.row_number().over(group) + (start - 1),
+        whole=lambda group: F.row_number().over(group).cast("bigint") - 1,
         summary=lambda _: F.count("*"),
         handover=lambda size, slices: F.sum(size).over(_so_far(slices)) - size,
-        sliced=lambda before, rows: (before + F.row_number().over(rows) + (start - 1)).cast("int"),
+        sliced=lambda before, rows: before + F.row_number().over(rows) - 1,
+    )
+
+
+def group_size() -> Scan:
+    """The number of rows in the whole group."""
+    return Scan(
+        whole=lambda group: F.count("*").over(_entire(group)),
+        summary=lambda _: F.count("*"),
+        handover=lambda size, slices: F.sum(size).over(_entire(slices)),
+        sliced=lambda size, _: size,
     )
 
 
@@ -82,52 +92,71 @@ def scan_in_order(
     order: Sequence[str],
     scans: dict[str, Scan],
     hot: HotKeys | None = None,
+    *,
+    parents: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add one column per scan, computed over the groups of ``keys`` in ascending ``order``.
 
     Nulls sort first. Keys must not be null, and rows that tie in ``order`` must agree in the
-    scanned columns. ``hot`` holds values of the first key. Without hot keys the result stays
-    partitioned by that key, so a later join or aggregation on it needs no shuffle.
+    scanned columns. ``hot`` holds values of the first key.
+
+    Two steps can share the window's shuffle: an inner join with ``parents``, which has one row
+    per value of the first key, and the removal of repeated rows.
     """
-    hot = (hot or HotKeys.probe(rows, keys[0])).without_null()
+    key = keys[0]
+    hot = (hot or HotKeys.probe(rows, key)).without_null()
+
+    ordinary = rows.where(~hot.contains(key)) if hot.values else rows
+    if parents is not None:
+        ordinary = ordinary.join(parents, key)
+    if distinct:
+        ordinary = ordinary.repartition(key).distinct()
+    group = Window.partitionBy(*keys).orderBy(*order)
+    ordinary = ordinary.withColumns({name: scan.whole(group) for name, scan in scans.items()})
     if not hot.values:
-        return _scan_whole(rows, keys, order, scans)
-    is_hot = hot.contains(keys[0])
-    ordinary = _scan_whole(rows.where(~is_hot), keys, order, scans)
-    return ordinary.unionByName(_scan_sliced(rows.where(is_hot), keys, order, scans))
+        return ordinary
 
+    heavy = rows.where(hot.contains(key))
+    if parents is not None:
+        # One row per hot key, and the number of hot keys is bounded.
+        heavy = heavy.join(F.broadcast(parents.where(hot.contains(key))), key)
+    if distinct:
+        heavy = heavy.distinct()
+    return ordinary.unionByName(_scan_sliced(heavy, keys, order, scans))
 
-def _scan_whole(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
-) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    placed = rows.repartition(keys[0]) if len(keys) > 1 else rows
-    return placed.withColumns({name: scan.whole(group) for name, scan in scans.items()})
 
+def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut ``rows`` into slices of equal size, numbered in ``SLICE`` in ascending ``order``.
 
-def _scan_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
-) -> DataFrame:
-    # The input partition breaks ties, so that even a run of identical rows can be cut. The slices
-    # are stored because their bounds come from a sample and both readers must see the same ones.
+    The input partition breaks ties, so that even a run of identical rows can be cut.
+    """
     count = SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
-    slices = materialize(
+    return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(count, *keys, *order, "_origin")
-        .select(*rows.columns, F.spark_partition_id().alias("_part"))
-        .withColumn("_slice", F.struct(*keys, "_part"))
+        .repartitionByRange(count, *order, "_origin")
+        .select(*rows.columns, F.spark_partition_id().alias(SLICE))
     )
+
+
+def _scan_sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    # The slices are stored because their bounds come from a sample, and both of their readers
+    # must see the same ones.
+    slices = materialize(slice_in_order(rows, [*keys, *order]))
     sort_key = F.struct(*order)
-    summaries = slices.groupBy(*keys, "_part").agg(
+    summaries = slices.groupBy(*keys, SLICE).agg(
         *[scan.summary(sort_key).alias(name) for name, scan in scans.items()]
     )
-    across = Window.partitionBy(*keys).orderBy("_part")
+    across = Window.partitionBy(*keys).orderBy(SLICE)
     handovers = summaries.select(
-        F.struct(*keys, "_part").alias("_slice"),
+        *keys,
+        SLICE,
         *[scan.handover(F.col(name), across).alias(f"_{name}") for name, scan in scans.items()],
     )
-    within = Window.partitionBy("_slice").orderBy(*order)
-    return lookup(slices, handovers, "_slice", "inner", HotKeys.of()).select(
+    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    return slices.join(handovers, [*keys, SLICE]).select(
         *rows.columns,
         *[scan.sliced(F.col(f"_{name}"), within).alias(name) for name, scan in scans.items()],
     )

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticketmill import settings
+from ticketmill.functions.columns import quoted
+
+BYTES_PER_FIELD = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,6 +27,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.broadcast_limit(rows.sparkSession)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of the flat ``rows`` takes."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return text_bytes(*texts) + BYTES_PER_FIELD * (len(rows.columns) + 2)
+
+
+def text_bytes(*columns: str) -> Column:
+    """The summed UTF-8 length of text columns; null counts 0."""
+    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in columns]
+    return F.expr(" + ".join(["0L", *lengths]))
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 

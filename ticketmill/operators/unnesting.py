@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from ticketmill.functions.columns import quoted
 from ticketmill.functions.text import json_text
-from ticketmill.operators.nesting import LIST_INDEX, PLAIN_VALUE
+from ticketmill.operators.nesting import LIST_INDEX, LIST_OFFSET, PLAIN_VALUE
 
 SEPARATOR = "__"
 MAX_NESTING = 2
@@ -28,9 +29,13 @@ def unnest(
     levels above, then ``<list>_idx`` for each enclosing list, then their own ``list_idx`` from 0.
     Null and empty lists give no rows. Structs become ``<struct>__<field>`` columns. Maps, and lists
     below the limit, stay in their row as JSON text. No step shuffles.
+
+    Documents in pages, recognised by their ``list_offset``, give the same tables as whole ones.
     """
     if max_nesting < 0:
         raise ValueError("max_nesting must not be negative")
+    if LIST_OFFSET in documents.columns and not max_nesting:
+        raise ValueError("lists in pages need child tables, so max_nesting must be at least 1")
     if max_nesting and not set(keys) & set(documents.columns):
         raise ValueError(f"child rows need a key, but the documents have none of {list(keys)}")
     return dict(_tables(documents, table, keys, {}, max_nesting))
@@ -49,14 +54,20 @@ def _tables(
                 flat.append(json_text(value, data_type).alias(name))
             else:
                 flat.append(value.alias(name))
-    yield table, rows.select(*flat)
+    paged = not indexes and LIST_OFFSET in rows.columns
+    own = rows.select(*flat)
+    yield table, own.where(f"{LIST_OFFSET} = 0").drop(LIST_OFFSET) if paged else own
 
     inherited = {key: key for key in keys if key in rows.columns} | indexes
     link = [_column(source).alias(name) for source, name in inherited.items()]
-    taken = [*inherited.values(), LIST_INDEX]
+    start = (F.col(LIST_OFFSET) if paged else F.lit(0)).alias("_start")
     for name, value, element_type in lists:
-        exploded = rows.select(*link, F.posexplode(value).alias(LIST_INDEX, "_element"))
-        children = exploded.select(*map(_column, taken), *_members(name, element_type, taken))
+        exploded = rows.select(*link, start, F.posexplode(value).alias("_index", "_element"))
+        children = exploded.select(
+            *map(_column, inherited.values()),
+            F.expr(f"_start + _index AS {LIST_INDEX}"),
+            *_members(name, element_type, taken=[*inherited.values(), LIST_INDEX]),
+        )
         below = {index: index for index in indexes.values()} | {LIST_INDEX: f"{name}_idx"}
         yield from _tables(children, child_table_name(table, name), keys, below, levels - 1)
 
@@ -73,7 +84,9 @@ def _members(list_name: str, element_type: DataType, taken: Sequence[str]) -> li
     ]
 
 
-def _leaves(name: str, value: Column, data_type: DataType) -> Iterator[tuple[str, Column, DataType]]:
+def _leaves(
+    name: str, value: Column, data_type: DataType
+) -> Iterator[tuple[str, Column, DataType]]:
     if isinstance(data_type, StructType):
         for field in data_type:
             yield from _leaves(f"{name}{SEPARATOR}{field.name}", value[field.name], field.dataType)
@@ -82,4 +95,4 @@ def _leaves(name: str, value: Column, data_type: DataType) -> Iterator[tuple[str
 
 
 def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))

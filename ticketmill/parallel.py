@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side, so that one job's last tasks don't idle the cluster."""
+"""Submit independent Spark jobs side by side, so that one job's tail doesn't idle the cluster."""
 
 from __future__ import annotations
 
@@ -17,8 +17,10 @@ MAX_CONCURRENT_JOBS = 8
 
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """``action`` on every item, in the caller's job group. Raises only once all have ended."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+    return {item: future.result() for item, future in futures.items()}

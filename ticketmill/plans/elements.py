@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.text import number_text, time_text
+from ticketmill.operators.sizes import fits_broadcast
+from ticketmill.operators.skew import HotKeys
 from ticketmill.plans.lookups import edits, field_values, with_edit, with_option, with_user_name
 from ticketmill.sources.tracker import Tracker
 
@@ -50,11 +52,17 @@ def value_text() -> Column:
 
 def changes_by_group(tracker: Tracker) -> DataFrame:
     """:func:`changes` with ``group_id``, the edit that each belongs to."""
-    hot_authors = tracker.hot("changegroup", "author")
-    groups = with_user_name(edits(tracker), tracker, "author", "auteur", hot_authors)
-    return with_edit(tracker["changeitem"], tracker, groups).selectExpr(
-        "id", "groupid AS group_id", "time AS date", "auteur", *CHANGE_FIELDS
-    )
+
+    def with_author(rows: DataFrame) -> DataFrame:
+        hot_authors = tracker.hot("changegroup", "author")
+        return with_user_name(rows, tracker, "author", "auteur", hot_authors)
+
+    # Where naming the authors takes a shuffle, the groups make it without their items.
+    if fits_broadcast(tracker["app_user"]):
+        rows = with_author(with_edit(tracker["changeitem"], tracker, edits(tracker)))
+    else:
+        rows = with_edit(tracker["changeitem"], tracker, with_author(edits(tracker)))
+    return rows.selectExpr("id", "groupid AS group_id", "time AS date", "auteur", *CHANGE_FIELDS)
 
 
 def changes(tracker: Tracker) -> DataFrame:
@@ -75,10 +83,11 @@ LISTS = {
 }
 
 
-def all_elements(tracker: Tracker) -> dict[str, DataFrame]:
-    """The elements of every list, by the list's name. Rows without an issue id are left out."""
-    return {name: elements_of(tracker, name) for name in LISTS}
-
-
 def elements_of(tracker: Tracker, list_name: str) -> DataFrame:
+    """The elements of one list. Rows without an issue id are left out."""
     return LISTS[list_name].elements(tracker).where("id IS NOT NULL")
+
+
+def long_lists(tracker: Tracker, list_name: str) -> HotKeys:
+    """The issues on which this list has too many elements for one task."""
+    return tracker.hot_issues(LISTS[list_name].source_table)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ticketmill import defaults
 from ticketmill.functions.text import json_text
-from ticketmill.operators.joins import KeySet, join_dimension
+from ticketmill.operators.joins import join_dimension
 from ticketmill.operators.nesting import nest
-from ticketmill.plans.elements import LISTS, all_elements
+from ticketmill.parallel import run_together
+from ticketmill.plans.elements import LISTS, elements_of, long_lists
 from ticketmill.plans.lookups import (
     constants,
     issues_in_projects,
@@ -19,7 +20,7 @@ from ticketmill.plans.lookups import (
     with_constant,
     with_user_roles,
 )
-from ticketmill.sources.tracker import Source, Tracker, open_tracker
+from ticketmill.sources.tracker import Source, Tracker, TrackerPart, open_tracker
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +60,11 @@ def check_project_key(project_key: str | None) -> str:
     return project_key
 
 
-def project_issues(tracker: Tracker, project_key: str) -> DataFrame:
-    """The issues of the project with exactly this key; none if there is no such project."""
+def one_project(tracker: Tracker, project_key: str) -> TrackerPart:
+    """The rows of the project with exactly this key; none if there is no such project."""
     check_project_key(project_key)
     project = project_codes(tracker).where(F.col("project_code") == project_key)
-    return join_dimension(tracker["issue"], project, "project", "left_semi")
+    return TrackerPart(tracker, join_dimension(tracker["issue"], project, "project", "left_semi"))
 
 
 def parent_rows(tracker: Tracker) -> DataFrame:
@@ -88,9 +89,15 @@ def parent_rows(tracker: Tracker) -> DataFrame:
     return rows.selectExpr(*[f"{source} AS {name}" for name, source in PARENT_COLUMNS.items()])
 
 
+def with_lists(issues: DataFrame, tracker: Tracker) -> DataFrame:
+    """Add the four lists to rows that have an issue's ``id``."""
+    elements = run_together(tracker.spark, lambda name: elements_of(tracker, name), LISTS)
+    return nest(issues, "id", elements, {name: long_lists(tracker, name) for name in LISTS})
+
+
 def nested_rows(tracker: Tracker) -> DataFrame:
     """All 26 columns of every issue whose project exists."""
-    return nest(parent_rows(tracker), "id", all_elements(tracker))
+    return with_lists(parent_rows(tracker), tracker)
 
 
 def issue_export(
@@ -102,12 +109,12 @@ def issue_export(
     in one row; the flat tables and the paged export have no such limit.
     """
     check_project_key(project_key)
-    tracker = open_tracker(spark, source)
-    issues = project_issues(tracker, project_key)
-    ids = KeySet(issues.select("id"))
-    export = nested_rows(tracker.part(issues, ids))
-    # Every lookup key is unique, so the export has exactly one row per selected issue.
-    log.info("Project %s: %d columns, %d rows extracted", project_key, len(export.columns), ids.size)
+    project = one_project(open_tracker(spark, source), project_key)
+    export = nested_rows(project)
+    if log.isEnabledFor(logging.INFO):
+        # Every lookup key is unique, so the export has exactly one row per selected issue.
+        columns, rows = len(export.columns), project.ids.size
+        log.info("Project %s: %d columns, %d rows extracted", project_key, columns, rows)
     return export
 
 
@@ -124,7 +131,7 @@ def issues_parent_table(spark: SparkSession, source: Source) -> DataFrame:
 def issue_lists_as_json(spark: SparkSession, source: Source) -> DataFrame:
     """Each issue's lists as JSON text for warehouses with JSON columns; equal data, equal text."""
     tracker = open_tracker(spark, source)
-    nested = nest(issues_in_projects(tracker).select("id"), "id", all_elements(tracker))
+    nested = with_lists(issues_in_projects(tracker).select("id"), tracker)
     return nested.select(
         "id", *[json_text(F.col(name), nested.schema[name].dataType).alias(name) for name in LISTS]
     )

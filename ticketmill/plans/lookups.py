@@ -27,6 +27,15 @@ def with_project_code(rows: DataFrame, tracker: Tracker) -> DataFrame:
     return join_dimension(rows, project_codes(tracker), "project", "inner")
 
 
+def with_issue(rows: DataFrame, tracker: Tracker, table: str, *columns: str) -> DataFrame:
+    """Add ``columns`` of their issue to rows of child table ``table``; drop those without one.
+
+    The rows hold the issue's id in ``id``. ``columns`` are SQL expressions.
+    """
+    issues = tracker["issue"].selectExpr("id", *columns)
+    return lookup(rows, issues, "id", "inner", tracker.hot_issues(table))
+
+
 def with_constant(
     rows: DataFrame, tracker: Tracker, kind: str, name: str, key: str | None = None
 ) -> DataFrame:

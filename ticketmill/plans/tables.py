@@ -1,23 +1,23 @@
 """The flat export: a parent table and one child table per list.
 
 These are the tables that unnesting the nested export would give, built straight from the child
-rows. No list is ever assembled, so an issue may have any number of elements.
+rows. No whole list is ever assembled, so an issue may have any number of elements.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.operators.joins import lookup
-from ticketmill.operators.nesting import number_elements
+from ticketmill.operators.nesting import nest_in_pages, number_elements
 from ticketmill.operators.unnesting import child_table_name
 from ticketmill.parallel import run_together
-from ticketmill.plans.elements import LISTS, elements_of
-from ticketmill.plans.export import parent_rows, project_issues
+from ticketmill.plans.elements import LISTS, elements_of, long_lists
+from ticketmill.plans.export import one_project, parent_rows
 from ticketmill.plans.lookups import issues_in_projects
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
 
 PARENT_TABLE = "issues"
+PAGE_SIZE = 200
 
 
 def table_names(table: str = PARENT_TABLE) -> list[str]:
@@ -31,26 +31,34 @@ def child_rows(tracker: Tracker, list_name: str, issues: DataFrame | None = None
     If given, ``issues`` names the ids to keep. Its other columns are added to the rows, in the
     same shuffle that numbers them.
     """
-    hot = tracker.hot_issues(LISTS[list_name].source_table)
     elements = elements_of(tracker, list_name)
-    if issues is not None:
-        elements = lookup(elements, issues, "id", "inner", hot)
-    return number_elements(elements, "id", hot)
+    return number_elements(elements, "id", long_lists(tracker, list_name), issues)
+
+
+def all_child_rows(tracker: Tracker, issues: DataFrame | None = None) -> dict[str, DataFrame]:
+    """:func:`child_rows` of every list, by the list's name."""
+    return run_together(tracker.spark, lambda name: child_rows(tracker, name, issues), LISTS)
 
 
 def project_tables(
     tracker: Tracker, project_key: str, table: str = PARENT_TABLE
 ) -> dict[str, DataFrame]:
     """The five tables of one project, by name."""
-    project = tracker.part(project_issues(tracker, project_key))
-    children = run_together(tracker.spark, lambda name: child_rows(project, name), LISTS)
-    return dict(zip(table_names(table), [parent_rows(project), *children], strict=True))
+    project = one_project(tracker, project_key)
+    return by_table_name(table, parent_rows(project), all_child_rows(project))
 
 
 def all_project_tables(tracker: Tracker, table: str = PARENT_TABLE) -> dict[str, DataFrame]:
     """The five tables of all projects together, by name."""
-    children = run_together(tracker.spark, lambda name: _child_table(tracker, name), LISTS)
-    return dict(zip(table_names(table), [parent_rows(tracker), *children], strict=True))
+    children = all_child_rows(tracker, _exported_ids(tracker))
+    return by_table_name(table, parent_rows(tracker), children)
+
+
+def by_table_name(
+    table: str, parent: DataFrame, children: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    named = {child_table_name(table, name): rows for name, rows in children.items()}
+    return {table: parent} | named
 
 
 def child_labels(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,5 +81,22 @@ def child_changelog(spark: SparkSession, source: Source) -> DataFrame:
     return _child_table(open_tracker(spark, source), "changelog")
 
 
+def issue_export_paged(
+    spark: SparkSession, source: Source, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The nested export of all projects for targets that limit the size of a row.
+
+    An issue's own row has ``list_offset`` 0 and the first ``page_size`` elements of each list.
+    Longer lists continue in further rows with the same id, so nothing is cut off.
+    """
+    tracker = open_tracker(spark, source)
+    children = all_child_rows(tracker, _exported_ids(tracker))
+    return nest_in_pages(parent_rows(tracker), "id", children, page_size)
+
+
 def _child_table(tracker: Tracker, list_name: str) -> DataFrame:
-    return child_rows(tracker, list_name, issues_in_projects(tracker).select("id"))
+    return child_rows(tracker, list_name, _exported_ids(tracker))
+
+
+def _exported_ids(tracker: Tracker) -> DataFrame:
+    return issues_in_projects(tracker).select("id")

@@ -16,13 +16,9 @@ from ticketmill.sources.schemas import ISSUE_COLUMNS, SCHEMAS
 class Tracker:
     """Tables by name, opened on first use, and what is known about their hot keys."""
 
-    def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], whole: Tracker | None = None
-    ):
-        """``whole`` is the tracker that this one is a part of; its hot keys hold for the part."""
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
         self.spark = spark
         self._read = cache(read)
-        self._whole = whole
         self._hot: dict[tuple[str, str], HotKeys] = {}
 
     @classmethod
@@ -30,7 +26,7 @@ class Tracker:
         """Read ``<folder>/<table>.parquet``, a file or a folder, with the declared schemas."""
 
         def read(table: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+            return spark.read.load(f"{folder}/{table}.parquet", "parquet", SCHEMAS[table])
 
         return cls(spark, read)
 
@@ -41,39 +37,56 @@ class Tracker:
         """The same tracker with some tables swapped, such as one batch of a stream."""
         return Tracker(self.spark, lambda table: tables[table] if table in tables else self[table])
 
-    def part(self, issues: DataFrame, ids: KeySet | None = None) -> Tracker:
-        """Only ``issues`` and their child rows, cut down before anything else is done to them."""
-        ids = ids or KeySet(issues.select("id"))
-
-        def read(table: str) -> DataFrame:
-            if table == "issue":
-                return issues
-            if table in ISSUE_COLUMNS:
-                return ids.keep(self[table], ISSUE_COLUMNS[table], self.hot_issues(table))
-            return self[table]
-
-        return Tracker(self.spark, read, whole=self)
-
     def hot(self, table: str, column: str) -> HotKeys:
         """The values of a column that hold too many of the table's rows for one task."""
-        if self._whole:
-            return self._whole.hot(table, column)
         return self._hot.setdefault((table, column), HotKeys.probe(self[table], column))
 
     def hot_issues(self, table: str) -> HotKeys:
         """The issues that own too many rows of a child table for one task."""
         if table != "changeitem":
             return self.hot(table, ISSUE_COLUMNS[table])
-        if self._whole:
-            return self._whole.hot_issues(table)
 
         def with_issue(items: DataFrame) -> DataFrame:
-            return items.join(self["changegroup"].withColumnRenamed("id", "groupid"), "groupid")
+            groups = self["changegroup"].selectExpr("id AS groupid", "issueid")
+            return items.join(groups, "groupid")
 
         probe = HotKeys.probe(self[table], "issueid", through=with_issue)
         return self._hot.setdefault((table, "issueid"), probe)
 
 
+class TrackerPart(Tracker):
+    """Some issues and only their child rows, cut down before anything else is done to them."""
+
+    def __init__(self, whole: Tracker, issues: DataFrame, ids: KeySet | None = None):
+        super().__init__(whole.spark, self._cut)
+        self.ids = ids or KeySet(issues.select("id"))
+        self._whole = whole
+        self._issues = issues
+
+    @classmethod
+    def of_ids(cls, whole: Tracker, ids: DataFrame) -> TrackerPart:
+        """The part with the issues whose id is in this single column of distinct ids."""
+        keys = KeySet(ids)
+        return cls(whole, keys.keep(whole["issue"], "id", HotKeys.of()), keys)
+
+    def hot(self, table: str, column: str) -> HotKeys:
+        return self._whole.hot(table, column)
+
+    def hot_issues(self, table: str) -> HotKeys:
+        return self._whole.hot_issues(table)
+
+    def _cut(self, table: str) -> DataFrame:
+        if table == "issue":
+            return self._issues
+        rows = self._whole[table]
+        if table in ISSUE_COLUMNS:
+            return self.ids.keep(rows, ISSUE_COLUMNS[table], self.hot_issues(table))
+        if table == "changeitem":
+            # Items are only ever read through their group, so a few others may stay.
+            return KeySet(self["changegroup"].select("id")).prefilter(rows, "groupid")
+        return rows
+
+
 Source = Tracker | str | PathLike
 
 

@@ -1,15 +1,20 @@
 """Working folders on storage that every executor can reach.
 
-Intermediate results are written as Parquet under ``spark.checkpoint.dir``. Unlike cached or
-locally checkpointed blocks they survive the loss of an executor, and Spark knows their true size.
+Intermediate results are written as Parquet under ``spark.checkpoint.dir``. Unlike cached blocks
+they survive the loss of an executor, and Spark knows their true size.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -31,14 +36,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return qualified(spark, f"{shared_folder(spark)}/ticketmill/{purpose}-{uuid.uuid4().hex}")
 
 
+def versioned(location: str) -> str:
+    """A new path inside ``location``, named so that later ones sort after it."""
+    return f"{location}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The files go when the application ends."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    file_system, path = _open(spark, folder)
+    folder = new_folder(rows.sparkSession, "step")
+    stored = _store(rows, folder)
+    file_system, path = _open(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return stored
+
+
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows that meet ``condition``, from the same job."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS matches")))
+    return stored, seen.get["matches"]
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block, so that a long-running application piles nothing up."""
+    folder = new_folder(rows.sparkSession, "step")
+    file_system, path = _open(rows.sparkSession, folder)
+    try:
+        yield _store(rows, folder)
+    finally:
+        file_system.delete(path, True)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -47,36 +74,30 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def exists(spark: SparkSession, location: str) -> bool:
+def make_folder(spark: SparkSession, location: str) -> str:
     file_system, path = _open(spark, location)
-    return file_system.exists(path)
+    file_system.mkdirs(path)
+    return location
 
 
-def write_note(spark: SparkSession, location: str, text: str = "") -> None:
-    """Create a small text file that readers see either whole or not at all."""
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders directly inside ``location``; none if that doesn't exist."""
     file_system, path = _open(spark, location)
-    draft = path.suffix(".draft")
-    stream = file_system.create(draft, True)
-    try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
-    if not file_system.rename(draft, path):
-        raise OSError(f"could not create {location}")
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def read_note(spark: SparkSession, location: str) -> str | None:
-    """The text of a small file, or None if there is no such file."""
-    file_system, path = _open(spark, location)
-    if not file_system.exists(path):
-        return None
-    stream = file_system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
+def partition_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    """The folders that a partitioned write made in ``location``, by partition value as text."""
+    names = [name for name in subfolders(spark, location) if "=" in name]
+    return {unquote(name.partition("=")[2]): f"{location}/{name}" for name in names}
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _open(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
