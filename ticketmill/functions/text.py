@@ -50,6 +50,12 @@ def id_text(identifier: Column) -> Column:
     return identifier.cast("bigint").cast("string")
 
 
+def printed_id(text: Column) -> Column:
+    """The id that prints as exactly ``text``; null for '010', '10.0' and any other text."""
+    # A failed cast is slow, so only digits get that far.
+    return F.when(text.rlike(r"\A(0|-?[1-9][0-9]*)\z"), text.try_cast("bigint"))
+
+
 def json_text(value: Column, data_type: DataType) -> Column:
     """A list, struct or map as compact JSON that keeps null members and every microsecond."""
     return F.to_json(_with_iso_times(value, data_type), {"ignoreNullFields": "false"})

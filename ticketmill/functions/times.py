@@ -35,10 +35,6 @@ def hours_between(start: Column, end: Column) -> Column:
     return micros_between(start, end) / MICROS_PER_HOUR
 
 
-def month_start(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")
-
-
 def month_number(time: Column) -> Column:
     """Calendar months since year 0, so that consecutive months differ by one."""
     day = time.cast("date")
@@ -48,3 +44,8 @@ def month_number(time: Column) -> Column:
 def month_number_of(day: date) -> int:
     """:func:`month_number` of a Python date."""
     return day.year * 12 + day.month - 1
+
+
+def month_start(number: Column) -> Column:
+    """The first day of the month with this :func:`month_number`."""
+    return F.make_date(F.floor(number / 12), F.pmod(number, F.lit(12)) + 1, F.lit(1))

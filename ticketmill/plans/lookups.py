@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.text import id_text
+from ticketmill.operators.frames import union_all
 from ticketmill.operators.joins import join_dimension, lookup
 from ticketmill.operators.sizes import fits_broadcast
 from ticketmill.operators.skew import HotKeys
+from ticketmill.sources.schemas import SERVICE_ACCOUNT_PREFIX
 from ticketmill.sources.tracker import Tracker
 
 
@@ -53,6 +55,11 @@ def constants(tracker: Tracker, kind: str) -> DataFrame:
     return tracker["issue_constant"].where(F.col("kind") == kind)
 
 
+def or_none(column: str) -> Column:
+    """A text ``column`` that reports group by, with a placeholder instead of null."""
+    return F.coalesce(column, F.lit("(none)")).alias(column)
+
+
 def with_user_name(
     rows: DataFrame, tracker: Tracker, key: str, name: str, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -74,6 +81,11 @@ def with_user_roles(issues: DataFrame, tracker: Tracker, **roles: str) -> DataFr
     return named if directly else issues.join(named.drop(*roles), "id")
 
 
+def by_service_account() -> Column:
+    """Whether a row's ``author`` is a program; null without an author."""
+    return F.col("author").startswith(SERVICE_ACCOUNT_PREFIX)
+
+
 def with_option(values: DataFrame, tracker: Tracker, how: str = "left") -> DataFrame:
     """Add ``option_id`` and ``option`` to field values whose text is an option's id."""
     options = tracker["customfieldoption"].select(
@@ -101,6 +113,21 @@ def finite_number() -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def postings(tracker: Tracker) -> DataFrame:
+    """The comments without text: ``comment_id``, the issue's ``id``, ``author``, ``time``."""
+    return tracker["issue_action"].selectExpr(
+        "id AS comment_id", "issueid AS id", "author", "created AS time"
+    )
+
+
+def actions(tracker: Tracker, *issue_columns: str) -> DataFrame:
+    """``id``, ``author`` and ``time`` of the dated comments and edits on issues that exist."""
+    both = union_all([postings(tracker), edits(tracker)]).select("id", "author", "time")
+    issues = tracker["issue"].select("id", *issue_columns)
+    hot = tracker.hot_issues("issue_action") | tracker.hot_issues("changegroup")
+    return lookup(both.where("time IS NOT NULL"), issues, "id", "inner", hot)
+
+
 def edits(tracker: Tracker) -> DataFrame:
     """The change groups, named for joins: ``groupid``, the issue's ``id``, ``author``, ``time``."""
     return tracker["changegroup"].selectExpr(

@@ -1,0 +1,98 @@
+"""The tracker has no foreign keys, so check the links that the export follows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketmill.functions.columns import named
+from ticketmill.operators.frames import placeholders, union_all
+from ticketmill.sources.tracker import Source, Tracker, open_tracker
+
+CONSTANT_KINDS = ["issuetype", "issuestatus", "priority", "resolution"]
+
+# What is pointed to, a key column or a kind of constant, and the columns that point to it.
+LINKS = {
+    "project.id": ["issue.project"],
+    **{kind: [f"issue.{kind}"] for kind in CONSTANT_KINDS},
+    "security_level.id": ["issue.securitylevel"],
+    "app_user.user_key": [
+        "issue.creator",
+        "issue.reporter",
+        "issue.assignee",
+        "issue_action.author",
+        "changegroup.author",
+    ],
+    "issue.id": [
+        "issue_action.issueid",
+        "issue_label.issue",
+        "customfieldvalue.issue",
+        "changegroup.issueid",
+    ],
+    "customfield.id": ["customfieldvalue.customfield"],
+    "changegroup.id": ["changeitem.groupid"],
+}
+
+# A link's slot is its place in the list above. The target's own keys get this one.
+OWN_SLOT = -1
+
+
+def source_reference_check(spark: SparkSession, source: Source) -> DataFrame:
+    """For every link, how many rows leave it null and how many point to nothing.
+
+    Each table is read once. Every value meets its target's key in a single aggregation, which
+    collapses a frequent value before the shuffle and needs no join.
+    """
+    tracker = open_tracker(spark, source)
+    slots = range(max(map(len, LINKS.values())))
+    uses = ", ".join(f"count_if(slot = {slot})" for slot in slots)
+    per_value = (
+        _values(tracker)
+        .groupBy("target", "number", "text")
+        .agg(*named(uses=f"array({uses})", found=f"bool_or(slot = {OWN_SLOT})"))
+        .selectExpr(
+            "target",
+            "posexplode(uses) AS (slot, rows)",
+            "number IS NULL AND text IS NULL AS unset",
+            "found",
+        )
+        .where("rows > 0")
+    )
+    link = F.get(F.get(F.lit(list(LINKS.values())), "target"), "slot")
+    every_link = placeholders(spark, "reference", sum(LINKS.values(), []))
+    return (
+        union_all([per_value.withColumn("reference", link), every_link])
+        .groupBy("reference")
+        .agg(
+            *named(
+                row_count="coalesce(sum(rows), 0)",
+                null_count="coalesce(sum(rows) FILTER (WHERE unset), 0)",
+                dangling_count="coalesce(sum(rows) FILTER (WHERE NOT (unset OR found)), 0)",
+                dangling_values="count_if(NOT (unset OR found))",
+            )
+        )
+    )
+
+
+def _values(tracker: Tracker) -> DataFrame:
+    """Every linking value and every key: ``target``, ``slot``, and its ``number`` or ``text``."""
+    entries: dict[str, list[str]] = {}
+
+    def add(table: str, value: str, target: int, slot: int) -> None:
+        is_number = (value, "bigint") in tracker[table].dtypes
+        number, text = (value, "string(NULL)") if is_number else ("bigint(NULL)", value)
+        entries.setdefault(table, []).append(f"{target}, {slot}, {number}, {text}")
+
+    for target, (key, links) in enumerate(LINKS.items()):
+        if key in CONSTANT_KINDS:
+            add("issue_constant", f"if(kind = '{key}', id, NULL)", target, OWN_SLOT)
+        else:
+            add(*key.split("."), target, OWN_SLOT)
+        for slot, link in enumerate(links):
+            add(*link.split("."), target, slot)
+    return union_all(
+        tracker[table].selectExpr(
+            f"stack({len(rows)}, {', '.join(rows)}) AS (target, slot, number, text)"
+        )
+        for table, rows in entries.items()
+    )

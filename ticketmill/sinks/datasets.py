@@ -130,27 +130,30 @@ class Dataset:
     def publish(self, schemas: Mapping[str, StructType], folders: Mapping[str, str | None]) -> None:
         """Point each table at its folder, or at an empty one. The first table is the parent.
 
-        A table whose columns stay the same is switched in one step and keeps its grants. Child
-        tables that an earlier load had and this one lacks leave the catalog; all other tables of
-        the dataset are left alone.
+        Child tables that an earlier load had and this one lacks leave the catalog; all other
+        tables of the dataset are left alone.
         """
         family = next(iter(schemas)).lower()
         present = self._tables_starting_with(family)
         for table, schema in schemas.items():
-            identifier = self.identifier(table)
-            folder = folders[table] or storage.make_folder(self.spark, self.new_folder(table))
-            described = self.describe(table)
-            if _family(described) == family and _same_columns(self.read(table).schema, schema):
-                self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION :folder", {"folder": folder})
-            else:
-                if described:
-                    self.spark.sql(f"DROP TABLE {identifier}")
-                self.define(table, schema, folder, family)
-            log.info("Table %s.%s now reads %s", self.name, table, folder)
+            self.switch(table, schema, folders[table], family)
         for table in present - {name.lower() for name in schemas}:
             if _family(self.describe(table)) == family:
                 self.spark.sql(f"DROP TABLE {self.identifier(table)}")
 
+    def switch(self, table: str, schema: StructType, folder: str | None, family: str) -> None:
+        """Point one table at ``folder``: in one step, keeping its grants, if its columns stay."""
+        identifier = self.identifier(table)
+        folder = folder or storage.make_folder(self.spark, self.new_folder(table))
+        described = self.describe(table)
+        if _family(described) == family and _same_columns(self.read(table).schema, schema):
+            self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION :folder", {"folder": folder})
+        else:
+            if described:
+                self.spark.sql(f"DROP TABLE {identifier}")
+            self.define(table, schema, folder, family)
+        log.info("Table %s.%s now reads %s", self.name, table, folder)
+
     def define(
         self,
         table: str,

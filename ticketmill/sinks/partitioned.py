@@ -104,6 +104,11 @@ class KeyedTable(PartitionedTable):
         self.keys = list(keys)
         self._bucket = f"bigint({bucket or id_buckets()}) AS {BUCKET}"
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's only ones."""
+        before = self._buckets(self.read()) if self.exists() else []
+        self.replace_partitions(self._in_buckets(rows), before)
+
     def merge(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows with these distinct ``keys`` and add ``rows``, which have some of them.
 
@@ -112,27 +117,8 @@ class KeyedTable(PartitionedTable):
         """
         self._rewrite(self._buckets(keys), keys, rows)
 
-    def accumulate(self, batch_id: int, totals: DataFrame, combine: Mapping[str, str]) -> None:
-        """Fold one batch's ``totals`` per key into the stored rows, at most once.
-
-        ``combine`` has, for every other column, a SQL expression over ``old.<column>`` and
-        ``new.<column>``. Each row records the last batch it took in, so a batch that is repeated
-        after a failure changes only the rows that it had not reached.
-        """
-        with storage.materialized(stamped(totals, batch_id)) as news:
-            self.create(self.with_bucket(news).schema)
-            buckets = self._buckets(news)
-            both = news.alias("new").join(self._stored(buckets).alias("old"), self.keys, "left")
-            combined = [
-                f"""CASE WHEN old.{BATCH} IS NULL THEN new.{column}
-                         WHEN old.{BATCH} = new.{BATCH} THEN old.{column}
-                         ELSE {sql} END AS {column}"""
-                for column, sql in combine.items()
-            ]
-            self._rewrite(buckets, news, both.selectExpr(*self.keys, *combined, f"new.{BATCH}"))
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", self._bucket)
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", self._bucket).hint("rebalance", F.col(BUCKET))
 
     def _buckets(self, keys: DataFrame) -> list[int]:
         return [row[BUCKET] for row in keys.selectExpr(self._bucket).distinct().collect()]
@@ -142,13 +128,60 @@ class KeyedTable(PartitionedTable):
         return self.dataset.read(self.name).where(f"{BUCKET} IN ({listed})")
 
     def _rewrite(self, buckets: list[int], keys: DataFrame, rows: DataFrame) -> None:
-        added = self.with_bucket(rows).hint("rebalance", F.col(BUCKET))
+        added = self._in_buckets(rows)
         self.create(added.schema)
         if buckets:
             kept = self._stored(buckets).join(keys.select(self.keys), self.keys, "left_anti")
             self.replace_partitions(kept.unionByName(added), buckets)
 
 
-def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    """``rows`` with the number of the stream batch that they came in."""
+class AppendedBatches(PartitionedTable):
+    """A stream's rows, a partition per batch. A batch that is repeated replaces its first try."""
+
+    def __init__(self, dataset: Dataset, name: str):
+        super().__init__(dataset, name, BATCH)
+
+    def prepare(self, columns: str) -> None:
+        self.create(StructType.fromDDL(f"{columns}, {BATCH} BIGINT"))
+
+    def add_batch(self, batch_id: int, rows: DataFrame) -> None:
+        self.replace_partitions(_stamped(rows, batch_id), [batch_id])
+
+
+class FoldedBatches(KeyedTable):
+    """A stream's totals per key.
+
+    ``combine`` has, for every other column, a SQL expression over ``old.<column>`` and
+    ``new.<column>``. Each row records the last batch it took in, so a batch that is repeated after
+    a failure changes only the rows that it had not reached.
+    """
+
+    def __init__(
+        self,
+        dataset: Dataset,
+        name: str,
+        keys: Sequence[str],
+        combine: Mapping[str, str],
+        bucket: str | None = None,
+    ):
+        super().__init__(dataset, name, keys, bucket)
+        self._combined = [
+            f"""CASE WHEN old.{BATCH} IS NULL THEN new.{column}
+                     WHEN old.{BATCH} = new.{BATCH} THEN old.{column}
+                     ELSE {sql} END AS {column}"""
+            for column, sql in combine.items()
+        ]
+
+    def prepare(self, columns: str) -> None:
+        self.create(StructType.fromDDL(f"{columns}, {BATCH} BIGINT, {BUCKET} BIGINT"))
+
+    def add_batch(self, batch_id: int, totals: DataFrame) -> None:
+        with storage.materialized(_stamped(totals, batch_id)) as news:
+            buckets = self._buckets(news)
+            both = news.alias("new").join(self._stored(buckets).alias("old"), self.keys, "left")
+            rows = both.selectExpr(*self.keys, *self._combined, f"new.{BATCH}")
+            self._rewrite(buckets, news, rows)
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.selectExpr("*", f"{batch_id:d}L AS {BATCH}")

@@ -4,6 +4,11 @@ Primary keys, user keys and project keys are unique. There are no foreign keys:
 may be null and any link may point to nothing.
 """
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     "issue": """
         id BIGINT, project BIGINT, issuenum BIGINT,
@@ -44,3 +49,11 @@ ISSUE_COLUMNS = {
 }
 
 SERVICE_ACCOUNT_PREFIX = "svc_"
+
+
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with the table's columns and types. A NUMERIC id would print as 10100.000."""
+    fields = StructType.fromDDL(SCHEMAS[table])
+    return rows.selectExpr(
+        *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.operators.joins import KeySet
 from ticketmill.operators.skew import HotKeys
-from ticketmill.sources.schemas import ISSUE_COLUMNS, SCHEMAS
+from ticketmill.sources.schemas import ISSUE_COLUMNS, SCHEMAS, as_declared
 
 
 class Tracker:
@@ -30,13 +30,31 @@ class Tracker:
 
         return cls(spark, read)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> Tracker:
+        """Read the tables of a catalog database, given as ``name`` or ``catalog.name``."""
+        return cls(spark, lambda table: as_declared(spark.table(f"{database}.{table}"), table))
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
 
     def replace(self, **tables: DataFrame) -> Tracker:
-        """The same tracker with some tables swapped, such as one batch of a stream."""
+        """The same tracker with some tables swapped."""
         return Tracker(self.spark, lambda table: tables[table] if table in tables else self[table])
 
+    def around_batch(self, table: str, batch: DataFrame) -> Tracker:
+        """The tracker with only a ``batch`` of child table ``table``, and less to scan around it."""
+
+        def read(name: str) -> DataFrame:
+            if name == "issue":
+                owners = KeySet(batch.select(ISSUE_COLUMNS[table]).distinct())
+                return owners.prefilter(self[name], "id")
+            if (table, name) == ("changegroup", "changeitem"):
+                return KeySet(batch.select("id")).prefilter(self[name], "groupid")
+            return batch if name == table else self[name]
+
+        return Tracker(self.spark, read)
+
     def hot(self, table: str, column: str) -> HotKeys:
         """The values of a column that hold too many of the table's rows for one task."""
         return self._hot.setdefault((table, column), HotKeys.probe(self[table], column))
