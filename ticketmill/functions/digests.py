@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ticketmill.functions.columns import quoted
-from ticketmill.functions.text import json_text
 
 DIGEST_BYTES = 32
 
@@ -18,13 +16,3 @@ def text_digest(column: str) -> Column:
     return F.expr(
         f"if(octet_length({text}) < {DIGEST_BYTES}, binary({text}), unhex(sha2({text}, 256)))"
     )
-
-
-def digest(field: StructField) -> Column:
-    """At most 32 bytes that are equal where the column's values are, and null where they are."""
-    if isinstance(field.dataType, StringType):
-        return text_digest(field.name).alias(field.name)
-    value = F.col(quoted(field.name))
-    if isinstance(field.dataType, ArrayType | StructType):
-        return F.unhex(F.sha2(json_text(value, field.dataType), 256)).alias(field.name)
-    return value

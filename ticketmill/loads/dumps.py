@@ -40,11 +40,14 @@ def ingest_dump(dump: str, table: str, dataset: Dataset, quarantine: str) -> Ing
     spark = dataset.spark
     records = read_dump(spark, dump, SCHEMAS[table])
     folder = storage.versioned(f"{quarantine}/{table}")
-    rejected = Observation()
-    malformed = records.where(f"{PROBLEM} IS NOT NULL").select(LINE)
-    malformed.observe(rejected, *named(rows="count(*)")).write.text(folder, lineSep="\n")
-    good = records.where(f"{PROBLEM} IS NULL").drop(LINE, PROBLEM)
-    log.info("Table %s: %d records loaded", table, dataset.replace_tables({table: good})[table])
-    if count := rejected.get["rows"]:
-        log.warning("Table %s: %d malformed records set aside in %s", table, count, folder)
+    seen = Observation()
+    good = records.observe(seen, *named(malformed=f"count({PROBLEM})")).where(f"{PROBLEM} IS NULL")
+    loaded = dataset.replace_tables({table: good.drop(LINE, PROBLEM)})
+    log.info("Table %s: %d records loaded", table, loaded[table])
+
+    malformed = records.where(f"{PROBLEM} IS NOT NULL")
+    if not seen.get["malformed"]:
+        return Ingested(dataset.read(table), malformed.where("false"))
+    malformed.select(LINE).write.text(folder, lineSep="\n")
+    log.warning("Table %s: %d malformed records are in %s", table, seen.get["malformed"], folder)
     return Ingested(dataset.read(table), read_dump(spark, folder, SCHEMAS[table]))

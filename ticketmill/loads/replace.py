@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ticketmill import defaults
 from ticketmill.loads.counts import rows_per_table
 from ticketmill.operators.unnesting import MAX_NESTING, unnest
-from ticketmill.plans.export import check_project_key
+from ticketmill.plans.export import check_project_key, nested_rows, one_project
 from ticketmill.plans.saved import export_query, saved_export
 from ticketmill.plans.tables import PARENT_TABLE, project_tables
 from ticketmill.sinks.datasets import Dataset, check_table_name
@@ -39,17 +39,20 @@ def load_project(
     """Replace ``table`` and its child tables by one project's export; return the rows per table.
 
     A key that selects nothing is no error and leaves the tables empty. With a saved ``query`` its
-    result is loaded instead, split into child tables down to ``max_nesting`` levels.
+    result is loaded instead. Lists deeper than ``max_nesting`` stay in their row as JSON text.
     """
     check_project_key(project_key)
     check_table_name(table)
     log.info("Loading project %s into %s.%s", project_key, dataset.name, table)
     try:
-        if query is None:
-            counts = dataset.replace_tables(project_tables(tracker, project_key, table))
-        else:
+        if query is not None:
             with materialized(saved_export(tracker, project_key, query)) as documents:
                 counts = dataset.replace_tables(unnest(documents, table, max_nesting=max_nesting))
+        elif max_nesting > 0:
+            counts = dataset.replace_tables(project_tables(tracker, project_key, table))
+        else:
+            documents = nested_rows(one_project(tracker, project_key))
+            counts = dataset.replace_tables(unnest(documents, table, max_nesting=max_nesting))
     except Exception as error:
         log.error("The load of project %s into %s failed: %s", project_key, dataset.name, error)
         raise

@@ -24,24 +24,27 @@ from ticketmill.storage import materialize
 
 SUGGESTIONS = 3
 
-# Like the words, these columns are clues within their project.
+# These columns and every word are clues within their project. The empty word is the project itself.
 CLUE_COLUMNS = ["reporter", "issuetype"]
 
+# The one clue that spans projects, so that even an issue of a new project gets suggestions.
+ANY_ISSUE = "*"
+
 # The number of issues that must have a clue for its rules to be half believed.
 SMOOTHING = 5
 
 
 def learn_assignees(issues: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """The model: the ``count`` best ``rules`` of each ``clue``, from issues with an assignee."""
-    return _best_rules(issues.select(_clues(), "assignee"), "clue", count)
+    return _best_rules(_clues(issues, "assignee"), "clue", count)
 
 
 def suggest_assignees(
     issues: DataFrame, model: DataFrame, *carried: str, count: int = SUGGESTIONS
 ) -> DataFrame:
     """``id``, the ``carried`` columns and the ``suggestions`` of each issue, best first."""
-    common = HotKeys.probe(issues, "clue", through=lambda sample: sample.select(_clues()))
-    matches = lookup(issues.select("id", _clues()), model, "clue", "inner", common)
+    common = HotKeys.probe(issues, "clue", through=_clues)
+    matches = lookup(_clues(issues, "id"), model, "clue", "inner", common)
     ranked = "array_distinct(sort_array(flatten(collect_list(rules))).assignee)"
     best = matches.groupBy("id").agg(*named(suggestions=f"slice({ranked}, 1, {count:d})"))
     return issues.join(best, "id", "left").selectExpr(
@@ -82,9 +85,9 @@ def _best_rules(assignments: DataFrame, clue: str, count: int) -> DataFrame:
     return materialize(rules)
 
 
-def _clues() -> Column:
-    """The first clue fits every issue, so that even one of a new project gets suggestions."""
-    own = [F.xxhash64(F.lit(column), "project", column) for column in CLUE_COLUMNS]
-    fixed = F.array(F.lit(0).cast("bigint"), F.xxhash64("project"), *own)
-    worded = F.transform(words(), lambda word: F.xxhash64("project", word))
-    return F.explode(F.concat(fixed, worded)).alias("clue")
+def _clues(issues: DataFrame, *columns: str) -> DataFrame:
+    """One row per issue and ``clue``, which is hashed to keep the shuffles narrow."""
+    own = [F.concat_ws("=", F.lit(f"@{column}"), column) for column in CLUE_COLUMNS]
+    terms = F.explode(F.concat(F.array(F.lit(ANY_ISSUE), *own), words()))
+    clue = f"if(term = '{ANY_ISSUE}', 0, xxhash64(project, term)) AS clue"
+    return issues.withColumn("term", terms).selectExpr(*columns, clue)

@@ -19,21 +19,24 @@ class NothingToLearnFrom(ValueError):
 
 
 def split_at(issues: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The issues created before ``cutoff``, and those created since. Undated ones are in neither."""
+    """The issues created before ``cutoff`` and since. Undated ones are in neither set."""
     is_earlier = F.col("created") < wall_clock(cutoff)
     return issues.where(is_earlier), issues.where(~is_earlier)
 
 
 def words() -> Column:
-    """The distinct lower-case words of an issue's whole summary and description."""
-    text = F.lower(F.concat_ws(" ", "summary", "description"))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    """The distinct lower-case words of an issue's whole summary and description.
+
+    Every issue has the empty word, even one without text.
+    """
+    text = F.lower(F.concat_ws(" ", F.lit(""), "summary", "description"))
+    return F.array_distinct(F.split(text, r"[^a-z\p{L}\p{M}\p{N}]+"))
 
 
 def evaluated(predictions: DataFrame, measure: str, model: Column, baseline: Column) -> DataFrame:
     """Store ``predictions``, and log the mean of two per-row scores from the same job."""
     scores = Observation()
-    means = [F.avg(score.cast("double")) for score in (model, baseline)]
-    stored = materialize(predictions.observe(scores, *map(Column.alias, means, ("model", "base"))))
+    means = F.avg(model.cast("double")).alias("model"), F.avg(baseline.cast("double")).alias("base")
+    stored = materialize(predictions.observe(scores, *means))
     log.info("%s: %s, baseline %s", measure, scores.get["model"], scores.get["base"])
     return stored

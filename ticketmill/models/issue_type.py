@@ -8,8 +8,9 @@ instead (Dirichlet smoothing). Training is one aggregation and predicting one jo
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill import defaults
@@ -23,35 +24,47 @@ from ticketmill.storage import materialize
 # Words are hashed to this many features, so the model's size doesn't depend on the data's.
 WORD_FEATURES = 1 << 17
 
-# The feature that every issue has. Its weight is the type's own likelihood.
+# The feature of the empty word, which every issue has. Its weight is the type's own likelihood.
 EVERY_ISSUE = -1
 
 # The number of issues that must contain a word for it to be half believed.
 SMOOTHING = 30
 
 
-def learn_types(issues: DataFrame) -> DataFrame:
-    """The model: what ``weight`` a ``feature`` adds to a ``type``, learnt from ``actual_type``."""
-    counts = materialize(
-        issues.select(_features(), F.col("actual_type").alias("type"))
-        .groupBy("feature", "type")
-        .count()
-    )
-    everything = counts.agg(F.sum("count")).scalar()
-    shares = counts.groupBy("type").agg((F.sum("count") / everything).alias("share"))
-    weight = f"if(feature = {EVERY_ISSUE}, ln(count), log1p(count / {SMOOTHING} / share))"
-    return materialize(counts.join(shares, "type").select("feature", "type", *named(weight=weight)))
+class TypeModel(NamedTuple):
+    # The configured types that occurred in training, the most frequent first.
+    types: list[str]
+    # Per ``feature``, the ``weights`` that it adds to those types. They are whole millionths, so
+    # that their sum doesn't depend on the order of the rows.
+    features: DataFrame
+
+
+def learn_types(issues: DataFrame) -> TypeModel:
+    """The model, from issues with an ``actual_type``."""
+    counts = materialize(_features(issues, "actual_type AS type").groupBy("feature", "type").count())
+    sizes = named(issues=f"sum(count) FILTER (WHERE feature = {EVERY_ISSUE})", words="sum(count)")
+    types = sorted(counts.groupBy("type").agg(*sizes).collect(), key=lambda t: (-t.issues, t.type))
+    if not types:
+        raise NothingToLearnFrom("no issue before the cutoff has a known type")
+
+    weights = []
+    for known in types:
+        count = F.sum(F.when(F.col("type") == known.type, F.col("count")).otherwise(0))
+        expected = SMOOTHING * known.words / sum(other.words for other in types)
+        prior = F.when(F.col("feature") == EVERY_ISSUE, F.log(count))
+        weights.append((1e6 * prior.otherwise(F.log1p(count / expected))).cast("bigint"))
+    features = counts.groupBy("feature").agg(F.array(*weights).alias("weights"))
+    return TypeModel([known.type for known in types], features)
 
 
-def predict_types(issues: DataFrame, model: DataFrame, *carried: str) -> DataFrame:
+def predict_types(issues: DataFrame, model: TypeModel, *carried: str) -> DataFrame:
     """``id``, the ``carried`` columns and ``predicted_type``, the heaviest type, of each issue."""
-    features = issues.select("id", *carried, _features())
+    scores = F.array(*[F.sum(F.col("weights")[place]) for place in range(len(model.types))])
+    heaviest = F.get(F.lit(model.types), F.array_position(scores, F.array_max(scores)) - 1)
     return (
-        join_dimension(features, model, "feature", "inner")
-        .groupBy("id", *carried, "type")
-        .agg(*named(score="sum(CAST(weight AS DECIMAL(8, 5)))"))
+        join_dimension(_features(issues, "id", *carried), model.features, "feature", "inner")
         .groupBy("id", *carried)
-        .agg(*named(predicted_type="min(struct(-score, type)).type"))
+        .agg(heaviest.alias("predicted_type"))
     )
 
 
@@ -66,18 +79,15 @@ def issue_type_prediction(
     known = constants(tracker, "issuetype").selectExpr("id AS issuetype", "id AS actual_type")
     earlier, new = split_at(join_dimension(tracker["issue"], known, "issuetype"), cutoff)
     model = learn_types(earlier.where("actual_type IS NOT NULL"))
-    commonest = model.where(f"feature = {EVERY_ISSUE}").orderBy(F.desc("weight"), "type").first()
-    if commonest is None:
-        raise NothingToLearnFrom(f"no issue before {cutoff} has a known type")
     actual = F.col("actual_type")
     return evaluated(
         predict_types(new, model, "actual_type"),
         "Accuracy of the issue type",
         actual == F.col("predicted_type"),
-        actual == commonest["type"],
+        actual == model.types[0],
     )
 
 
-def _features() -> Column:
-    hashed = F.transform(words(), lambda word: F.pmod(F.hash(word), F.lit(WORD_FEATURES)))
-    return F.explode(F.array_append(hashed, EVERY_ISSUE)).alias("feature")
+def _features(issues: DataFrame, *columns: str) -> DataFrame:
+    feature = f"if(word = '', {EVERY_ISSUE}, pmod(hash(word), {WORD_FEATURES})) AS feature"
+    return issues.withColumn("word", F.explode(words())).selectExpr(*columns, feature)

@@ -65,7 +65,8 @@ def resolution_time_prediction(
     Logs the mean error on a logarithmic scale, and that of always answering the earlier median.
     """
     hours = hours_between(F.col("created"), F.col("resolutiondate"))
-    issues = open_tracker(spark, source)["issue"].withColumn("actual_hours", F.when(hours >= 0, hours))
+    issues = open_tracker(spark, source)["issue"]
+    issues = issues.withColumn("actual_hours", F.when(hours >= 0, hours))
     resolved = issues.where((hours >= 0) & (F.col("resolutiondate") < wall_clock(cutoff)))
     _, new = split_at(issues, cutoff)
     predictions = predict_hours(new, learn_hours(resolved))

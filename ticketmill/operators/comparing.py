@@ -1,4 +1,4 @@
-"""Compare and profile whole tables. Long values are reduced to digests before any shuffle."""
+"""Compare and profile whole tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import named, quoted
-from ticketmill.functions.digests import digest, text_digest
+from ticketmill.functions.digests import text_digest
 from ticketmill.operators.frames import placeholders, union_all
 
 
@@ -21,26 +21,26 @@ def diff_by_key(old: DataFrame, new: DataFrame, key: str, **measures: Column) ->
         mismatch = sorted({name for name, _ in set(old.dtypes) ^ set(new.dtypes)})
         raise ValueError(f"the tables disagree about the columns {mismatch}")
     compared = sorted(set(new.columns) - {key})
-    digests = F.struct(*[digest(new.schema[name]) for name in compared])
 
     def side(rows: DataFrame, label: str) -> DataFrame:
-        figures = [measure.alias(f"{label}_{name}") for name, measure in measures.items()]
-        return rows.select(key, digests.alias(label), *figures)
+        figures = {f"{label}_{name}": measure for name, measure in measures.items()}
+        return rows.withColumns({f"_in_{label}": F.lit(True), **figures}).alias(label)
 
     same = ", ".join(f"old.{quoted(name)} <=> new.{quoted(name)}" for name in compared)
+    measured = [f"{label}_{name}" for name in measures for label in ("old", "new")]
     differing = F.filter(F.lit(compared), lambda _, place: ~F.col("same")[place])
     return (
         side(old, "old")
         .join(side(new, "new"), key, "full")
         .selectExpr(
-            "*",
+            key,
+            *measured,
             f"array({same}) AS same",
-            """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
-                    WHEN array_contains(same, false) THEN 'changed' END AS change_type""",
+            "if(_in_old, if(_in_new, 'changed', 'removed'), 'added') AS change_type",
         )
-        .where("change_type IS NOT NULL")
+        .where("change_type <> 'changed' OR array_contains(same, false)")
         .withColumn("changed_columns", F.when(F.col("change_type") == "changed", differing))
-        .drop("old", "new", "same")
+        .drop("same")
     )
 
 
@@ -48,7 +48,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts of rows, nulls, empty texts and distinct values for every flat column.
 
     All columns are counted in one pass, as pairs of column and value. Frequent values collapse
-    before the shuffle, and rare ones spread evenly.
+    before the shuffle, rare ones spread evenly, and long ones travel as digests.
     """
     texts = rows.selectExpr(*[f"string({quoted(name)}) AS {quoted(name)}" for name in rows.columns])
     values = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import named
-from ticketmill.functions.digests import digest
+from ticketmill.functions.digests import text_digest
 from ticketmill.operators.frames import union_all
 from ticketmill.plans.lookups import edits
 from ticketmill.sources.tracker import Source, open_tracker
@@ -43,7 +43,8 @@ def source_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
 def _copies(rows: DataFrame, owner: str) -> DataFrame:
     """Count equal rows, with digests in place of long texts, and total them per ``owner``."""
     figures = named(row_count="count(*)", surplus_rows="count(*) - 1", max_copies="count(*)")
-    return _totals(rows.groupBy(*map(digest, rows.schema)).agg(*figures), owner)
+    values = [text_digest(name) if kind == "string" else name for name, kind in rows.dtypes]
+    return _totals(rows.groupBy(*values).agg(*figures), owner)
 
 
 def _totals(counts: DataFrame, owner: str) -> DataFrame:

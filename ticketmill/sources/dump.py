@@ -43,7 +43,9 @@ def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     fields = StructType.fromDDL(schema).fields
     lines = spark.read.text(path, lineSep="\n").toDF(LINE)
-    split = lines.withColumn("_texts", F.split(LINE, "\t"))
+    # Behind a generator a line is split once. As a plain column, a filter on the problem would
+    # split it again for every value that it checks.
+    split = lines.withColumn("_texts", F.explode_outer(F.array(F.split(LINE, "\t"))))
 
     values, checks = [], []
     for place, field in enumerate(fields):

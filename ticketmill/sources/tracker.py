@@ -18,6 +18,7 @@ class Tracker:
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
         self.spark = spark
+        self._open = read
         self._read = cache(read)
         self._hot: dict[tuple[str, str], HotKeys] = {}
 
@@ -33,7 +34,12 @@ class Tracker:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tracker:
         """Read the tables of a catalog database, given as ``name`` or ``catalog.name``."""
-        return cls(spark, lambda table: as_declared(spark.table(f"{database}.{table}"), table))
+
+        def read(table: str) -> DataFrame:
+            spark.catalog.refreshTable(f"{database}.{table}")
+            return as_declared(spark.table(f"{database}.{table}"), table)
+
+        return cls(spark, read)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
@@ -43,15 +49,19 @@ class Tracker:
         return Tracker(self.spark, lambda table: tables[table] if table in tables else self[table])
 
     def around_batch(self, table: str, batch: DataFrame) -> Tracker:
-        """The tracker with only a ``batch`` of child table ``table``, and less to scan around it."""
+        """The tracker with only a ``batch`` of child table ``table``.
+
+        The other tables are opened anew, to show what has landed since, and the large ones are
+        cut down to what the batch can match.
+        """
 
         def read(name: str) -> DataFrame:
             if name == "issue":
                 owners = KeySet(batch.select(ISSUE_COLUMNS[table]).distinct())
-                return owners.prefilter(self[name], "id")
+                return owners.prefilter(self._open(name), "id")
             if (table, name) == ("changegroup", "changeitem"):
-                return KeySet(batch.select("id")).prefilter(self[name], "groupid")
-            return batch if name == table else self[name]
+                return KeySet(batch.select("id")).prefilter(self._open(name), "groupid")
+            return batch if name == table else self._open(name)
 
         return Tracker(self.spark, read)
 

@@ -59,6 +59,7 @@ COMMENT_LISTS = LiveTotals(
 DAILY_ACTIVITY = LiveTotals(
     name="daily_activity",
     follows="issue_action",
+    ignores=("updated", "actionbody"),
     columns="""
         project_code STRING, activity_date DATE,
         comments BIGINT, service_comments BIGINT, last_comment TIMESTAMP_NTZ

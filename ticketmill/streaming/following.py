@@ -33,11 +33,13 @@ def read_arrivals(
 class LiveTable:
     """A table that gets ``rows`` appended for each batch of the source table that it ``follows``.
 
-    ``rows`` is given a tracker in which that table holds just the batch. ``columns`` is its schema.
+    ``rows`` is given a tracker in which that table holds just the batch, and returns ``columns``.
+    Spark cannot prune a batch's columns, so those that it ``ignores`` are dropped from the stream.
     """
 
     name: str
     follows: str
+    ignores: Sequence[str] = ()
     columns: str
     rows: Callable[[Tracker], DataFrame]
 
@@ -59,7 +61,7 @@ class LiveTable:
             tracker = open_tracker(dataset.spark, source).around_batch(self.follows, batch)
             table.add_batch(batch_id, self.rows(tracker))
 
-        writer = arrivals.writeStream.foreachBatch(take)
+        writer = arrivals.drop(*self.ignores).writeStream.foreachBatch(take)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # The checkpoint lives and dies with the table: a table made anew is filled from the start.
         return writer.trigger(**trigger).start(checkpointLocation=f"{table.home()}/_checkpoint")
