@@ -1,5 +1,6 @@
 """Splitting a hot key spreads its rows and changes no result."""
 
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -60,11 +61,20 @@ def test_ids_are_counted_before_they_are_broadcast(spark, skewed, configured, li
         assert_same_rows(ids.keep(skewed, "key").select("id", "key"), skewed.where("key < 50"))
 
 
-@pytest.mark.parametrize("hot", [(), (0,), (0, 1, 2, 3, 99)])
-def test_scans_agree_with_a_loop(spark, hot):
+# What the rows are ordered by: a number, times over many days, or times crowded into one day.
+STEPS = {
+    "numbers": lambda step: step,
+    "days": lambda step: datetime(1969, 12, 20) + timedelta(hours=3 * step) if step else None,
+    "one day": lambda step: datetime(2024, 3, 10) + timedelta(minutes=step),
+}
+
+
+@pytest.mark.parametrize("steps", STEPS)
+@pytest.mark.parametrize("hot", [(), (0, 1, 99)])
+def test_scans_agree_with_a_loop(spark, as_if_huge, hot, steps):
     random = Random(2)
     rows = [
-        (random.choice([0, 0, 0, 1, 2, 3]), step, random.choice([None] * 9 + [step]))
+        (random.choice([0, 0, 0, 1, 2, 3]), STEPS[steps](step), random.choice([None] * 9 + [step]))
         for step in range(200)
     ]
     expected = []
@@ -84,11 +94,22 @@ def test_scans_agree_with_a_loop(spark, hot):
         "last": ordered.latest("value"),
         "first": ordered.earliest("value"),
     }
-    frame = spark.createDataFrame(random.sample(rows, len(rows)), "key INT, step INT, value INT")
+    schema = f"key INT, step {'INT' if steps == 'numbers' else 'TIMESTAMP_NTZ'}, value INT"
+    frame = spark.createDataFrame(random.sample(rows, len(rows)), schema)
     scanned = ordered.scan_in_order(frame, ["key"], ["step"], scans, HotKeys.of(*hot))
     assert tuples(scanned) == expected
 
 
+@pytest.mark.parametrize("hours_apart", [6, 0])
+def test_a_hot_group_is_scanned_by_many_tasks(spark, as_if_huge, configured, hours_apart):
+    time = f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, id * {hours_apart}) AS time"
+    rows = spark.range(2000, numPartitions=20).selectExpr("0 AS key", time)
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        scanned = ordered.scan_in_order(rows, ["key"], ["time"], {"place": ordered.position()})
+        assert largest_partition(scanned.where("place >= 0")) < 800
+    assert tuples(scanned.select("place")) == [(place,) for place in range(2000)]
+
+
 def test_slices_are_even_and_in_order(skewed):
     slices = ordered.slice_in_order(skewed.where("key = 0"), ["key", "id"])
     spans = tuples(slices.groupBy(ordered.SLICE).agg(F.min("id"), F.max("id"), F.count("*")))

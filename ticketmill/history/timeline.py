@@ -43,9 +43,9 @@ def issue_activity_timeline(spark: SparkSession, source: Source) -> DataFrame:
         | tracker.hot("issue_action", "author")
         | tracker.hot("changegroup", "author")
     )
-    signed = with_user_name(signed, tracker, "author", "actor", busy_authors).drop("author")
+    signed = with_user_name(signed, tracker, "author", "actor", busy_authors, "source_id")
     timeline = scan_in_order(
-        union_all([signed, events("resolved", "issue", "id", "resolutiondate")]),
+        union_all([signed.drop("author"), events("resolved", "issue", "id", "resolutiondate")]),
         ["id"],
         ["event_time", "kind", "source_id"],
         {"place": position(), "previous_time": previous("event_time")},

@@ -25,6 +25,11 @@ def is_small_dimension(dimension: DataFrame, copies: int = 1) -> bool:
     return copies * estimated_bytes(dimension) <= settings.dimension_limit(dimension.sparkSession)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """For a join on keys that are known not to be hot, which is safe without the broadcast too."""
+    return F.broadcast(rows) if is_small_dimension(rows) else rows
+
+
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a configuration table, which doesn't grow with the data and is normally broadcast."""
     if is_small_dimension(dimension):
@@ -33,14 +38,19 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: HotKeys | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join a growing ``table`` with about one row per key to ``rows`` with any number per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table under the broadcast
     threshold is left to Spark. Otherwise the rows of each hot key are dealt out over many salts
     and that key's table row is repeated for every salt. Pass ``hot`` when a source table shows the
-    hot keys more cheaply than ``rows`` themselves.
+    hot keys more cheaply than ``rows`` themselves, and ``row_id`` when a column tells them apart.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
@@ -52,16 +62,22 @@ def lookup(
 
     salts = min(MAX_SALTS, SALTS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession))
     is_hot = hot.contains(key)
-    # A retried task reads the same partition again, so its rows get the same salts. The partition
-    # number separates rows that are exact copies of each other.
-    cheap = [f.name for f in rows.schema if isinstance(f.dataType, NumericType | TimestampNTZType)]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *cheap), F.lit(salts)).cast("int")
+    salt = F.pmod(_scatter(rows, row_id), F.lit(salts)).cast("int")
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def _scatter(rows: DataFrame, row_id: str | None) -> Column:
+    """A number that differs between rows, and that a retried task gives to the same rows again."""
+    if row_id is not None:
+        return F.xxhash64(row_id)
+    # The partition separates even exact copies, at a price: Spark pushes no filter down past it.
+    cheap = [f.name for f in rows.schema if isinstance(f.dataType, NumericType | TimestampNTZType)]
+    return F.xxhash64(F.spark_partition_id(), *cheap)
+
+
 class KeySet:
     """Distinct ids, used to cut several large tables down before they are shuffled.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ticketmill import settings
 from ticketmill.operators.frames import union_all
-from ticketmill.operators.ordered import SLICE, position, scan_in_order, slice_in_order
-from ticketmill.operators.sizes import row_bytes
+from ticketmill.operators.ordered import position, scan_in_order
+from ticketmill.operators.sizes import input_bytes, row_bytes
 from ticketmill.operators.skew import HotKeys
 from ticketmill.parallel import run_together
 
@@ -23,6 +23,11 @@ LIST_INDEX = "list_idx"
 LIST_OFFSET = "list_offset"
 PLAIN_VALUE = "value"
 
+# Weighing lists reads their texts a second time, so it is done only for those that could be too
+# large if files shrink their data this much and elements are this large on average.
+USUAL_COMPRESSION = 10
+LARGE_ELEMENT_BYTES = 2048
+
 
 class ListTooLarge(ValueError):
     """A key has more children than one row can hold."""
@@ -33,24 +38,17 @@ def collect_lists(
 ) -> DataFrame:
     """One row per key with its list, called ``name``. Repeats and nulls are kept.
 
-    Children that carry a ``list_idx`` are put in that order. The children of hot keys are sorted
-    and packed by many tasks, which leaves one task only to string the pieces together; their size
-    is checked first, so that no task is handed a list that cannot exist.
+    Children that carry a ``list_idx`` are put in that order. Every task packs the children that it
+    reads into one piece per key, so only pieces are shuffled. A list is a single value and so has
+    to fit in a row: the longest ones are weighed first, to refuse one that cannot exist before any
+    task is handed it.
     """
+    _check_size(children, key, name, hot or HotKeys.probe(children, key))
     order = [column for column in children.columns if column != key]
     order.sort(key=lambda column: column != LIST_INDEX)
-    hot = (hot or HotKeys.probe(children, key)).without_null()
-    if not hot.values:
-        return children.groupBy(key).agg(_elements(_sorted(*order), order).alias(name))
-
-    heavy = children.where(hot.contains(key))
-    _check_size(heavy, key, name)
-    long_pieces = slice_in_order(heavy, [key, *order]).groupBy(key, SLICE).agg(_sorted(*order))
-    single_pieces = children.where(~hot.contains(key)).select(
-        key, F.lit(0).alias(SLICE), F.array(F.struct(*order)).alias("piece")
-    )
-    whole = F.flatten(_sorted(SLICE, "piece")["piece"])
-    return single_pieces.union(long_pieces).groupBy(key).agg(_elements(whole, order).alias(name))
+    # collect_list skips null values, so even a lone field travels inside a struct.
+    structs = F.sort_array(F.collect_list(F.struct(*order)))
+    return children.groupBy(key).agg(_elements(structs, order).alias(name))
 
 
 def nest(
@@ -114,11 +112,6 @@ def nest_in_pages(
     return pages.select(key, LIST_OFFSET, *own, *numbered)
 
 
-def _sorted(*fields: str) -> Column:
-    """``collect_list`` skips null values, so even a lone field travels inside a struct."""
-    return F.sort_array(F.collect_list(F.struct(*fields)))
-
-
 def _elements(structs: Column, order: Sequence[str]) -> Column:
     """Sorted structs of the columns ``order`` as the list that readers get."""
     fields = [column for column in order if column != LIST_INDEX]
@@ -129,9 +122,16 @@ def _elements(structs: Column, order: Sequence[str]) -> Column:
     return F.transform(structs, lambda row: F.struct(*[row[name].alias(name) for name in fields]))
 
 
-def _check_size(children: DataFrame, key: str, name: str) -> None:
-    sizes = children.groupBy(key).agg(F.sum(row_bytes(children.drop(key))).alias("bytes"))
-    excess = sizes.where(F.col("bytes") > settings.list_limit(children.sparkSession)).first()
+def _check_size(children: DataFrame, key: str, name: str, hot: HotKeys) -> None:
+    limit = settings.list_limit(children.sparkSession)
+    if input_bytes(children) * USUAL_COMPRESSION <= limit:
+        return
+    longest = hot.without_null().above(limit / LARGE_ELEMENT_BYTES)
+    if not longest.values:
+        return
+    weight = F.sum(row_bytes(children.drop(key))).alias("bytes")
+    sizes = children.where(longest.contains(key)).groupBy(key).agg(weight)
+    excess = sizes.where(F.col("bytes") > limit).first()
     if excess:
         raise ListTooLarge(
             f"list {name} of {key} {excess[key]} takes {excess['bytes']} bytes, more than "

@@ -1,88 +1,92 @@
 """Window functions over ordered groups, without sorting a huge group in one task.
 
-A window sends each group to one task. That is right for nearly all groups, so they get a plain
-window. The rows of hot keys are range-partitioned into consecutive slices instead. Each slice is
-windowed on its own and then corrected with a one-row summary of the others: how many rows came
-before it, which value the previous slice ended on.
+A window sends each group to one task. That is right for nearly all groups, but the rows of a hot
+key are cut into consecutive slices. Each slice is windowed on its own and corrected with a one-row
+summary of the others: how many rows came before it, which value the previous slice ended on.
+
+Rows in order of time are sliced by day. A row then knows its slice, so hot and ordinary rows share
+one pass, and the summaries read only the columns that they need. Where there is no time, or one day
+holds too much, the hot rows are range-partitioned instead, which always works but stores them once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketmill import settings
+from ticketmill.operators.joins import broadcast_if_small
 from ticketmill.operators.skew import HotKeys
-from ticketmill.storage import materialize
+from ticketmill.storage import materialize, materialize_counting
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 3
 
+# The slice of the rows without a time, which sort first.
+NO_DAY = -(1 << 31)
+
+# A day holds too much if it would be a hot key itself and has more than this share of its group.
+MAX_DAY_SHARE = 0.005
+
 
 @dataclass(frozen=True)
 class Scan:
     """A window function, together with the way to put it together from slices."""
 
-    # The function over a whole group.
-    whole: Callable[[WindowSpec], Column]
     # Given the sort key: an aggregate with all that other slices must know about a slice.
     summary: Callable[[Column], Column]
     # Given the summaries and a window over the slices: what a slice takes over from the others.
     handover: Callable[[Column, WindowSpec], Column]
-    # Given that handover and a window over one slice: the function's value.
-    sliced: Callable[[Column, WindowSpec], Column]
+    # Given that handover, null for a group in one piece, and a window over the rows: the result.
+    value: Callable[[Column, WindowSpec], Column]
 
 
 def position() -> Scan:
     """The number of rows before this one in its group."""
     return Scan(
-        whole=lambda group: F.row_number().over(group).cast("bigint") - 1,
         summary=lambda _: F.count("*"),
-        handover=lambda size, slices: F.sum(size).over(_so_far(slices)) - size,
-        sliced=lambda before, rows: before + F.row_number().over(rows) - 1,
+        handover=lambda size, slices: F.sum(size).over(_so_far(slices, -1)),
+        value=lambda before, rows: F.zeroifnull(before) + F.row_number().over(rows) - 1,
     )
 
 
 def group_size() -> Scan:
     """The number of rows in the whole group."""
     return Scan(
-        whole=lambda group: F.count("*").over(_entire(group)),
         summary=lambda _: F.count("*"),
         handover=lambda size, slices: F.sum(size).over(_entire(slices)),
-        sliced=lambda size, _: size,
+        value=lambda size, rows: F.coalesce(size, F.count("*").over(_entire(rows))),
     )
 
 
 def previous(column: str) -> Scan:
     """``column`` of the row before; null on the first row."""
-    return _neighbour(column, F.lag, F.max_by)
+    return _neighbour(column, "lag", F.max_by)
 
 
 def following(column: str) -> Scan:
     """``column`` of the row after; null on the last row."""
-    return _neighbour(column, F.lead, F.min_by)
+    return _neighbour(column, "lead", F.min_by)
 
 
 def latest(column: str) -> Scan:
     """The last non-null ``column`` up to and including the row."""
     return Scan(
-        whole=lambda group: F.last(column, True).over(_so_far(group)),
         summary=lambda order: F.max_by(column, F.when(F.col(column).isNotNull(), order)),
         handover=lambda last, slices: F.last(last, True).over(_so_far(slices, -1)),
-        sliced=lambda carried, rows: F.coalesce(F.last(column, True).over(_so_far(rows)), carried),
+        value=lambda carried, rows: F.coalesce(F.last(column, True).over(_so_far(rows)), carried),
     )
 
 
 def earliest(column: str) -> Scan:
     """The first non-null ``column`` of the whole group, even if it comes after the row."""
     return Scan(
-        whole=lambda group: F.first(column, True).over(_entire(group)),
         summary=lambda order: F.min_by(column, F.when(F.col(column).isNotNull(), order)),
         handover=lambda first, slices: F.first(first, True).over(_entire(slices)),
-        sliced=lambda first, _: first,
+        value=lambda first, rows: F.coalesce(first, F.first(column, True).over(_entire(rows))),
     )
 
 
@@ -90,7 +94,7 @@ def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    scans: dict[str, Scan],
+    scans: Mapping[str, Scan],
     hot: HotKeys | None = None,
     *,
     parents: DataFrame | None = None,
@@ -106,24 +110,25 @@ def scan_in_order(
     """
     key = keys[0]
     hot = (hot or HotKeys.probe(rows, key)).without_null()
+    piece = [SLICE] if hot.values else []
+    if hot.values:
+        rows, handovers = _slice_hot_keys(rows, keys, order, scans, hot, distinct)
+        if parents is not None:
+            slices = broadcast_if_small(handovers.select(key, SLICE).distinct())
+            parents = parents.join(slices, key, "left").fillna({SLICE: 0})
 
-    ordinary = rows.where(~hot.contains(key)) if hot.values else rows
     if parents is not None:
-        ordinary = ordinary.join(parents, key)
+        rows = rows.join(parents, [key, *piece])
     if distinct:
-        ordinary = ordinary.repartition(key).distinct()
-    group = Window.partitionBy(*keys).orderBy(*order)
-    ordinary = ordinary.withColumns({name: scan.whole(group) for name, scan in scans.items()})
-    if not hot.values:
-        return ordinary
-
-    heavy = rows.where(hot.contains(key))
-    if parents is not None:
-        # One row per hot key, and the number of hot keys is bounded.
-        heavy = heavy.join(F.broadcast(parents.where(hot.contains(key))), key)
-    if distinct:
-        heavy = heavy.distinct()
-    return ordinary.unionByName(_scan_sliced(heavy, keys, order, scans))
+        rows = rows.repartition(key, *piece).distinct()
+    own = rows.drop(SLICE).columns
+    if hot.values:
+        rows = rows.join(broadcast_if_small(handovers), [*keys, SLICE], "left")
+    else:
+        rows = rows.withColumns({f"_{name}": F.lit(None) for name in scans})
+    window = Window.partitionBy(*keys, *piece).orderBy(*order)
+    values = [scan.value(F.col(f"_{name}"), window).alias(name) for name, scan in scans.items()]
+    return rows.select(*own, *values)
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -139,39 +144,67 @@ def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _scan_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+def _slice_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
+    hot: HotKeys,
+    distinct: bool,
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``SLICE``, 0 for an ordinary key, and the hot slices' handovers."""
+    is_hot = hot.contains(keys[0])
+    if (order[0], "timestamp_ntz") in rows.dtypes:
+        day = F.expr(f"coalesce(unix_date(date({order[0]})), {NO_DAY})")
+        by_day = rows.withColumn(SLICE, F.when(is_hot, day).otherwise(0))
+        limit = settings.hot_key_rows(rows.sparkSession)
+        handovers, crowded_days = materialize_counting(
+            _handovers(by_day.where(is_hot), keys, order, scans, distinct),
+            f"_slice_rows > greatest({limit}, {MAX_DAY_SHARE} * _group_rows)",
+        )
+        if not crowded_days:
+            return by_day, handovers
+
+    # Ranges are stored because their bounds come from a sample, and both of their readers must
+    # see the same ones.
+    heavy = rows.where(is_hot).distinct() if distinct else rows.where(is_hot)
+    ranges = materialize(slice_in_order(heavy, [*keys, *order]))
+    ordinary = rows.where(~is_hot).withColumn(SLICE, F.lit(0))
+    return ordinary.union(ranges), materialize(_handovers(ranges, keys, order, scans))
+
+
+def _handovers(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
+    distinct: bool = False,
 ) -> DataFrame:
-    # The slices are stored because their bounds come from a sample, and both of their readers
-    # must see the same ones.
-    slices = materialize(slice_in_order(rows, [*keys, *order]))
-    sort_key = F.struct(*order)
-    summaries = slices.groupBy(*keys, SLICE).agg(
-        *[scan.summary(sort_key).alias(name) for name, scan in scans.items()]
+    """Per slice, ``_<scan>`` for every scan, and the rows of the slice and of its whole group."""
+    counted = rows.groupBy(rows.columns).count() if distinct else rows.selectExpr("*", "1 AS count")
+    summaries = counted.groupBy(*keys, SLICE).agg(
+        F.sum("count").alias("_slice_rows"),
+        *[scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()],
     )
     across = Window.partitionBy(*keys).orderBy(SLICE)
-    handovers = summaries.select(
+    return summaries.select(
         *keys,
         SLICE,
+        "_slice_rows",
+        F.sum("_slice_rows").over(_entire(across)).alias("_group_rows"),
         *[scan.handover(F.col(name), across).alias(f"_{name}") for name, scan in scans.items()],
     )
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    return slices.join(handovers, [*keys, SLICE]).select(
-        *rows.columns,
-        *[scan.sliced(F.col(f"_{name}"), within).alias(name) for name, scan in scans.items()],
-    )
 
 
-def _neighbour(column: str, shift: Callable, edge: Callable) -> Scan:
-    def sliced(beyond: Column, rows: WindowSpec) -> Column:
-        at_edge = shift(F.lit(True)).over(rows).isNull()
-        return F.when(at_edge, beyond).otherwise(shift(column).over(rows))
+def _neighbour(column: str, shift: str, edge: Callable) -> Scan:
+    def value(beyond: Column, rows: WindowSpec) -> Column:
+        # F.lag and F.lead accept only a constant as their default.
+        return F.call_function(shift, F.col(column), F.lit(1), beyond).over(rows)
 
     return Scan(
-        whole=lambda group: shift(column).over(group),
         summary=lambda order: edge(column, order),
-        handover=lambda value, slices: shift(value).over(slices),
-        sliced=sliced,
+        handover=lambda outermost, slices: F.call_function(shift, outermost).over(slices),
+        value=value,
     )
 
 

@@ -7,8 +7,10 @@ set only steers the plan: a key that it misses, or names needlessly, changes no
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Mapping
 from functools import cached_property
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +26,15 @@ SAMPLED_ROWS_AT_LIMIT = 100
 
 
 class HotKeys:
-    """A bounded set of key values, looked up on first use and then remembered."""
+    """A bounded set of key values with their estimated rows, looked up on first use."""
 
-    def __init__(self, find: Callable[[], Iterable]):
+    def __init__(self, find: Callable[[], Mapping]):
         self._find = find
 
     @classmethod
     def of(cls, *values) -> HotKeys:
-        """Keys that the caller knows already."""
-        return cls(lambda: values)
+        """Keys that the caller knows already, and that may have any number of rows."""
+        return cls(lambda: dict.fromkeys(values, inf))
 
     @classmethod
     def probe(
@@ -43,30 +45,37 @@ class HotKeys:
     ) -> HotKeys:
         """The hot values of ``key``, null included, from one sampled scan of that column.
 
-        ``through`` joins the sample to the table that has the key, if ``rows`` lack it.
+        ``through`` leads from the sample to rows that have the key, if ``rows`` lack it.
         """
 
-        def find() -> list:
+        def find() -> dict:
             spark = rows.sparkSession
             if input_bytes(rows) <= settings.probe_above(spark):
-                return []
+                return {}
             limit = settings.hot_key_rows(spark)
             fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
             counts = through(rows.sample(fraction, seed=0)).groupBy(key).count()
-            heavy = counts.where(F.col("count") >= limit * fraction)
-            return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+            heavy = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
+            return {value: count / fraction for value, count in heavy.take(MAX_HOT_KEYS)}
 
         return cls(find)
 
     @cached_property
+    def rows(self) -> Counter:
+        return Counter(self._find())
+
+    @property
     def values(self) -> frozenset:
-        return frozenset(self._find())
+        return frozenset(self.rows)
 
     def __or__(self, other: HotKeys) -> HotKeys:
-        return HotKeys(lambda: self.values | other.values)
+        return HotKeys(lambda: self.rows + other.rows)
+
+    def above(self, least: float) -> HotKeys:
+        return HotKeys(lambda: {key: rows for key, rows in self.rows.items() if rows > least})
 
     def without_null(self) -> HotKeys:
-        return HotKeys(lambda: self.values - {None})
+        return HotKeys(lambda: {key: rows for key, rows in self.rows.items() if key is not None})
 
     def contains(self, key: str) -> Column:
         """True on the rows whose ``key`` is hot, false on all others."""

@@ -27,7 +27,7 @@ def labels(tracker: Tracker) -> DataFrame:
 def comments(tracker: Tracker) -> DataFrame:
     written = tracker["issue_action"]
     hot_authors = tracker.hot("issue_action", "author")
-    return with_user_name(written, tracker, "author", "auteur", hot_authors).selectExpr(
+    return with_user_name(written, tracker, "author", "auteur", hot_authors, "id").selectExpr(
         "issueid AS id",
         "created AS create_date",
         "updated AS update_date",
@@ -55,7 +55,7 @@ def changes_by_group(tracker: Tracker) -> DataFrame:
 
     def with_author(rows: DataFrame) -> DataFrame:
         hot_authors = tracker.hot("changegroup", "author")
-        return with_user_name(rows, tracker, "author", "auteur", hot_authors)
+        return with_user_name(rows, tracker, "author", "auteur", hot_authors, "groupid")
 
     # Where naming the authors takes a shuffle, the groups make it without their items.
     if fits_broadcast(tracker["app_user"]):

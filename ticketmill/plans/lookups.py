@@ -61,11 +61,16 @@ def or_none(column: str) -> Column:
 
 
 def with_user_name(
-    rows: DataFrame, tracker: Tracker, key: str, name: str, hot: HotKeys | None = None
+    rows: DataFrame,
+    tracker: Tracker,
+    key: str,
+    name: str,
+    hot: HotKeys | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Add the login name of the user in column ``key`` as ``name``."""
     users = tracker["app_user"].selectExpr(f"user_key AS {key}", f"lower_user_name AS {name}")
-    return lookup(rows, users, key, "left", hot)
+    return lookup(rows, users, key, "left", hot, row_id)
 
 
 def with_user_roles(issues: DataFrame, tracker: Tracker, **roles: str) -> DataFrame:
@@ -77,7 +82,7 @@ def with_user_roles(issues: DataFrame, tracker: Tracker, **roles: str) -> DataFr
     directly = fits_broadcast(tracker["app_user"])
     named = issues if directly else tracker["issue"].select("id", *roles)
     for key, name in roles.items():
-        named = with_user_name(named, tracker, key, name, tracker.hot("issue", key))
+        named = with_user_name(named, tracker, key, name, tracker.hot("issue", key), "id")
     return named if directly else issues.join(named.drop(*roles), "id")
 
 
