@@ -86,6 +86,14 @@ def test_columns_are_replaced_and_other_tables_stay(spark, dataset):
     assert dataset.read("t__notes").count() == 4
 
 
+def test_replacing_a_managed_table_leaves_its_files(spark, dataset):
+    dataset.replace_tables({"other": spark.range(1)})
+    spark.range(2).write.saveAsTable(dataset.identifier("t"))
+    files = dataset.read("t").inputFiles()
+    dataset.replace_tables({"t": spark.range(5)})
+    assert (spark.read.parquet(*files).count(), dataset.read("t").count()) == (2, 5)
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, dataset):
     dataset.replace_tables({"t": spark.range(2)})
     opened = dataset.read("t")

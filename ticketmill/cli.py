@@ -7,7 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -24,8 +24,10 @@ from ticketmill.plans.tables import PARENT_TABLE, project_tables
 from ticketmill.quality.dropped import export_dropped_rows
 from ticketmill.sinks.datasets import Dataset, check_table_name
 from ticketmill.sinks.partitioned import KeyedTable
+from ticketmill.sinks.retention import superseded_folders
 from ticketmill.sources.database import Database
 from ticketmill.sources.schemas import SCHEMAS
+from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tracker import Tracker
 from ticketmill.streaming.following import read_arrivals
 
@@ -95,6 +97,8 @@ def refresh_project(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """keep a live table current from arriving Parquet files"""
+    if args.database:
+        raise ValueError("a database is read only once, so a stream needs another source")
     live = LIVE_TABLES[args.name]
     arrivals = read_arrivals(spark, args.arrivals, live.follows, args.files_per_batch)
     stream = live.start(arrivals, _tracker(spark, args), _dataset(spark, args), args.every)
@@ -106,6 +110,17 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_dump(args.dump, args.table, _dataset(spark, args), args.quarantine)
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """copy the source into folders by project, to export projects from one by one"""
+    Snapshot.take(_tracker(spark, args), args.to)
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """print the folders of earlier loads that no table reads any more"""
+    for folder in superseded_folders(spark, timedelta(days=args.min_age_days)):
+        print(folder)
+
+
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """store the source rows that no export holds, with the reason"""
     export_dropped_rows(spark, _tracker(spark, args), _dataset(spark, args))
@@ -157,6 +172,12 @@ def _parser() -> ArgumentParser:
     option("--dump", required=True, help="the dump's file or folder")
     option("--quarantine", required=True, help="the folder for malformed records")
 
+    option = command(snapshot, _source)
+    option("--to", required=True, help="a new folder")
+
+    option = command(superseded)
+    option("--min-age-days", type=float, default=7, help="default: %(default)s")
+
     command(quarantine, _source, _target)
 
     option = command(query, _source, _target)
@@ -169,6 +190,7 @@ def _source(parser: ArgumentParser) -> None:
     option = parser.add_mutually_exclusive_group(required=True).add_argument
     option("--source", help="a folder with one <table>.parquet per table")
     option("--source-dataset", help="a catalog database with the tables")
+    option("--source-snapshot", help="a folder that the command snapshot filled")
     option("--database", metavar="FILE", help="a JSON file with the url of the tracker's database")
 
 
@@ -188,7 +210,7 @@ def _target(parser: ArgumentParser, required: bool = True) -> None:
 
 def _project_target(parser: ArgumentParser) -> None:
     _target(parser, required=False)
-    parser.add_argument("--prefix", default=DATASET_PREFIX, help="plus the key: the default dataset")
+    parser.add_argument("--prefix", default=DATASET_PREFIX, help="starts the default dataset name")
 
 
 def _tracker(spark: SparkSession, args: Namespace) -> Tracker:
@@ -198,6 +220,8 @@ def _tracker(spark: SparkSession, args: Namespace) -> Tracker:
         return database.tracker(spark, getattr(args, "project_key", None))
     if args.source_dataset:
         return Tracker.from_catalog(spark, args.source_dataset)
+    if args.source_snapshot:
+        return Snapshot(spark, args.source_snapshot)
     return Tracker.from_parquet(spark, args.source)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.operators.frames import union_all
 from ticketmill.operators.ordered import following, latest, position, scan_in_order
+from ticketmill.operators.skew import HotKeys
 from ticketmill.plans.lookups import edits, with_edit, with_issue
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
 
@@ -27,6 +28,12 @@ def items_of(tracker: Tracker, *fields: str) -> DataFrame:
     return tracker["changeitem"].where(F.col("field").isin(*fields))
 
 
+def busy_assignees(tracker: Tracker) -> HotKeys:
+    """The users, and null, that too many issues are or have been assigned to."""
+    logged = items_of(tracker, "assignee").selectExpr("explode(array(oldvalue, newvalue)) AS user")
+    return HotKeys.probe(logged, "user") | tracker.hot("issue", "assignee")
+
+
 def dated_edits(tracker: Tracker) -> DataFrame:
     """``groupid``, ``id`` and ``time`` of the edits that have a place in some issue's history."""
     return edits(tracker).where("id IS NOT NULL AND time IS NOT NULL").drop("author")

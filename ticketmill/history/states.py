@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticketmill import defaults
 from ticketmill.functions.columns import named
 from ticketmill.functions.times import wall_clock
-from ticketmill.history.changes import CHANGE_ORDER, TRACKED_FIELDS, dated_changes
+from ticketmill.history.changes import CHANGE_ORDER, TRACKED_FIELDS, busy_assignees, dated_changes
 from ticketmill.operators.frames import union_all
 from ticketmill.operators.ordered import earliest, latest, scan_in_order
 from ticketmill.plans.lookups import postings, with_constant, with_project_code, with_user_name
@@ -34,8 +34,8 @@ def issue_state_as_of(
     """Status, assignee, priority and resolution at ``moment`` of the issues created by then."""
     tracker = open_tracker(spark, source)
     then = wall_clock(moment)
-    changes = dated_changes(tracker, *TRACKED_FIELDS).select(
-        "id", "field", F.struct(*CHANGE_ORDER).alias("change"), (F.col("time") <= then).alias("past")
+    changes = dated_changes(tracker, *TRACKED_FIELDS).withColumns(
+        {"change": F.struct(*CHANGE_ORDER), "past": F.col("time") <= then}
     )
     ends = {}
     for field in TRACKED_FIELDS:
@@ -50,7 +50,7 @@ def issue_state_as_of(
         .join(changes.groupBy("id").agg(*named(**ends)), "id", "left")
         .select("id", "project_code", *values)
     )
-    rows = with_user_name(states, tracker, "assignee_key", "responsable")
+    rows = with_user_name(states, tracker, "assignee_key", "responsable", busy_assignees(tracker))
     rows = with_constant(rows, tracker, "issuestatus", "status_tache", "status_id")
     return rows.select(*states.columns, "status_tache", "responsable")
 

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill import storage
 from ticketmill.functions.columns import named
 from ticketmill.loads.replace import DATASET_PREFIX
 from ticketmill.operators.frames import union_all
+from ticketmill.operators.joins import join_dimension
 from ticketmill.parallel import run_together
 from ticketmill.plans.export import parent_rows
-from ticketmill.plans.lookups import project_codes, with_project_code
+from ticketmill.plans.lookups import project_codes
 from ticketmill.plans.tables import PARENT_TABLE, all_child_rows, by_table_name
 from ticketmill.sinks.datasets import SESSION_CATALOG, Dataset, check_table_name, warehouse_folder
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
@@ -40,43 +41,51 @@ def issue_export_per_project_datasets(
     """
     check_table_name(table)
     tracker = open_tracker(spark, source)
-    dataset = F.lower(F.concat(F.lit(prefix), "project_code")).alias("dataset")
-    datasets = project_codes(tracker).select(dataset).distinct()
-    tables = _tables_with(tracker, dataset, table)
+    # A key may hold any character, so a dataset's folder is named after one of its project ids.
+    routes = (
+        project_codes(tracker)
+        .withColumn("dataset", F.lower(F.concat(F.lit(prefix), "project_code")))
+        .withColumn("folder", F.expr("min(project) OVER (PARTITION BY dataset)"))
+    )
+    datasets = routes.where("project = folder").select("dataset", "folder")
+    tables = _routed_tables(tracker, routes, table)
     root = storage.versioned(f"{warehouse_folder(spark, location)}/{table}.by_dataset")
 
     def write(name: str) -> dict[str, str]:
-        tables[name].hint("rebalance", F.col("dataset")).write.parquet(
-            f"{root}/{name}", partitionBy="dataset"
-        )
+        rows = tables[name].hint("rebalance", F.col("folder"))
+        rows.write.parquet(f"{root}/{name}", partitionBy="folder")
         return storage.partition_folders(spark, f"{root}/{name}")
 
     folders = run_together(spark, write, tables)
-    schemas = {name: rows.drop("dataset").schema for name, rows in tables.items()}
+    schemas = {name: rows.drop("folder").schema for name, rows in tables.items()}
 
-    def publish(dataset_name: str) -> None:
-        target = Dataset(spark, dataset_name, SESSION_CATALOG, location)
-        target.publish(schemas, {name: folders[name].get(dataset_name) for name in tables})
+    def publish(route: tuple[str, int]) -> None:
+        dataset, folder = route
+        target = Dataset(spark, dataset, SESSION_CATALOG, location)
+        target.publish(schemas, {name: folders[name].get(str(folder)) for name in tables})
 
-    published = run_together(spark, publish, [row["dataset"] for row in datasets.collect()])
-    log.info("Loaded %d datasets", len(published))
+    log.info("Loaded %d datasets", len(run_together(spark, publish, datasets.collect())))
 
     written = [
-        spark.read.schema("dataset STRING")
-        .parquet(f"{root}/{name}")
-        .select("dataset", F.lit(name).alias("table_name"), F.lit(True).alias("stored"))
+        spark.read.load(f"{root}/{name}", "parquet", "folder BIGINT").select(
+            "folder", F.lit(name).alias("table_name"), F.lit(True).alias("stored")
+        )
         for name in tables
     ]
     every_table = datasets.withColumn("table_name", F.explode(F.lit(list(tables))))
     return (
         union_all([*written, every_table])
-        .groupBy("dataset", "table_name")
+        .groupBy("folder", "table_name")
         .agg(*named(row_count="count(stored)"))
+        .join(datasets, "folder")
+        .select("dataset", "table_name", "row_count")
     )
 
 
-def _tables_with(tracker: Tracker, column: Column, table: str) -> dict[str, DataFrame]:
-    """The five tables of all projects, each with a ``column`` computed from ``project_code``."""
-    issues = with_project_code(tracker["issue"], tracker).select("id", column)
-    parent = parent_rows(tracker).select("*", column)
-    return by_table_name(table, parent, all_child_rows(tracker, issues))
+def _routed_tables(tracker: Tracker, routes: DataFrame, table: str) -> dict[str, DataFrame]:
+    """The five tables of all projects, each row with its ``folder``."""
+    issues = join_dimension(tracker["issue"], routes, "project", "inner").select("id", "folder")
+    parent = parent_rows(tracker)
+    routed = join_dimension(parent, routes.select("project_code", "folder"), "project_code")
+    children = all_child_rows(tracker, issues)
+    return by_table_name(table, routed.select(*parent.columns, "folder"), children)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ticketmill import defaults
 from ticketmill.loads.counts import rows_per_table
 from ticketmill.operators.unnesting import MAX_NESTING, unnest
-from ticketmill.plans.export import check_project_key, nested_rows, one_project
+from ticketmill.plans.export import check_project_key, nested_rows
 from ticketmill.plans.saved import export_query, saved_export
 from ticketmill.plans.tables import PARENT_TABLE, project_tables
 from ticketmill.sinks.datasets import Dataset, check_table_name
@@ -51,7 +51,7 @@ def load_project(
         elif max_nesting > 0:
             counts = dataset.replace_tables(project_tables(tracker, project_key, table))
         else:
-            documents = nested_rows(one_project(tracker, project_key))
+            documents = nested_rows(tracker.of_project(project_key))
             counts = dataset.replace_tables(unnest(documents, table, max_nesting=max_nesting))
     except Exception as error:
         log.error("The load of project %s into %s failed: %s", project_key, dataset.name, error)

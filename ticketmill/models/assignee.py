@@ -44,7 +44,8 @@ def suggest_assignees(
 ) -> DataFrame:
     """``id``, the ``carried`` columns and the ``suggestions`` of each issue, best first."""
     common = HotKeys.probe(issues, "clue", through=_clues)
-    matches = lookup(_clues(issues, "id"), model, "clue", "inner", common)
+    # Spark takes the clues to be as few as the issues, and without the hint might broadcast them.
+    matches = lookup(_clues(issues, "id").hint("merge"), model, "clue", "inner", common, "id")
     ranked = "array_distinct(sort_array(flatten(collect_list(rules))).assignee)"
     best = matches.groupBy("id").agg(*named(suggestions=f"slice({ranked}, 1, {count:d})"))
     return issues.join(best, "id", "left").selectExpr(

@@ -47,13 +47,13 @@ def lookup(
 ) -> DataFrame:
     """Join a growing ``table`` with about one row per key to ``rows`` with any number per key.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table under the broadcast
-    threshold is left to Spark. Otherwise the rows of each hot key are dealt out over many salts
-    and that key's table row is repeated for every salt. Pass ``hot`` when a source table shows the
-    hot keys more cheaply than ``rows`` themselves, and ``row_id`` when a column tells them apart.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table under the session's
+    threshold is broadcast. Otherwise the rows of each hot key are dealt out over many salts and
+    that key's table row is repeated for every salt. Pass ``hot`` when a source table shows the hot
+    keys more cheaply than ``rows`` themselves, and ``row_id`` when a column tells them apart.
     """
     if fits_broadcast(table):
-        return rows.join(table, key, how)
+        return rows.join(F.broadcast(table), key, how)
     hot = hot or HotKeys.probe(rows, key)
     if how in ("inner", "left_semi"):
         hot = hot.without_null()
@@ -88,14 +88,10 @@ class KeySet:
     def __init__(self, ids: DataFrame):
         self._ids = ids
 
-    @property
-    def size(self) -> int:
-        return self._summary["size"]
-
     @cached_property
     def is_small(self) -> bool:
         limit = settings.broadcast_limit(self._ids.sparkSession)
-        return limit > 0 and (fits_broadcast(self._ids) or self.size * BYTES_PER_KEY <= limit)
+        return fits_broadcast(self._ids) or self._summary["size"] * BYTES_PER_KEY <= limit
 
     def keep(self, rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
         """Exactly the rows whose ``key`` is one of the ids."""

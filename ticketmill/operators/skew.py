@@ -74,6 +74,15 @@ class HotKeys:
     def above(self, least: float) -> HotKeys:
         return HotKeys(lambda: {key: rows for key, rows in self.rows.items() if rows > least})
 
+    def among(self, table: DataFrame, key: str) -> HotKeys:
+        """Those that are a value of the unique column ``key``."""
+
+        def find() -> dict:
+            found = table.where(self.contains(key)).select(key).collect() if self.values else []
+            return {value: self.rows[value] for (value,) in found}
+
+        return HotKeys(find)
+
     def without_null(self) -> HotKeys:
         return HotKeys(lambda: {key: rows for key, rows in self.rows.items() if key is not None})
 

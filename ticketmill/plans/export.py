@@ -16,11 +16,12 @@ from ticketmill.plans.elements import LISTS, elements_of, long_lists
 from ticketmill.plans.lookups import (
     constants,
     issues_in_projects,
-    project_codes,
     with_constant,
     with_user_roles,
 )
-from ticketmill.sources.tracker import Source, Tracker, TrackerPart, open_tracker
+from ticketmill.sources.snapshot import Snapshot
+from ticketmill.sources.tracker import Source, Tracker, open_tracker
+from ticketmill.storage import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +61,6 @@ def check_project_key(project_key: str | None) -> str:
     return project_key
 
 
-def one_project(tracker: Tracker, project_key: str) -> TrackerPart:
-    """The rows of the project with exactly this key; none if there is no such project."""
-    check_project_key(project_key)
-    project = project_codes(tracker).where(F.col("project_code") == project_key)
-    return TrackerPart(tracker, join_dimension(tracker["issue"], project, "project", "left_semi"))
-
-
 def parent_rows(tracker: Tracker) -> DataFrame:
     """The flat columns of every issue whose project exists."""
     projects = tracker["project"].selectExpr(
@@ -109,15 +103,27 @@ def issue_export(
     in one row; the flat tables and the paged export have no such limit.
     """
     check_project_key(project_key)
-    project = one_project(open_tracker(spark, source), project_key)
+    project = open_tracker(spark, source).of_project(project_key)
     export = nested_rows(project)
     if log.isEnabledFor(logging.INFO):
         # Every lookup key is unique, so the export has exactly one row per selected issue.
-        columns, rows = len(export.columns), project.ids.size
+        columns, rows = len(export.columns), project["issue"].count()
         log.info("Project %s: %d columns, %d rows extracted", project_key, columns, rows)
     return export
 
 
+def issue_export_from_snapshot(
+    spark: SparkSession,
+    source: Source,
+    project_key: str = defaults.PROJECT_KEY,
+    folder: str | None = None,
+) -> DataFrame:
+    """Take a snapshot by project, for further exports to share, and export one project from it."""
+    check_project_key(project_key)
+    snapshot = Snapshot.take(open_tracker(spark, source), folder or new_folder(spark, "snapshot"))
+    return issue_export(spark, snapshot, project_key)
+
+
 def issue_export_all_projects(spark: SparkSession, source: Source) -> DataFrame:
     """The nested export of every project in one pass over the tables."""
     return nested_rows(open_tracker(spark, source))

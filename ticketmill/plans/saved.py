@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.columns import named
 from ticketmill.operators.frames import union_all
-from ticketmill.plans.export import check_project_key, one_project
+from ticketmill.plans.export import check_project_key
 from ticketmill.sources.saved_query import read_query, run_query
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
 
@@ -36,7 +36,8 @@ def saved_export(tracker: Tracker, project_key: str, query: str) -> DataFrame:
     The query is shown that project's rows only, so however it is written, no other project's
     comments or changes are shuffled.
     """
-    rows = run_query(one_project(tracker, project_key), query, {"project_key": project_key})
+    project = tracker.of_project(check_project_key(project_key))
+    rows = run_query(project, query, {"project_key": project_key})
     log.info("Project %s: the saved query gives %d columns", project_key, len(rows.columns))
     return rows
 

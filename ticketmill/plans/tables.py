@@ -12,7 +12,7 @@ from ticketmill.operators.nesting import nest_in_pages, number_elements
 from ticketmill.operators.unnesting import child_table_name
 from ticketmill.parallel import run_together
 from ticketmill.plans.elements import LISTS, elements_of, long_lists
-from ticketmill.plans.export import one_project, parent_rows
+from ticketmill.plans.export import check_project_key, parent_rows
 from ticketmill.plans.lookups import issues_in_projects
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
 
@@ -44,7 +44,7 @@ def project_tables(
     tracker: Tracker, project_key: str, table: str = PARENT_TABLE
 ) -> dict[str, DataFrame]:
     """The five tables of one project, by name."""
-    project = one_project(tracker, project_key)
+    project = tracker.of_project(check_project_key(project_key))
     return by_table_name(table, parent_rows(project), all_child_rows(project))
 
 

@@ -30,7 +30,7 @@ def label_pairs(spark: SparkSession, source: Source) -> DataFrame:
         label = f"label_{side}"
         pairs = lookup(pairs, uses.toDF(label, f"issues_{side}"), label, "inner", common)
     labelled_issues = members.agg(F.count_distinct("basket")).scalar()
-    lift = F.expr("issues_both / issues_a / issues_b") * labelled_issues
+    lift = F.expr("double(issues_both)") * labelled_issues / F.expr("double(issues_a) * issues_b")
     return pairs.select(
         "label_a", "label_b", "issues_both", "issues_a", "issues_b", lift.alias("lift")
     )

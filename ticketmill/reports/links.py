@@ -13,6 +13,7 @@ from ticketmill.operators.joins import lookup
 from ticketmill.operators.skew import HotKeys
 from ticketmill.plans.lookups import field_values, with_issue, with_project_code
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
+from ticketmill.storage import materialize
 
 PARENT_FIELD = "Parent Link"
 DUPLICATE_FIELD = "Duplicate Of"
@@ -33,7 +34,8 @@ def issue_key_mentions(spark: SparkSession, source: Source) -> DataFrame:
         "comments": "count(DISTINCT id)",
         "first_mentioned": "min(created)",
     }
-    written = (
+    # Stored, so that looking for much-mentioned keys doesn't search the texts a second time.
+    written = materialize(
         tracker["issue_action"]
         .where("contains(actionbody, '-')")
         .select("id", "issueid", "created", F.explode(words).alias("to_key"))
@@ -49,7 +51,7 @@ def issue_key_mentions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def field_links(tracker: Tracker, field: str) -> DataFrame:
-    """``id`` and ``target`` where a custom field of one issue holds the id of another. May repeat."""
+    """``id`` and ``target`` for each value of ``field`` on one issue that is another's id."""
     links = (
         field_values(tracker, field)
         .select(F.col("issue").alias("id"), printed_id(F.col("stringvalue")).alias("target"))

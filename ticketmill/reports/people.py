@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketmill import defaults
 from ticketmill.functions.columns import named
 from ticketmill.functions.times import month_number, month_start, wall_clock
-from ticketmill.history.changes import items_of, replacements
+from ticketmill.history.changes import busy_assignees, replacements
 from ticketmill.operators.frames import union_all
 from ticketmill.operators.skew import HotKeys
 from ticketmill.plans.lookups import actions, issues_in_projects, with_project_code, with_user_name
@@ -97,9 +97,9 @@ def assignee_handoffs(spark: SparkSession, source: Source) -> DataFrame:
         """stack(2, low, high, ups, issues_up, downs, high, low, downs, issues_down, ups)
            AS (from_key, to_key, handoffs, issues, reverse_handoffs)"""
     ).where("handoffs > 0")
-    for end, value in (("from", "oldvalue"), ("to", "newvalue")):
-        busy = HotKeys.probe(items_of(tracker, "assignee"), value)
-        rows = with_user_name(rows, tracker, f"{end}_key", f"{end}_name", busy)
+    busy = busy_assignees(tracker)
+    rows = with_user_name(rows, tracker, "from_key", "from_name", busy, row_id="to_key")
+    rows = with_user_name(rows, tracker, "to_key", "to_name", busy, row_id="from_key")
     return rows.select(
         "from_key", "to_key", "from_name", "to_name", "handoffs", "issues", "reverse_handoffs"
     )

@@ -87,6 +87,10 @@ class Dataset:
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.identifier(table))
 
+    def tables(self, prefix: str = "") -> set[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {self._created} LIKE '{prefix}*'").collect()
+        return {row["tableName"] for row in listed if not row["isTemporary"]}
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.identifier(table))
 
@@ -134,7 +138,7 @@ class Dataset:
         tables of the dataset are left alone.
         """
         family = next(iter(schemas)).lower()
-        present = self._tables_starting_with(family)
+        present = self.tables(family)
         for table, schema in schemas.items():
             self.switch(table, schema, folders[table], family)
         for table in present - {name.lower() for name in schemas}:
@@ -144,11 +148,15 @@ class Dataset:
     def switch(self, table: str, schema: StructType, folder: str | None, family: str) -> None:
         """Point one table at ``folder``: in one step, keeping its grants, if its columns stay."""
         identifier = self.identifier(table)
+        move = f"ALTER TABLE {identifier} SET LOCATION :folder"
         folder = folder or storage.make_folder(self.spark, self.new_folder(table))
         described = self.describe(table)
         if _family(described) == family and _same_columns(self.read(table).schema, schema):
-            self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION :folder", {"folder": folder})
+            self.spark.sql(move, {"folder": folder})
         else:
+            if described.get("type") == "MANAGED":
+                # Dropping it where it lies would delete its files.
+                self.spark.sql(move, {"folder": self.new_folder(table)})
             if described:
                 self.spark.sql(f"DROP TABLE {identifier}")
             self.define(table, schema, folder, family)
@@ -170,10 +178,6 @@ class Dataset:
             {"folder": folder, "family": family},
         )
 
-    def _tables_starting_with(self, prefix: str) -> set[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {self._created} LIKE '{prefix}*'").collect()
-        return {row["tableName"] for row in listed if not row["isTemporary"]}
-
     @cached_property
     def _created(self) -> str:
         """The dataset's name in SQL, once it is sure to exist."""

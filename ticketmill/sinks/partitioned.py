@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -176,8 +176,11 @@ class FoldedBatches(KeyedTable):
         self.create(StructType.fromDDL(f"{columns}, {BATCH} BIGINT, {BUCKET} BIGINT"))
 
     def add_batch(self, batch_id: int, totals: DataFrame) -> None:
+        touched = Observation()
+        totals = totals.selectExpr("*", self._bucket)
+        totals = totals.observe(touched, F.collect_set(BUCKET).alias("buckets")).drop(BUCKET)
         with storage.materialized(_stamped(totals, batch_id)) as news:
-            buckets = self._buckets(news)
+            buckets = list(touched.get["buckets"])
             both = news.alias("new").join(self._stored(buckets).alias("old"), self.keys, "left")
             rows = both.selectExpr(*self.keys, *self._combined, f"new.{BATCH}")
             self._rewrite(buckets, news, rows)

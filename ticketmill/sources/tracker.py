@@ -7,8 +7,9 @@ from functools import cache
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketmill.operators.joins import KeySet
+from ticketmill.operators.joins import KeySet, join_dimension
 from ticketmill.operators.skew import HotKeys
 from ticketmill.sources.schemas import ISSUE_COLUMNS, SCHEMAS, as_declared
 
@@ -48,6 +49,11 @@ class Tracker:
         """The same tracker with some tables swapped."""
         return Tracker(self.spark, lambda table: tables[table] if table in tables else self[table])
 
+    def of_project(self, project_key: str) -> Tracker:
+        """The rows of the project with exactly this key; none if there is no such project."""
+        project = self["project"].where(F.col("pkey") == project_key).selectExpr("id AS project")
+        return TrackerPart(self, join_dimension(self["issue"], project, "project", "left_semi"))
+
     def around_batch(self, table: str, batch: DataFrame) -> Tracker:
         """The tracker with only a ``batch`` of child table ``table``.
 
@@ -87,7 +93,7 @@ class TrackerPart(Tracker):
 
     def __init__(self, whole: Tracker, issues: DataFrame, ids: KeySet | None = None):
         super().__init__(whole.spark, self._cut)
-        self.ids = ids or KeySet(issues.select("id"))
+        self._ids = ids or KeySet(issues.select("id"))
         self._whole = whole
         self._issues = issues
 
@@ -101,14 +107,15 @@ class TrackerPart(Tracker):
         return self._whole.hot(table, column)
 
     def hot_issues(self, table: str) -> HotKeys:
-        return self._whole.hot_issues(table)
+        own = self._whole.hot_issues(table).among(self._issues, "id")
+        return self._hot.setdefault((table, "issue"), own)
 
     def _cut(self, table: str) -> DataFrame:
         if table == "issue":
             return self._issues
         rows = self._whole[table]
         if table in ISSUE_COLUMNS:
-            return self.ids.keep(rows, ISSUE_COLUMNS[table], self.hot_issues(table))
+            return self._ids.keep(rows, ISSUE_COLUMNS[table], self._whole.hot_issues(table))
         if table == "changeitem":
             # Items are only ever read through their group, so a few others may stay.
             return KeySet(self["changegroup"].select("id")).prefilter(rows, "groupid")

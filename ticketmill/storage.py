@@ -6,6 +6,7 @@ they survive the loss of an executor, and Spark knows their true size.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The part of a path that ``versioned`` adds.
+VERSION = re.compile(r"/\d{8}T\d{12}-[0-9a-f]{8}")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; a temporary one only for a session on a single machine."""
@@ -38,7 +42,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def versioned(location: str) -> str:
     """A new path inside ``location``, named so that later ones sort after it."""
-    return f"{location}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{location}/{version_stamp(datetime.now(timezone.utc))}-{uuid.uuid4().hex[:8]}"
+
+
+def version_stamp(time: datetime) -> str:
+    return f"{time:%Y%m%dT%H%M%S%f}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
