@@ -8,6 +8,7 @@ import pytest
 from tests.expectations import assert_matches_sql, tuples
 from ticketmill.cli import main
 from ticketmill.definitions import definition
+from ticketmill.sinks.partitioned import BATCH, BUCKET
 from ticketmill.sources.dump import dump_lines
 
 
@@ -27,7 +28,7 @@ def test_load_and_verify(spark, run, tmp_path, caplog):
 
 def test_refresh(spark, run, messy):
     assert run("refresh SOURCE --dataset fresh --table everything --since 2024-10-01") == 0
-    everything = spark.table("fresh.everything").drop("_bucket")
+    everything = spark.table("fresh.everything").drop(BUCKET)
     assert_matches_sql(everything, definition("issue_export_all_projects"), messy)
     assert run("refresh-project SOURCE --dataset fresh --project-key OPS") == 0
     assert tuples(spark.table("fresh.issues").select("project_code").distinct()) == [("OPS",)]
@@ -36,7 +37,7 @@ def test_refresh(spark, run, messy):
 def test_follow(spark, run, tracker, messy, tmp_path):
     tracker["changegroup"].write.parquet(f"{tmp_path}/in")
     assert run(f"follow changelog SOURCE --arrivals {tmp_path}/in --dataset live") == 0
-    assert_matches_sql(spark.table("live.changelog").drop("_batch"), definition("changelog"), messy)
+    assert_matches_sql(spark.table("live.changelog").drop(BATCH), definition("changelog"), messy)
 
 
 def test_a_query_with_parameters_on_ingested_dumps(spark, run, tracker, tmp_path):

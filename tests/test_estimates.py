@@ -40,7 +40,8 @@ def test_more_active_users_than_a_sketch_has_registers(spark, tmp_path):
 
 def test_comment_delays(spark, folder):
     exact = run_sql("${comment_delays}", folder).to_pylist()
-    found = {row.project_code: row for row in approx_comment_delay_percentiles(spark, folder).collect()}
+    estimates = approx_comment_delay_percentiles(spark, folder).collect()
+    found = {row.project_code: row for row in estimates}
     assert len(found) == len(exact)
     for project in exact:
         row, delays = found[project["project_code"]], project["delays"]

@@ -52,7 +52,7 @@ def test_a_load_wholly_replaces_the_one_before_even_by_nothing(tracker, messy, d
     assert "no rows extracted" in caplog.text
 
 
-def test_a_load_that_stopped_halfway_is_just_run_again(tracker, messy, dataset, monkeypatch, caplog):
+def test_a_load_stopped_halfway_is_just_run_again(tracker, messy, dataset, monkeypatch, caplog):
     load_project(tracker, "OPS", dataset)
     switch = dataset.switch
 
@@ -108,8 +108,8 @@ def test_a_saved_query_loads_the_same_tables(tracker, messy, dataset):
 
 def test_without_nesting_the_lists_are_json_columns(tracker, messy, dataset):
     assert list(load_project(tracker, "CORE", dataset, max_nesting=0)) == ["issues"]
-    expected = "SELECT id, changelog FROM ${issue_lists_as_json} SEMI JOIN ${issue_export} USING (id)"
-    assert_matches_sql(dataset.read("issues").select("id", "changelog"), expected, messy)
+    sql = "SELECT id, changelog FROM ${issue_lists_as_json} SEMI JOIN ${issue_export} USING (id)"
+    assert_matches_sql(dataset.read("issues").select("id", "changelog"), sql, messy)
 
 
 def test_every_project_gets_its_dataset(spark, messy):

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.expectations import assert_same_rows, run_sql, tuples
 from tests.messy import write_tables
-from ticketmill.models.assignee import (
-    CLUE_COLUMNS,
-    SMOOTHING,
-    assignee_suggestion,
-)
+from ticketmill.models.assignee import CLUE_COLUMNS, SMOOTHING, assignee_suggestion
 from ticketmill.models.holdout import NothingToLearnFrom, words
 from ticketmill.models.issue_type import issue_type_prediction
 from ticketmill.models.resolution_time import resolution_time_prediction
@@ -103,8 +99,8 @@ def test_every_new_issue_is_predicted_without_its_answer(spark, tracker, messy,
 
 
 def test_a_single_example_is_enough(spark, tmp_path):
-    start, end = datetime(2023, 1, 1), datetime(2023, 1, 2)
-    example = {"id": 1, "issuetype": "1", "assignee": "ann", "created": start, "resolutiondate": end}
+    one_day = {"created": datetime(2023, 1, 1), "resolutiondate": datetime(2023, 1, 2)}
+    example = {"id": 1, "issuetype": "1", "assignee": "ann", **one_day}
     folder = write_tables(
         tmp_path,
         issue=[example, {"id": 2, "project": 5, "created": CUTOFF}],

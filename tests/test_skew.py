@@ -1,6 +1,7 @@
 """Splitting a hot key spreads its rows and changes no result."""
 
 from datetime import datetime, timedelta
+from math import inf
 from random import Random
 
 import pytest
@@ -53,19 +54,28 @@ def test_an_oversized_dimension_is_not_broadcast(spark, skewed, as_if_huge, conf
     assert "Broadcast" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("limit", "is_small"), [("1k", True), ("100", False)])
-def test_ids_are_counted_before_they_are_broadcast(spark, skewed, configured, limit, is_small):
-    with configured({"spark.sql.autoBroadcastJoinThreshold": limit}):
-        ids = KeySet(spark.range(100_000).where("id < 50"))
-        assert ids.is_small == is_small
-        assert_same_rows(ids.keep(skewed, "key").select("id", "key"), skewed.where("key < 50"))
+@pytest.mark.parametrize(
+    ("chosen", "is_small"),
+    [("id % 9000 = 7", True), ("abs(id) < 999 AND id % 3 = 0", True), ("id % 97 = 0", False)],
+)
+def test_only_few_or_dense_ids_are_broadcast(spark, configured, capsys, chosen, is_small):
+    rows = spark.range(-50_000, 50_000)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        kept = KeySet(rows.where(chosen)).keep(rows.selectExpr("nullif(id, 1) AS key"), "key")
+        kept.explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_small
+        assert_same_rows(kept, rows.where(chosen).toDF("key"))
 
 
-# What the rows are ordered by: a number, times over many days, or times crowded into one day.
+START = datetime(1969, 12, 20)
+MEASURES = [None, -inf, *[(step - 50) ** 3 / 999 for step in range(197)], inf]
+
+# What 200 rows are ordered by: its type and its ascending values.
 STEPS = {
-    "numbers": lambda step: step,
-    "days": lambda step: datetime(1969, 12, 20) + timedelta(hours=3 * step) if step else None,
-    "one day": lambda step: datetime(2024, 3, 10) + timedelta(minutes=step),
+    "numbers": ("INT", range(200)),
+    "measures": ("DOUBLE", MEASURES),
+    "days": ("TIMESTAMP_NTZ", [None, *[START + timedelta(hours=3 * n) for n in range(199)]]),
+    "one day": ("TIMESTAMP_NTZ", [START + timedelta(minutes=n) for n in range(200)]),
 }
 
 
@@ -73,9 +83,10 @@ STEPS = {
 @pytest.mark.parametrize("hot", [(), (0, 1, 99)])
 def test_scans_agree_with_a_loop(spark, as_if_huge, hot, steps):
     random = Random(2)
+    step_type, ascending = STEPS[steps]
     rows = [
-        (random.choice([0, 0, 0, 1, 2, 3]), STEPS[steps](step), random.choice([None] * 9 + [step]))
-        for step in range(200)
+        (random.choice([0, 0, 0, 1, 2, 3]), step, random.choice([None] * 9 + [number]))
+        for number, step in enumerate(ascending)
     ]
     expected = []
     for key in range(4):
@@ -94,7 +105,7 @@ def test_scans_agree_with_a_loop(spark, as_if_huge, hot, steps):
         "last": ordered.latest("value"),
         "first": ordered.earliest("value"),
     }
-    schema = f"key INT, step {'INT' if steps == 'numbers' else 'TIMESTAMP_NTZ'}, value INT"
+    schema = f"key INT, step {step_type}, value INT"
     frame = spark.createDataFrame(random.sample(rows, len(rows)), schema)
     scanned = ordered.scan_in_order(frame, ["key"], ["step"], scans, HotKeys.of(*hot))
     assert tuples(scanned) == expected

@@ -12,9 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def wall_clock(time: datetime) -> Column:

@@ -44,11 +44,12 @@ def dated_changes(tracker: Tracker, *fields: str) -> DataFrame:
     return with_edit(items_of(tracker, *fields), tracker, dated_edits(tracker))
 
 
-def replacements(tracker: Tracker, field: str, *issue_columns: str) -> DataFrame:
-    """The items that put one value of ``field`` in place of another, on issues that exist."""
-    items = items_of(tracker, field).where("oldvalue IS NOT NULL AND newvalue IS NOT NULL")
-    owned = with_edit(items.drop("field"), tracker, edits(tracker).select("groupid", "id"))
-    return with_issue(owned, tracker, "changeitem", *issue_columns)
+def replacements(tracker: Tracker, items: DataFrame, *issue_columns: str) -> DataFrame:
+    """Per existing issue, the ``count`` of distinct ``items`` from one value to another."""
+    valued = items.where("oldvalue IS NOT NULL AND newvalue IS NOT NULL")
+    owned = with_edit(valued, tracker, edits(tracker).select("groupid", "id"))
+    counts = owned.distinct().groupBy("id", "oldvalue", "newvalue").count()
+    return with_issue(counts, tracker, "changeitem", *issue_columns)
 
 
 def field_versions(tracker: Tracker, *fields: str) -> DataFrame:

@@ -45,10 +45,9 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """
     tracker = open_tracker(spark, source)
     counts = (
-        replacements(tracker, "status", "project")
-        .distinct()
+        replacements(tracker, items_of(tracker, "status"), "project")
         .groupBy("project", "oldvalue", "newvalue")
-        .agg(*named(moves="count(*)", issues="count(DISTINCT id)"))
+        .agg(*named(moves="sum(count)", issues="count(*)"))
     )
     return with_project_code(counts, tracker).selectExpr(
         "project_code",
@@ -95,7 +94,11 @@ def reopened_issues(spark: SparkSession, source: Source) -> DataFrame:
     """The issues whose resolution was taken back: by how many edits, and when."""
     tracker = open_tracker(spark, source)
     cleared = items_of(tracker, "resolution").where("oldvalue IS NOT NULL AND newvalue IS NULL")
-    figures = {"reopenings": "count(*)", "first_reopened": "min(time)", "last_reopened": "max(time)"}
+    figures = {
+        "reopenings": "count(*)",
+        "first_reopened": "min(time)",
+        "last_reopened": "max(time)",
+    }
     reopenings = (
         edits(tracker)
         .join(cleared.select("groupid").distinct(), "groupid")

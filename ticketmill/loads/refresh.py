@@ -101,4 +101,5 @@ def _with_last_activity(issues: DataFrame, tracker: Tracker, cutoff: datetime) -
         .agg(*named(child_activity="max(greatest(created, updated))"))
     )
     last = F.greatest("created", "updated", "child_activity")
-    return issues.join(recent, "id", "left").withColumn("last_activity", F.when(last >= start, last))
+    if_recent = F.when(last >= start, last)
+    return issues.join(recent, "id", "left").withColumn("last_activity", if_recent)

@@ -41,7 +41,8 @@ class TypeModel(NamedTuple):
 
 def learn_types(issues: DataFrame) -> TypeModel:
     """The model, from issues with an ``actual_type``."""
-    counts = materialize(_features(issues, "actual_type AS type").groupBy("feature", "type").count())
+    seen = _features(issues, "actual_type AS type")
+    counts = materialize(seen.groupBy("feature", "type").count())
     sizes = named(issues=f"sum(count) FILTER (WHERE feature = {EVERY_ISSUE})", words="sum(count)")
     types = sorted(counts.groupBy("type").agg(*sizes).collect(), key=lambda t: (-t.issues, t.type))
     if not types:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
@@ -17,7 +17,8 @@ from ticketmill.operators.skew import HotKeys
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 4096
 
-BYTES_PER_KEY = 8
+# A word of a bitmap holds 64 ids, and is stored with its number.
+BYTES_PER_WORD = 16
 
 
 def is_small_dimension(dimension: DataFrame, copies: int = 1) -> bool:
@@ -79,26 +80,33 @@ def _scatter(rows: DataFrame, row_id: str | None) -> Column:
 
 
 class KeySet:
-    """Distinct ids, used to cut several large tables down before they are shuffled.
+    """Whole-number ids, used to cut several large tables down before they are shuffled.
 
     Spark can't tell how many rows a filter leaves and would shuffle a whole table to keep the rows
-    of a handful of ids. One count settles whether the ids can be broadcast instead.
+    of a handful of ids. One look at their number and range settles whether they can be broadcast
+    instead. They travel as a bitmap, in which a range of 40 million ids takes 10 MB.
     """
 
     def __init__(self, ids: DataFrame):
-        self._ids = ids
+        self._ids = ids.toDF("id")
 
     @cached_property
     def is_small(self) -> bool:
-        limit = settings.broadcast_limit(self._ids.sparkSession)
-        return fits_broadcast(self._ids) or self._summary["size"] * BYTES_PER_KEY <= limit
+        if fits_broadcast(self._ids):
+            return True
+        size, low, high = self._summary
+        words = min(size, (high - low) // 64 + 2) if size else 0
+        return words * BYTES_PER_WORD <= settings.broadcast_limit(self._ids.sparkSession)
 
     def keep(self, rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
         """Exactly the rows whose ``key`` is one of the ids."""
-        ids = self._ids.toDF(key)
-        if self.is_small:
-            return rows.join(F.broadcast(ids), key, "left_semi")
-        return lookup(rows, ids, key, "left_semi", hot)
+        if fits_broadcast(self._ids) or not self.is_small:
+            return lookup(rows, self._ids.toDF(key), key, "left_semi", hot)
+        bitmap = self._ids.groupBy(*named(_word="shiftright(id, 6)")).agg(
+            *named(_bits="bit_or(shiftleft(1L, int(id & 63)))")
+        )
+        is_set = f"_word = shiftright({key}, 6) AND getbit(_bits, int({key} & 63)) = 1"
+        return rows.join(F.broadcast(bitmap), F.expr(is_set), "left_semi")
 
     def prefilter(self, rows: DataFrame, key: str) -> DataFrame:
         """Ahead of a join, drop as many rows of other ids as can be dropped without a shuffle.
@@ -112,5 +120,4 @@ class KeySet:
 
     @cached_property
     def _summary(self) -> Row:
-        figures = named(size="count(*)", low="min(id)", high="max(id)")
-        return self._ids.toDF("id").agg(*figures).first()
+        return self._ids.agg(*named(size="count(id)", low="min(id)", high="max(id)")).first()

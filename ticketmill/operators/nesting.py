@@ -43,7 +43,7 @@ def collect_lists(
     to fit in a row: the longest ones are weighed first, to refuse one that cannot exist before any
     task is handed it.
     """
-    _check_size(children, key, name, hot or HotKeys.probe(children, key))
+    check_list_sizes(children, key, name, hot or HotKeys.probe(children, key))
     order = [column for column in children.columns if column != key]
     order.sort(key=lambda column: column != LIST_INDEX)
     # collect_list skips null values, so even a lone field travels inside a struct.
@@ -51,6 +51,24 @@ def collect_lists(
     return children.groupBy(key).agg(_elements(structs, order).alias(name))
 
 
+def check_list_sizes(children: DataFrame, key: str, name: str, hot: HotKeys) -> None:
+    """Raise :class:`ListTooLarge` if the flat ``children`` of a hot key cannot fit in one row."""
+    limit = settings.list_limit(children.sparkSession)
+    if input_bytes(children) * USUAL_COMPRESSION <= limit:
+        return
+    longest = hot.without_null().above(limit / LARGE_ELEMENT_BYTES)
+    if not longest.values:
+        return
+    weight = F.sum(row_bytes(children.drop(key))).alias("bytes")
+    sizes = children.where(longest.contains(key)).groupBy(key).agg(weight)
+    excess = sizes.where(F.col("bytes") > limit).first()
+    if excess:
+        raise ListTooLarge(
+            f"list {name} of {key} {excess[key]} takes {excess['bytes']} bytes, more than "
+            f"{settings.LIST_LIMIT} allows in one row; export it in pages or as flat tables"
+        )
+
+
 def nest(
     parent: DataFrame,
     key: str,
@@ -120,20 +138,3 @@ def _elements(structs: Column, order: Sequence[str]) -> Column:
     if LIST_INDEX not in order:
         return structs
     return F.transform(structs, lambda row: F.struct(*[row[name].alias(name) for name in fields]))
-
-
-def _check_size(children: DataFrame, key: str, name: str, hot: HotKeys) -> None:
-    limit = settings.list_limit(children.sparkSession)
-    if input_bytes(children) * USUAL_COMPRESSION <= limit:
-        return
-    longest = hot.without_null().above(limit / LARGE_ELEMENT_BYTES)
-    if not longest.values:
-        return
-    weight = F.sum(row_bytes(children.drop(key))).alias("bytes")
-    sizes = children.where(longest.contains(key)).groupBy(key).agg(weight)
-    excess = sizes.where(F.col("bytes") > limit).first()
-    if excess:
-        raise ListTooLarge(
-            f"list {name} of {key} {excess[key]} takes {excess['bytes']} bytes, more than "
-            f"{settings.LIST_LIMIT} allows in one row; export it in pages or as flat tables"
-        )

@@ -4,9 +4,10 @@ A window sends each group to one task. That is right for nearly all groups, but
 key are cut into consecutive slices. Each slice is windowed on its own and corrected with a one-row
 summary of the others: how many rows came before it, which value the previous slice ended on.
 
-Rows in order of time are sliced by day. A row then knows its slice, so hot and ordinary rows share
-one pass, and the summaries read only the columns that they need. Where there is no time, or one day
-holds too much, the hot rows are range-partitioned instead, which always works but stores them once.
+Rows in order of time are sliced by day, and rows in order of a measure in steps of 1%. A row then
+knows its slice, so hot and ordinary rows share one pass, and the summaries read only the columns
+that they need. For any other order, or where one such slice holds too much, the hot rows are
+range-partitioned instead, which always works but stores them once.
 """
 
 from __future__ import annotations
@@ -25,11 +26,15 @@ from ticketmill.storage import materialize, materialize_counting
 SLICE = "_slice"
 SLICES_PER_PARTITION = 3
 
-# The slice of the rows without a time, which sort first.
-NO_DAY = -(1 << 31)
+# By the type of the first sort column, a slice number that never falls as its value rises.
+NATURAL_SLICES = {
+    "timestamp_ntz": "unix_date(date({x}))",
+    "double": "int(greatest(-1e6, least(1e6, 100 * sign({x}) * log1p(abs({x})))))",
+}
+NULL_SLICE = -(1 << 31)
 
-# A day holds too much if it would be a hot key itself and has more than this share of its group.
-MAX_DAY_SHARE = 0.005
+# A slice holds too much if it would be a hot key itself and has more than this share of its group.
+MAX_SLICE_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -154,16 +159,16 @@ def _slice_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """All rows with their ``SLICE``, 0 for an ordinary key, and the hot slices' handovers."""
     is_hot = hot.contains(keys[0])
-    if (order[0], "timestamp_ntz") in rows.dtypes:
-        day = F.expr(f"coalesce(unix_date(date({order[0]})), {NO_DAY})")
-        by_day = rows.withColumn(SLICE, F.when(is_hot, day).otherwise(0))
+    if natural := NATURAL_SLICES.get(dict(rows.dtypes)[order[0]]):
+        number = F.expr(f"if({order[0]} IS NULL, {NULL_SLICE}, {natural.format(x=order[0])})")
+        sliced = rows.withColumn(SLICE, F.when(is_hot, number).otherwise(0))
         limit = settings.hot_key_rows(rows.sparkSession)
-        handovers, crowded_days = materialize_counting(
-            _handovers(by_day.where(is_hot), keys, order, scans, distinct),
-            f"_slice_rows > greatest({limit}, {MAX_DAY_SHARE} * _group_rows)",
+        handovers, crowded = materialize_counting(
+            _handovers(sliced.where(is_hot), keys, order, scans, distinct),
+            f"_slice_rows > greatest({limit}, {MAX_SLICE_SHARE} * _group_rows)",
         )
-        if not crowded_days:
-            return by_day, handovers
+        if not crowded:
+            return sliced, handovers
 
     # Ranges are stored because their bounds come from a sample, and both of their readers must
     # see the same ones.

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.columns import named
-from ticketmill.operators.nesting import collect_lists, nest_in_pages, number_elements
+from ticketmill.operators.nesting import (
+    check_list_sizes,
+    collect_lists,
+    nest_in_pages,
+    number_elements,
+)
+from ticketmill.operators.skew import HotKeys
 from ticketmill.operators.unnesting import MAX_NESTING, unnest
 from ticketmill.plans.lookups import edits
 from ticketmill.plans.tables import PAGE_SIZE
@@ -20,14 +26,14 @@ def history_documents(tracker: Tracker, page_size: int = PAGE_SIZE) -> DataFrame
     ``changes`` holds the edits in order of time, each with its ``fields``, and each of those with
     its ``new_values``. A history of more than ``page_size`` edits continues in further rows.
     """
+    items = tracker["changeitem"].selectExpr("groupid AS group_id", "field", "newvalue")
+    check_list_sizes(items, "group_id", "fields", tracker.hot("changeitem", "groupid"))
     fields = (
-        tracker["changeitem"]
-        .where("groupid IS NOT NULL")
-        .withColumnRenamed("groupid", "group_id")
+        items.where("group_id IS NOT NULL")
         .groupBy("group_id", "field")
         .agg(*named(new_values="sort_array(collect_list(struct(newvalue))).newvalue"))
     )
-    field_lists = collect_lists(fields, "group_id", "fields", tracker.hot("changeitem", "groupid"))
+    field_lists = collect_lists(fields, "group_id", "fields", HotKeys.of())
     changes = number_elements(
         edits(tracker).selectExpr("id", "time AS date", "groupid AS group_id"),
         "id",

@@ -1,12 +1,23 @@
-WITH pages AS (
-    SELECT *, unnest(range(0, greatest(1, len(etiquettes), len(commentaires), len(custom_fields),
-                                       len(changelog)), 200))::INT AS list_offset
-    FROM ${issue_lists}
-)
-SELECT pages.id, list_offset, parents.* EXCLUDE (id),
-       nullif(etiquettes[list_offset + 1:list_offset + 200], []) AS etiquettes,
-       nullif(commentaires[list_offset + 1:list_offset + 200], []) AS commentaires,
-       nullif(custom_fields[list_offset + 1:list_offset + 200], []) AS custom_fields,
-       nullif(changelog[list_offset + 1:list_offset + 200], []) AS changelog
-FROM pages
-LEFT JOIN ${issues_parent_table} parents ON parents.id = if(list_offset = 0, pages.id, NULL)
+SELECT *
+FROM (SELECT id, 0 AS list_offset, * EXCLUDE (id) FROM ${issues_parent_table})
+FULL JOIN (
+    SELECT id, list_idx // 200 * 200 AS list_offset, list(value ORDER BY list_idx) AS etiquettes
+    FROM ${child_labels} GROUP BY ALL
+) USING (id, list_offset)
+FULL JOIN (
+    SELECT id, list_idx // 200 * 200 AS list_offset,
+           list(struct_pack(create_date, update_date, auteur, description) ORDER BY list_idx)
+               AS commentaires
+    FROM ${child_comments} GROUP BY ALL
+) USING (id, list_offset)
+FULL JOIN (
+    SELECT id, list_idx // 200 * 200 AS list_offset,
+           list(struct_pack(field, option, value) ORDER BY list_idx) AS custom_fields
+    FROM ${child_custom_fields} GROUP BY ALL
+) USING (id, list_offset)
+FULL JOIN (
+    SELECT id, list_idx // 200 * 200 AS list_offset,
+           list(struct_pack(date, auteur, field, oldvalue, oldstring, newvalue, newstring)
+                ORDER BY list_idx) AS changelog
+    FROM ${child_changelog} GROUP BY ALL
+) USING (id, list_offset)

@@ -2,7 +2,8 @@
 -- pass it as the query file. Keep the column id: the child tables of a load point to it.
 --
 -- The parameter project_key is bound as a value. The tables of issues and of their child rows
--- have already been cut down to that project.
+-- have already been cut down to that project. The joins here are not salted: they rely on Spark's
+-- adaptive execution to split the rows of a very busy author.
 --
 -- Each list is aggregated on its own and then joined one to one, so an issue without elements
 -- gets null. collect_list skips null values, which is why a label travels inside a struct.

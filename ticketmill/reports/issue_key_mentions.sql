@@ -1,5 +1,6 @@
 WITH words AS (
-    SELECT id, issueid, created, unnest(regexp_split_to_array(actionbody, '[^A-Za-z0-9_-]+')) AS word
+    SELECT id, issueid, created,
+           unnest(regexp_split_to_array(actionbody, '[^A-Za-z0-9_-]+')) AS word
     FROM issue_action
     WHERE issueid IN (SELECT id FROM issue)
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketmill import defaults
 from ticketmill.functions.columns import named
 from ticketmill.functions.times import month_number, month_start, wall_clock
-from ticketmill.history.changes import busy_assignees, replacements
+from ticketmill.history.changes import busy_assignees, items_of, replacements
 from ticketmill.operators.frames import union_all
 from ticketmill.operators.skew import HotKeys
 from ticketmill.plans.lookups import actions, issues_in_projects, with_project_code, with_user_name
@@ -81,17 +81,15 @@ def assignee_handoffs(spark: SparkSession, source: Source) -> DataFrame:
     themselves.
     """
     tracker = open_tracker(spark, source)
-    per_issue = (
-        replacements(tracker, "assignee")
-        .where("oldvalue <> newvalue")
-        .select("id", "groupid", "oldvalue", "newvalue")
-        .distinct()
-        .groupBy("id", *named(low="least(oldvalue, newvalue)", high="greatest(oldvalue, newvalue)"))
-        .agg(*named(up="count_if(oldvalue < newvalue)", down="count_if(oldvalue > newvalue)"))
-    )
-    couples = per_issue.groupBy("low", "high").agg(
-        *named(ups="sum(up)", downs="sum(down)"),
-        *named(issues_up="count_if(up > 0)", issues_down="count_if(down > 0)"),
+    items = items_of(tracker, "assignee").select("groupid", "oldvalue", "newvalue")
+    couples = (
+        replacements(tracker, items.where("oldvalue <> newvalue"))
+        .selectExpr("*", "oldvalue < newvalue AS up")
+        .groupBy(*named(low="least(oldvalue, newvalue)", high="greatest(oldvalue, newvalue)"))
+        .agg(
+            *named(ups="sum(if(up, count, 0))", issues_up="count_if(up)"),
+            *named(downs="sum(if(up, 0, count))", issues_down="count_if(NOT up)"),
+        )
     )
     rows = couples.selectExpr(
         """stack(2, low, high, ups, issues_up, downs, high, low, downs, issues_down, ups)

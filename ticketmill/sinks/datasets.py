@@ -81,6 +81,15 @@ class Dataset:
         """Whether the catalog is a connector's, which stores and replaces tables its own way."""
         return self.catalog != SESSION_CATALOG
 
+    def create(self) -> None:
+        """Create the dataset if it is absent."""
+        create = f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}"
+        if self.is_plugged_in:
+            self.spark.sql(create)
+        else:
+            folder = f"{warehouse_folder(self.spark, self._location)}/{catalog_name(self.name)}.db"
+            self.spark.sql(f"{create} LOCATION :folder", {"folder": folder})
+
     def identifier(self, table: str) -> str:
         return f"{self._namespace}.{quoted(table)}"
 
@@ -88,7 +97,7 @@ class Dataset:
         return self.spark.catalog.tableExists(self.identifier(table))
 
     def tables(self, prefix: str = "") -> set[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {self._created} LIKE '{prefix}*'").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {self._namespace} LIKE '{prefix}*'").collect()
         return {row["tableName"] for row in listed if not row["isTemporary"]}
 
     def read(self, table: str) -> DataFrame:
@@ -116,7 +125,7 @@ class Dataset:
             for table, rows in tables.items()
         }
         if self.is_plugged_in:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
+            self.create()
             for table, rows in counted.items():
                 rows.writeTo(self.identifier(table)).createOrReplace()
         else:
@@ -138,6 +147,7 @@ class Dataset:
         tables of the dataset are left alone.
         """
         family = next(iter(schemas)).lower()
+        self.create()
         present = self.tables(family)
         for table, schema in schemas.items():
             self.switch(table, schema, folders[table], family)
@@ -178,18 +188,10 @@ class Dataset:
             {"folder": folder, "family": family},
         )
 
-    @cached_property
-    def _created(self) -> str:
-        """The dataset's name in SQL, once it is sure to exist."""
-        folder = f"{warehouse_folder(self.spark, self._location)}/{catalog_name(self.name)}.db"
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} LOCATION :folder", {"folder": folder}
-        )
-        return self._namespace
-
     @cached_property
     def _folder(self) -> str:
-        return unquote(self.spark.catalog.getDatabase(self._created).locationUri)
+        self.create()
+        return unquote(self.spark.catalog.getDatabase(self._namespace).locationUri)
 
 
 def _family(described: dict) -> str | None:

@@ -18,8 +18,8 @@ from ticketmill.functions.columns import quoted
 from ticketmill.parallel import run_together
 from ticketmill.sinks.datasets import Dataset, check_table_name
 
-BUCKET = "_bucket"
-BATCH = "_batch"
+BUCKET = "storage_bucket"
+BATCH = "stream_batch"
 
 IDS_PER_RUN = 8192
 ID_BUCKETS = 512

@@ -24,7 +24,7 @@ def superseded_folders(spark: SparkSession, min_age: timedelta) -> list[str]:
     """
     used = {storage.qualified(spark, folder) for folder in _folders_in_use(spark)}
     on_the_way = {above for folder in used for above in accumulate(folder.split("/"), _below)}
-    homes = {folder[: found.start()] for folder in used if (found := storage.VERSION.search(folder))}
+    homes = {storage.VERSION.split(folder)[0] for folder in used}
     too_young = storage.version_stamp(datetime.now(timezone.utc) - min_age)
 
     def unused(folder: str) -> Iterator[str]:

@@ -63,7 +63,7 @@ class Tracker:
 
         def read(name: str) -> DataFrame:
             if name == "issue":
-                owners = KeySet(batch.select(ISSUE_COLUMNS[table]).distinct())
+                owners = KeySet(batch.select(ISSUE_COLUMNS[table]))
                 return owners.prefilter(self._open(name), "id")
             if (table, name) == ("changegroup", "changeitem"):
                 return KeySet(batch.select("id")).prefilter(self._open(name), "groupid")
