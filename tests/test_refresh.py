@@ -31,7 +31,7 @@ def test_an_upsert_touches_only_what_changed(spark, dataset, tmp_path_factory):
         changegroup=[{"id": 1, "issueid": 4, "created": CUTOFF}],
         changeitem=[{"groupid": 1, "field": "status"}],
     )
-    table = KeyedTable(dataset, "issues", bucket=id_buckets(ids_per_run=10))
+    table = KeyedTable(dataset, "issues", lambda: "id div 10")
     upsert_export(Tracker.from_parquet(spark, earlier), table, CUTOFF)
     files = set(table.read().inputFiles())
 
@@ -50,12 +50,26 @@ def test_an_upsert_touches_only_what_changed(spark, dataset, tmp_path_factory):
 
 
 def test_replacing_all_rows_clears_the_other_buckets(spark, dataset):
-    table = KeyedTable(dataset, "t", bucket=id_buckets(ids_per_run=10))
+    table = KeyedTable(dataset, "t", lambda: "id div 10")
     table.replace_all(spark.range(-15, 30))
     table.replace_all(spark.range(12, 14))
     assert tuples(table.read()) == [(12,), (13,)]
 
 
+def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, dataset):
+    KeyedTable(dataset, "t", lambda: "id div 10").replace_all(spark.range(30))
+    reopened = KeyedTable(dataset, "t", lambda: "id div 1000")
+    reopened.merge(spark.range(25, 26), spark.range(25, 26))
+    assert tuples(reopened.read()) == tuples(spark.range(30))
+
+
+def test_the_newest_ids_of_a_huge_tracker_share_few_buckets(spark):
+    ids = spark.range(0, 10**11, 10**7)
+    buckets = ids.selectExpr("id", f"{id_buckets(ids)} AS bucket")
+    assert buckets.select("bucket").distinct().count() > 200
+    assert buckets.where("id > 0.99e11").select("bucket").distinct().count() < 5
+
+
 def test_one_projects_rows_are_replaced_without_rewriting_the_others(spark, dataset):
     def export(*rows):
         return spark.createDataFrame(list(rows), "id INT, project_code STRING")
@@ -71,7 +85,7 @@ def test_one_projects_rows_are_replaced_without_rewriting_the_others(spark, data
 
 
 def test_a_partial_refresh_refuses_other_columns(spark, dataset):
-    table = KeyedTable(dataset, "t")
+    table = KeyedTable(dataset, "t", lambda: "id")
     table.replace_all(spark.range(1))
     with pytest.raises(ValueError, match="extra"):
         table.merge(spark.range(1), spark.range(1).selectExpr("id", "1 AS extra"))

@@ -10,7 +10,7 @@ def test_only_versions_and_partitions_that_nothing_reads_are_listed(spark, tmp_p
     dataset = Dataset(spark, "retained", location=f"{tmp_path}/with space")
     for start in (100, 200):
         dataset.replace_tables({"whole": spark.range(start, start + 1)})
-    parts = KeyedTable(dataset, "parts", bucket="id")
+    parts = KeyedTable(dataset, "parts", lambda: "id")
     parts.replace_all(spark.range(3))
     parts.merge(spark.range(1), spark.range(1))
 

@@ -16,14 +16,13 @@ from ticketmill.catalogue import LIVE_TABLES, QUERIES
 from ticketmill.loads.dumps import ingest_dump
 from ticketmill.loads.per_project import issue_export_per_project_datasets
 from ticketmill.loads.read_back import reconcile
-from ticketmill.loads.refresh import SharedExport, upsert_export
+from ticketmill.loads.refresh import SharedExport, export_table, upsert_export
 from ticketmill.loads.replace import DATASET_PREFIX, dataset_name, issue_export_load
 from ticketmill.operators.unnesting import MAX_NESTING
 from ticketmill.plans.export import check_project_key, issue_export
 from ticketmill.plans.tables import PARENT_TABLE, project_tables
 from ticketmill.quality.dropped import export_dropped_rows
 from ticketmill.sinks.datasets import Dataset, check_table_name
-from ticketmill.sinks.partitioned import KeyedTable
 from ticketmill.sinks.retention import superseded_folders
 from ticketmill.sources.database import Database
 from ticketmill.sources.schemas import SCHEMAS
@@ -86,7 +85,8 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """insert, rewrite and delete the changed issues of a nested export of all projects"""
-    upsert_export(_tracker(spark, args), KeyedTable(_dataset(spark, args), args.table), args.since)
+    tracker = _tracker(spark, args)
+    upsert_export(tracker, export_table(tracker, _dataset(spark, args), args.table), args.since)
 
 
 def refresh_project(spark: SparkSession, args: Namespace) -> None:

@@ -18,6 +18,7 @@ from ticketmill.functions.columns import named
 from ticketmill.models.holdout import evaluated, split_at, words
 from ticketmill.operators.joins import join_dimension, lookup
 from ticketmill.operators.ranking import top_per_group
+from ticketmill.operators.sizes import spread
 from ticketmill.operators.skew import HotKeys
 from ticketmill.sources.tracker import Source, open_tracker
 from ticketmill.storage import materialize
@@ -91,4 +92,4 @@ def _clues(issues: DataFrame, *columns: str) -> DataFrame:
     own = [F.concat_ws("=", F.lit(f"@{column}"), column) for column in CLUE_COLUMNS]
     terms = F.explode(F.concat(F.array(F.lit(ANY_ISSUE), *own), words()))
     clue = f"if(term = '{ANY_ISSUE}', 0, xxhash64(project, term)) AS clue"
-    return issues.withColumn("term", terms).selectExpr(*columns, clue)
+    return spread(issues, "id").withColumn("term", terms).selectExpr(*columns, clue)

@@ -17,6 +17,7 @@ from ticketmill import defaults
 from ticketmill.functions.columns import named
 from ticketmill.models.holdout import NothingToLearnFrom, evaluated, split_at, words
 from ticketmill.operators.joins import join_dimension
+from ticketmill.operators.sizes import spread
 from ticketmill.plans.lookups import constants
 from ticketmill.sources.tracker import Source, open_tracker
 from ticketmill.storage import materialize
@@ -91,4 +92,4 @@ def issue_type_prediction(
 
 def _features(issues: DataFrame, *columns: str) -> DataFrame:
     feature = f"if(word = '', {EVERY_ISSUE}, pmod(hash(word), {WORD_FEATURES})) AS feature"
-    return issues.withColumn("word", F.explode(words())).selectExpr(*columns, feature)
+    return spread(issues, "id").withColumn("word", F.explode(words())).selectExpr(*columns, feature)

@@ -10,6 +10,9 @@ from ticketmill.functions.columns import quoted
 
 BYTES_PER_FIELD = 8
 
+# Parquet splits only between row groups, so less input than this leaves cores idle.
+BYTES_PER_CORE = 16 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``; huge when it is unknown."""
@@ -27,6 +30,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.broadcast_limit(rows.sparkSession)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly work on every row, deal out an input too small to occupy all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if input_bytes(rows) < cores * BYTES_PER_CORE else rows
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each of the flat ``rows`` takes."""
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]

@@ -169,7 +169,7 @@ class Dataset:
                 self.spark.sql(move, {"folder": self.new_folder(table)})
             if described:
                 self.spark.sql(f"DROP TABLE {identifier}")
-            self.define(table, schema, folder, family)
+            self.define(table, schema, folder, {FAMILY: family})
         log.info("Table %s.%s now reads %s", self.name, table, folder)
 
     def define(
@@ -177,15 +177,16 @@ class Dataset:
         table: str,
         schema: StructType,
         folder: str,
-        family: str,
+        properties: Mapping[str, str],
         partition_by: str | None = None,
     ) -> None:
         """Enter a new external Parquet table in the catalog."""
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        entries = ", ".join(f"{name} = ?" for name in properties)
         self.spark.sql(
             f"CREATE TABLE {self.identifier(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitioning} LOCATION :folder TBLPROPERTIES ('{FAMILY}' = :family)",
-            {"folder": folder, "family": family},
+            f"{partitioning} LOCATION ? TBLPROPERTIES ({entries})",
+            [folder, *properties.values()],
         )
 
     @cached_property

@@ -7,7 +7,7 @@ each partition is either wholly old or wholly new.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,22 +16,27 @@ from pyspark.sql.types import StructType
 from ticketmill import storage
 from ticketmill.functions.columns import quoted
 from ticketmill.parallel import run_together
-from ticketmill.sinks.datasets import Dataset, check_table_name
+from ticketmill.sinks.datasets import FAMILY, Dataset, check_table_name
 
 BUCKET = "storage_bucket"
 BATCH = "stream_batch"
 
-IDS_PER_RUN = 8192
-ID_BUCKETS = 512
+# The table property that holds a keyed table's bucket expression.
+BUCKET_RULE = "ticketmill.bucket"
 
+SHORTEST_RUN = 8192
+ID_BUCKETS = 1024
 
-def id_buckets(ids_per_run: int = IDS_PER_RUN, buckets: int = ID_BUCKETS) -> str:
-    """Deal runs of consecutive ids out over a fixed number of buckets.
 
-    Issues of one age are active together, so a refresh tends to touch few runs. Choose them long
-    enough that all ids fill each bucket about once.
+def id_buckets(rows: DataFrame, buckets: int = ID_BUCKETS) -> str:
+    """A bucket expression that keeps neighbouring ids together, fitted to the ids of ``rows``.
+
+    Issues of one age are active together, so a refresh tends to touch few buckets. Today's ids
+    fill a quarter of them at most, which leaves room to grow before old and new ids share one.
     """
-    return f"pmod(id div {ids_per_run:d}, {buckets:d})"
+    low, high = rows.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
+    run = max(SHORTEST_RUN, 4 * (high - low) // buckets)
+    return f"pmod(id div {run:d}, {buckets:d})"
 
 
 class PartitionedTable:
@@ -60,7 +65,7 @@ class PartitionedTable:
         """Create the table if it is absent, else make sure that it has these columns."""
         if not self.exists():
             home = storage.make_folder(self.spark, self.dataset.new_folder(self.name))
-            self.dataset.define(self.name, schema, home, self.name, self.partition_by)
+            self.dataset.define(self.name, schema, home, self._properties(), self.partition_by)
             return
         wanted = {(field.name, field.dataType.simpleString()) for field in schema}
         if mismatch := wanted ^ set(self.dataset.read(self.name).dtypes):
@@ -79,6 +84,9 @@ class PartitionedTable:
         values = set(written) | {str(value) for value in scope}
         run_together(self.spark, lambda value: self._point(value, written.get(value)), values)
 
+    def _properties(self) -> dict[str, str]:
+        return {FAMILY: self.name}
+
     def _point(self, value: str, folder: str | None) -> None:
         alter = f"ALTER TABLE {self.dataset.identifier(self.name)}"
         partition = f"PARTITION ({quoted(self.partition_by)} = :value)"
@@ -93,16 +101,18 @@ class PartitionedTable:
 class KeyedTable(PartitionedTable):
     """One row per key, in buckets, so that a change rewrites only the buckets that it touches.
 
-    ``bucket`` is a SQL expression that maps the keys to a whole number. It must stay the same for
-    the life of the table.
+    ``bucket`` gives a SQL expression that maps the keys to a whole number. It is asked only for a
+    new table, which then keeps that expression for life.
     """
 
     def __init__(
-        self, dataset: Dataset, name: str, keys: Sequence[str] = ("id",), bucket: str | None = None
+        self, dataset: Dataset, name: str, bucket: Callable[[], str], keys: Sequence[str] = ("id",)
     ):
         super().__init__(dataset, name, BUCKET)
         self.keys = list(keys)
-        self._bucket = f"bigint({bucket or id_buckets()}) AS {BUCKET}"
+        stored = dataset.describe(name).get("table_properties", {})
+        self._rule = stored.get(BUCKET_RULE) or bucket()
+        self._bucket = f"bigint({self._rule}) AS {BUCKET}"
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only ones."""
@@ -117,6 +127,9 @@ class KeyedTable(PartitionedTable):
         """
         self._rewrite(self._buckets(keys), keys, rows)
 
+    def _properties(self) -> dict[str, str]:
+        return super()._properties() | {BUCKET_RULE: self._rule}
+
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", self._bucket).hint("rebalance", F.col(BUCKET))
 
@@ -160,11 +173,11 @@ class FoldedBatches(KeyedTable):
         self,
         dataset: Dataset,
         name: str,
+        bucket: Callable[[], str],
         keys: Sequence[str],
         combine: Mapping[str, str],
-        bucket: str | None = None,
     ):
-        super().__init__(dataset, name, keys, bucket)
+        super().__init__(dataset, name, bucket, keys)
         self._combined = [
             f"""CASE WHEN old.{BATCH} IS NULL THEN new.{column}
                      WHEN old.{BATCH} = new.{BATCH} THEN old.{column}

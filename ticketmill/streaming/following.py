@@ -7,6 +7,7 @@ both kinds of table below take a repeated batch without doubling it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.sinks.datasets import Dataset
-from ticketmill.sinks.partitioned import AppendedBatches, FoldedBatches
+from ticketmill.sinks.partitioned import BATCH, BUCKET, AppendedBatches, FoldedBatches, id_buckets
 from ticketmill.sources.schemas import SCHEMAS
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
 
+log = logging.getLogger(__name__)
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -43,8 +46,9 @@ class LiveTable:
     columns: str
     rows: Callable[[Tracker], DataFrame]
 
-    def stored_in(self, dataset: Dataset) -> AppendedBatches | FoldedBatches:
-        return AppendedBatches(dataset, self.name)
+    def read(self, dataset: Dataset) -> DataFrame:
+        """The table as it stands."""
+        return dataset.read(self.name).drop(BUCKET, BATCH)
 
     def start(
         self, arrivals: DataFrame, source: Source, dataset: Dataset, every: str | None = None
@@ -54,18 +58,22 @@ class LiveTable:
         The other tables are looked up in ``source`` as they are when a batch runs, so an issue
         must land there before its comments arrive, and an edit's items before the edit.
         """
-        table = self.stored_in(dataset)
+        tracker = open_tracker(dataset.spark, source)
+        table = self._table(dataset, tracker)
         table.prepare(self.columns)
 
         def take(batch: DataFrame, batch_id: int) -> None:
-            tracker = open_tracker(dataset.spark, source).around_batch(self.follows, batch)
-            table.add_batch(batch_id, self.rows(tracker))
+            table.add_batch(batch_id, self.rows(tracker.around_batch(self.follows, batch)))
+            log.info("Table %s.%s has taken batch %d", dataset.name, self.name, batch_id)
 
         writer = arrivals.drop(*self.ignores).writeStream.foreachBatch(take)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # The checkpoint lives and dies with the table: a table made anew is filled from the start.
         return writer.trigger(**trigger).start(checkpointLocation=f"{table.home()}/_checkpoint")
 
+    def _table(self, dataset: Dataset, tracker: Tracker) -> AppendedBatches | FoldedBatches:
+        return AppendedBatches(dataset, self.name)
+
 
 @dataclass(frozen=True, kw_only=True)
 class LiveTotals(LiveTable):
@@ -73,7 +81,11 @@ class LiveTotals(LiveTable):
 
     keys: Sequence[str] = ("id",)
     combine: Mapping[str, str]
+    # The bucket expression of a table that is not keyed by issue id.
     bucket: str | None = None
 
-    def stored_in(self, dataset: Dataset) -> FoldedBatches:
-        return FoldedBatches(dataset, self.name, self.keys, self.combine, self.bucket)
+    def _table(self, dataset: Dataset, tracker: Tracker) -> FoldedBatches:
+        def bucket() -> str:
+            return self.bucket or id_buckets(tracker["issue"])
+
+        return FoldedBatches(dataset, self.name, bucket, self.keys, self.combine)
