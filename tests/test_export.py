@@ -91,6 +91,17 @@ def test_an_edited_query_names_its_own_columns(tracker, tmp_path):
     assert (rows.columns, tuples(rows)) == (["cl\u00e9"], [(2,)])
 
 
+def test_a_saved_query_may_gather_its_lists_in_lateral_joins(tracker, messy):
+    query = """
+        SELECT id, if(size(found) > 0, sort_array(found).labeltext, NULL) AS etiquettes
+        FROM issue i LEFT JOIN LATERAL (
+            SELECT collect_list(struct(labeltext)) AS found FROM issue_label WHERE issue = i.id
+        )
+    """
+    expected = "SELECT id, etiquettes FROM ${issue_export}"
+    assert_matches_sql(saved_export(tracker, "CORE", query), expected, messy)
+
+
 def test_a_missing_query_file_is_named(spark, messy, tmp_path):
     with pytest.raises(FileNotFoundError, match="saved query .*absent.sql does not exist"):
         issue_export_saved_query(spark, messy, query_file=tmp_path / "absent.sql")

@@ -35,21 +35,25 @@ def documents(spark):
     return spark.createDataFrame([(1, (5,), deep), (2, None, []), (3, None, None)], schema)
 
 
-@pytest.mark.parametrize("hot", [(), (1,)])
-def test_lists_keep_nulls_and_repeats_and_are_null_when_empty(parents, tags, hot):
-    nested = nest(parents, "id", {"tags": tags}, {"tags": HotKeys.of(*hot)})
+def test_lists_keep_nulls_and_repeats_and_are_null_when_empty(parents, tags):
+    nested = nest(parents, "id", {"tags": tags})
     assert tuples(nested.drop("name")) == [(1, [None, "a", "a", "z"]), (2, None), (3, [None])]
 
 
-@pytest.mark.parametrize("hot", [(), (1,)])
-def test_stored_positions_decide_the_order(spark, hot):
+def test_stored_positions_decide_the_order(spark):
     rows = spark.createDataFrame([(1, "a", 1), (1, "b", 0)], "id INT, value STRING, list_idx INT")
-    assert tuples(collect_lists(rows, "id", "tags", HotKeys.of(*hot))) == [(1, ["b", "a"])]
+    assert tuples(collect_lists(rows, "id", "tags")) == [(1, ["b", "a"])]
 
 
-def test_a_list_that_cannot_fit_in_a_row_is_refused_not_cut(tags, configured):
+def test_a_list_that_cannot_fit_in_a_row_is_refused_not_cut(parents, tags, configured):
     with configured({settings.LIST_LIMIT: "50"}), pytest.raises(ListTooLarge, match="id 1"):
-        collect_lists(tags, "id", "tags", HotKeys.of(1))
+        nest(parents, "id", {"tags": tags}, {"tags": HotKeys.of(1)})
+
+
+def test_a_huge_list_without_a_parent_is_no_obstacle(parents, tags, configured):
+    with configured({settings.LIST_LIMIT: "50"}):
+        nested = nest(parents.where("id > 1"), "id", {"tags": tags}, {"tags": HotKeys.of(1, 3)})
+    assert tuples(nested) == [(2, "two", None), (3, "three", [None])]
 
 
 def test_pages_continue_long_lists_and_unnest_like_whole_ones(parents, tags):

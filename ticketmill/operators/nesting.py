@@ -33,42 +33,6 @@ class ListTooLarge(ValueError):
     """A key has more children than one row can hold."""
 
 
-def collect_lists(
-    children: DataFrame, key: str, name: str, hot: HotKeys | None = None
-) -> DataFrame:
-    """One row per key with its list, called ``name``. Repeats and nulls are kept.
-
-    Children that carry a ``list_idx`` are put in that order. Every task packs the children that it
-    reads into one piece per key, so only pieces are shuffled. A list is a single value and so has
-    to fit in a row: the longest ones are weighed first, to refuse one that cannot exist before any
-    task is handed it.
-    """
-    check_list_sizes(children, key, name, hot or HotKeys.probe(children, key))
-    order = [column for column in children.columns if column != key]
-    order.sort(key=lambda column: column != LIST_INDEX)
-    # collect_list skips null values, so even a lone field travels inside a struct.
-    structs = F.sort_array(F.collect_list(F.struct(*order)))
-    return children.groupBy(key).agg(_elements(structs, order).alias(name))
-
-
-def check_list_sizes(children: DataFrame, key: str, name: str, hot: HotKeys) -> None:
-    """Raise :class:`ListTooLarge` if the flat ``children`` of a hot key cannot fit in one row."""
-    limit = settings.list_limit(children.sparkSession)
-    if input_bytes(children) * USUAL_COMPRESSION <= limit:
-        return
-    longest = hot.without_null().above(limit / LARGE_ELEMENT_BYTES)
-    if not longest.values:
-        return
-    weight = F.sum(row_bytes(children.drop(key))).alias("bytes")
-    sizes = children.where(longest.contains(key)).groupBy(key).agg(weight)
-    excess = sizes.where(F.col("bytes") > limit).first()
-    if excess:
-        raise ListTooLarge(
-            f"list {name} of {key} {excess[key]} takes {excess['bytes']} bytes, more than "
-            f"{settings.LIST_LIMIT} allows in one row; export it in pages or as flat tables"
-        )
-
-
 def nest(
     parent: DataFrame,
     key: str,
@@ -82,11 +46,52 @@ def nest(
     """
 
     def collect(name: str) -> DataFrame:
-        return collect_lists(children[name], key, name, hot[name] if hot else None)
+        rows = fitting_children(children[name], parent, key, name, hot[name] if hot else None)
+        return collect_lists(rows, key, name)
 
+    nested = parent
     for lists in run_together(parent.sparkSession, collect, children).values():
-        parent = parent.join(lists, key, "left")
-    return parent
+        # Spark takes a list for a single element, and without the hint might broadcast them all.
+        nested = nested.join(lists.hint("merge"), key, "left")
+    return nested
+
+
+def collect_lists(children: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per key with its list, called ``name``, from :func:`fitting_children`.
+
+    Repeats and nulls are kept. Children that carry a ``list_idx`` are put in that order. Every task
+    packs the children that it reads into one piece per key, so only pieces are shuffled.
+    """
+    order = [column for column in children.columns if column != key]
+    order.sort(key=lambda column: column != LIST_INDEX)
+    # collect_list skips null values, so even a lone field travels inside a struct.
+    structs = F.sort_array(F.collect_list(F.struct(*order)))
+    return children.groupBy(key).agg(_elements(structs, order).alias(name))
+
+
+def fitting_children(
+    children: DataFrame, parents: DataFrame, key: str, name: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """The flat ``children``, made safe to gather into one list per key.
+
+    A list is a single value and has to fit in a row. So the longest ones are looked at before any
+    task is handed them: those without a parent are not built at all, and if one of the others is
+    too large, :class:`ListTooLarge` is raised.
+    """
+    limit = settings.list_limit(children.sparkSession)
+    if input_bytes(children) * USUAL_COMPRESSION <= limit:
+        return children
+    longest = (hot or HotKeys.probe(children, key)).above(limit / LARGE_ELEMENT_BYTES)
+    wanted = longest.among(parents, key)
+    if wanted.values:
+        weight = F.sum(row_bytes(children.drop(key))).alias("bytes")
+        sizes = children.where(wanted.contains(key)).groupBy(key).agg(weight)
+        if excess := sizes.where(F.col("bytes") > limit).first():
+            raise ListTooLarge(
+                f"list {name} of {key} {excess[key]} takes {excess['bytes']} bytes, more than "
+                f"{settings.LIST_LIMIT} allows in one row; export it in pages or as flat tables"
+            )
+    return children.where(~HotKeys.of(*longest.values - wanted.values).contains(key))
 
 
 def number_elements(

@@ -16,12 +16,12 @@ BYTES_PER_CORE = 16 << 20
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``; huge when it is unknown."""
-    return _size(_plan(rows))
+    return _size(rows._jdf.queryExecution().optimizedPlan())
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` are computed from."""
-    leaves = _plan(rows).collectLeaves()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_size(leaves.apply(index)) for index in range(leaves.size()))
 
 
@@ -48,9 +48,5 @@ def text_bytes(*columns: str) -> Column:
     return F.expr(" + ".join(["0L", *lengths]))
 
 
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
-
-
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.columns import named
 from ticketmill.operators.nesting import (
-    check_list_sizes,
     collect_lists,
+    fitting_children,
     nest_in_pages,
     number_elements,
 )
-from ticketmill.operators.skew import HotKeys
 from ticketmill.operators.unnesting import MAX_NESTING, unnest
 from ticketmill.plans.lookups import edits
 from ticketmill.plans.tables import PAGE_SIZE
@@ -27,20 +26,17 @@ def history_documents(tracker: Tracker, page_size: int = PAGE_SIZE) -> DataFrame
     its ``new_values``. A history of more than ``page_size`` edits continues in further rows.
     """
     items = tracker["changeitem"].selectExpr("groupid AS group_id", "field", "newvalue")
-    check_list_sizes(items, "group_id", "fields", tracker.hot("changeitem", "groupid"))
+    groups = edits(tracker).selectExpr("id", "time AS date", "groupid AS group_id")
     fields = (
-        items.where("group_id IS NOT NULL")
+        fitting_children(items, groups, "group_id", "fields", tracker.hot("changeitem", "groupid"))
+        .where("group_id IS NOT NULL")
         .groupBy("group_id", "field")
         .agg(*named(new_values="sort_array(collect_list(struct(newvalue))).newvalue"))
     )
-    field_lists = collect_lists(fields, "group_id", "fields", HotKeys.of())
-    changes = number_elements(
-        edits(tracker).selectExpr("id", "time AS date", "groupid AS group_id"),
-        "id",
-        tracker.hot_issues("changegroup"),
-        parents=tracker["issue"].select("id"),
-    ).join(field_lists, "group_id", "left")
     issues = tracker["issue"].select("id", "project", "issuenum", "summary")
+    numbered = number_elements(groups, "id", tracker.hot_issues("changegroup"), issues.select("id"))
+    field_lists = collect_lists(fields, "group_id", "fields").hint("merge")
+    changes = numbered.join(field_lists, "group_id", "left")
     return nest_in_pages(issues, "id", {"changes": changes}, page_size)
 
 

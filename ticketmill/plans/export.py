@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,10 +84,10 @@ def parent_rows(tracker: Tracker) -> DataFrame:
     return rows.selectExpr(*[f"{source} AS {name}" for name, source in PARENT_COLUMNS.items()])
 
 
-def with_lists(issues: DataFrame, tracker: Tracker) -> DataFrame:
-    """Add the four lists to rows that have an issue's ``id``."""
-    elements = run_together(tracker.spark, lambda name: elements_of(tracker, name), LISTS)
-    return nest(issues, "id", elements, {name: long_lists(tracker, name) for name in LISTS})
+def with_lists(issues: DataFrame, tracker: Tracker, names: Collection[str] = LISTS) -> DataFrame:
+    """Add the named lists, by default all four, to rows that have an issue's ``id``."""
+    elements = run_together(tracker.spark, lambda name: elements_of(tracker, name), names)
+    return nest(issues, "id", elements, {name: long_lists(tracker, name) for name in names})
 
 
 def nested_rows(tracker: Tracker) -> DataFrame:

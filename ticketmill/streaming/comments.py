@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.nesting import collect_lists
-from ticketmill.plans.elements import elements_of, long_lists
+from ticketmill.plans.export import with_lists
 from ticketmill.plans.lookups import (
     by_service_account,
     issues_in_projects,
@@ -20,10 +19,10 @@ from ticketmill.streaming.following import LiveTotals
 
 def comment_lists(tracker: Tracker) -> DataFrame:
     """The nested comments of each exported issue that has any, and their number."""
-    name = "commentaires"
-    lists = collect_lists(elements_of(tracker, name), "id", name, long_lists(tracker, name))
-    exported = lists.join(issues_in_projects(tracker).select("id"), "id")
-    return exported.selectExpr("id", f"size({name}) AS n_comments", name)
+    issues = with_lists(issues_in_projects(tracker).select("id"), tracker, ["commentaires"])
+    return issues.where("commentaires IS NOT NULL").selectExpr(
+        "id", "size(commentaires) AS n_comments", "commentaires"
+    )
 
 
 def daily_activity(tracker: Tracker) -> DataFrame:
