@@ -1,5 +1,7 @@
 """Every exact query returns what its SQL definition says."""
 
+import re
+
 import pytest
 
 from tests.expectations import assert_matches_sql
@@ -22,5 +24,8 @@ def test_on_the_sample(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_messy_rows_with_hot_keys_split(spark, messy, as_if_huge, name):
-    assert_matches_sql(QUERIES[name](spark, messy), definition(name), messy)
+def test_on_messy_rows_with_hot_keys_split(spark, messy, as_if_huge, capsys, name):
+    result = QUERIES[name](spark, messy)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+    assert_matches_sql(result, definition(name), messy)

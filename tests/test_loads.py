@@ -17,7 +17,7 @@ from ticketmill.loads.replace import dataset_name, issue_export_load, load_proje
 from ticketmill.plans.saved import export_query
 from ticketmill.plans.tables import table_names
 from ticketmill.quality.dropped import export_dropped_rows
-from ticketmill.sinks.datasets import Dataset
+from ticketmill.sinks.datasets import Dataset, IncompleteLoad
 
 
 def export_of(*keys):
@@ -65,6 +65,8 @@ def test_a_load_stopped_halfway_is_just_run_again(tracker, messy, dataset, monke
         patch.setattr(dataset, "switch", stop_at_comments)
         load_project(tracker, "CORE", dataset)
     assert "failed" in caplog.text
+    with pytest.raises(IncompleteLoad):
+        read_nested(dataset)
     load_project(tracker, "CORE", dataset)
     assert_matches_sql(read_nested(dataset), export_of("CORE"), messy)
 

@@ -39,7 +39,7 @@ def ingest_dump(dump: str, table: str, dataset: Dataset, quarantine: str) -> Ing
     """
     spark = dataset.spark
     records = read_dump(spark, dump, SCHEMAS[table])
-    folder = storage.versioned(f"{quarantine}/{table}")
+    folder = f"{quarantine}/{table}/{storage.new_version()}"
     seen = Observation()
     good = records.observe(seen, *named(malformed=f"count({PROBLEM})")).where(f"{PROBLEM} IS NULL")
     loaded = dataset.replace_tables({table: good.drop(LINE, PROBLEM)})

@@ -49,7 +49,7 @@ def issue_export_per_project_datasets(
     )
     datasets = routes.where("project = folder").select("dataset", "folder")
     tables = _routed_tables(tracker, routes, table)
-    root = storage.versioned(f"{warehouse_folder(spark, location)}/{table}.by_dataset")
+    root = f"{warehouse_folder(spark, location)}/{table}.by_dataset/{storage.new_version()}"
 
     def write(name: str) -> dict[str, str]:
         rows = tables[name].hint("rebalance", F.col("folder"))

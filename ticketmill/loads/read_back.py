@@ -14,13 +14,14 @@ from ticketmill.operators.frames import placeholders, union_all
 from ticketmill.operators.nesting import nest
 from ticketmill.operators.unnesting import child_table_name
 from ticketmill.plans.elements import LISTS
-from ticketmill.plans.tables import PARENT_TABLE, all_project_tables, project_tables
+from ticketmill.plans.tables import PARENT_TABLE, all_project_tables, project_tables, table_names
 from ticketmill.sinks.datasets import Dataset
 from ticketmill.sources.tracker import Source, open_tracker
 
 
 def read_nested(dataset: Dataset, table: str = PARENT_TABLE) -> DataFrame:
     """The nested export, rebuilt from a load's five tables and their stored list positions."""
+    dataset.check_complete(table_names(table))
     children = {name: dataset.read(child_table_name(table, name)) for name in LISTS}
     return nest(dataset.read(table), "id", children)
 

@@ -25,15 +25,16 @@ def history_documents(tracker: Tracker, page_size: int = PAGE_SIZE) -> DataFrame
     ``changes`` holds the edits in order of time, each with its ``fields``, and each of those with
     its ``new_values``. A history of more than ``page_size`` edits continues in further rows.
     """
-    items = tracker["changeitem"].selectExpr("groupid AS group_id", "field", "newvalue")
+    issues = tracker["issue"].select("id", "project", "issuenum", "summary")
     groups = edits(tracker).selectExpr("id", "time AS date", "groupid AS group_id")
+    items = tracker["changeitem"].selectExpr("groupid AS group_id", "field", "newvalue")
+    large_groups = tracker.hot("changeitem", "groupid")
     fields = (
-        fitting_children(items, groups, "group_id", "fields", tracker.hot("changeitem", "groupid"))
+        fitting_children(items, groups.join(issues, "id"), "group_id", "fields", large_groups)
         .where("group_id IS NOT NULL")
         .groupBy("group_id", "field")
         .agg(*named(new_values="sort_array(collect_list(struct(newvalue))).newvalue"))
     )
-    issues = tracker["issue"].select("id", "project", "issuenum", "summary")
     numbered = number_elements(groups, "id", tracker.hot_issues("changegroup"), issues.select("id"))
     field_lists = collect_lists(fields, "group_id", "fields").hint("merge")
     changes = numbered.join(field_lists, "group_id", "left")

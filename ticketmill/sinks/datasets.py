@@ -11,7 +11,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -30,6 +30,10 @@ SESSION_CATALOG = "spark_catalog"
 FAMILY = "ticketmill.family"
 
 
+class IncompleteLoad(RuntimeError):
+    """A load has switched only some of its tables. If it has stopped, run it again."""
+
+
 def check_table_name(table: str | None) -> str:
     if not table or not re.fullmatch(r"\w+", table, re.ASCII):
         raise ValueError(f"a table name takes letters, digits and underscores, not {table!r}")
@@ -110,12 +114,17 @@ class Dataset:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)} AS JSON")
         return json.loads(described.collect()[0][0])
 
-    def files_folder(self, table: str) -> str:
-        """Where all versions of a table lie. The dot keeps it apart from any managed table."""
-        return f"{self._folder}/{table.lower()}.files"
+    def check_complete(self, tables: Collection[str]) -> None:
+        """Raise :class:`IncompleteLoad` unless ``tables`` all come from the same load."""
+        if self.is_plugged_in:
+            return
+        locations = [self.describe(table).get("location", "") for table in tables]
+        if len({tuple(storage.VERSION.findall(location)) for location in locations}) > 1:
+            raise IncompleteLoad(f"the last load of dataset {self.name} has not finished")
 
-    def new_folder(self, table: str) -> str:
-        return storage.versioned(self.files_folder(table))
+    def new_folder(self, table: str, version: str | None = None) -> str:
+        """Where a version of a table goes. The dot keeps it apart from any managed table."""
+        return f"{self._folder}/{table.lower()}.files/{version or storage.new_version()}"
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace the rows and columns of ``tables``, parent first; return the rows of each."""
@@ -130,16 +139,12 @@ class Dataset:
                 rows.writeTo(self.identifier(table)).createOrReplace()
         else:
             log.info("Writing %d tables to %s", len(tables), self._folder)
-            folders = run_together(self.spark, lambda name: self.write(name, counted[name]), tables)
+            version = storage.new_version()
+            folders = {table: self.new_folder(table, version) for table in tables}
+            run_together(self.spark, lambda t: counted[t].write.parquet(folders[t]), tables)
             self.publish({table: rows.schema for table, rows in tables.items()}, folders)
         return {table: count.get["rows"] for table, count in counts.items()}
 
-    def write(self, table: str, rows: DataFrame) -> str:
-        """Write the next version of a table and return its folder. No reader sees it yet."""
-        folder = self.new_folder(table)
-        rows.write.parquet(folder)
-        return folder
-
     def publish(self, schemas: Mapping[str, StructType], folders: Mapping[str, str | None]) -> None:
         """Point each table at its folder, or at an empty one. The first table is the parent.
 

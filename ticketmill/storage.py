@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# The part of a path that ``versioned`` adds.
+# The part of a path that came from ``new_version``.
 VERSION = re.compile(r"/\d{8}T\d{12}-[0-9a-f]{8}")
 
 
@@ -40,9 +40,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return qualified(spark, f"{shared_folder(spark)}/ticketmill/{purpose}-{uuid.uuid4().hex}")
 
 
-def versioned(location: str) -> str:
-    """A new path inside ``location``, named so that later ones sort after it."""
-    return f"{location}/{version_stamp(datetime.now(timezone.utc))}-{uuid.uuid4().hex[:8]}"
+def new_version() -> str:
+    """A folder name that no other run uses, and that later ones sort after."""
+    return f"{version_stamp(datetime.now(timezone.utc))}-{uuid.uuid4().hex[:8]}"
 
 
 def version_stamp(time: datetime) -> str:
