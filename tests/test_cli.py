@@ -51,6 +51,13 @@ def test_a_query_with_parameters_on_ingested_dumps(spark, run, tracker, tmp_path
     assert tuples(days) == [(date(2024, 1, 1), tracker["project"].count())]
 
 
+def test_snapshot_and_quarantine(spark, run, messy, tmp_path):
+    assert run(f"snapshot SOURCE --to {tmp_path}") == 0
+    assert run(f"quarantine --source-snapshot {tmp_path} --dataset set_aside") == 0
+    sql = "SELECT *, 'no_project' AS outcome FROM issue ANTI JOIN ${exported_issues} USING (id)"
+    assert_matches_sql(spark.table("set_aside.dropped_issue"), sql, messy)
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [

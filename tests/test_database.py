@@ -1,11 +1,14 @@
 """JDBC as a source and as a catalog, on the in-process Derby that ships with Spark."""
 
+import json
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 
 from tests.expectations import assert_matches_sql, tuples
 from ticketmill import Tracker
+from ticketmill.cli import main
 from ticketmill.definitions import definition
 from ticketmill.plans.export import issue_export
 from ticketmill.sinks.datasets import Dataset
@@ -45,6 +48,19 @@ def test_export_from_a_database(spark, url, folder):
     assert other_connections(spark, url) == 0
 
 
+def test_the_command_line_reads_a_database_file(spark, url, folder, tmp_path):
+    file = tmp_path / "database.json"
+    file.write_text(json.dumps({"url": url, "connections": 2}))
+    assert main(["query", "child_labels", f"--database={file}", "--dataset=from_database"]) == 0
+    stored = spark.table("from_database.child_labels")
+    assert_matches_sql(stored, definition("child_labels"), folder)
+
+
+def test_the_example_settings_are_valid():
+    example = Path(__file__).parents[1] / "examples" / "database.json"
+    assert Database(**json.loads(example.read_text())).jdbc_options()["url"].startswith("jdbc:")
+
+
 def test_without_a_key_every_row_is_read(spark, url, folder):
     assert_matches_sql(Database(url).tracker(spark)["changeitem"], "FROM changeitem", folder)
 

@@ -63,3 +63,18 @@ def test_issues_that_land_later_are_seen(spark, dataset, tmp_path):
         arrivals = read_arrivals(spark, f"{tmp_path}/in", "issue_action")
         DAILY_ACTIVITY.start(arrivals, tracker, dataset).awaitTermination()
     assert tuples(DAILY_ACTIVITY.read(dataset).select("comments")) == [(2,)]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tracker, messy, dataset, tmp_path):
+    arrivals = read_arrivals(spark, str(tmp_path), "issue_action")
+    stream = DAILY_ACTIVITY.start(arrivals, messy, dataset, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        assert DAILY_ACTIVITY.read(dataset).isEmpty()
+        tracker["issue_action"].write.parquet(str(tmp_path), "append")
+        while not any(progress.numInputRows for progress in stream.recentProgress):
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert_matches_sql(DAILY_ACTIVITY.read(dataset), definition("daily_activity"), messy)
