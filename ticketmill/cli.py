@@ -5,8 +5,8 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -32,6 +32,9 @@ from ticketmill.streaming.following import read_arrivals
 
 log = logging.getLogger(__name__)
 
+# The types of parameter that can be set from a command line, each with the way to read it.
+READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Any failure is logged and gives status 1."""
@@ -139,8 +142,14 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--log-level", type=str.upper, choices=levels, default="INFO")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(run: Callable, *groups: Callable[[ArgumentParser], None]) -> Callable:
-        sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
+    def command(run: Callable, *groups: Callable, epilog: str | None = None) -> Callable:
+        sub = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(run=run)
         for add_group in groups:
             add_group(sub)
@@ -161,7 +170,8 @@ def _parser() -> ArgumentParser:
 
     command(refresh_project, _source, _project, _target, _table)
 
-    option = command(follow, _source, _target)
+    contents = {name: live.rows for name, live in LIVE_TABLES.items()}
+    option = command(follow, _source, _target, epilog=_described(contents))
     option("name", choices=LIVE_TABLES)
     option("--arrivals", required=True, help="the folder in which new rows land")
     option("--every", help="an interval such as '1 minute'; default: catch up and stop")
@@ -180,12 +190,21 @@ def _parser() -> ArgumentParser:
 
     command(quarantine, _source, _target)
 
-    option = command(query, _source, _target)
-    option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    option = command(query, _source, _target, epilog=_described(QUERIES))
+    option("name", choices=QUERIES, metavar="name", help="one of those below")
     option("--set", action="append", default=[], metavar="NAME=VALUE", help="a query's parameter")
     return parser
 
 
+def _described(functions: Mapping[str, Callable]) -> str:
+    """Each name with its settable parameters and the first line of its docstring."""
+    lines = []
+    for name, function in functions.items():
+        parameters = [f"[{key}={value}]" for key, value in _defaults(function).items()]
+        lines += [" ".join([name, *parameters]), f"    {inspect.getdoc(function).splitlines()[0]}"]
+    return "\n".join(lines).replace("``", "")
+
+
 def _source(parser: ArgumentParser) -> None:
     option = parser.add_mutually_exclusive_group(required=True).add_argument
     option("--source", help="a folder with one <table>.parquet per table")
@@ -231,15 +250,14 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
 
 def _keywords(run: Callable, settings: Sequence[str]) -> dict[str, object]:
     """``NAME=VALUE`` texts as keyword arguments, each of the type of that parameter's default."""
-    readers = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
-    settable = {
-        name: readers[type(parameter.default)]
-        for name, parameter in inspect.signature(run).parameters.items()
-        if type(parameter.default) in readers
-    }
-    keywords = {}
+    defaults, keywords = _defaults(run), {}
     for name, _, text in (setting.partition("=") for setting in settings):
-        if name not in settable:
-            raise ValueError(f"{run.__name__} has no parameter {name}, only {list(settable)}")
-        keywords[name] = settable[name](text)
+        if name not in defaults:
+            raise ValueError(f"{run.__name__} has no parameter {name}, only {list(defaults)}")
+        keywords[name] = READERS[type(defaults[name])](text)
     return keywords
+
+
+def _defaults(run: Callable) -> dict[str, object]:
+    parameters = inspect.signature(run).parameters.values()
+    return {p.name: p.default for p in parameters if type(p.default) in READERS}

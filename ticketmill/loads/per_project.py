@@ -17,6 +17,7 @@ from ticketmill.functions.columns import named
 from ticketmill.loads.replace import DATASET_PREFIX
 from ticketmill.operators.frames import union_all
 from ticketmill.operators.joins import join_dimension
+from ticketmill.operators.sizes import gathered
 from ticketmill.parallel import run_together
 from ticketmill.plans.export import parent_rows
 from ticketmill.plans.lookups import project_codes
@@ -48,11 +49,12 @@ def issue_export_per_project_datasets(
         .withColumn("folder", F.expr("min(project) OVER (PARTITION BY dataset)"))
     )
     datasets = routes.where("project = folder").select("dataset", "folder")
+    targets = datasets.collect()
     tables = _routed_tables(tracker, routes, table)
     root = f"{warehouse_folder(spark, location)}/{table}.by_dataset/{storage.new_version()}"
 
     def write(name: str) -> dict[str, str]:
-        rows = tables[name].hint("rebalance", F.col("folder"))
+        rows = gathered(tables[name], "folder", len(targets))
         rows.write.parquet(f"{root}/{name}", partitionBy="folder")
         return storage.partition_folders(spark, f"{root}/{name}")
 
@@ -64,7 +66,8 @@ def issue_export_per_project_datasets(
         target = Dataset(spark, dataset, SESSION_CATALOG, location)
         target.publish(schemas, {name: folders[name].get(str(folder)) for name in tables})
 
-    log.info("Loaded %d datasets", len(run_together(spark, publish, datasets.collect())))
+    run_together(spark, publish, targets)
+    log.info("Loaded %d datasets", len(targets))
 
     written = [
         spark.read.load(f"{root}/{name}", "parquet", "folder BIGINT").select(

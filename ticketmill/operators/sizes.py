@@ -1,4 +1,4 @@
-"""Size checks. They read file sizes from the plan and start no job."""
+"""Decisions by size. They read file sizes from the plan and start no job."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ BYTES_PER_FIELD = 8
 # Parquet splits only between row groups, so less input than this leaves cores idle.
 BYTES_PER_CORE = 16 << 20
 
+SMALLEST_FILE_BYTES = 1 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``; huge when it is unknown."""
@@ -36,6 +38,17 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if input_bytes(rows) < cores * BYTES_PER_CORE else rows
 
 
+def gathered(rows: DataFrame, column: str, values: int) -> DataFrame:
+    """``rows`` ready to be written to one folder for each of that many ``values`` of ``column``.
+
+    Every task writes a file per value. Only if those would be tiny is a shuffle worth its price,
+    and Spark then splits a large value over several tasks.
+    """
+    files = values * settings.shuffle_partitions(rows.sparkSession)
+    is_small = input_bytes(rows) < files * SMALLEST_FILE_BYTES
+    return rows.hint("rebalance", F.col(column)) if is_small else rows
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each of the flat ``rows`` takes."""
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketmill import storage
 from ticketmill.operators.joins import join_dimension, lookup
+from ticketmill.operators.sizes import gathered
 from ticketmill.parallel import run_together
 from ticketmill.sources.schemas import ISSUE_COLUMNS, SCHEMAS
 from ticketmill.sources.tracker import Tracker
@@ -32,11 +33,11 @@ class Snapshot(Tracker):
     @classmethod
     def take(cls, tracker: Tracker, folder: str) -> Snapshot:
         """Copy ``tracker`` to ``folder``, which must not hold a snapshot yet."""
-        owned = _with_owners(tracker)
+        owned, projects = _with_owners(tracker), tracker["project"].count()
 
         def write(table: str) -> None:
             if table in owned:
-                rows = owned[table].hint("rebalance", F.col(OWNER))
+                rows = gathered(owned[table], OWNER, projects)
                 rows.write.parquet(f"{folder}/{table}", partitionBy=OWNER)
             else:
                 tracker[table].write.parquet(f"{folder}/{table}")
