@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.expectations import assert_matches_sql, tuples
+from tests.expectations import assert_matches_sql, run_sql, tuples
 from ticketmill import Tracker
 from ticketmill.cli import main
 from ticketmill.definitions import definition
@@ -29,7 +29,8 @@ def url(spark, folder, tmp_path_factory):
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     tracker = Tracker.from_parquet(spark, folder)
     for table in SCHEMAS:
-        tracker[table].write.jdbc("jdbc:derby:memory:tracker;create=true", table)
+        types = {"createTableColumnTypes": "pkey VARCHAR(20)"} if table == "project" else {}
+        tracker[table].write.jdbc("jdbc:derby:memory:tracker;create=true", table, properties=types)
     return "jdbc:derby:memory:tracker"
 
 
@@ -56,6 +57,22 @@ def test_the_command_line_reads_a_database_file(spark, url, folder, tmp_path):
     assert_matches_sql(stored, definition("child_labels"), folder)
 
 
+@pytest.mark.parametrize(("key", "found"), [("CORE", "true"), ("CORE' OR 'a'='a", "false")])
+def test_a_query_in_the_databases_dialect_is_loaded(spark, url, folder, tmp_path, key, found):
+    (tmp_path / "database.json").write_text(json.dumps({"url": url, "connections": 3}))
+    (tmp_path / "own.sql").write_text(
+        """SELECT i."id", '[{"code": "' || "pkey" || '", "done": "5%%"}]' AS "tags"
+           FROM issue i JOIN project p ON p."id" = "project" WHERE "pkey" = %s;\n"""
+    )
+    files = [f"--database={tmp_path}/database.json", f"--query-file={tmp_path}/own.sql"]
+    options = ["--project-key", key, "--dataset=native", "--json-columns", "tags"]
+    assert main(["load-query", *files, *options]) == 0
+    ids = run_sql(f"SELECT id FROM ${{issue_export}} WHERE {found} ORDER BY id", folder)["id"]
+    expected = [(issue, 0, "CORE", "5%") for issue in ids.to_pylist()]
+    assert tuples(spark.table("native.issues__tags")) == expected
+    assert other_connections(spark, url) == 0
+
+
 def test_the_example_settings_are_valid():
     example = Path(__file__).parents[1] / "examples" / "database.json"
     assert Database(**json.loads(example.read_text())).jdbc_options()["url"].startswith("jdbc:")

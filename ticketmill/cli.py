@@ -17,7 +17,12 @@ from ticketmill.loads.dumps import ingest_dump
 from ticketmill.loads.per_project import issue_export_per_project_datasets
 from ticketmill.loads.read_back import reconcile
 from ticketmill.loads.refresh import SharedExport, export_table, upsert_export
-from ticketmill.loads.replace import DATASET_PREFIX, dataset_name, issue_export_load
+from ticketmill.loads.replace import (
+    DATASET_PREFIX,
+    dataset_name,
+    issue_export_load,
+    load_database_query,
+)
 from ticketmill.operators.unnesting import MAX_NESTING
 from ticketmill.plans.export import check_project_key, issue_export
 from ticketmill.plans.tables import PARENT_TABLE, project_tables
@@ -25,6 +30,7 @@ from ticketmill.quality.dropped import export_dropped_rows
 from ticketmill.sinks.datasets import Dataset, check_table_name
 from ticketmill.sinks.retention import superseded_folders
 from ticketmill.sources.database import Database
+from ticketmill.sources.saved_query import read_query
 from ticketmill.sources.schemas import SCHEMAS
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tracker import Tracker
@@ -69,6 +75,20 @@ def load(spark: SparkSession, args: Namespace) -> None:
     ).show(truncate=False)
 
 
+def load_query(spark: SparkSession, args: Namespace) -> None:
+    """like load, for a query that the database runs in its own dialect"""
+    name = dataset_name(args.project_key, args.dataset, args.prefix)
+    load_database_query(
+        _database(args),
+        args.project_key,
+        Dataset(spark, name, args.catalog, args.location),
+        read_query(args.query_file),
+        args.table,
+        args.json_columns,
+        args.max_nesting,
+    )
+
+
 def load_all(spark: SparkSession, args: Namespace) -> None:
     """load every project into a dataset of its own"""
     issue_export_per_project_datasets(
@@ -159,6 +179,12 @@ def _parser() -> ArgumentParser:
     option("--query-file", help="a saved SQL file to export instead of the standard columns")
     option("--max-nesting", type=int, default=MAX_NESTING, help="levels of child tables")
 
+    option = command(load_query, _project, _project_target, _table)
+    option("--database", required=True, metavar="FILE", help="a JSON file with the database's url")
+    option("--query-file", required=True, help="a query with %%s for the project key")
+    option("--json-columns", nargs="*", help="default: those called like the standard lists")
+    option("--max-nesting", type=int, default=MAX_NESTING, help="levels of child tables")
+
     option = command(load_all, _source, _table)
     option("--prefix", default=DATASET_PREFIX, help="goes before each key to name its dataset")
     option("--location", help="the folder for new datasets; default: Spark's warehouse")
@@ -234,9 +260,7 @@ def _project_target(parser: ArgumentParser) -> None:
 
 def _tracker(spark: SparkSession, args: Namespace) -> Tracker:
     if args.database:
-        # A file rather than an option, because a command line is no place for a password.
-        database = Database(**json.loads(Path(args.database).read_text(encoding="utf-8")))
-        return database.tracker(spark, getattr(args, "project_key", None))
+        return _database(args).tracker(spark, getattr(args, "project_key", None))
     if args.source_dataset:
         return Tracker.from_catalog(spark, args.source_dataset)
     if args.source_snapshot:
@@ -244,6 +268,11 @@ def _tracker(spark: SparkSession, args: Namespace) -> Tracker:
     return Tracker.from_parquet(spark, args.source)
 
 
+def _database(args: Namespace) -> Database:
+    """From a file rather than an option, because a command line is no place for a password."""
+    return Database(**json.loads(Path(args.database).read_text(encoding="utf-8")))
+
+
 def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
     return Dataset(spark, args.dataset, args.catalog, args.location)
 

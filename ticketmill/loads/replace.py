@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from ticketmill import defaults
 from ticketmill.loads.counts import rows_per_table
+from ticketmill.operators.inference import unnest_json
 from ticketmill.operators.unnesting import MAX_NESTING, unnest
+from ticketmill.plans.elements import LISTS
 from ticketmill.plans.export import check_project_key, nested_rows
 from ticketmill.plans.saved import export_query, saved_export
 from ticketmill.plans.tables import PARENT_TABLE, project_tables
 from ticketmill.sinks.datasets import Dataset, check_table_name
+from ticketmill.sources.database import Database
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
 from ticketmill.storage import materialized
 
@@ -56,11 +60,30 @@ def load_project(
     except Exception as error:
         log.error("The load of project %s into %s failed: %s", project_key, dataset.name, error)
         raise
-    if counts[table]:
-        log.info("Project %s: %d rows extracted, loaded %s", project_key, counts[table], counts)
-    else:
-        log.warning("Project %s: no rows extracted, the tables are now empty", project_key)
-    return counts
+    return _reported(counts, project_key, table)
+
+
+def load_database_query(
+    database: Database,
+    project_key: str,
+    dataset: Dataset,
+    query: str,
+    table: str = PARENT_TABLE,
+    json_columns: Sequence[str] | None = None,
+    max_nesting: int = MAX_NESTING,
+) -> dict[str, int]:
+    """Like :func:`load_project`, for an export query that is written in the database's dialect.
+
+    This takes an existing query over unchanged, but leaves its joins to the database. Its lists
+    arrive as JSON text: in ``json_columns``, by default those called like the standard lists.
+    """
+    check_project_key(project_key)
+    check_table_name(table)
+    with materialized(database.run_query(dataset.spark, query, project_key)) as documents:
+        if json_columns is None:
+            json_columns = [column for column in documents.columns if column in LISTS]
+        counts = dataset.replace_tables(unnest_json(documents, table, json_columns, max_nesting))
+    return _reported(counts, project_key, table)
 
 
 def issue_export_load(
@@ -84,3 +107,11 @@ def issue_export_load(
     tracker = open_tracker(spark, source)
     tables = list(load_project(tracker, project_key, target, table, query, max_nesting))
     return rows_per_table(target, tables).select(F.lit(target.name).alias("dataset"), "*")
+
+
+def _reported(counts: dict[str, int], project_key: str, table: str) -> dict[str, int]:
+    if counts[table]:
+        log.info("Project %s: %d rows extracted, loaded %s", project_key, counts[table], counts)
+    else:
+        log.warning("Project %s: no rows extracted, the tables are now empty", project_key)
+    return counts
