@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.frames import union_all
 from ticketmill.operators.joins import lookup
 from ticketmill.operators.skew import HotKeys
 from ticketmill.storage import materialize, materialize_counting
@@ -26,14 +25,14 @@ def find_roots(links: DataFrame) -> DataFrame:
     only circles left.
     """
     start = links.selectExpr("node", "parent", "parent AS root", "1L AS depth", "false AS done")
-    climbing, still_open = materialize_counting(start)
-    finished: list[DataFrame] = []
+    nodes, still_open = materialize_counting(start)
     was_open = None
     while still_open not in (0, was_open):
-        above = union_all([climbing, *finished]).selectExpr(
+        above = nodes.selectExpr(
             "node AS root", "root AS next_root", "depth AS more_depth", "done AS next_done"
         )
-        jumped = lookup(climbing, above, "root").selectExpr(
+        # A node that has reached its root finds nothing above, and stays as it is.
+        jumped = lookup(nodes, above, "root", row_id="node").selectExpr(
             "node",
             "parent",
             "coalesce(next_root, root) AS root",
@@ -41,10 +40,8 @@ def find_roots(links: DataFrame) -> DataFrame:
             "coalesce(next_done, true) AS done",
         )
         was_open = still_open
-        stored, still_open = materialize_counting(jumped, "NOT done")
-        finished.append(stored.where("done"))
-        climbing = stored.where("NOT done")
-    return union_all([climbing, *finished]).selectExpr(
+        nodes, still_open = materialize_counting(jumped, "NOT done")
+    return nodes.selectExpr(
         "node", "parent", "if(done, root, NULL) AS root", "if(done, depth, NULL) AS depth"
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import quoted
 from ticketmill.operators.unnesting import MAX_NESTING, unnest
+from ticketmill.storage import materialize
 
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
 
@@ -27,11 +28,12 @@ _TYPE_OR_QUOTED_NAME = re.compile(r"`[^`]*`|\b[A-Z]+\b(?!:)")
 def unnest_json(
     documents: DataFrame, table: str, json_columns: Sequence[str], max_nesting: int = MAX_NESTING
 ) -> dict[str, DataFrame]:
-    """:func:`unnest` for stored ``documents``, which are read several times.
+    """:func:`unnest` for stored ``documents``, which are read twice: to infer and to parse.
 
     An object's fields come in alphabetical order. Text that is not JSON is an error.
     """
-    tables = unnest(parse_json_columns(documents, json_columns), table, max_nesting=max_nesting)
+    parsed = materialize(parse_json_columns(documents, json_columns))
+    tables = unnest(parsed, table, max_nesting=max_nesting)
     return {name: rows if name == table else with_times(rows) for name, rows in tables.items()}
 
 
