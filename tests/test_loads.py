@@ -96,6 +96,13 @@ def test_replacing_a_managed_table_leaves_its_files(spark, dataset):
     assert (spark.read.parquet(*files).count(), dataset.read("t").count()) == (2, 5)
 
 
+def test_a_table_whose_files_are_gone_can_be_replaced(spark, dataset, tmp_path):
+    dataset.replace_tables({"t": spark.range(2)})
+    spark.sql(f"ALTER TABLE {dataset.identifier('t')} SET LOCATION '{tmp_path}/gone'")
+    dataset.replace_tables({"t": spark.range(5)})
+    assert dataset.read("t").count() == 5
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, dataset):
     dataset.replace_tables({"t": spark.range(2)})
     opened = dataset.read("t")

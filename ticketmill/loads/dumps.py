@@ -35,7 +35,7 @@ def ingest_dump(dump: str, table: str, dataset: Dataset, quarantine: str) -> Ing
     """Replace ``table`` in ``dataset`` by the good records of its dump, with its declared schema.
 
     Malformed records don't stop the job. They go, as they were, to a new folder in ``quarantine``,
-    from where they can be mended and loaded as a dump of their own.
+    where they can be mended and added to the dump for the next ingest.
     """
     spark = dataset.spark
     records = read_dump(spark, dump, SCHEMAS[table])
