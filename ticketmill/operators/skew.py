@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping
 from functools import cached_property
-from math import inf
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ticketmill import settings
 from ticketmill.operators.sizes import input_bytes
 
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A key is hot only if it fills this share of an average partition by itself. However large the
+# table, so many keys can do that only in proportion to the partitions, and all of them are split.
+PARTITION_SHARE = 0.25
 
 # A key right at the limit shows up this often in the sample, which puts it within about 10%.
 SAMPLED_ROWS_AT_LIMIT = 100
@@ -52,14 +53,17 @@ class HotKeys:
             spark = rows.sparkSession
             if input_bytes(rows) <= settings.probe_above(spark):
                 return {}
-            limit = settings.hot_key_rows(spark)
-            fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+            fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / settings.hot_key_rows(spark))
             counts = through(rows.sample(fraction, seed=0)).groupBy(key).count()
-            heavy = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
-            return {value: count / fraction for value, count in heavy.take(MAX_HOT_KEYS)}
+            return _heavy(counts.select(key, F.col("count") / fraction))
 
         return cls(find)
 
+    @classmethod
+    def counted(cls, counts: DataFrame, key: str, rows: str) -> HotKeys:
+        """The hot values of ``key``, from a table that has each value's number of ``rows``."""
+        return cls(lambda: _heavy(counts.select(key, rows)))
+
     @cached_property
     def rows(self) -> Counter:
         return Counter(self._find())
@@ -91,3 +95,16 @@ class HotKeys:
         column = F.col(key)
         known = column.isNotNull() & column.isin(sorted(self.values - {None}))
         return known | column.isNull() if None in self.values else known
+
+
+def _heavy(counts: DataFrame) -> dict:
+    """The hot ones among pairs of key and rows."""
+    spark = counts.sparkSession
+    counts = counts.toDF("key", "rows")
+    most = ceil(settings.shuffle_partitions(spark) / PARTITION_SHARE)
+    large = counts.where(F.col("rows") >= settings.hot_key_rows(spark))
+    heaviest = dict(large.orderBy(F.desc("rows")).take(most + 1))
+    if len(heaviest) <= most:
+        return heaviest
+    (total,) = counts.agg(F.sum("rows")).first()
+    return {key: rows for key, rows in heaviest.items() if rows * most >= total}

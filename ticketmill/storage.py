@@ -40,6 +40,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return qualified(spark, f"{shared_folder(spark)}/ticketmill/{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` that is removed, with all in it, when the application ends."""
+    folder = make_folder(spark, new_folder(spark, purpose))
+    file_system, path = _open(spark, folder)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def new_version() -> str:
     """A folder name that no other run uses, and that later ones sort after."""
     return f"{version_stamp(datetime.now(timezone.utc))}-{uuid.uuid4().hex[:8]}"
