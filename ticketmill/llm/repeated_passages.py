@@ -46,8 +46,9 @@ MAIL = "chunk long, bucket long, content binary"
 RESULT = """doc_id long, n_words long, n_removed long,
             removed array<struct<start: long, end: long>>, text string"""
 
-# The bucket of the places that a chunk has found to be repeats by itself.
-SETTLED = -1
+# A chunk also sends itself places: those that it knows to be repeats, and pairs of one that it
+# didn't post and the posted one, of the same window and document, whose fate it shares.
+SETTLED, TWINS = -1, -2
 
 
 def remove_repeated_passages(
@@ -84,7 +85,7 @@ def remove_repeated_passages(
     symbols = map_groups(chunks(), ["chunk"], partial(_post_symbols, window, parts), MAIL)
     shared = map_groups(symbols, ["bucket"], _answer_shared, MAIL)
     windows = answered(shared, partial(_post_windows, window, parts), MAIL)
-    routed = windows.withColumn("route", F.expr(f"if(bucket = {SETTLED}, -1 - chunk, bucket)"))
+    routed = windows.withColumn("route", F.expr("if(bucket < 0, -1 - chunk, bucket)"))
     repeats = map_groups(routed, ["route"], _answer_repeats, MAIL)
     return answered(repeats, partial(_cut, window), RESULT)
 
@@ -124,17 +125,22 @@ def _post_windows(window: int, buckets: int, chunk: pa.Table, answers: pa.Table)
         found.append(entries)
 
     entries = np.concatenate(found)
-    is_first, is_repeat = _compare(entries)
-    firsts = entries[is_first]
-    number = chunk["chunk"][0].as_py()
-    posted = _mail(firsts, chunk=number, bucket=(firsts["low"] % np.uint64(buckets)).astype(int))
-    settled = _mail(entries["place"][is_repeat], chunk=number, bucket=SETTLED)
-    return pa.concat_tables([posted, settled])
+    leaders, is_repeat = _compare(entries)
+    is_leader = leaders == np.arange(len(entries))
+    posted, places, number = entries[is_leader], entries["place"], chunk["chunk"][0].as_py()
+    twins = np.flatnonzero(~is_leader & ~is_repeat)
+    return pa.concat_tables(
+        [
+            _mail(posted, number, (posted["low"] % np.uint64(buckets)).astype(np.int64)),
+            _mail(places[is_repeat], number, SETTLED),
+            _mail(np.column_stack([places[twins], places[leaders[twins]]]).ravel(), number, TWINS),
+        ]
+    )
 
 
 def _answer_repeats(mail: pa.Table) -> Columns:
     bucket = mail["bucket"][0].as_py()
-    if bucket == SETTLED:
+    if bucket in (SETTLED, TWINS):
         return mail
     entries, senders = _open(mail, WINDOW, "chunk")
     _, is_repeat = _compare(entries)
@@ -142,7 +148,9 @@ def _answer_repeats(mail: pa.Table) -> Columns:
 
 
 def _cut(window: int, chunk: pa.Table, answers: pa.Table) -> Columns:
-    places = np.sort(arrays.unpack(answers["content"], PLACE)[0]).astype(np.int64)
+    received, senders = _open(answers, PLACE, "bucket")
+    places, (twins, leaders) = received[senders != TWINS], received[senders == TWINS].reshape(-1, 2).T
+    places = np.sort(np.append(places, twins[np.isin(leaders, places)])).astype(np.int64)
     parts = []
     for doc_ids, words, origin in _batches(chunk):
         first, last = np.searchsorted(places, [origin, origin + len(words)])
@@ -189,7 +197,7 @@ def _symbol_keys(
 
 
 def _compare(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Flags for one entry of each window in its first document, and for all in later documents."""
+    """For each entry, one of its window's in the first document, and whether it is in a later."""
     order = np.argsort(entries["high"])
     if (arrays.changes(entries["low"][order]) > arrays.changes(entries["high"][order])).any():
         order = np.lexsort((entries["low"], entries["high"]))
@@ -199,10 +207,9 @@ def _compare(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_later = doc_ids > np.minimum.reduceat(doc_ids, np.flatnonzero(is_head))[group]
     earliest, earliest_group = order[~is_later], group[~is_later]
 
-    is_first, is_repeat = np.zeros((2, len(entries)), bool)
-    is_first[earliest[arrays.changes(earliest_group)]] = True
-    is_repeat[order[is_later]] = True
-    return is_first, is_repeat
+    leaders, is_repeat = np.empty_like(order), np.empty_like(is_later)
+    leaders[order], is_repeat[order] = earliest[arrays.changes(earliest_group)][group], is_later
+    return leaders, is_repeat
 
 
 def _mail(values: np.ndarray, chunk: np.ndarray | int, bucket: np.ndarray | int) -> pa.Table:
