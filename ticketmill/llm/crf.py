@@ -33,9 +33,19 @@ def marginals(scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray)
 
 
 def fit(
-    features: Features, states: np.ndarray, is_first: np.ndarray, penalty: float, passes: int
+    features: Features,
+    states: np.ndarray,
+    is_first: np.ndarray,
+    penalty: float,
+    passes: int,
+    rests_in_0: bool = False,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and transitions that make ``states`` likeliest, under an L2 ``penalty``."""
+    """The weights and transitions that make ``states`` likeliest, under an L2 ``penalty``.
+
+    A chain that ``rests_in_0`` is in that state before its first item and after its last. Entering
+    and leaving state 1 then cost the same anywhere, and only staying in it needs its own weight.
+    """
+    is_learnt = np.array([not rests_in_0] * 3 + [True])
     follows = np.flatnonzero(~is_first)
     seen = np.bincount(2 * states[follows - 1].astype(int) + states[follows], minlength=4)
 
@@ -48,7 +58,7 @@ def fit(
         pairs = np.exp(transitions)[:, None] * [np.ones(len(follows)), after, before, before * after]
         expected = pairs @ (1 / pairs.sum(axis=0))
         residuals = 1 / (1 + own / (forward * backward)) - states
-        return np.append(residuals @ features, expected - seen) + penalty * parameters
+        return np.append(residuals @ features, (expected - seen) * is_learnt) + penalty * parameters
 
     parameters = minimize(gradient, features.shape[1] + 4, passes)
     return parameters[:-4], parameters[-4:].reshape(2, 2)

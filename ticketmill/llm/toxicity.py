@@ -1,15 +1,17 @@
 """Tag toxic spans with a linear-chain CRF over tokens, and score documents by its marginals.
 
 The CRF learns from labelled tokens. Where annotators marked spans, those are the labels. Where only
-the document is labelled, its toxic tokens are inferred: those whose word or stem occurs almost only
-in toxic documents, more often than chance allows, and not merely beside a much stronger one.
+the document is labelled, its toxic tokens are inferred: those whose word or stem is many times as
+frequent in toxic documents, beyond what chance allows, and not merely beside a much stronger one.
+
+Words can be ambiguous, so how much tagged text makes a document toxic is learnt too.
 """
 
 from __future__ import annotations
 
 import logging
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,13 @@ SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # Punctuation beyond ASCII that clings to words.
 CLINGING = "¡«»¿–—‘’‚“”„…"
 
-# A token's features are these slices of its characters: the word, three stems, and the ending.
-# All but the last may be taken for the cause of a document's label.
-SLICES = [(0, None), (0, 4), (0, 5), (0, 6), (-4, None)]
+# A token's features are these slices of its characters: the word, ever shorter stems, and the
+# ending. All but the last may be taken for the cause of a document's label.
+SLICES = [(0, None), (0, 8), (0, 6), (0, 5), (0, 4), (-4, None)]
 CAUSES = len(SLICES) - 1
 
-# Of the documents with a word or stem, the share that must be toxic for it to be a cause.
-MIN_PRECISION = 0.9
+# A cause is at least this many times as frequent in toxic documents as in the others.
+MIN_LIFT = 8
 
 # Examples that share one of this many sketch registers are near copies, and count once.
 COPY_REGISTERS = 3
@@ -46,28 +48,28 @@ SCORES = "score double, spans array<struct<start: long, end: long, probability:
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """A fitted CRF: the ascending hashes of its ``features``, their weights, and the transitions."""
+    """A fitted CRF, with the ascending hashes of its ``features``, and a logistic ``calibration``."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
     transitions: np.ndarray
+    calibration: np.ndarray
 
-    def tag(self, texts: pa.Array, threshold: float) -> Columns:
-        """Each text's score, and its runs of tokens whose marginal reaches ``threshold``.
-
-        The score is the root of ``1 - prod(1 - p**2)`` over the marginals. A lone suspect token
-        gives its own probability and several add up, but thousands of faint ones don't.
-        """
-        tokens = Words(texts, SEPARATORS)
+    def marginals(self, tokens: Words) -> np.ndarray:
+        """Each token's probability of being toxic."""
         codes, hashes = _token_features(tokens)
         weights = np.zeros(hashes.shape)
         is_known = arrays.is_among(hashes.ravel(), self.features).reshape(hashes.shape)
         weights[is_known] = self.weights[np.searchsorted(self.features, hashes[is_known])]
         scores = (self.bias + weights.sum(axis=1))[codes]
-        toxic = crf.marginals(scores, arrays.changes(tokens.owner), self.transitions)
+        return crf.marginals(scores, arrays.changes(tokens.owner), self.transitions)
 
-        harmless = arrays.sums(np.log1p(-np.minimum(toxic**2, 1 - 1e-15)), tokens.bounds)
+    def tag(self, texts: pa.Array, threshold: float) -> Columns:
+        """Each text's score, and its runs of tokens whose marginal reaches ``threshold``."""
+        tokens = Words(texts, SEPARATORS)
+        toxic = self.marginals(tokens)
+        score = (tokens.counts > 0) / (1 + np.exp(-_evidence(tokens, toxic) @ self.calibration))
         begin, end = arrays.flagged_runs(toxic >= threshold, tokens.owner)
         owner = tokens.owner[begin]
         spans = arrays.struct_lists(
@@ -76,7 +78,7 @@ class ToxicityTagger:
             end=tokens.character_offsets(tokens.ends[end - 1], owner),
             probability=np.maximum.reduceat(toxic, begin),
         )
-        return {"score": np.sqrt(np.abs(np.expm1(harmless))), "spans": spans}
+        return {"score": score, "spans": spans}
 
 
 def train_toxicity(
@@ -92,23 +94,8 @@ def train_toxicity(
     ``end`` in code points. Null and contradicting labels are ignored. With no toxic token to learn
     from, as with empty tables, the tagger finds everything harmless.
     """
-    sample = labelled_sample(docs, labels, bound, ["spans"] if "spans" in labels.columns else [])
-    sample = sample.filter(_is_original(sample["text"], sample["label"].to_numpy()))
-    tokens = Words(sample["text"], SEPARATORS)
-    codes, hashes = _token_features(tokens)
-    features, columns = np.unique(hashes, return_inverse=True)
-
-    is_toxic = _infer_causes(tokens, codes, columns, sample["label"].to_numpy() == 1)
-    if "spans" in sample.column_names:
-        _apply_spans(is_toxic, tokens, sample["spans"].to_pylist())
-    if not is_toxic.any():
-        log.warning("the labels point to no toxic token; every document will pass")
-        return ToxicityTagger(features[:0], np.zeros(0), -crf.MAX_SCORE, np.zeros((2, 2)))
-
-    matrix = _TokenMatrix(codes, columns, len(features))
-    weights, transitions = crf.fit(matrix, is_toxic, arrays.changes(tokens.owner), penalty, passes)
-    matters = np.abs(weights[:-1]) > 0.01
-    return ToxicityTagger(features[matters], weights[:-1][matters], weights[-1], transitions)
+    marked = ["spans"] if "spans" in labels.columns else []
+    return _fit(labelled_sample(docs, labels, bound, marked), penalty, passes)
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger, threshold: float = 0.3) -> DataFrame:
@@ -127,6 +114,42 @@ def drop_toxic(docs: DataFrame, tagger: ToxicityTagger, threshold: float = 0.3)
     return keep_documents(docs, score_toxicity(docs, tagger, threshold).where("NOT toxic"))
 
 
+def _fit(sample: pa.Table, penalty: float, passes: int) -> ToxicityTagger:
+    sample = sample.filter(_is_original(sample["text"], sample["label"].to_numpy()))
+    tokens = Words(sample["text"], SEPARATORS)
+    codes, hashes = _token_features(tokens)
+    features, columns = np.unique(hashes, return_inverse=True)
+
+    labels = sample["label"].to_numpy() == 1
+    is_toxic = _infer_causes(tokens, codes, columns, labels)
+    if "spans" in sample.column_names:
+        _apply_spans(is_toxic, tokens, sample["spans"].to_pylist())
+    if not is_toxic.any():
+        log.warning("the labels point to no toxic token; every document will pass")
+        never = np.array([-crf.MAX_SCORE, 0, 0])
+        return ToxicityTagger(features[:0], np.zeros(0), -crf.MAX_SCORE, np.zeros((2, 2)), never)
+
+    matrix = _TokenMatrix(codes, columns, len(features))
+    is_first = arrays.changes(tokens.owner)
+    weights, transitions = crf.fit(matrix, is_toxic, is_first, penalty, passes, rests_in_0=True)
+    matters = np.abs(weights[:-1]) > 0.01
+    tagger = ToxicityTagger(
+        features[matters], weights[:-1][matters], weights[-1], transitions, np.zeros(3)
+    )
+    evidence = _evidence(tokens, tagger.marginals(tokens))
+    return replace(tagger, calibration=crf.fit_unchained(evidence, labels, 1.0, 5 * passes))
+
+
+def _evidence(tokens: Words, toxic: np.ndarray) -> np.ndarray:
+    """Per text: a constant, and the logarithms of its toxic mass and of its length.
+
+    The mass adds up squared marginals, so a sure token counts in full and thousands of faint ones
+    hardly at all.
+    """
+    mass = arrays.sums(toxic**2, tokens.bounds)
+    return np.column_stack([np.ones(len(mass)), np.log(mass + 0.01), np.log1p(tokens.counts / 100)])
+
+
 class _TokenMatrix:
     """Tokens by features, stored once per distinct word. The last feature is a constant."""
 
@@ -173,26 +196,30 @@ def _infer_causes(
     if is_toxic.all() or not is_toxic[tokens.owner].any():
         return np.zeros(len(tokens), bool)
     size = columns.max() + 1
+    # A word counts once per document, and a stem once for each of its words there.
     docs, words = np.divmod(arrays.distinct(tokens.owner * len(columns) + codes), len(columns))
-    uses = docs[:, None] * size + columns[words, :CAUSES]
-    docs, causes = np.divmod(arrays.distinct(uses.ravel()), size)
+    docs, causes = np.repeat(docs, CAUSES), columns[words, :CAUSES].ravel()
     support = np.maximum(np.bincount(causes, minlength=size), 1)
-    precision = np.clip(np.bincount(causes, is_toxic[docs], size) / support, 1e-9, 1 - 1e-9)
+    share = np.clip(np.bincount(causes, is_toxic[docs], size) / support, 1e-9, 1 - 1e-9)
+    chance = np.clip(is_toxic[docs].mean(), 1e-9, 1 - 1e-9)
+    is_lifted = share / chance >= MIN_LIFT * (1 - share) / (1 - chance)
 
     # The log-likelihood ratio against chance must outweigh the number of rivals that are as common.
-    chance = np.clip(is_toxic[docs].mean(), 1e-9, 1 - 1e-9)
-    strength = support * (
-        precision * np.log(precision / chance)
-        + (1 - precision) * np.log((1 - precision) / (1 - chance))
-    )
+    divergence = share * np.log(share / chance) + (1 - share) * np.log((1 - share) / (1 - chance))
     rivals = size - np.searchsorted(np.sort(support), support)
-    strength[(precision < max(MIN_PRECISION, chance)) | (strength <= np.log(rivals))] = 0
+    strength = support * divergence * (is_lifted & (support * divergence > np.log(rivals)))
+
+    # A stem that is weaker than one of its own continuations merely borrows from that.
+    continued = np.zeros(size)
+    longer = np.maximum.accumulate(strength[columns[:, : CAUSES - 1]], axis=1)
+    np.maximum.at(continued, columns[:, 1:CAUSES].ravel(), longer.ravel())
+    strength[strength < continued] = 0
 
     strongest = np.zeros(len(is_toxic))
     np.maximum.at(strongest, docs, strength[causes])
     leads = is_toxic[docs] & (strength[causes] > strongest[docs] / 2)
     is_cause = np.bincount(causes[leads], minlength=size) > 0
-    is_suspect = is_cause[columns].any(axis=1) & (precision[columns[:, 0]] >= MIN_PRECISION)
+    is_suspect = is_cause[columns].any(axis=1) & is_lifted[columns[:, 0]]
     return is_suspect[codes] & is_toxic[tokens.owner]
 
 
