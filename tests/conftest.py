@@ -61,6 +61,8 @@ def as_if_huge(configured):
 
 @pytest.fixture(scope="session")
 def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

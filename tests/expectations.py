@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketmill.definitions import expand
-from ticketmill.sources.schemas import SCHEMAS
 
 
 def run_sql(sql: str, folder: str) -> pyarrow.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(expand(sql)).to_arrow_table()
 
 

@@ -62,3 +62,23 @@ def test_only_columns_of_nothing_but_times_become_times(spark):
     typed = with_times(spark.createDataFrame(rows, "a STRING, b STRING, c STRING, d STRING"))
     assert [kind for _, kind in typed.dtypes] == ["timestamp_ntz", "timestamp", "string", "string"]
     assert typed.first().a == datetime.fromisoformat(time)
+
+
+def test_known_columns_outlast_a_reload_without_values_or_with_look_alikes(spark):
+    first = [{"at": "2024-01-01T00:00:00", "note": "text", "size": 1, "parts": [{"n": 1}]}]
+    tables = unnest_json(documents(spark, first), "t", ["j"])
+    known = {name: rows.schema for name, rows in tables.items()}
+    emptied = unnest_json(documents(spark, None, []), "t", ["j"], known=known)
+    assert {name: rows.dtypes for name, rows in emptied.items()} == {
+        name: rows.dtypes for name, rows in tables.items()
+    }
+    later = documents(spark, [{"note": "2024-01-01T00:00:00", "added": True}])
+    children = unnest_json(later, "t", ["j"], known=known)["t__j"]
+    assert children.dtypes == [*tables["t__j"].dtypes, ("added", "boolean")]
+    assert tuples(children) == [(0, 0, None, "2024-01-01T00:00:00", None, True)]
+
+
+def test_keys_that_differ_in_case_and_lone_objects_among_lists(spark):
+    children = unnest_json(documents(spark, [{"a": 1, "A": 2}], {"a": 3}), "t", ["j"])["t__j"]
+    assert children.columns == ["id", "list_idx", "A", "a_2"]
+    assert tuples(children) == [(0, 0, 2, 1), (1, 0, None, 3)]

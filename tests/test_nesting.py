@@ -1,14 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.expectations import assert_same_rows, tuples
-from ticketmill import settings
-from ticketmill.operators.nesting import (
-    ListTooLarge,
-    collect_lists,
-    nest,
-    nest_in_pages,
-    number_elements,
-)
+from ticketmill.operators.nesting import nest, nest_in_pages, number_elements, sorted_slices
 from ticketmill.operators.skew import HotKeys
 from ticketmill.operators.unnesting import unnest
 from ticketmill.plans.documents import history_tables
@@ -40,20 +34,40 @@ def test_lists_keep_nulls_and_repeats_and_are_null_when_empty(parents, tags):
     assert tuples(nested.drop("name")) == [(1, [None, "a", "a", "z"]), (2, None), (3, [None])]
 
 
-def test_stored_positions_decide_the_order(spark):
+@pytest.mark.parametrize("hot", [(), (1,)])
+def test_stored_positions_decide_the_order(spark, parents, hot):
     rows = spark.createDataFrame([(1, "a", 1), (1, "b", 0)], "id INT, value STRING, list_idx INT")
-    assert tuples(collect_lists(rows, "id", "tags")) == [(1, ["b", "a"])]
-
-
-def test_a_list_that_cannot_fit_in_a_row_is_refused_not_cut(parents, tags, configured):
-    with configured({settings.LIST_LIMIT: "50"}), pytest.raises(ListTooLarge, match="id 1"):
-        nest(parents, "id", {"tags": tags}, {"tags": HotKeys.of(1)})
+    nested = nest(parents, "id", {"tags": rows}, {"tags": HotKeys.of(*hot)})
+    assert tuples(nested)[0] == (1, "one", ["b", "a"])
+
+
+def test_a_third_of_all_children_on_one_key_are_sorted_by_many_tasks(spark, as_if_huge, configured):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS id", "nullif(pmod(hash(id), 3000), 7) AS value"
+    )
+    own = rows.where("id = 0")
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        nested = nest(spark.range(30_000), "id", {"values": rows})
+        assert "rangepartitioning" in nested._jdf.queryExecution().executedPlan().toString()
+        assert tuples(nested)[0] == (0, [value for _, value in tuples(own)])
+        slices = sorted_slices(own, "id", "slice").withColumn("task", F.spark_partition_id())
+        sizes = slices.groupBy("task").agg(F.sum(F.size("slice.elements"))).collect()
+    assert len(sizes) > 5 and max(size for _, size in sizes) < 10_000 / 3
+
+
+def test_a_huge_list_without_a_parent_is_no_obstacle(parents, tags):
+    nested = nest(parents.where("id > 1"), "id", {"tags": tags}, {"tags": HotKeys.of(1, 3)})
+    assert tuples(nested) == [(2, "two", None), (3, "three", [None])]
 
 
-def test_a_huge_list_without_a_parent_is_no_obstacle(parents, tags, configured):
-    with configured({settings.LIST_LIMIT: "50"}):
-        nested = nest(parents.where("id > 1"), "id", {"tags": tags}, {"tags": HotKeys.of(1, 3)})
-    assert tuples(nested) == [(2, "two", None), (3, "three", [None])]
+def test_pages_end_early_when_their_elements_are_large(spark, parents):
+    texts = [letter * size for letter, size in zip("abcdef", (600, 600, 5000, 1, 1, 1))]
+    rows = spark.createDataFrame([(1, text) for text in texts], "id INT, value STRING")
+    numbered = number_elements(rows, "id")
+    pages = nest_in_pages(parents, "id", {"tags": numbered}, page_size=5, page_bytes=1000)
+    found = tuples(pages.where("id = 1").select("list_offset", "tags"))
+    assert found == [(0, texts[:2]), (2, texts[2:3]), (3, texts[3:5]), (5, texts[5:])]
+    assert_same_rows(unnest(pages, "t")["t__tags"], numbered)
 
 
 def test_pages_continue_long_lists_and_unnest_like_whole_ones(parents, tags):

@@ -3,19 +3,19 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tests.expectations import assert_matches_sql, tuples
 from ticketmill.definitions import definition
-from ticketmill.plans.export import issue_export, issue_export_from_snapshot
+from ticketmill.plans.export import export_project, issue_export_from_snapshot
 from ticketmill.sources.snapshot import OWNED_TABLES, OWNER, Snapshot
 
 
 def test_an_export_from_a_snapshot_reads_only_its_project(spark, tracker, messy, tmp_path):
-    export = issue_export_from_snapshot(spark, tracker, "CORE", str(tmp_path))
+    export = issue_export_from_snapshot(spark, tracker)
     assert_matches_sql(export, definition("issue_export"), messy)
     folders = {file.split("/")[-2] for file in export.inputFiles()}
     assert {folder for folder in folders if OWNER in folder} == {f"{OWNER}=1"}
 
-    snapshot = Snapshot(spark, str(tmp_path))
+    snapshot = Snapshot.take(tracker, str(tmp_path))
     for key in ("EMPTY", "UNKNOWN"):
-        assert tuples(issue_export(spark, snapshot, key)) == []
+        assert tuples(export_project(spark, snapshot, key)) == []
 
 
 def test_a_snapshot_keeps_the_rows_of_no_project(tracker, as_if_huge, tmp_path):
@@ -30,4 +30,4 @@ def test_an_unfinished_snapshot_cannot_be_exported(spark, tracker, tmp_path):
     with pytest.raises(PySparkException):
         Snapshot.take(tracker.replace(issue_label=broken), str(tmp_path))
     with pytest.raises(AnalysisException):
-        issue_export(spark, Snapshot(spark, str(tmp_path)), "CORE")
+        export_project(spark, Snapshot(spark, str(tmp_path)), "CORE")

@@ -1,8 +1,9 @@
-"""What a job uses when its caller names no project or date. Each is a keyword argument there."""
+"""The project and dates of the ready-made jobs. Each date is a keyword argument there."""
 
 from datetime import date, datetime
 
-PROJECT_KEY = "CORE"
+# Only the jobs that take no parameters use this. Wherever a project can be chosen, it must be.
+MAIN_PROJECT = "CORE"
 
 # The previous export ran at this time; later activity has not been delivered yet.
 LAST_EXPORT = datetime(2024, 10, 1)

@@ -66,14 +66,8 @@ def reconcile(expected: Mapping[str, DataFrame], dataset: Dataset) -> DataFrame:
     )
 
 
-def load_reconciliation(
-    spark: SparkSession,
-    source: Source,
-    project_key: str = defaults.PROJECT_KEY,
-    dataset: Dataset | None = None,
-) -> DataFrame:
-    """Load one project and prove, value by value, that the stored tables match the source."""
-    tracker = open_tracker(spark, source)
-    dataset = dataset or Dataset.scratch(spark)
-    load_project(tracker, project_key, dataset)
-    return reconcile(project_tables(tracker, project_key), dataset)
+def load_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Load the main project on trial and prove, value by value, that the tables match the source."""
+    tracker, dataset = open_tracker(spark, source), Dataset.scratch(spark)
+    load_project(tracker, defaults.MAIN_PROJECT, dataset)
+    return reconcile(project_tables(tracker, defaults.MAIN_PROJECT), dataset)

@@ -75,21 +75,25 @@ def load_database_query(
     """Like :func:`load_project`, for an export query that is written in the database's dialect.
 
     This takes an existing query over unchanged, but leaves its joins to the database. Its lists
-    arrive as JSON text: in ``json_columns``, by default those called like the standard lists.
+    arrive as JSON text: in ``json_columns``, by default those called like the standard lists. Child
+    tables keep the columns that they have, even where this load brings no value for them.
     """
     check_project_key(project_key)
     check_table_name(table)
     with materialized(database.run_query(dataset.spark, query, project_key)) as documents:
         if json_columns is None:
             json_columns = [column for column in documents.columns if column in LISTS]
-        counts = dataset.replace_tables(unnest_json(documents, table, json_columns, max_nesting))
+        stored = dataset.tables(table) if dataset.has(table) else []
+        known = {table + name[len(table) :]: dataset.read(name).schema for name in stored}
+        tables = unnest_json(documents, table, json_columns, max_nesting, known)
+        counts = dataset.replace_tables(tables)
     return _reported(counts, project_key, table)
 
 
-def issue_export_load(
+def run_load(
     spark: SparkSession,
     source: Source,
-    project_key: str = defaults.PROJECT_KEY,
+    project_key: str,
     *,
     catalog: str | None = None,
     dataset: str | None = None,
@@ -109,6 +113,11 @@ def issue_export_load(
     return rows_per_table(target, tables).select(F.lit(target.name).alias("dataset"), "*")
 
 
+def issue_export_load(spark: SparkSession, source: Source) -> DataFrame:
+    """:func:`run_load` of the main project into its own dataset."""
+    return run_load(spark, source, defaults.MAIN_PROJECT)
+
+
 def _reported(counts: dict[str, int], project_key: str, table: str) -> dict[str, int]:
     if counts[table]:
         log.info("Project %s: %d rows extracted, loaded %s", project_key, counts[table], counts)

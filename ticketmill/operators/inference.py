@@ -1,18 +1,22 @@
 """Split documents whose lists arrive as JSON text, with a schema found in the data itself.
 
 Every value is looked at, in an ordinary aggregation, so a field that only one row has is kept.
+Where the data leaves a choice, the tables' known columns settle it, so that a reload without values
+or with unusual ones doesn't change a table under its readers.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from ticketmill.functions.columns import quoted
-from ticketmill.operators.unnesting import MAX_NESTING, unnest
+from ticketmill.operators.nesting import PLAIN_VALUE
+from ticketmill.operators.unnesting import MAX_NESTING, SEPARATOR, unnest
 from ticketmill.storage import materialize
 
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
@@ -26,33 +30,51 @@ _TYPE_OR_QUOTED_NAME = re.compile(r"`[^`]*`|\b[A-Z]+\b(?!:)")
 
 
 def unnest_json(
-    documents: DataFrame, table: str, json_columns: Sequence[str], max_nesting: int = MAX_NESTING
+    documents: DataFrame,
+    table: str,
+    json_columns: Sequence[str],
+    max_nesting: int = MAX_NESTING,
+    known: Mapping[str, StructType] | None = None,
 ) -> dict[str, DataFrame]:
     """:func:`unnest` for stored ``documents``, which are read twice: to infer and to parse.
 
-    An object's fields come in alphabetical order. Text that is not JSON is an error.
+    ``known`` has the declared or earlier columns of child tables, by table name. Those columns
+    stay, and new fields follow in alphabetical order. Text that is not JSON is an error.
     """
+    known = known or {}
     parsed = materialize(parse_json_columns(documents, json_columns))
     tables = unnest(parsed, table, max_nesting=max_nesting)
-    return {name: rows if name == table else with_times(rows) for name, rows in tables.items()}
+    for name in list(tables)[1:]:
+        tables[name] = _as_known(tables[name], known.get(name, StructType()))
+        below = {other for other in known if other.startswith(name + SEPARATOR)} - set(tables)
+        if below and tables[name].isEmpty():
+            tables |= {other: parsed.sparkSession.createDataFrame([], known[other]) for other in below}
+    return tables
 
 
 def parse_json_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rows`` with these columns as lists and structs. One without any value counts as a list."""
-    if not columns:
-        return rows
-    inferred = rows.agg(*[F.schema_of_variant_agg(F.parse_json(quoted(c))) for c in columns])
+    """``rows`` with these columns as lists and structs.
+
+    A column that holds anything but only lists or only objects becomes a list, with each lone value
+    as its one element. Of keys that differ only in case, all but the first get a number.
+    """
+    texts = {column: F.col(quoted(column)) for column in columns}
+    found = _infer(rows, texts)
+    mixed = [column for column in columns if not found[column].startswith(("ARRAY", "OBJECT"))]
+    lists = {column: _as_list(texts[column]) for column in mixed}
     parsed = {}
-    for column, found in zip(columns, inferred.first(), strict=True):
-        found = "ARRAY<VOID>" if found == "VOID" else found
-        schema = _TYPE_OR_QUOTED_NAME.sub(lambda word: _READABLE.get(word[0], word[0]), found)
-        parsed[column] = F.from_json(quoted(column), schema, {"mode": "FAILFAST"})
+    for column, kind in (found | _infer(rows, lists)).items():
+        kind = "ARRAY<VOID>" if kind == "VOID" else kind
+        schema = _TYPE_OR_QUOTED_NAME.sub(lambda word: _READABLE.get(word[0], word[0]), kind)
+        value = F.from_json((texts | lists)[column], schema, {"mode": "FAILFAST"})
+        parsed[column] = value.cast(_with_distinct_names(DataType.fromDDL(schema)))
     return rows.withColumns(parsed)
 
 
-def with_times(rows: DataFrame) -> DataFrame:
-    """Turn the text columns that hold nothing but times into times."""
-    texts = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
+def with_times(rows: DataFrame, but: Collection[str] = ()) -> DataFrame:
+    """Turn the text columns that hold nothing but times into times, ``but`` for those named."""
+    names = [name for name, kind in rows.dtypes if kind == "string" and name not in but]
+    texts = {name: F.col(quoted(name)) for name in names}
     guesses = [(name, kind) for name in texts for kind in TIME_PATTERNS]
     if not guesses:
         return rows
@@ -62,3 +84,46 @@ def with_times(rows: DataFrame) -> DataFrame:
         tests.append((F.count(time) > 0) & (F.count(time) == F.count(texts[name])))
     verdicts = zip(guesses, rows.agg(*tests).first(), strict=True)
     return rows.withColumns({name: texts[name].cast(kind) for (name, kind), ok in verdicts if ok})
+
+
+def _infer(rows: DataFrame, texts: Mapping[str, Column]) -> dict[str, str]:
+    kinds = [F.schema_of_variant_agg(F.parse_json(text)) for text in texts.values()]
+    return dict(zip(texts, rows.agg(*kinds).first(), strict=True)) if texts else {}
+
+
+def _as_list(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\s*(\[|null)"), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _with_distinct_names(data_type: DataType) -> DataType:
+    """Spark and most warehouses take names that differ only in case for the same."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    reserved, fields = {name.lower() for name in data_type.names}, {}
+    for field in data_type:
+        name, number = field.name, 1
+        while name.lower() in fields or (number > 1 and name.lower() in reserved):
+            number += 1
+            name = f"{field.name}_{number}"
+        fields[name.lower()] = StructField(name, _with_distinct_names(field.dataType))
+    return StructType(list(fields.values()))
+
+
+def _as_known(rows: DataFrame, known: StructType) -> DataFrame:
+    """Known text stays text, and a known column without any value now keeps its type."""
+    rows = with_times(rows, but=[field.name for field in known if field.dataType == StringType()])
+    if not known:
+        return rows
+    counts = dict(zip(rows.columns, rows.agg(*map(F.count, map(quoted, rows.columns))).first()))
+    columns = []
+    for field in known:
+        value = F.col(quoted(field.name)) if counts.get(field.name) else F.lit(None)
+        keeps_type = field.dataType == StringType() or not counts.get(field.name)
+        columns.append((value.cast(field.dataType) if keeps_type else value).alias(field.name))
+    # A list without elements looks like one of plain values.
+    new = [name for name in counts if name not in known.names and (counts[name] or name != PLAIN_VALUE)]
+    replaced = {name.lower() for name in new}
+    kept = [column for column, name in zip(columns, known.names) if name.lower() not in replaced]
+    return rows.select(*kept, *map(quoted, new))

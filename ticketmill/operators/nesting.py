@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill import settings
 from ticketmill.operators.frames import union_all
-from ticketmill.operators.ordered import position, scan_in_order
-from ticketmill.operators.sizes import input_bytes, row_bytes
+from ticketmill.operators.ordered import SLICE, position, scan_in_order, slice_in_order
+from ticketmill.operators.sizes import row_bytes
 from ticketmill.operators.skew import HotKeys
 from ticketmill.parallel import run_together
 
@@ -23,14 +22,7 @@ LIST_INDEX = "list_idx"
 LIST_OFFSET = "list_offset"
 PLAIN_VALUE = "value"
 
-# Weighing lists reads their texts a second time, so it is done only for those that could be too
-# large if files shrink their data this much and elements are this large on average.
-USUAL_COMPRESSION = 10
-LARGE_ELEMENT_BYTES = 2048
-
-
-class ListTooLarge(ValueError):
-    """A key has more children than one row can hold."""
+PAGE_BYTES = 1 << 20
 
 
 def nest(
@@ -41,57 +33,47 @@ def nest(
 ) -> DataFrame:
     """Add one list per kind of children to ``parent``; null, not empty, where there are none.
 
-    Children are aggregated before they are joined. The joins are therefore one to one, never
-    multiply the lists with each other, and all use the partitioning of the aggregations.
-    """
-
-    def collect(name: str) -> DataFrame:
-        rows = fitting_children(children[name], parent, key, name, hot[name] if hot else None)
-        return collect_lists(rows, key, name)
-
-    nested = parent
-    for lists in run_together(parent.sparkSession, collect, children).values():
-        # Spark takes a list for a single element, and without the hint might broadcast them all.
-        nested = nested.join(lists.hint("merge"), key, "left")
-    return nested
+    Repeats and nulls are kept, and children that carry a ``list_idx`` are put in that order.
 
-
-def collect_lists(children: DataFrame, key: str, name: str) -> DataFrame:
-    """One row per key with its list, called ``name``, from :func:`fitting_children`.
-
-    Repeats and nulls are kept. Children that carry a ``list_idx`` are put in that order. Every task
-    packs the children that it reads into one piece per key, so only pieces are shuffled.
+    Parents and all children meet in one aggregation and no join, so a task runs a single sort
+    however many lists there are. The children of a hot key are sorted beforehand, in slices on many
+    tasks, and its last task only strings the slices together. Without a parent they are not moved.
     """
-    order = [column for column in children.columns if column != key]
-    order.sort(key=lambda column: column != LIST_INDEX)
-    # collect_list skips null values, so even a lone field travels inside a struct.
-    structs = F.sort_array(F.collect_list(F.struct(*order)))
-    return children.groupBy(key).agg(_elements(structs, order).alias(name))
 
+    def prepare(name: str) -> tuple[list[DataFrame], Column]:
+        rows, order = children[name], _element_order(children[name], key)
+        # collect_list skips null values, so even a lone field travels inside a struct.
+        element, structs = F.struct(*order).alias(name), F.sort_array(F.collect_list(name))
+        heavy = hot[name] if hot else HotKeys.probe(rows, key)
+        parts = [rows.where(~heavy.contains(key)).select(key, element)]
+        found, wanted = F.count(name), heavy.among(parent, key)
+        if wanted.values:
+            parts.append(sorted_slices(rows.where(wanted.contains(key)), key, f"_{name}"))
+            slices = F.sort_array(F.collect_list(f"_{name}"))
+            structs = F.concat(structs, F.flatten(slices["elements"]))
+            found += F.count(f"_{name}")
+        return parts, F.when(found > 0, _elements(structs, order)).alias(name)
+
+    kinds = run_together(parent.sparkSession, prepare, children).values()
+    parents = parent.select(key, F.struct("*").alias("_parent"))
+    return (
+        union_all([parents, *[part for parts, _ in kinds for part in parts]])
+        .groupBy(key)
+        .agg(F.collect_list("_parent").alias("_parents"), *[lists for _, lists in kinds])
+        .select(F.inline("_parents"), *children)
+    )
 
-def fitting_children(
-    children: DataFrame, parents: DataFrame, key: str, name: str, hot: HotKeys | None = None
-) -> DataFrame:
-    """The flat ``children``, made safe to gather into one list per key.
 
-    A list is a single value and has to fit in a row. So the longest ones are looked at before any
-    task is handed them: those without a parent are not built at all, and if one of the others is
-    too large, :class:`ListTooLarge` is raised.
-    """
-    limit = settings.list_limit(children.sparkSession)
-    if input_bytes(children) * USUAL_COMPRESSION <= limit:
-        return children
-    longest = (hot or HotKeys.probe(children, key)).above(limit / LARGE_ELEMENT_BYTES)
-    wanted = longest.among(parents, key)
-    if wanted.values:
-        weight = F.sum(row_bytes(children.drop(key))).alias("bytes")
-        sizes = children.where(wanted.contains(key)).groupBy(key).agg(weight)
-        if excess := sizes.where(F.col("bytes") > limit).first():
-            raise ListTooLarge(
-                f"list {name} of {key} {excess[key]} takes {excess['bytes']} bytes, more than "
-                f"{settings.LIST_LIMIT} allows in one row; export it in pages or as flat tables"
-            )
-    return children.where(~HotKeys.of(*longest.values - wanted.values).contains(key))
+def sorted_slices(children: DataFrame, key: str, name: str) -> DataFrame:
+    """Per key and slice of its list, a struct ``name`` of the slice's number and its ``elements``."""
+    order = _element_order(children, key)
+    elements = F.sort_array(F.collect_list(F.struct(*order))).alias("elements")
+    return (
+        slice_in_order(children, [key, *order])
+        .groupBy(key, SLICE)
+        .agg(F.struct(SLICE, elements).alias(name))
+        .drop(SLICE)
+    )
 
 
 def number_elements(
@@ -109,21 +91,26 @@ def number_elements(
 
 
 def nest_in_pages(
-    parent: DataFrame, key: str, numbered: Mapping[str, DataFrame], page_size: int
+    parent: DataFrame,
+    key: str,
+    numbered: Mapping[str, DataFrame],
+    page_size: int,
+    page_bytes: int | None = PAGE_BYTES,
 ) -> DataFrame:
-    """Like :func:`nest` for numbered children, but no list is longer than ``page_size``.
+    """Like :func:`nest` for numbered children, but with a limit to each list in a row.
 
-    Longer lists continue in further rows, which hold nothing else of the parent but its key.
-    ``list_offset`` is the position at which a row's lists start, so 0 marks the parent's own row.
+    It has at most ``page_size`` elements, and all but the last of them take less than
+    ``page_bytes``. Lists continue in further rows, which hold nothing else of the parent but its
+    key. ``list_offset`` is the position at which a row's lists start, so 0 marks the parent's row.
     """
-    if page_size < 1:
-        raise ValueError("page_size must be at least 1")
-    offset = F.col(LIST_INDEX) - F.col(LIST_INDEX) % page_size
+    if page_size < 1 or (page_bytes is not None and page_bytes < 1):
+        raise ValueError("page_size and page_bytes must be at least 1")
     parts = [parent.select(key, F.lit(0).alias(LIST_OFFSET), F.struct("*").alias("_parent"))]
     lists = []
     for name, rows in numbered.items():
-        order = [LIST_INDEX, *rows.drop(key, LIST_INDEX).columns]
-        parts.append(rows.select(key, offset.alias(LIST_OFFSET), F.struct(*order).alias(name)))
+        order = _element_order(rows, key)
+        paged = _with_offsets(rows, key, page_size, page_bytes)
+        parts.append(paged.select(key, LIST_OFFSET, F.struct(*order).alias(name)))
         elements = _elements(F.sort_array(F.collect_list(name)), order)
         lists.append(F.when(F.count(name) > 0, elements).alias(name))
     pages = (
@@ -135,6 +122,24 @@ def nest_in_pages(
     return pages.select(key, LIST_OFFSET, *own, *numbered)
 
 
+def _with_offsets(rows: DataFrame, key: str, page_size: int, page_bytes: int | None) -> DataFrame:
+    """Add the position at which each element's page starts. Pages by number are cut again by size."""
+    index = F.col(LIST_INDEX)
+    size = row_bytes(rows.drop(key, LIST_INDEX))
+    rows = rows.withColumn(LIST_OFFSET, index - index % page_size)
+    if page_bytes is None:
+        return rows
+    page = Window.partitionBy(key, LIST_OFFSET).orderBy(index)
+    part = F.floor((F.sum(size).over(page) - size) / page_bytes)
+    starts = F.when(~F.col("_part").eqNullSafe(F.lag("_part").over(page)), index)
+    return rows.withColumn("_part", part).withColumn(LIST_OFFSET, F.max(starts).over(page))
+
+
+def _element_order(children: DataFrame, key: str) -> list[str]:
+    fields = [column for column in children.columns if column != key]
+    return sorted(fields, key=lambda column: column != LIST_INDEX)
+
+
 def _elements(structs: Column, order: Sequence[str]) -> Column:
     """Sorted structs of the columns ``order`` as the list that readers get."""
     fields = [column for column in order if column != LIST_INDEX]

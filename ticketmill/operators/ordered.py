@@ -58,6 +58,17 @@ def position() -> Scan:
     )
 
 
+def total_before(column: str) -> Scan:
+    """The sum of ``column`` over the rows before this one in its group; 0 on the first."""
+    return Scan(
+        summary=lambda _: F.sum(column),
+        handover=lambda total, slices: F.sum(total).over(_so_far(slices, -1)),
+        value=lambda before, rows: (
+            F.zeroifnull(before) + F.zeroifnull(F.sum(column).over(_so_far(rows, -1)))
+        ),
+    )
+
+
 def group_size() -> Scan:
     """The number of rows in the whole group."""
     return Scan(

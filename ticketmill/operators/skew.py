@@ -8,8 +8,8 @@ set only steers the plan: a key that it misses, or names needlessly, changes no
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, cached_property
 from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
@@ -38,26 +38,39 @@ class HotKeys:
         return cls(lambda: dict.fromkeys(values, inf))
 
     @classmethod
-    def probe(
+    def probe(cls, rows: DataFrame, key: str) -> HotKeys:
+        """The hot values of ``key``, null included, from one sampled scan of that column."""
+        return cls.probe_together(rows, [key])[key]
+
+    @classmethod
+    def probe_together(
         cls,
         rows: DataFrame,
-        key: str,
+        keys: Sequence[str],
         through: Callable[[DataFrame], DataFrame] = lambda sample: sample,
-    ) -> HotKeys:
-        """The hot values of ``key``, null included, from one sampled scan of that column.
+    ) -> dict[str, HotKeys]:
+        """:meth:`probe` for each of the ``keys``, all from the same scan.
 
-        ``through`` leads from the sample to rows that have the key, if ``rows`` lack it.
+        ``through`` leads from the sample to rows that have the keys, if ``rows`` lack some.
         """
 
+        @cache
         def find() -> dict:
             spark = rows.sparkSession
             if input_bytes(rows) <= settings.probe_above(spark):
                 return {}
             fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / settings.hot_key_rows(spark))
-            counts = through(rows.sample(fraction, seed=0)).groupBy(key).count()
-            return _heavy(counts.select(key, F.col("count") / fraction))
+            sample = through(rows.sample(fraction, seed=0))
+            name = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("_key")
+            counts = sample.groupingSets([[key] for key in keys], *keys).agg(
+                name, (F.count("*") / fraction).alias("_rows")
+            )
+            return _heavy(counts.select(F.struct("_key", *keys), "_rows"), len(keys))
 
-        return cls(find)
+        def hot(key: str) -> HotKeys:
+            return cls(lambda: {row[key]: n for row, n in find().items() if row["_key"] == key})
+
+        return {key: hot(key) for key in keys}
 
     @classmethod
     def counted(cls, counts: DataFrame, key: str, rows: str) -> HotKeys:
@@ -75,9 +88,6 @@ class HotKeys:
     def __or__(self, other: HotKeys) -> HotKeys:
         return HotKeys(lambda: self.rows + other.rows)
 
-    def above(self, least: float) -> HotKeys:
-        return HotKeys(lambda: {key: rows for key, rows in self.rows.items() if rows > least})
-
     def among(self, table: DataFrame, key: str) -> HotKeys:
         """Those that are a value of the unique column ``key``."""
 
@@ -97,11 +107,11 @@ class HotKeys:
         return known | column.isNull() if None in self.values else known
 
 
-def _heavy(counts: DataFrame) -> dict:
-    """The hot ones among pairs of key and rows."""
+def _heavy(counts: DataFrame, columns: int = 1) -> dict:
+    """The hot ones among pairs of key and rows, which come from that many key ``columns``."""
     spark = counts.sparkSession
     counts = counts.toDF("key", "rows")
-    most = ceil(settings.shuffle_partitions(spark) / PARTITION_SHARE)
+    most = columns * ceil(settings.shuffle_partitions(spark) / PARTITION_SHARE)
     large = counts.where(F.col("rows") >= settings.hot_key_rows(spark))
     heaviest = dict(large.orderBy(F.desc("rows")).take(most + 1))
     if len(heaviest) <= most:

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.columns import named
-from ticketmill.operators.nesting import (
-    collect_lists,
-    fitting_children,
-    nest_in_pages,
-    number_elements,
-)
+from ticketmill.operators.frames import union_all
+from ticketmill.operators.nesting import nest_in_pages, number_elements, sorted_slices
+from ticketmill.operators.ordered import SLICE
 from ticketmill.operators.unnesting import MAX_NESTING, unnest
 from ticketmill.plans.lookups import edits
 from ticketmill.plans.tables import PAGE_SIZE
@@ -27,18 +24,11 @@ def history_documents(tracker: Tracker, page_size: int = PAGE_SIZE) -> DataFrame
     """
     issues = tracker["issue"].select("id", "project", "issuenum", "summary")
     groups = edits(tracker).selectExpr("id", "time AS date", "groupid AS group_id")
-    items = tracker["changeitem"].selectExpr("groupid AS group_id", "field", "newvalue")
-    large_groups = tracker.hot("changeitem", "groupid")
-    fields = (
-        fitting_children(items, groups.join(issues, "id"), "group_id", "fields", large_groups)
-        .where("group_id IS NOT NULL")
-        .groupBy("group_id", "field")
-        .agg(*named(new_values="sort_array(collect_list(struct(newvalue))).newvalue"))
-    )
     numbered = number_elements(groups, "id", tracker.hot_issues("changegroup"), issues.select("id"))
-    field_lists = collect_lists(fields, "group_id", "fields").hint("merge")
+    # Spark takes a list for a single element, and without the hint might broadcast them all.
+    field_lists = _field_lists(tracker, groups.join(issues, "id")).hint("merge")
     changes = numbered.join(field_lists, "group_id", "left")
-    return nest_in_pages(issues, "id", {"changes": changes}, page_size)
+    return nest_in_pages(issues, "id", {"changes": changes}, page_size, page_bytes=None)
 
 
 def history_tables(tracker: Tracker, max_nesting: int = MAX_NESTING) -> dict[str, DataFrame]:
@@ -60,3 +50,29 @@ def unnest_two_levels(spark: SparkSession, source: Source) -> DataFrame:
         "field",
         "new_values",
     )
+
+
+def _field_lists(tracker: Tracker, groups: DataFrame) -> DataFrame:
+    """Each edit's ``fields``. One shuffle by edit serves both levels and the join that follows.
+
+    The items of a huge edit are sorted beforehand, in slices, if it is one of ``groups``.
+    """
+    items = tracker["changeitem"].selectExpr("groupid AS group_id", "field", "newvalue")
+    items = items.where("group_id IS NOT NULL")
+    huge = tracker.hot("changeitem", "groupid")
+    parts = items.where(~huge.contains("group_id")).selectExpr(
+        "group_id", "field", "array(struct(newvalue)) AS elements"
+    )
+    piece = "struct(elements)"
+    if (wanted := huge.among(groups, "group_id")).values:
+        values = items.where(wanted.contains("group_id"))
+        values = values.selectExpr("struct(group_id, field) AS owner", "newvalue")
+        slices = sorted_slices(values, "owner", "slice").select("owner.*", "slice.*")
+        parts, piece = union_all([parts, slices]), f"struct({SLICE}, elements)"
+    return (
+        parts.repartition("group_id")
+        .groupBy("group_id", "field")
+        .agg(*named(new_values=f"flatten(sort_array(collect_list({piece})).elements).newvalue"))
+        .groupBy("group_id")
+        .agg(*named(fields="sort_array(collect_list(struct(field, new_values)))"))
+    )

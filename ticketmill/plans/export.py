@@ -22,7 +22,7 @@ from ticketmill.plans.lookups import (
 )
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
-from ticketmill.storage import new_folder
+from ticketmill.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -95,9 +95,7 @@ def nested_rows(tracker: Tracker) -> DataFrame:
     return with_lists(parent_rows(tracker), tracker)
 
 
-def issue_export(
-    spark: SparkSession, source: Source, project_key: str = defaults.PROJECT_KEY
-) -> DataFrame:
+def export_project(spark: SparkSession, source: Source, project_key: str) -> DataFrame:
     """One project's issues with lookups resolved and their four lists nested.
 
     Lists keep repeats and nulls, are null when empty and ascend field by field. A list has to fit
@@ -113,16 +111,15 @@ def issue_export(
     return export
 
 
-def issue_export_from_snapshot(
-    spark: SparkSession,
-    source: Source,
-    project_key: str = defaults.PROJECT_KEY,
-    folder: str | None = None,
-) -> DataFrame:
-    """Take a snapshot by project, for further exports to share, and export one project from it."""
-    check_project_key(project_key)
-    snapshot = Snapshot.take(open_tracker(spark, source), folder or new_folder(spark, "snapshot"))
-    return issue_export(spark, snapshot, project_key)
+def issue_export(spark: SparkSession, source: Source) -> DataFrame:
+    """The nested export of the main project."""
+    return export_project(spark, source, defaults.MAIN_PROJECT)
+
+
+def issue_export_from_snapshot(spark: SparkSession, source: Source) -> DataFrame:
+    """Take a snapshot by project, as many exports would share, and export the main one from it."""
+    snapshot = Snapshot.take(open_tracker(spark, source), scratch_folder(spark, "snapshot"))
+    return issue_export(spark, snapshot)
 
 
 def issue_export_all_projects(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.operators.nesting import nest_in_pages, number_elements
+from ticketmill.operators.nesting import PAGE_BYTES, nest_in_pages, number_elements
 from ticketmill.operators.unnesting import child_table_name
 from ticketmill.parallel import run_together
 from ticketmill.plans.elements import LISTS, elements_of, long_lists
@@ -82,16 +82,17 @@ def child_changelog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def issue_export_paged(
-    spark: SparkSession, source: Source, page_size: int = PAGE_SIZE
+    spark: SparkSession, source: Source, page_size: int = PAGE_SIZE, page_bytes: int = PAGE_BYTES
 ) -> DataFrame:
     """The nested export of all projects for targets that limit the size of a row.
 
-    An issue's own row has ``list_offset`` 0 and the first ``page_size`` elements of each list.
-    Longer lists continue in further rows with the same id, so nothing is cut off.
+    An issue's own row has ``list_offset`` 0 and the first ``page_size`` elements of each list, or
+    as many as reach ``page_bytes``. Lists continue in further rows with the same id, so nothing is
+    cut off.
     """
     tracker = open_tracker(spark, source)
     children = all_child_rows(tracker, _exported_ids(tracker))
-    return nest_in_pages(parent_rows(tracker), "id", children, page_size)
+    return nest_in_pages(parent_rows(tracker), "id", children, page_size, page_bytes)
 
 
 def _child_table(tracker: Tracker, list_name: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.ticketmill.hotKeyRows"
 PROBE_ABOVE = "spark.ticketmill.probeAbove"
 DIMENSION_LIMIT = "spark.ticketmill.dimensionLimit"
-LIST_LIMIT = "spark.ticketmill.listLimit"
 
 _SIZE = re.compile(r"(-?\d+)\s*([kmgt]?)b?")
 _UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
@@ -33,11 +32,6 @@ def dimension_limit(spark: SparkSession) -> int:
     return _bytes(spark.conf.get(DIMENSION_LIMIT, "32m"))
 
 
-def list_limit(spark: SparkSession) -> int:
-    """Largest list that is put into one row. Spark cannot hold a row of more than 2 GB."""
-    return _bytes(spark.conf.get(LIST_LIMIT, "2g"))
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """Largest growing table that is broadcast: Spark's own threshold."""
     return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))

@@ -48,6 +48,17 @@ ISSUE_COLUMNS = {
     "changegroup": "issueid",
 }
 
+# The columns by which jobs join or order a table's rows, and in which a value may be very frequent.
+# A change item's issue is that of its group.
+SKEWED_COLUMNS = {
+    "issue": ["project", "creator", "reporter", "assignee"],
+    "issue_action": ["issueid", "author"],
+    "issue_label": ["issue", "labeltext"],
+    "customfieldvalue": ["issue"],
+    "changegroup": ["issueid", "author"],
+    "changeitem": ["issueid", "groupid"],
+}
+
 SERVICE_ACCOUNT_PREFIX = "svc_"
 
 

@@ -9,9 +9,11 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmill import settings
 from ticketmill.operators.joins import KeySet, join_dimension
+from ticketmill.operators.sizes import input_bytes
 from ticketmill.operators.skew import HotKeys
-from ticketmill.sources.schemas import ISSUE_COLUMNS, SCHEMAS, as_declared
+from ticketmill.sources.schemas import ISSUE_COLUMNS, SCHEMAS, SKEWED_COLUMNS, as_declared
 
 
 class Tracker:
@@ -21,7 +23,7 @@ class Tracker:
         self.spark = spark
         self._open = read
         self._read = cache(read)
-        self._hot: dict[tuple[str, str], HotKeys] = {}
+        self._hot: dict[str, dict[str, HotKeys]] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str | PathLike) -> Tracker:
@@ -72,20 +74,27 @@ class Tracker:
         return Tracker(self.spark, read)
 
     def hot(self, table: str, column: str) -> HotKeys:
-        """The values of a column that hold too many of the table's rows for one task."""
-        return self._hot.setdefault((table, column), HotKeys.probe(self[table], column))
+        """The values of a column that hold too many of the table's rows for one task.
+
+        A table is probed at most once, for all its ``SKEWED_COLUMNS``, and only if a plan asks.
+        """
+        return HotKeys(lambda: self._probes(table)[column].rows)
 
     def hot_issues(self, table: str) -> HotKeys:
         """The issues that own too many rows of a child table for one task."""
-        if table != "changeitem":
-            return self.hot(table, ISSUE_COLUMNS[table])
+        return self.hot(table, ISSUE_COLUMNS.get(table, "issueid"))
 
-        def with_issue(items: DataFrame) -> DataFrame:
+    def _probes(self, table: str) -> dict[str, HotKeys]:
+        def with_keys(sample: DataFrame) -> DataFrame:
+            if table != "changeitem":
+                return sample
             groups = self["changegroup"].selectExpr("id AS groupid", "issueid")
-            return items.join(groups, "groupid")
+            return sample.join(groups, "groupid", "left")
 
-        probe = HotKeys.probe(self[table], "issueid", through=with_issue)
-        return self._hot.setdefault((table, "issueid"), probe)
+        if table not in self._hot:
+            probes = HotKeys.probe_together(self[table], SKEWED_COLUMNS[table], with_keys)
+            self._hot.setdefault(table, probes)
+        return self._hot[table]
 
 
 class TrackerPart(Tracker):
@@ -103,12 +112,11 @@ class TrackerPart(Tracker):
         keys = KeySet(ids)
         return cls(whole, keys.keep(whole["issue"], "id", HotKeys.of()), keys)
 
-    def hot(self, table: str, column: str) -> HotKeys:
-        return self._whole.hot(table, column)
-
-    def hot_issues(self, table: str) -> HotKeys:
-        own = self._whole.hot_issues(table).among(self._issues, "id")
-        return self._hot.setdefault((table, "issue"), own)
+    def _probes(self, table: str) -> dict[str, HotKeys]:
+        """Of the part's own rows, unless cutting them out takes a shuffle and so needs the whole's."""
+        if input_bytes(self._whole[table]) > settings.probe_above(self.spark) and self._ids.is_small:
+            return super()._probes(table)
+        return self._whole._probes(table)
 
     def _cut(self, table: str) -> DataFrame:
         if table == "issue":
