@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from ticketmill.functions.columns import quoted
+from ticketmill.functions.text import json_text
 
 DIGEST_BYTES = 32
 
@@ -16,3 +18,11 @@ def text_digest(column: str) -> Column:
     return F.expr(
         f"if(octet_length({text}) < {DIGEST_BYTES}, binary({text}), unhex(sha2({text}, 256)))"
     )
+
+
+def value_digest(column: str, data_type: DataType) -> Column:
+    """A short value that is equal exactly where the column is. Null stays null."""
+    value = F.col(quoted(column))
+    if isinstance(data_type, ArrayType | StructType):
+        return F.unhex(F.sha2(json_text(value, data_type), 256))
+    return text_digest(column) if isinstance(data_type, StringType) else value

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import named, quoted
-from ticketmill.functions.digests import text_digest
+from ticketmill.functions.digests import text_digest, value_digest
 from ticketmill.operators.frames import placeholders, union_all
 
 
@@ -15,7 +15,8 @@ def diff_by_key(old: DataFrame, new: DataFrame, key: str, **measures: Column) ->
 
     ``change_type`` is ``added``, ``removed`` or ``changed``, and for the last, ``changed_columns``
     names the columns in alphabetical order. Null equals null. Each measure is computed on both
-    sides and returned as ``old_<name>`` and ``new_<name>``.
+    sides and returned as ``old_<name>`` and ``new_<name>``. Texts and lists enter the join as
+    digests.
     """
     if dict(old.dtypes) != dict(new.dtypes):
         mismatch = sorted({name for name, _ in set(old.dtypes) ^ set(new.dtypes)})
@@ -23,8 +24,9 @@ def diff_by_key(old: DataFrame, new: DataFrame, key: str, **measures: Column) ->
     compared = sorted(set(new.columns) - {key})
 
     def side(rows: DataFrame, label: str) -> DataFrame:
-        figures = {f"{label}_{name}": measure for name, measure in measures.items()}
-        return rows.withColumns({f"_in_{label}": F.lit(True), **figures}).alias(label)
+        digests = [value_digest(name, rows.schema[name].dataType).alias(name) for name in compared]
+        figures = [measure.alias(f"{label}_{name}") for name, measure in measures.items()]
+        return rows.select(key, F.lit(True).alias(f"_in_{label}"), *digests, *figures).alias(label)
 
     same = ", ".join(f"old.{quoted(name)} <=> new.{quoted(name)}" for name in compared)
     measured = [f"{label}_{name}" for name in measures for label in ("old", "new")]
