@@ -37,6 +37,15 @@ def test_any_double_prints_with_the_fewest_digits(spark):
         assert ("e" not in text) == (1e-4 <= abs(number) < 1e15)
 
 
+def test_powers_of_two_and_large_whole_numbers_print_with_the_fewest_digits(spark):
+    random = Random(2)
+    numbers = [2.0**power for power in range(-1074, 1024)] + [n * 5e-324 for n in range(1, 200)]
+    numbers += [random.uniform(1, 10) * 10 ** random.randint(13, 38) for _ in range(20_000)]
+    numbers += [float(f"{digits}e{power}") for digits in range(1, 100) for power in range(14, 40)]
+    for number, text in zip(numbers, apply(spark, number_text("x"), "DOUBLE", numbers)):
+        assert Decimal(text) == Decimal(repr(number))
+
+
 def test_times_print_without_trailing_zeros_even_in_a_daylight_saving_gap(spark):
     texts = ["2024-01-02 00:00:00", "2024-03-10 02:30:05.6", "1969-12-31 23:59:59.00012"]
     values = map(datetime.fromisoformat, texts)

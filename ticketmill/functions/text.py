@@ -6,22 +6,48 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
 
-# Before Java 19 a cast prints more digits than needed for some doubles (2e23 comes out as
-# 1.9999999999999998E23). The JSON library that ships with Spark always finds the shortest digits.
-_SHORTEST = "java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {x}, true)"
+# Before Java 19, the digits that Java prints for a double read back the same but may be too many
+# (2e23 comes out as 1.9999999999999998E23), and for large whole numbers not even the nearest. So
+# these are 18 digits, exact for those whole numbers, and the power of ten of the first.
+_DIGITS = f"""
+CASE WHEN abs({{x}}) >= 1e16 AND abs({{x}}) < 1e36 THEN transform(
+         array(string(CAST(bigint(abs({{x}}) / {2**60}D) AS DECIMAL(18)) * {2**60}BD
+                      + bigint(abs({{x}}) % {2**60}D))),
+         whole -> named_struct('digits', bigint(rpad(whole, 18, '0')), 'power', length(whole) - 1))
+     ELSE transform(
+         array(split(replace(format_string('%.17e', abs({{x}})), '.', ''), 'e')),
+         parts -> named_struct('digits', bigint(parts[0]), 'power', int(parts[1])))
+END
+"""
+
+# The digits are rounded to 1, 2, ... 17 places, and the first result that reads back the same wins.
+# Each is also tried one higher, because just above a power of two the doubles lie further apart.
+_SHORTEST = f"""
+transform({_DIGITS}, exact -> filter(
+    transform(
+        array({", ".join(f"{10**power}L" for power in range(17, 0, -1) for _ in range(2))}),
+        (unit, turn) -> ((exact.digits + unit DIV 2) DIV unit + turn % 2) * unit
+                        || 'e' || (exact.power - 17)),
+    text -> double(text) = abs({{x}}))[0])
+"""
+
+_SHORTEST_TEXT = f"""
+transform({_SHORTEST}, text -> if(
+    abs({{x}}) < 1e15 AND abs({{x}}) >= 1e-4,
+    trim(TRAILING '0' FROM string(CAST(text AS DECIMAL(38, 21)))),
+    regexp_replace(regexp_replace(text, '0*e.*', ''), '^(.)(?=.)', '$1.')
+        || format_string('e%+03d', int(substring_index(text, 'e', -1)) + instr(text, 'e') - 2)
+))[0]
+"""
 
-# The last but one branch serves the few tiniest doubles, for which Java insists on two digits.
-_NUMBER_TEXT = rf"""
+# Up to 15 digits, no shorter text reads back the same, so most numbers need none of the above.
+_NUMBER_TEXT = f"""
 CASE
     WHEN {{x}} IS NULL OR isnan({{x}}) OR abs({{x}}) = double('Infinity') THEN string({{x}})
     WHEN {{x}} = 0 THEN replace(string({{x}}), '.0', '')
     WHEN abs({{x}}) < 1e15 AND {{x}} = rint({{x}}) THEN string(bigint({{x}}))
-    WHEN abs({{x}}) < 1e15 AND abs({{x}}) >= 1e-4
-        THEN trim(TRAILING '0' FROM string(CAST({_SHORTEST} AS DECIMAL(38, 21))))
-    WHEN abs({{x}}) < 1e-300 AND double(format_string('%.0e', {{x}})) = {{x}}
-        THEN format_string('%.0e', {{x}})
-    ELSE regexp_replace(regexp_replace(regexp_replace(
-        {_SHORTEST}, '([.]0)?E', 'e'), 'e([0-9])', 'e+$1'), 'e-([0-9])$', 'e-0$1')
+    WHEN abs({{x}}) < 1e7 AND abs({{x}}) >= 1e-3 AND length(string({{x}})) <= 16 THEN string({{x}})
+    ELSE if({{x}} < 0, '-', '') || {_SHORTEST_TEXT}
 END
 """
 
