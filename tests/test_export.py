@@ -1,18 +1,25 @@
 """The export's parameters, its plan, and its saved SQL form."""
 
 import logging
+import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.expectations import assert_matches_sql, run_sql, tuples
 from tests.messy import write_tables
+from ticketmill import Tracker
 from ticketmill.definitions import definition
-from ticketmill.plans.export import issue_export
+from ticketmill.loads.refresh import compare_exports
+from ticketmill.operators import skew
+from ticketmill.plans.export import export_project, nested_rows
 from ticketmill.plans.saved import export_query, issue_export_saved_query, saved_export
-from ticketmill.plans.tables import child_labels
+from ticketmill.plans.tables import child_custom_fields, child_labels
 
 
 def test_one_issue_spelt_out(spark, tmp_path):
+    noon, night = datetime(2024, 5, 1, 12), datetime(2024, 5, 1, 23)
     folder = write_tables(
         tmp_path,
         project=[{"id": 1, "pkey": "A", "pname": "Alpha"}],
@@ -23,6 +30,14 @@ def test_one_issue_spelt_out(spark, tmp_path):
         ],
         app_user=[{"user_key": "u", "lower_user_name": "uma"}],
         issue_label=[{"issue": 7, "labeltext": "x"}, {"issue": 7}],
+        issue_action=[
+            {"id": 1, "issueid": 7, "created": night, "author": "gone", "actionbody": "last"},
+            {"id": 2, "issueid": 7, "created": noon, "author": "u", "actionbody": "a"},
+            {"id": 3, "issueid": 7, "created": noon, "author": "u", "actionbody": "Z"},
+            {"id": 4, "issueid": 7, "created": noon, "author": "u", "actionbody": "Z"},
+            {"id": 5, "issueid": 7, "updated": night},
+            {"id": 6, "issueid": 8, "actionbody": "on an issue without a project"},
+        ],
         customfield=[{"id": 1, "cfname": "Size"}],
         customfieldoption=[{"id": 10, "customvalue": "Large"}],
         customfieldvalue=[
@@ -33,7 +48,7 @@ def test_one_issue_spelt_out(spark, tmp_path):
         changegroup=[{"id": 1, "issueid": 7, "author": "u"}, {"id": 2, "issueid": 7}],
         changeitem=[{"groupid": 1, "field": "status", "newvalue": "3"}],
     )
-    (row,) = issue_export(spark, folder, "A").collect()
+    (row,) = export_project(spark, folder, "A").collect()
     assert len(row) == 26
     assert {name: value for name, value in row.asDict().items() if value is not None} == {
         "id": 7,
@@ -45,6 +60,13 @@ def test_one_issue_spelt_out(spark, tmp_path):
         "nb_observateurs": 0,
         "priorite": "2",
         "etiquettes": [None, "x"],
+        "commentaires": [
+            (None, night, None, None),
+            (noon, None, "uma", "Z"),
+            (noon, None, "uma", "Z"),
+            (noon, None, "uma", "a"),
+            (night, None, None, "last"),
+        ],
         "custom_fields": [("Size", None, "10"), ("Size", "Large", "10")],
         "changelog": [(None, "uma", "status", None, None, "3", None)],
     }
@@ -53,27 +75,64 @@ def test_one_issue_spelt_out(spark, tmp_path):
 @pytest.mark.parametrize("key", [None, ""])
 def test_a_missing_key_is_refused_before_reading(spark, key):
     with pytest.raises(ValueError, match="project key"):
-        issue_export(spark, "/no/such/folder", key)
+        export_project(spark, "/no/such/folder", key)
 
 
 @pytest.mark.parametrize("key", ["core", "CO%", "EMPTY"])
 def test_a_key_must_match_a_project_with_issues_exactly(spark, messy, key):
-    assert issue_export(spark, messy, key).isEmpty()
+    assert export_project(spark, messy, key).isEmpty()
 
 
 def test_columns_and_rows_are_reported(spark, messy, caplog):
     with caplog.at_level(logging.INFO, "ticketmill"):
-        issue_export(spark, messy, "CORE")
+        export_project(spark, messy, "CORE")
     assert f"26 columns, {run_sql(definition('issue_export'), messy).num_rows} rows" in caplog.text
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, messy, capsys):
-    issue_export(spark, messy, "CORE").explain("formatted")
+    export_project(spark, messy, "CORE").explain("formatted")
     assert "EqualTo(pkey,CORE)" in capsys.readouterr().out
     child_labels(spark, messy).explain("formatted")
     assert "ReadSchema: struct<id:bigint,project:bigint>" in capsys.readouterr().out
 
 
+def test_an_id_filter_passes_the_printing_of_numbers(spark, messy, capsys):
+    child_custom_fields(spark, messy).where("id = 5").explain("formatted")
+    assert "EqualTo(issue,5)" in capsys.readouterr().out
+
+
+def test_lists_are_gathered_once_and_only_their_digests_are_joined(tracker, capsys):
+    compare_exports(nested_rows(tracker), nested_rows(tracker)).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\bSort \[", plan)) == 2
+    assert (plan.count("SortMergeJoin"), plan.count("ObjectHashAggregate")) == (1, 4)
+
+
+def test_one_project_probes_each_table_once_and_only_its_own_rows(
+    spark, messy, as_if_huge, monkeypatch
+):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200")
+    heavy, probes = skew._heavy, []
+    monkeypatch.setattr(skew, "_heavy", lambda *given: probes.append(given) or heavy(*given))
+    project = Tracker.from_parquet(spark, messy).of_project("OPS")
+    nested_rows(project)
+    assert len(probes) == 6
+    assert 1 not in project.hot_issues("issue_action").values
+
+
+def test_the_shipped_query_spreads_busy_authors(spark, tracker, messy, as_if_huge, configured):
+    rows = saved_export(tracker, "CORE", export_query())
+    assert_matches_sql(rows, definition("issue_export"), messy)
+
+    bot = spark.range(4000).selectExpr("id", "1L AS issueid", "'svc_bot' AS author")
+    busy = tracker.replace(issue_action=tracker["issue_action"].unionByName(bot, True))
+    comments = export_query().rpartition("SELECT")[0] + "SELECT * FROM comments"
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        named = saved_export(busy, "CORE", comments).withColumn("task", F.spark_partition_id())
+        sizes = [size for _, size in named.groupBy("task").agg(F.count("auteur")).collect()]
+    assert sum(sizes) > 4000 > 3 * max(sizes)
+
+
 def test_the_shipped_query_gives_the_whole_export(tracker, messy):
     rows = saved_export(tracker, "CORE", export_query())
     assert_matches_sql(rows, definition("issue_export"), messy)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
@@ -61,13 +61,22 @@ def lookup(
     if not hot.values:
         return rows.join(table, key, how)
 
-    salts = min(MAX_SALTS, SALTS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession))
-    is_hot = hot.contains(key)
-    salt = F.pmod(_scatter(rows, row_id), F.lit(salts)).cast("int")
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    salt = F.pmod(_scatter(rows, row_id), F.lit(salt_count(rows.sparkSession))).cast("int")
+    salted = rows.withColumn("_salt", F.when(hot.contains(key), salt).otherwise(0))
+    return salted.join(with_salts(table, key, hot, "_salt"), [key, "_salt"], how).drop("_salt")
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Over how many salts the rows of a hot key are dealt out."""
+    return min(MAX_SALTS, SALTS_PER_PARTITION * settings.shuffle_partitions(spark))
+
+
+def with_salts(table: DataFrame, key: str, hot: HotKeys, name: str) -> DataFrame:
+    """``table`` with the row of a hot key once for every salt, and all others with salt 0."""
+    if not hot.values:
+        return table.withColumn(name, F.lit(0))
+    last_salt = F.when(hot.contains(key), salt_count(table.sparkSession) - 1).otherwise(0)
+    return table.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
 def _scatter(rows: DataFrame, row_id: str | None) -> Column:

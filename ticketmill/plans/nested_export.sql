@@ -2,27 +2,17 @@
 -- pass it as the query file. Keep the column id: the child tables of a load point to it.
 --
 -- The parameter project_key is bound as a value. The tables of issues and of their child rows
--- have already been cut down to that project. The joins here are not salted: they rely on Spark's
--- adaptive execution to split the rows of a very busy author.
+-- have already been cut down to that project. Join users through salted_user and user_salt(key, id),
+-- which deal the rows of a very busy account out over many tasks.
 --
--- Each list is aggregated on its own and then joined one to one, so an issue without elements
--- gets null. collect_list skips null values, which is why a label travels inside a struct.
+-- Issues and all their elements meet in one aggregation, so no list is ever joined or broadcast.
+-- collect_list skips null values, which is why even a label travels inside a struct.
 
-WITH label_lists AS (
-    SELECT issue AS id, sort_array(collect_list(struct(labeltext))).labeltext AS etiquettes
-    FROM issue_label
-    GROUP BY issue
-),
-
-comments AS (
+WITH comments AS (
     SELECT issueid AS id, created AS create_date, updated AS update_date,
            lower_user_name AS auteur, actionbody AS description
-    FROM issue_action LEFT JOIN app_user ON user_key = author
-),
-comment_lists AS (
-    SELECT id, sort_array(collect_list(struct(* EXCEPT (id)))) AS commentaires
-    FROM comments
-    GROUP BY id
+    FROM issue_action
+    LEFT JOIN salted_user ON user_key = author AND salt = user_salt(author, id)
 ),
 
 field_values AS (
@@ -32,23 +22,13 @@ field_values AS (
     JOIN customfield ON customfield.id = customfieldvalue.customfield
     LEFT JOIN customfieldoption ON string(customfieldoption.id) = stringvalue
 ),
-field_lists AS (
-    SELECT id, sort_array(collect_list(struct(* EXCEPT (id)))) AS custom_fields
-    FROM field_values
-    GROUP BY id
-),
 
 changes AS (
     SELECT issueid AS id, created AS date, lower_user_name AS auteur, changeitem.* EXCEPT (groupid)
     FROM changegroup
-    LEFT JOIN app_user ON user_key = author
+    LEFT JOIN salted_user ON user_key = author AND salt = user_salt(author, id)
     JOIN changeitem ON groupid = changegroup.id
 ),
-change_lists AS (
-    SELECT id, sort_array(collect_list(struct(* EXCEPT (id)))) AS changelog
-    FROM changes
-    GROUP BY id
-),
 
 parents AS (
     SELECT issue.id,
@@ -81,14 +61,30 @@ parents AS (
     LEFT JOIN issue_constant resolutions
         ON resolutions.kind = 'resolution' AND resolutions.id = issue.resolution
     LEFT JOIN security_level ON security_level.id = securitylevel
-    LEFT JOIN app_user creators ON creators.user_key = creator
-    LEFT JOIN app_user reporters ON reporters.user_key = reporter
-    LEFT JOIN app_user assignees ON assignees.user_key = assignee
+    LEFT JOIN salted_user creators
+        ON creators.user_key = creator AND creators.salt = user_salt(creator, issue.id)
+    LEFT JOIN salted_user reporters
+        ON reporters.user_key = reporter AND reporters.salt = user_salt(reporter, issue.id)
+    LEFT JOIN salted_user assignees
+        ON assignees.user_key = assignee AND assignees.salt = user_salt(assignee, issue.id)
+),
+
+parts (id, parent, label, comment, field_value, change) AS (
+              SELECT id, struct(*), NULL, NULL, NULL, NULL FROM parents
+    UNION ALL SELECT issue, NULL, struct(labeltext), NULL, NULL, NULL FROM issue_label
+    UNION ALL SELECT id, NULL, NULL, struct(* EXCEPT (id)), NULL, NULL FROM comments
+    UNION ALL SELECT id, NULL, NULL, NULL, struct(* EXCEPT (id)), NULL FROM field_values
+    UNION ALL SELECT id, NULL, NULL, NULL, NULL, struct(* EXCEPT (id)) FROM changes
+),
+
+gathered AS (
+    SELECT collect_list(parent) AS parent,
+           if(count(label) > 0, sort_array(collect_list(label)).labeltext, NULL) AS etiquettes,
+           if(count(comment) > 0, sort_array(collect_list(comment)), NULL) AS commentaires,
+           if(count(field_value) > 0, sort_array(collect_list(field_value)), NULL) AS custom_fields,
+           if(count(change) > 0, sort_array(collect_list(change)), NULL) AS changelog
+    FROM parts
+    GROUP BY id
 )
 
-SELECT *
-FROM parents
-LEFT JOIN label_lists USING (id)
-LEFT JOIN comment_lists USING (id)
-LEFT JOIN field_lists USING (id)
-LEFT JOIN change_lists USING (id)
+SELECT inline(parent), * EXCEPT (parent) FROM gathered

@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 from os import PathLike
 from pathlib import Path
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.text import number_text_sql
+from ticketmill.operators.joins import salt_count, with_salts
+from ticketmill.operators.sizes import fits_broadcast
+from ticketmill.operators.skew import HotKeys
 from ticketmill.sources.schemas import SCHEMAS
 from ticketmill.sources.tracker import Tracker
 
+USER_COLUMNS = {
+    "issue": ["creator", "reporter", "assignee"],
+    "issue_action": ["author"],
+    "changegroup": ["author"],
+}
+
 # View names belong to the whole session, so only one query at a time may lend them out.
 _view_names = Lock()
 
@@ -31,29 +42,49 @@ def run_query(tracker: Tracker, query: str, parameters: Mapping[str, object]) ->
 
     The query sees the tracker's tables under their names and the function ``number_text``. Each
     ``:name`` in it is bound to that parameter as a value, never as SQL.
+
+    The view ``salted_user`` is ``app_user`` with a ``salt``, and with very busy accounts repeated
+    for many salts. ``user_salt(key, id)`` gives a row with that user key and id one of them.
     """
-    tracker.spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION number_text(x DOUBLE) RETURNS STRING "
-        f"RETURN {number_text_sql('x')}"
-    )
-    with _tables_as_views(tracker):
-        return tracker.spark.sql(query, dict(parameters))
+    spark = tracker.spark
+    busy = _busy_users(tracker) if "user_salt" in query.lower() else HotKeys.of()
+    # Keys come from the data, so they enter the function as hexadecimal literals.
+    keys = [f"string(X'{key.encode().hex()}')" for key in sorted(busy.values - {None})]
+    is_busy = f"coalesce(key IN ({', '.join(keys or ['NULL'])}), key IS NULL)"
+    salt = f"if({is_busy}, int(pmod(xxhash64(id), {salt_count(spark)})), 0)" if busy.values else "0"
+    functions = [
+        f"number_text(x DOUBLE) RETURNS STRING RETURN {number_text_sql('x')}",
+        f"user_salt(key STRING, id BIGINT) RETURNS INT RETURN {salt}",
+    ]
+    views = {table: tracker[table] for table in SCHEMAS}
+    views["salted_user"] = with_salts(views["app_user"], "user_key", busy, "salt")
+    with _lent_as_views(spark, views):
+        for function in functions:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+        return spark.sql(query, dict(parameters))
+
+
+def _busy_users(tracker: Tracker) -> HotKeys:
+    """The user keys, and null, that need a salt; none if the users are few enough to broadcast."""
+    if fits_broadcast(tracker["app_user"]):
+        return HotKeys.of()
+    roles = [(table, column) for table, columns in USER_COLUMNS.items() for column in columns]
+    return reduce(or_, (tracker.hot(*role) for role in roles))
 
 
 @contextmanager
-def _tables_as_views(tracker: Tracker) -> Iterator[None]:
+def _lent_as_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
     """Afterwards the session has the views that it had before."""
-    spark = tracker.spark
     with _view_names:
         views = spark.sql("SHOW VIEWS IN spark_catalog.default").collect()
-        taken = {view["viewName"] for view in views if view["isTemporary"]} & set(SCHEMAS)
+        taken = {view["viewName"] for view in views if view["isTemporary"]} & set(tables)
         hidden = {name: spark.table(name) for name in taken}
         try:
-            for table in SCHEMAS:
-                tracker[table].createOrReplaceTempView(table)
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(name)
             yield
         finally:
-            for table in SCHEMAS:
-                spark.catalog.dropTempView(table)
+            for name in tables:
+                spark.catalog.dropTempView(name)
             for name, rows in hidden.items():
                 rows.createTempView(name)
