@@ -12,7 +12,12 @@ from tests.messy import write_tables
 from ticketmill.models.assignee import CLUE_COLUMNS, SMOOTHING, assignee_suggestion
 from ticketmill.models.holdout import NothingToLearnFrom, words
 from ticketmill.models.issue_type import issue_type_prediction
-from ticketmill.models.resolution_time import resolution_time_prediction
+from ticketmill.models.resolution_time import (
+    DEFAULT_HOURS,
+    learn_hours,
+    predict_hours,
+    resolution_time_prediction,
+)
 
 CUTOFF = datetime(2024, 1, 1)
 EARLIER = f"(FROM issue WHERE created < '{CUTOFF}')"
@@ -111,7 +116,20 @@ def test_a_single_example_is_enough(spark, tmp_path):
     assert tuples(assignee_suggestion(spark, folder)) == [(2, None, ["ann"])]
 
 
-@pytest.mark.parametrize("predict", [issue_type_prediction, resolution_time_prediction])
-def test_no_history_is_an_error(spark, messy, predict):
+def test_without_history_no_type_is_guessed(spark, messy):
     with pytest.raises(NothingToLearnFrom):
-        predict(spark, messy, cutoff=datetime(1900, 1, 1))
+        issue_type_prediction(spark, messy, cutoff=datetime(1900, 1, 1))
+
+
+def test_without_history_every_issue_gets_the_same_hours(spark, messy, caplog):
+    rows = resolution_time_prediction(spark, messy, cutoff=datetime(1900, 1, 1))
+    assert tuples(rows.select("predicted_hours").distinct()) == [(DEFAULT_HOURS,)]
+    assert "no issue was resolved" in caplog.text
+
+
+def test_each_of_thousands_of_projects_keeps_its_own_factor(spark):
+    issues = spark.range(50_000).selectExpr(
+        "id % 5000 AS project", "'1' AS issuetype", "'1' AS priority", "id % 5000 AS actual_hours"
+    )
+    predicted = tuples(predict_hours(issues.distinct(), learn_hours(issues)))
+    assert (numpy.diff([row[-1] for row in predicted]) > 0).all()

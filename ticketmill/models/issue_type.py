@@ -38,11 +38,12 @@ class TypeModel(NamedTuple):
     # Per ``feature``, the ``weights`` that it adds to those types. They are whole millionths, so
     # that their sum doesn't depend on the order of the rows.
     features: DataFrame
+    word_features: int
 
 
-def learn_types(issues: DataFrame) -> TypeModel:
+def learn_types(issues: DataFrame, word_features: int = WORD_FEATURES) -> TypeModel:
     """The model, from issues with an ``actual_type``."""
-    seen = _features(issues, "actual_type AS type")
+    seen = _features(issues, word_features, "actual_type AS type")
     counts = materialize(seen.groupBy("feature", "type").count())
     sizes = named(issues=f"sum(count) FILTER (WHERE feature = {EVERY_ISSUE})", words="sum(count)")
     types = sorted(counts.groupBy("type").agg(*sizes).collect(), key=lambda t: (-t.issues, t.type))
@@ -56,31 +57,36 @@ def learn_types(issues: DataFrame) -> TypeModel:
         prior = F.when(F.col("feature") == EVERY_ISSUE, F.log(count))
         weights.append((1e6 * prior.otherwise(F.log1p(count / expected))).cast("bigint"))
     features = counts.groupBy("feature").agg(F.array(*weights).alias("weights"))
-    return TypeModel([known.type for known in types], features)
+    return TypeModel([known.type for known in types], features, word_features)
 
 
 def predict_types(issues: DataFrame, model: TypeModel, *carried: str) -> DataFrame:
     """``id``, the ``carried`` columns and ``predicted_type``, the heaviest type, of each issue."""
     scores = F.array(*[F.sum(F.col("weights")[place]) for place in range(len(model.types))])
     heaviest = F.get(F.lit(model.types), F.array_position(scores, F.array_max(scores)) - 1)
+    features = _features(issues, model.word_features, "id", *carried)
     return (
-        join_dimension(_features(issues, "id", *carried), model.features, "feature", "inner")
+        join_dimension(features, model.features, "feature", "inner")
         .groupBy("id", *carried)
         .agg(heaviest.alias("predicted_type"))
     )
 
 
 def issue_type_prediction(
-    spark: SparkSession, source: Source, cutoff: datetime = defaults.YEAR_START
+    spark: SparkSession,
+    source: Source,
+    cutoff: datetime = defaults.YEAR_START,
+    word_features: int = WORD_FEATURES,
 ) -> DataFrame:
     """Predict the type of every issue created since ``cutoff``, beside its actual one if known.
 
-    Logs the accuracy, and that of always answering the most frequent earlier type.
+    Logs the accuracy, and that of always answering the most frequent earlier type. All words are
+    hashed into ``word_features``; more of them tell more words apart and make a larger model.
     """
     tracker = open_tracker(spark, source)
     known = constants(tracker, "issuetype").selectExpr("id AS issuetype", "id AS actual_type")
     earlier, new = split_at(join_dimension(tracker["issue"], known, "issuetype"), cutoff)
-    model = learn_types(earlier.where("actual_type IS NOT NULL"))
+    model = learn_types(earlier.where("actual_type IS NOT NULL"), word_features)
     actual = F.col("actual_type")
     return evaluated(
         predict_types(new, model, "actual_type"),
@@ -90,6 +96,6 @@ def issue_type_prediction(
     )
 
 
-def _features(issues: DataFrame, *columns: str) -> DataFrame:
-    feature = f"if(word = '', {EVERY_ISSUE}, pmod(hash(word), {WORD_FEATURES})) AS feature"
+def _features(issues: DataFrame, word_features: int, *columns: str) -> DataFrame:
+    feature = f"if(word = '', {EVERY_ISSUE}, pmod(hash(word), {word_features:d})) AS feature"
     return spread(issues, "id").withColumn("word", F.explode(words())).selectExpr(*columns, feature)

@@ -7,6 +7,7 @@ give the same fit, and the issues are read only once.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,30 +23,35 @@ from ticketmill.models.holdout import NothingToLearnFrom, evaluated, split_at
 from ticketmill.sources.tracker import Source, open_tracker
 from ticketmill.storage import materialize
 
+log = logging.getLogger(__name__)
+
 TRAITS = ["project", "issuetype", "priority"]
 
-# The model has a factor for this many of the most widespread values, null among them. A rarer or
-# unseen value counts as average. Up to 4096, the regression is solved in a single pass.
-MAX_FACTORS = 2048
+# The answer when no issue has been resolved yet.
+DEFAULT_HOURS = 24.0
 
 # The number of issues that must have a value for its factor to be half believed.
 SMOOTHING = 5
 
 
 def learn_hours(issues: DataFrame) -> PipelineModel:
-    """The model, from issues with ``actual_hours``."""
+    """The model, from issues with ``actual_hours``.
+
+    Every value that occurs, null among them, gets a factor. An unseen value counts as average.
+    """
     totals = Observation()
     cells = materialize(
         issues.groupBy(*TRAITS)
         .agg(*named(label="avg(log1p(actual_hours))", issues="count(*)"))
-        .observe(totals, *named(issues="sum(issues)"))
+        .observe(totals, *named(issues="sum(issues)", cells="count(*)"))
         .select(_traits(), "label", "issues")
     )
     if not totals.get["issues"]:
         raise NothingToLearnFrom("no issue was resolved before the cutoff")
     penalty = SMOOTHING / totals.get["issues"]
+    most_values = len(TRAITS) * totals.get["cells"]
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_FACTORS),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=most_values),
         LinearRegression(weightCol="issues", regParam=penalty, standardization=False),
     ]
     return Pipeline(stages=stages).fit(cells)
@@ -63,13 +69,18 @@ def resolution_time_prediction(
     """Predict the hours of every issue created since ``cutoff``, from those resolved before it.
 
     Logs the mean error on a logarithmic scale, and that of always answering the earlier median.
+    With nothing to learn from, every issue gets ``DEFAULT_HOURS``.
     """
     hours = hours_between(F.col("created"), F.col("resolutiondate"))
     issues = open_tracker(spark, source)["issue"]
     issues = issues.withColumn("actual_hours", F.when(hours >= 0, hours))
     resolved = issues.where((hours >= 0) & (F.col("resolutiondate") < wall_clock(cutoff)))
     _, new = split_at(issues, cutoff)
-    predictions = predict_hours(new, learn_hours(resolved))
+    try:
+        predictions = predict_hours(new, learn_hours(resolved))
+    except NothingToLearnFrom as reason:
+        log.warning("Predicting %s hours for every issue: %s", DEFAULT_HOURS, reason)
+        predictions = new.withColumn("predicted_hours", F.lit(DEFAULT_HOURS))
     median = resolved.agg(F.percentile_approx("actual_hours", 0.5)).first()[0]
 
     def error(guess: Column) -> Column:
