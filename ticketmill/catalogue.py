@@ -1,11 +1,11 @@
 """The queries and live tables that can be started by name."""
 
-from ticketmill.history import changes, flow, states, timeline
+from ticketmill.history import changes, flow, service_levels, states, timeline
 from ticketmill.loads import refresh
 from ticketmill.models import assignee, issue_type, resolution_time
 from ticketmill.plans import documents, export, tables, wide
 from ticketmill.quality import contradictions, integrity, profile, repeats, volumes
-from ticketmill.reports import backlog, fields, labels, links, people, speed
+from ticketmill.reports import backlog, fields, labels, links, people, speed, sprints
 from ticketmill.streaming.comments import COMMENT_LISTS, DAILY_ACTIVITY
 from ticketmill.streaming.edits import CHANGELOG, CURRENT_STATUS
 
@@ -28,6 +28,7 @@ QUERIES = {
         volumes.largest_issues,
         integrity.source_reference_check,
         repeats.source_repeated_rows,
+        repeats.duplicate_issue_keys,
         profile.export_column_profile,
         contradictions.issue_date_check,
         contradictions.history_consistency_check,
@@ -39,6 +40,7 @@ QUERIES = {
         flow.status_transitions,
         flow.cumulative_flow,
         flow.reopened_issues,
+        service_levels.sla_breaches,
         backlog.backlog_daily,
         backlog.open_issue_aging,
         backlog.issue_counts_rollup,
@@ -53,6 +55,7 @@ QUERIES = {
         fields.custom_field_usage,
         fields.custom_option_counts,
         fields.story_points_delivered,
+        sprints.sprint_report,
         labels.label_pairs,
         links.issue_key_mentions,
         links.issue_hierarchy,

@@ -7,6 +7,7 @@ into a daylight-saving gap; these functions give the same answer in every zone.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
 
+A_MONDAY = date(1970, 1, 5)
+
 
 def wall_clock(time: datetime) -> Column:
     """``time`` as a literal without a zone."""
@@ -47,3 +50,35 @@ def month_number_of(day: date) -> int:
 def month_start(number: Column) -> Column:
     """The first day of the month with this :func:`month_number`."""
     return F.make_date(F.floor(number / 12), F.pmod(number, F.lit(12)) + 1, F.lit(1))
+
+
+@dataclass(frozen=True)
+class WorkingHours:
+    """A clock that runs from hour ``opens`` to hour ``closes`` on a week's first ``days`` days."""
+
+    opens: int = 9
+    closes: int = 17
+    days: int = 5
+
+    def micros_until(self, time: Column) -> Column:
+        """The clock's reading at ``time``. The difference of two is the working time between."""
+        day = F.date_diff(time.cast("date"), F.lit(A_MONDAY)).cast("bigint")
+        weekday = F.pmod(day, F.lit(7))
+        whole_days = F.floor(day / 7) * self.days + F.least(weekday, F.lit(self.days))
+        since_midnight = micros_between(time.cast("date").cast("timestamp_ntz"), time)
+        since_opening = F.greatest(since_midnight - self.opens * MICROS_PER_HOUR, F.lit(0))
+        today = F.when(weekday < self.days, F.least(since_opening, F.lit(self._day))).otherwise(0)
+        return whole_days * self._day + today
+
+    def first_moment_at(self, reading: Column) -> Column:
+        """When the clock first shows ``reading``: at closing time rather than the next morning."""
+        today = F.pmod(reading - 1, F.lit(self._day)) + 1
+        whole_days = F.call_function("div", reading - today, F.lit(self._day))
+        day = F.floor(whole_days / self.days) * 7 + F.pmod(whole_days, F.lit(self.days))
+        midnight = F.date_add(F.lit(A_MONDAY), day.cast("int")).cast("timestamp_ntz")
+        since_midnight = self.opens * MICROS_PER_HOUR + today
+        return midnight + since_midnight * F.expr("INTERVAL '0.000001' SECOND")
+
+    @property
+    def _day(self) -> int:
+        return (self.closes - self.opens) * MICROS_PER_HOUR

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,18 +54,19 @@ def replacements(tracker: Tracker, items: DataFrame, *issue_columns: str) -> Dat
     return with_issue(counts, tracker, "changeitem", *issue_columns)
 
 
-def field_versions(tracker: Tracker, *fields: str) -> DataFrame:
+def field_versions(tracker: Tracker, *fields: str, issue_columns: Sequence[str] = ()) -> DataFrame:
     """Every ``value`` that the fields of an issue have had, with ``valid_from`` and ``valid_to``.
 
     ``version`` 0 dates from the issue's creation, and each distinct change starts another.
-    ``replaced`` is the old value as the next change reports it. The issue's ``project`` and
-    ``created`` and the field's ``present`` value come along.
+    ``replaced`` is the old value as the next change reports it. The issue's ``project``,
+    ``created`` and ``issue_columns`` and the field's ``present`` value come along.
     """
     present = ", ".join(f"'{field}', {TRACKED_FIELDS[field]}" for field in fields)
+    carried = ", ".join(["project", "created", "present", *issue_columns])
     openings = (
         tracker["issue"]
         .selectExpr("*", f"stack({len(fields)}, {present}) AS (field, present)")
-        .selectExpr("id", "field", "struct(project, created, present) AS opening")
+        .selectExpr("id", "field", f"struct({carried}) AS opening")
     )
     # An opening has no time, so it sorts first and hands its issue down to the changes. That
     # saves a join, and the changes of a deleted issue are those that are handed nothing.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.columns import named
 from ticketmill.functions.digests import text_digest
 from ticketmill.operators.frames import union_all
-from ticketmill.plans.lookups import edits
+from ticketmill.plans.lookups import edits, with_project_code
 from ticketmill.sources.tracker import Source, open_tracker
 
 TOTALS = {
@@ -40,6 +40,23 @@ def source_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def duplicate_issue_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """The issue keys that several issues share, although the export's readers take them for unique."""
+    tracker = open_tracker(spark, source)
+    return (
+        with_project_code(tracker["issue"].where("issuenum IS NOT NULL"), tracker)
+        .groupBy("project_code", F.col("issuenum").alias("numero"))
+        .agg(
+            *named(
+                issue_key="project_code || '-' || issuenum",
+                issues="count(*)",
+                issue_ids="sort_array(collect_list(id))",
+            )
+        )
+        .where("issues > 1")
+    )
+
+
 def _copies(rows: DataFrame, owner: str) -> DataFrame:
     """Count equal rows, with digests in place of long texts, and total them per ``owner``."""
     figures = named(row_count="count(*)", surplus_rows="count(*) - 1", max_copies="count(*)")
