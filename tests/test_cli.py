@@ -1,3 +1,4 @@
+import os
 import subprocess
 import sys
 from datetime import date
@@ -8,7 +9,6 @@ import pytest
 from tests.expectations import assert_matches_sql, tuples
 from ticketmill.cli import main
 from ticketmill.definitions import definition
-from ticketmill.sinks.partitioned import BATCH, BUCKET
 from ticketmill.sources.dump import dump_lines
 
 
@@ -26,9 +26,39 @@ def test_load_and_verify(spark, run, tmp_path, caplog):
     assert run(f"verify SOURCE --project-key OPS {target}") == 1
 
 
+def test_a_load_outlives_its_process(messy, tmp_path):
+    options = "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2"
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell",
+    }
+    for name in ("load", "verify"):
+        command = [sys.executable, "-m", "ticketmill", name, f"--source={messy}", "--project-key=OPS"]
+        ended = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=600)
+        assert ended.returncode == 0, ended.stderr
+    assert b"matches the source" in ended.stderr
+
+
+def test_nested_load_share_and_inventory(spark, run, messy, tmp_path, capsys):
+    assert run("load-nested SOURCE --project-key CORE --dataset nested") == 0
+    assert_matches_sql(spark.table("nested.issues"), definition("issue_export"), messy)
+
+    # This secret is made up for the test.
+    (tmp_path / "secret").write_text("share-1\n")
+    assert run(f"share SOURCE --dataset public --secret-file {tmp_path}/secret") == 0
+    assert_matches_sql(spark.table("public.shared_issues"), definition("pseudonymised_share"), messy)
+
+    assert run(f"load SOURCE --project-key R-D --location {tmp_path}") == 0
+    capsys.readouterr()
+    assert run(f"inventory --location {tmp_path}") == 0
+    assert capsys.readouterr().out.startswith("tracker_r-d\tR-D\t")
+
+
 def test_refresh(spark, run, messy):
     assert run("refresh SOURCE --dataset fresh --table everything --since 2024-10-01") == 0
-    everything = spark.table("fresh.everything").drop(BUCKET)
+    assert run("refresh SOURCE --dataset fresh --table everything --since 2024-10-01") == 0
+    assert run("compact --dataset fresh --table everything") == 0
+    everything = spark.table("fresh.everything")
     assert_matches_sql(everything, definition("issue_export_all_projects"), messy)
     assert run("refresh-project SOURCE --dataset fresh --project-key OPS") == 0
     assert tuples(spark.table("fresh.issues").select("project_code").distinct()) == [("OPS",)]
@@ -37,7 +67,7 @@ def test_refresh(spark, run, messy):
 def test_follow(spark, run, tracker, messy, tmp_path):
     tracker["changegroup"].write.parquet(f"{tmp_path}/in")
     assert run(f"follow changelog SOURCE --arrivals {tmp_path}/in --dataset live") == 0
-    assert_matches_sql(spark.table("live.changelog").drop(BATCH), definition("changelog"), messy)
+    assert_matches_sql(spark.table("live.changelog"), definition("changelog"), messy)
 
 
 def test_a_query_with_parameters_on_ingested_dumps(spark, run, tracker, tmp_path):

@@ -10,8 +10,10 @@ from tests.expectations import assert_matches_sql, run_sql, tuples
 from ticketmill import Tracker
 from ticketmill.cli import main
 from ticketmill.definitions import definition
-from ticketmill.plans.export import issue_export
-from ticketmill.sinks.datasets import Dataset
+from ticketmill.loads.read_back import read_nested
+from ticketmill.loads.replace import load_project
+from ticketmill.plans.export import export_project
+from ticketmill.sinks.datasets import Dataset, IncompleteLoad
 from ticketmill.sources.database import Database
 from ticketmill.sources.schemas import SCHEMAS
 
@@ -44,7 +46,7 @@ def other_connections(spark, url):
 
 def test_export_from_a_database(spark, url, folder):
     tracker = Database(url, connections=3).tracker(spark, "CORE")
-    assert_matches_sql(issue_export(spark, tracker, "CORE"), definition("issue_export"), folder)
+    assert_matches_sql(export_project(spark, tracker, "CORE"), definition("issue_export"), folder)
     assert_matches_sql(tracker["issue"].select("id"), "SELECT id FROM ${issue_export}", folder)
     assert other_connections(spark, url) == 0
 
@@ -70,6 +72,8 @@ def test_a_query_in_the_databases_dialect_is_loaded(spark, url, folder, tmp_path
     ids = run_sql(f"SELECT id FROM ${{issue_export}} WHERE {found} ORDER BY id", folder)["id"]
     expected = [(issue, 0, "CORE", "5%") for issue in ids.to_pylist()]
     assert tuples(spark.table("native.issues__tags")) == expected
+    assert main(["load-query", *files, *options, "--project-key=UNKNOWN"]) == 0
+    assert not expected or spark.table("native.issues__tags").columns[2:] == ["code", "done"]
     assert other_connections(spark, url) == 0
 
 
@@ -114,3 +118,31 @@ def test_tables_are_replaced_in_a_connectors_catalog(spark, url, configured):
         assert dataset.replace_tables({"t": spark.range(3)}) == {"t": 3}
         assert dataset.replace_tables({"t": spark.range(1).selectExpr("id", "7 AS n")}) == {"t": 1}
         assert tuples(spark.table("depot.exports.t")) == [(0, 7)]
+
+
+def test_a_connector_gets_five_tables_and_a_stopped_load_shows(
+    spark, url, folder, configured, monkeypatch, capsys
+):
+    tracker = Tracker.from_parquet(spark, folder)
+    options = {"": JDBC_CATALOG, ".url": url, ".preferTimestampNTZ": "true"}
+    with configured({f"spark.sql.catalog.outside{name}": value for name, value in options.items()}):
+        dataset = Dataset(spark, "tracker_core", "outside")
+        load_project(tracker, "CORE", dataset)
+        assert_matches_sql(read_nested(dataset), definition("issue_export"), folder)
+        hand_over = dataset.hand_over
+
+        def stop_at_comments(table, rows):
+            if table == "issues__commentaires":
+                raise ConnectionError("the warehouse went away")
+            hand_over(table, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(dataset, "hand_over", stop_at_comments)
+            load_project(tracker, "OPS", dataset)
+        with pytest.raises(IncompleteLoad):
+            read_nested(Dataset(spark, "tracker_core", "outside"))
+        assert main(["inventory", "--catalog=outside"]) == 0
+        assert "tracker_core\tissues\tFalse" in capsys.readouterr().out
+
+        load_project(tracker, "OPS", dataset, max_nesting=0)
+        assert dataset.is_complete(["issues"]) and not dataset.has("issues__changelog")

@@ -1,5 +1,7 @@
 """Replacing loads: what they write, what they leave alone, and how they fail."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -13,18 +15,21 @@ from ticketmill.loads.read_back import (
     reconcile,
     renest_child_tables,
 )
-from ticketmill.loads.replace import dataset_name, issue_export_load, load_project
+from ticketmill.loads.replace import dataset_name, issue_export_load, load_project, run_load
+from ticketmill.loads.sharing import pseudonymised_share
 from ticketmill.plans.saved import export_query
 from ticketmill.plans.tables import table_names
 from ticketmill.quality.dropped import export_dropped_rows
-from ticketmill.sinks.datasets import Dataset, IncompleteLoad
+from ticketmill.sinks.datasets import Dataset, IncompleteLoad, catalog_name
 
 
 def export_of(*keys):
     return f"FROM ${{issue_export_all_projects}} WHERE project_code IN {list(keys)}"
 
 
-@pytest.mark.parametrize("job", [issue_export_load, renest_child_tables, load_reconciliation])
+@pytest.mark.parametrize(
+    "job", [issue_export_load, renest_child_tables, load_reconciliation, pseudonymised_share]
+)
 def test_jobs_match_their_definitions(spark, messy, as_if_huge, job):
     assert_matches_sql(job(spark, messy), definition(job.__name__), messy)
 
@@ -34,10 +39,22 @@ def test_dataset_names():
     assert dataset_name("CORE", "Shared_Export") == "shared_export"
 
 
-@pytest.mark.parametrize("wrong", [{"project_key": ""}, {"table": ""}, {"table": "a.b"}])
+@pytest.mark.parametrize("wrong", [{"project_key": ""}, {"table": ""}, {"table": "a.b"}, {"catalog": "x"}])
 def test_parameters_are_checked_before_reading(spark, wrong):
     with pytest.raises(ValueError):
-        issue_export_load(spark, "/no/such/folder", **wrong)
+        run_load(spark, "/no/such/folder", **{"project_key": "CORE"} | wrong)
+
+
+@pytest.mark.parametrize("job", [run_load, issue_export_load])
+def test_no_dataset_can_be_named_without_a_project(spark, messy, job):
+    with pytest.raises(TypeError):
+        job(spark, messy, dataset="precious")
+
+
+def test_no_two_datasets_share_a_catalog_name():
+    names = {"".join(parts) for parts in product(["", "-", "_", "u", "u2d", "u5f"], repeat=6)}
+    assert len(set(map(catalog_name, names))) == len(names)
+    assert catalog_name("Tracker_UAB") == "tracker_uab"
 
 
 def test_a_load_wholly_replaces_the_one_before_even_by_nothing(tracker, messy, dataset, caplog):

@@ -9,7 +9,8 @@ from tests.messy import write_tables
 from ticketmill import Tracker
 from ticketmill.definitions import definition
 from ticketmill.loads.refresh import SharedExport, compare_exports, upsert_export
-from ticketmill.sinks.partitioned import KeyedTable, id_buckets
+from ticketmill.sinks.datasets import Dataset
+from ticketmill.sinks.layered import KeyedTable
 
 BEFORE, CUTOFF = datetime(2024, 1, 1), datetime(2024, 6, 1)
 
@@ -31,7 +32,7 @@ def test_an_upsert_touches_only_what_changed(spark, dataset, tmp_path_factory):
         changegroup=[{"id": 1, "issueid": 4, "created": CUTOFF}],
         changeitem=[{"groupid": 1, "field": "status"}],
     )
-    table = KeyedTable(dataset, "issues", lambda: "id div 10")
+    table = KeyedTable(dataset, "issues")
     upsert_export(Tracker.from_parquet(spark, earlier), table, CUTOFF)
     files = set(table.read().inputFiles())
 
@@ -42,32 +43,46 @@ def test_an_upsert_touches_only_what_changed(spark, dataset, tmp_path_factory):
         7: "inserted",
     }
     assert_matches_sql(table.read(), definition("issue_export_all_projects"), later)
-    (untouched,) = files & set(table.read().inputFiles())
-    assert tuples(spark.read.parquet(untouched).select("id")) == [(15,)]
+    written = spark.read.parquet(*set(table.read().inputFiles()) - files)
+    assert tuples(written.select("id")) == tuples(actions.select("id"))
 
     upsert_export(Tracker.from_parquet(spark, later), table, CUTOFF)
     assert_matches_sql(table.read(), definition("issue_export_all_projects"), later)
 
 
-def test_replacing_all_rows_clears_the_other_buckets(spark, dataset):
-    table = KeyedTable(dataset, "t", lambda: "id div 10")
+def test_replacing_all_rows_clears_the_others(spark, dataset):
+    table = KeyedTable(dataset, "t")
     table.replace_all(spark.range(-15, 30))
     table.replace_all(spark.range(12, 14))
     assert tuples(table.read()) == [(12,), (13,)]
 
 
-def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, dataset):
-    KeyedTable(dataset, "t", lambda: "id div 10").replace_all(spark.range(30))
-    reopened = KeyedTable(dataset, "t", lambda: "id div 1000")
-    reopened.merge(spark.range(25, 26), spark.range(25, 26))
-    assert tuples(reopened.read()) == tuples(spark.range(30))
+def test_scattered_changes_write_only_their_own_rows_until_compacted(spark, dataset):
+    def stored_rows():
+        return dataset.read("t__layers").count()
 
+    ids, table = spark.range(100_000), KeyedTable(dataset, "t")
+    table.replace_all(ids.selectExpr("id", "0 AS n"))
+    table.merge(ids.where("id % 1000 = 0").selectExpr("id", "1 AS n"), ids.where("id % 1000 = 1"))
+    table.merge(ids.where("id = 1").selectExpr("id", "2 AS n"), ids.where("id = 0"))
+    expected = [(0, 99_800), (1, 99), (2, 1)]
+    assert (tuples(table.read().groupBy("n").count()), stored_rows()) == (expected, 100_202)
+    table.compact()
+    assert (tuples(table.read().groupBy("n").count()), stored_rows()) == (expected, 99_900)
 
-def test_the_newest_ids_of_a_huge_tracker_share_few_buckets(spark):
-    ids = spark.range(0, 10**11, 10**7)
-    buckets = ids.selectExpr("id", f"{id_buckets(ids)} AS bucket")
-    assert buckets.select("bucket").distinct().count() > 200
-    assert buckets.where("id > 0.99e11").select("bucket").distinct().count() < 5
+
+def test_refreshed_tables_are_found_again_from_their_manifests(spark, dataset):
+    KeyedTable(dataset, "t").replace_all(spark.range(3))
+    KeyedTable(dataset, "t").merge(spark.range(7, 8), spark.range(1))
+    shared = spark.createDataFrame([(1, ""), (2, "a/b")], "id INT, project_code STRING")
+    SharedExport(dataset, "shared").replace_projects(shared)
+    dataset.forget()
+    assert not spark.catalog.tableExists(f"{dataset.name}.t")
+
+    reopened = Dataset(spark, dataset.name)
+    KeyedTable(reopened, "t").merge(spark.range(9, 10), spark.range(1, 2))
+    assert tuples(reopened.read("t")) == [(2,), (7,), (9,)]
+    assert tuples(SharedExport(reopened, "shared").read()) == tuples(shared)
 
 
 def test_one_projects_rows_are_replaced_without_rewriting_the_others(spark, dataset):
@@ -85,10 +100,10 @@ def test_one_projects_rows_are_replaced_without_rewriting_the_others(spark, data
 
 
 def test_a_partial_refresh_refuses_other_columns(spark, dataset):
-    table = KeyedTable(dataset, "t", lambda: "id")
+    table = KeyedTable(dataset, "t")
     table.replace_all(spark.range(1))
     with pytest.raises(ValueError, match="extra"):
-        table.merge(spark.range(1), spark.range(1).selectExpr("id", "1 AS extra"))
+        table.merge(spark.range(1).selectExpr("id", "1 AS extra"), spark.range(0))
 
 
 def test_comparing_exports_sees_nulls_inside_lists(spark):

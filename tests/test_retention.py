@@ -1,8 +1,9 @@
 from datetime import timedelta
 
 from tests.expectations import tuples
+from ticketmill import storage
 from ticketmill.sinks.datasets import Dataset
-from ticketmill.sinks.partitioned import KeyedTable
+from ticketmill.sinks.partitioned import PartitionedTable
 from ticketmill.sinks.retention import superseded_folders
 
 
@@ -10,10 +11,21 @@ def test_only_versions_and_partitions_that_nothing_reads_are_listed(spark, tmp_p
     dataset = Dataset(spark, "retained", location=f"{tmp_path}/with space")
     for start in (100, 200):
         dataset.replace_tables({"whole": spark.range(start, start + 1)})
-    parts = KeyedTable(dataset, "parts", lambda: "id")
-    parts.replace_all(spark.range(3))
-    parts.merge(spark.range(1), spark.range(1))
+    parts = PartitionedTable(dataset, "parts", "part")
+    for size in (3, 1):
+        parts.replace_partitions(spark.range(size).selectExpr("id", "id AS part"))
 
     listed = [folder for folder in superseded_folders(spark, timedelta(0)) if "retained" in folder]
     assert [tuples(spark.read.parquet(folder)) for folder in listed] == [[(0,)], [(100,)]]
     assert superseded_folders(spark, timedelta(days=36500)) == []
+
+
+def test_age_counts_from_when_a_version_was_replaced(spark, tmp_path, monkeypatch):
+    dataset = Dataset(spark, "aged", location=str(tmp_path))
+    with monkeypatch.context() as patch:
+        for year in (2001, 2002):
+            patch.setattr(storage, "new_version", lambda: f"{year}0101T000000000000-00000000")
+            dataset.replace_tables({"t": spark.range(year, year + 1)})
+    dataset.replace_tables({"t": spark.range(1)})
+    listed = superseded_folders(spark, timedelta(days=1), str(tmp_path))
+    assert [tuples(spark.read.parquet(folder)) for folder in listed] == [[(2001,)]]

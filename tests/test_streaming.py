@@ -10,17 +10,16 @@ from tests.messy import write_tables
 from ticketmill import Tracker
 from ticketmill.catalogue import LIVE_TABLES
 from ticketmill.definitions import definition
-from ticketmill.sinks.partitioned import AppendedBatches, FoldedBatches
+from ticketmill.sinks.layered import FoldedTable, LayeredTable
 from ticketmill.streaming.comments import DAILY_ACTIVITY
-from ticketmill.streaming.following import LiveTotals, read_arrivals
+from ticketmill.streaming.following import read_arrivals
 
 
 @pytest.mark.parametrize("live", LIVE_TABLES.values(), ids=LIVE_TABLES)
 def test_shuffled_arrivals_and_a_crash(spark, tracker, messy, dataset, tmp_path, monkeypatch, live):
     tracker[live.follows].repartition(3, "id").write.parquet(f"{tmp_path}/in")
     arrivals = read_arrivals(spark, f"{tmp_path}/in", live.follows, files_per_batch=1)
-    sink = FoldedBatches if isinstance(live, LiveTotals) else AppendedBatches
-    add_batch, batches = sink.add_batch, []
+    add_batch, batches = LayeredTable.add_batch, []
 
     def crash_after_the_second_batch(self, batch_id, rows):
         add_batch(self, batch_id, rows)
@@ -28,23 +27,25 @@ def test_shuffled_arrivals_and_a_crash(spark, tracker, messy, dataset, tmp_path,
         if len(batches) == 2:
             raise ConnectionError("lost before the batch was recorded as done")
 
-    monkeypatch.setattr(sink, "add_batch", crash_after_the_second_batch)
+    monkeypatch.setattr(LayeredTable, "add_batch", crash_after_the_second_batch)
     with pytest.raises(StreamingQueryException):
         live.start(arrivals, messy, dataset).awaitTermination()
-    live.start(arrivals, messy, dataset).awaitTermination()
+    live.start(arrivals, messy, dataset, compact_every=2).awaitTermination()
     assert batches == [0, 1, 1, 2]
     assert_matches_sql(live.read(dataset), definition(live.name), messy)
 
 
-def test_a_batch_that_reached_only_some_buckets_is_completed(spark, dataset):
+def test_a_repeated_batch_counts_once_even_after_compacting(spark, dataset):
     def totals(*ids):
         return spark.createDataFrame([(key, 1) for key in ids], "id BIGINT, n BIGINT")
 
-    table = FoldedBatches(dataset, "t", lambda: "id div 10", ["id"], {"n": "old.n + new.n"})
+    table = FoldedTable(dataset, "t", ["id"], {"n": "sum(n)"})
     table.prepare("id BIGINT, n BIGINT")
     table.add_batch(0, totals(1, 2, 11))
     table.add_batch(1, totals(1))
     table.add_batch(1, totals(1, 11, 21))
+    LayeredTable(dataset, "t").compact()
+    table.add_batch(1, totals(1, 11, 21))
     table.add_batch(2, totals())
     assert tuples(table.read()) == [(1, 2), (2, 1), (11, 2), (21, 1)]
 

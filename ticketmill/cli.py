@@ -14,20 +14,18 @@ from pyspark.sql import SparkSession
 
 from ticketmill.catalogue import LIVE_TABLES, QUERIES
 from ticketmill.loads.dumps import ingest_dump
+from ticketmill.loads.inventory import delivery_report, stored_issues
 from ticketmill.loads.per_project import issue_export_per_project_datasets
 from ticketmill.loads.read_back import reconcile
-from ticketmill.loads.refresh import SharedExport, export_table, upsert_export
-from ticketmill.loads.replace import (
-    DATASET_PREFIX,
-    dataset_name,
-    issue_export_load,
-    load_database_query,
-)
+from ticketmill.loads.refresh import SharedExport, upsert_export
+from ticketmill.loads.replace import DATASET_PREFIX, dataset_name, load_database_query, run_load
+from ticketmill.loads.sharing import publish_share
 from ticketmill.operators.unnesting import MAX_NESTING
-from ticketmill.plans.export import check_project_key, issue_export
+from ticketmill.plans.export import check_project_key, export_project
 from ticketmill.plans.tables import PARENT_TABLE, project_tables
 from ticketmill.quality.dropped import export_dropped_rows
-from ticketmill.sinks.datasets import Dataset, check_table_name
+from ticketmill.sinks.datasets import SESSION_CATALOG, Dataset, check_catalog, check_table_name
+from ticketmill.sinks.layered import KeyedTable, LayeredTable
 from ticketmill.sinks.retention import superseded_folders
 from ticketmill.sources.database import Database
 from ticketmill.sources.saved_query import read_query
@@ -52,7 +50,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             check_project_key(args.project_key)
         if "table" in args:
             check_table_name(args.table)
-        args.run(SparkSession.builder.getOrCreate(), args)
+        spark = SparkSession.builder.getOrCreate()
+        if "catalog" in args:
+            args.catalog = check_catalog(spark, args.catalog)
+        args.run(spark, args)
     except Exception:
         log.exception("Command %s failed", args.command)
         return 1
@@ -61,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """replace a parent table and its child tables by one project's export"""
-    issue_export_load(
+    run_load(
         spark,
         _tracker(spark, args),
         args.project_key,
@@ -75,6 +76,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
     ).show(truncate=False)
 
 
+def load_nested(spark: SparkSession, args: Namespace) -> None:
+    """replace a single table by one project's export, with the lists nested"""
+    rows = export_project(spark, _tracker(spark, args), args.project_key)
+    _dataset(spark, args).replace_tables({args.table: rows})
+
+
 def load_query(spark: SparkSession, args: Namespace) -> None:
     """like load, for a query that the database runs in its own dialect"""
     name = dataset_name(args.project_key, args.dataset, args.prefix)
@@ -92,7 +99,12 @@ def load_query(spark: SparkSession, args: Namespace) -> None:
 def load_all(spark: SparkSession, args: Namespace) -> None:
     """load every project into a dataset of its own"""
     issue_export_per_project_datasets(
-        spark, _tracker(spark, args), table=args.table, prefix=args.prefix, location=args.location
+        spark,
+        _tracker(spark, args),
+        catalog=args.catalog,
+        table=args.table,
+        prefix=args.prefix,
+        location=args.location,
     )
 
 
@@ -100,21 +112,44 @@ def verify(spark: SparkSession, args: Namespace) -> None:
     """fail unless a project's loaded tables match the source"""
     name = dataset_name(args.project_key, args.dataset, args.prefix)
     expected = project_tables(_tracker(spark, args), args.project_key, args.table)
-    verdicts = reconcile(expected, Dataset(spark, name, args.catalog))
+    dataset = Dataset(spark, name, args.catalog, args.location)
+    dataset.check_complete(list(expected))
+    verdicts = reconcile(expected, dataset)
     if stale := verdicts.where("issues_differing > 0").collect():
         raise ValueError(f"dataset {name} differs from the source: {stale}")
     log.info("Dataset %s matches the source", name)
 
 
+def inventory(spark: SparkSession, args: Namespace) -> None:
+    """print what earlier loads have left in a destination, without reading the source"""
+    if args.catalog == SESSION_CATALOG:
+        issues = stored_issues(spark, args.location, args.table)
+        report = issues.groupBy("dataset", "project_code").count()
+    else:
+        report = delivery_report(spark, args.catalog, args.prefix, args.table)
+    for row in report.orderBy(report.columns).toLocalIterator():
+        print(*row, sep="\t")
+
+
+def share(spark: SparkSession, args: Namespace) -> None:
+    """publish the history without restricted issues and free text, and with users pseudonymised"""
+    secret = Path(args.secret_file).read_text(encoding="utf-8").strip()
+    publish_share(_tracker(spark, args), secret, _dataset(spark, args))
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """insert, rewrite and delete the changed issues of a nested export of all projects"""
-    tracker = _tracker(spark, args)
-    upsert_export(tracker, export_table(tracker, _dataset(spark, args), args.table), args.since)
+    upsert_export(_tracker(spark, args), KeyedTable(_dataset(spark, args), args.table), args.since)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """fold the changes that refresh or follow have added to a table into its base"""
+    LayeredTable(_dataset(spark, args), args.table).compact()
 
 
 def refresh_project(spark: SparkSession, args: Namespace) -> None:
     """replace one project's rows in a nested export that projects share"""
-    export = issue_export(spark, _tracker(spark, args), args.project_key)
+    export = export_project(spark, _tracker(spark, args), args.project_key)
     SharedExport(_dataset(spark, args), args.table).replace_project(args.project_key, export)
 
 
@@ -124,8 +159,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
         raise ValueError("a database is read only once, so a stream needs another source")
     live = LIVE_TABLES[args.name]
     arrivals = read_arrivals(spark, args.arrivals, live.follows, args.files_per_batch)
-    stream = live.start(arrivals, _tracker(spark, args), _dataset(spark, args), args.every)
-    stream.awaitTermination()
+    tracker, dataset = _tracker(spark, args), _dataset(spark, args)
+    live.start(arrivals, tracker, dataset, args.every, args.compact_every).awaitTermination()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -140,7 +175,7 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """print the folders of earlier loads that no table reads any more"""
-    for folder in superseded_folders(spark, timedelta(days=args.min_age_days)):
+    for folder in superseded_folders(spark, timedelta(days=args.min_age_days), args.location):
         print(folder)
 
 
@@ -179,21 +214,30 @@ def _parser() -> ArgumentParser:
     option("--query-file", help="a saved SQL file to export instead of the standard columns")
     option("--max-nesting", type=int, default=MAX_NESTING, help="levels of child tables")
 
+    command(load_nested, _source, _project, _target, _table)
+
     option = command(load_query, _project, _project_target, _table)
     option("--database", required=True, metavar="FILE", help="a JSON file with the database's url")
     option("--query-file", required=True, help="a query with %%s for the project key")
     option("--json-columns", nargs="*", help="default: those called like the standard lists")
     option("--max-nesting", type=int, default=MAX_NESTING, help="levels of child tables")
 
-    option = command(load_all, _source, _table)
+    option = command(load_all, _source, _warehouse, _table)
     option("--prefix", default=DATASET_PREFIX, help="goes before each key to name its dataset")
-    option("--location", help="the folder for new datasets; default: Spark's warehouse")
 
     command(verify, _source, _project, _project_target, _table)
 
+    option = command(inventory, _warehouse, _table)
+    option("--prefix", default=DATASET_PREFIX, help="starts the names of a connector's datasets")
+
+    option = command(share, _source, _target)
+    option("--secret-file", required=True, help="holds the secret from which pseudonyms derive")
+
     option = command(refresh, _source, _target, _table)
     option("--since", type=datetime.fromisoformat, required=True, help="the last export's time")
 
+    command(compact, _target, _table)
+
     command(refresh_project, _source, _project, _target, _table)
 
     contents = {name: live.rows for name, live in LIVE_TABLES.items()}
@@ -202,6 +246,7 @@ def _parser() -> ArgumentParser:
     option("--arrivals", required=True, help="the folder in which new rows land")
     option("--every", help="an interval such as '1 minute'; default: catch up and stop")
     option("--files-per-batch", type=int)
+    option("--compact-every", type=int, metavar="BATCHES", help="default: never")
 
     option = command(ingest, _target)
     option("table", choices=SCHEMAS)
@@ -211,7 +256,7 @@ def _parser() -> ArgumentParser:
     option = command(snapshot, _source)
     option("--to", required=True, help="a new folder")
 
-    option = command(superseded)
+    option = command(superseded, _location)
     option("--min-age-days", type=float, default=7, help="default: %(default)s")
 
     command(quarantine, _source, _target)
@@ -249,8 +294,16 @@ def _table(parser: ArgumentParser) -> None:
 
 def _target(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--dataset", required=required, help="created when absent")
+    _warehouse(parser)
+
+
+def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--catalog", help="default: the session's current one")
-    parser.add_argument("--location", help="the folder for a new dataset")
+    _location(parser)
+
+
+def _location(parser: ArgumentParser) -> None:
+    parser.add_argument("--location", help="the folder of the datasets; default: Spark's warehouse")
 
 
 def _project_target(parser: ArgumentParser) -> None:
@@ -262,7 +315,8 @@ def _tracker(spark: SparkSession, args: Namespace) -> Tracker:
     if args.database:
         return _database(args).tracker(spark, getattr(args, "project_key", None))
     if args.source_dataset:
-        return Tracker.from_catalog(spark, args.source_dataset)
+        catalog, _, name = args.source_dataset.rpartition(".")
+        return Tracker.from_catalog(spark, Dataset(spark, name, catalog or None).namespace)
     if args.source_snapshot:
         return Snapshot(spark, args.source_snapshot)
     return Tracker.from_parquet(spark, args.source)

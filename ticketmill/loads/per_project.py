@@ -2,7 +2,8 @@
 
 Each of the five tables is written once for all projects, into one folder per dataset. The
 datasets' tables are then pointed at their folders, so the number of Spark jobs doesn't depend on
-the number of projects.
+the number of projects. A connector's catalog cannot be pointed at files, and is handed each folder's
+rows instead.
 """
 
 from __future__ import annotations
@@ -22,7 +23,13 @@ from ticketmill.parallel import run_together
 from ticketmill.plans.export import parent_rows
 from ticketmill.plans.lookups import project_codes
 from ticketmill.plans.tables import PARENT_TABLE, all_child_rows, by_table_name
-from ticketmill.sinks.datasets import SESSION_CATALOG, Dataset, check_table_name, warehouse_folder
+from ticketmill.sinks.datasets import (
+    SESSION_CATALOG,
+    Dataset,
+    check_catalog,
+    check_table_name,
+    warehouse_folder,
+)
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
 
 log = logging.getLogger(__name__)
@@ -32,6 +39,7 @@ def issue_export_per_project_datasets(
     spark: SparkSession,
     source: Source,
     *,
+    catalog: str | None = None,
     table: str = PARENT_TABLE,
     prefix: str = DATASET_PREFIX,
     location: str | None = None,
@@ -41,6 +49,7 @@ def issue_export_per_project_datasets(
     Projects without issues get empty tables. Keys that differ only in case share a dataset.
     """
     check_table_name(table)
+    catalog = check_catalog(spark, catalog)
     tracker = open_tracker(spark, source)
     # A key may hold any character, so a dataset's folder is named after one of its project ids.
     routes = (
@@ -51,22 +60,33 @@ def issue_export_per_project_datasets(
     datasets = routes.where("project = folder").select("dataset", "folder")
     targets = datasets.collect()
     tables = _routed_tables(tracker, routes, table)
-    root = f"{warehouse_folder(spark, location)}/{table}.by_dataset/{storage.new_version()}"
+    if catalog == SESSION_CATALOG:
+        root = f"{warehouse_folder(spark, location)}/{table}.by_dataset/{storage.new_version()}"
+    else:
+        root = storage.scratch_folder(spark, "staging")
 
-    def write(name: str) -> dict[str, str]:
+    def write(name: str) -> None:
         rows = gathered(tables[name], "folder", len(targets))
         rows.write.parquet(f"{root}/{name}", partitionBy="folder")
-        return storage.partition_folders(spark, f"{root}/{name}")
 
-    folders = run_together(spark, write, tables)
+    run_together(spark, write, tables)
     schemas = {name: rows.drop("folder").schema for name, rows in tables.items()}
 
     def publish(route: tuple[str, int]) -> None:
-        dataset, folder = route
-        target = Dataset(spark, dataset, SESSION_CATALOG, location)
-        target.publish(schemas, {name: folders[name].get(str(folder)) for name in tables})
-
-    run_together(spark, publish, targets)
+        dataset, number = route
+        target = Dataset(spark, dataset, catalog, location)
+        folders = {t: storage.make_folder(spark, f"{root}/{t}/folder={number}") for t in tables}
+        if target.is_plugged_in:
+            target.replace_tables({t: spark.read.schema(schemas[t]).parquet(folders[t]) for t in tables})
+        else:
+            target.publish(schemas, folders)
+
+    if catalog == SESSION_CATALOG:
+        run_together(spark, publish, targets)
+    else:
+        # Not every warehouse lets tables be defined side by side.
+        for route in targets:
+            publish(route)
     log.info("Loaded %d datasets", len(targets))
 
     written = [

@@ -16,7 +16,8 @@ from ticketmill.operators.frames import union_all
 from ticketmill.plans.export import check_project_key, nested_rows
 from ticketmill.plans.lookups import issues_in_projects, with_project_code
 from ticketmill.sinks.datasets import Dataset
-from ticketmill.sinks.partitioned import KeyedTable, PartitionedTable, id_buckets
+from ticketmill.sinks.layered import KeyedTable
+from ticketmill.sinks.partitioned import PartitionedTable
 from ticketmill.sources.tracker import Source, Tracker, TrackerPart, open_tracker
 from ticketmill.storage import materialize_counting
 
@@ -39,11 +40,6 @@ def changed_issues_since(
     )
 
 
-def export_table(tracker: Tracker, dataset: Dataset, name: str) -> KeyedTable:
-    """A table for :func:`upsert_export`. A new one gets buckets that suit the tracker's size."""
-    return KeyedTable(dataset, name, lambda: id_buckets(tracker["issue"]))
-
-
 def upsert_export(tracker: Tracker, table: KeyedTable, since: datetime) -> DataFrame:
     """Make ``table`` the nested export of all projects, given that it was so at time ``since``.
 
@@ -63,7 +59,11 @@ def upsert_export(tracker: Tracker, table: KeyedTable, since: datetime) -> DataF
         .selectExpr("id", action)
         .where("action IS NOT NULL")
     )
-    table.merge(actions, nested_rows(TrackerPart.of_ids(tracker, actions.select("id"))))
+    if not table.exists():
+        table.replace_all(nested_rows(tracker))
+    elif touched:
+        changed = nested_rows(TrackerPart.of_ids(tracker, actions.select("id")))
+        table.merge(changed, actions.where("action = 'deleted'"))
     log.info("Table %s: %d issues inserted, updated or deleted", table.name, touched)
     return actions
 

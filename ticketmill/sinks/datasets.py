@@ -1,8 +1,12 @@
 """A dataset is a catalog database. Replacing its tables never changes or removes a file.
 
-All tables of a load are first written to new folders. Only then is the catalog pointed at them,
-which moves no data. A load that fails while writing leaves the previous tables as they were,
-running readers keep their files, and starting again needs no clean-up.
+All tables of a load are first written to new folders. One manifest then commits them, and the
+catalog is pointed at them, which moves no data. A load that fails while writing leaves the previous
+tables as they were, running readers keep their files, and starting again needs no clean-up. A
+session without a metastore learns a dataset's tables from its manifests.
+
+A connector's catalog stores and replaces tables its own way. There, a small table beside them says
+whether their latest load has finished.
 """
 
 from __future__ import annotations
@@ -11,16 +15,19 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Collection, Mapping
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketmill import storage
 from ticketmill.functions.columns import named, quoted
+from ticketmill.operators.frames import placeholders
 from ticketmill.parallel import run_together
+from ticketmill.sinks.manifests import Manifest, ManifestLog, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +36,9 @@ SESSION_CATALOG = "spark_catalog"
 # The table property that names the first table of the load which a table belongs to.
 FAMILY = "ticketmill.family"
 
+# The manifest version that the catalog was last given, by application, dataset and family.
+_entered: dict[tuple[str, str, str], str] = {}
+
 
 class IncompleteLoad(RuntimeError):
     """A load has switched only some of its tables. If it has stopped, run it again."""
@@ -41,18 +51,30 @@ def check_table_name(table: str | None) -> str:
 
 
 def catalog_name(name: str) -> str:
-    """``name`` in lower case, with a code for each character that catalogs refuse."""
-    return re.sub(r"[^a-z0-9_]", lambda match: f"_u{ord(match[0]):x}_", name.lower())
+    """``name`` in lower case, with a code for each character that catalogs refuse.
 
+    An underscore that would look like the start of such a code gets one too, so no two lower-case
+    names give the same result.
+    """
+    refused = r"[^a-z0-9_]|_(?=u[0-9a-f]+[^a-z0-9])"
+    return re.sub(refused, lambda match: f"_u{ord(match[0]):x}_", name.lower())
 
-def warehouse_folder(spark: SparkSession, location: str | None = None) -> str:
-    """Where new datasets of the session catalog go: to ``location``, else to Spark's warehouse.
 
-    A session without a metastore uses the shared folder, because its tables end with it and its
-    default warehouse is a folder on one machine.
-    """
-    if location is None and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        location = f"{storage.shared_folder(spark)}/ticketmill/warehouse"
+def plain_name(name: str) -> str:
+    """The dataset that has this :func:`catalog_name`."""
+    return re.sub(r"_u([0-9a-f]{1,5})_", lambda match: chr(int(match[1], 16)), name.lower())
+
+
+def check_catalog(spark: SparkSession, catalog: str | None) -> str:
+    """``catalog``, by default the session's current one, provided that the session knows it."""
+    catalog = catalog or spark.catalog.currentCatalog()
+    if catalog != SESSION_CATALOG and not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        raise ValueError(f"there is no catalog {catalog}; set spark.sql.catalog.{catalog}")
+    return catalog
+
+
+def warehouse_folder(spark: SparkSession, location: str | None = None) -> str:
+    """Where datasets of the session catalog are kept: in ``location``, else Spark's warehouse."""
     return storage.qualified(spark, location or spark.conf.get("spark.sql.warehouse.dir"))
 
 
@@ -70,38 +92,58 @@ class Dataset:
             raise ValueError("a dataset name is required")
         self.spark = spark
         self.name = name.lower()
-        self.catalog = catalog or spark.catalog.currentCatalog()
+        self.catalog = check_catalog(spark, catalog)
         self._location = location
         self._namespace = f"{quoted(self.catalog)}.{quoted(catalog_name(name))}"
+        self._is_restored = self.is_plugged_in
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Dataset:
-        """A dataset in the shared folder that no other run uses."""
-        location = storage.new_folder(spark, "dataset")
+        """A dataset in the shared folder that no other run uses, and that ends with this one."""
+        location = storage.scratch_folder(spark, "dataset")
         return cls(spark, f"scratch_{uuid.uuid4().hex}", SESSION_CATALOG, location)
 
+    @classmethod
+    def all_in(cls, spark: SparkSession, location: str | None = None) -> list[Dataset]:
+        """The datasets that any job has stored in ``location``, by default Spark's warehouse."""
+        warehouse, names = warehouse_folder(spark, location), set()
+        for folder in storage.subfolders(spark, warehouse):
+            manifests = ManifestLog(spark, f"{warehouse}/{folder}")
+            latest = filter(None, map(manifests.latest, manifests.families()))
+            names |= {manifest.dataset for manifest in latest}
+        return [cls(spark, name, SESSION_CATALOG, warehouse) for name in sorted(names)]
+
     @property
     def is_plugged_in(self) -> bool:
         """Whether the catalog is a connector's, which stores and replaces tables its own way."""
         return self.catalog != SESSION_CATALOG
 
+    @cached_property
+    def manifests(self) -> ManifestLog:
+        return ManifestLog(self.spark, self._folder)
+
     def create(self) -> None:
         """Create the dataset if it is absent."""
         create = f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}"
         if self.is_plugged_in:
             self.spark.sql(create)
         else:
-            folder = f"{warehouse_folder(self.spark, self._location)}/{catalog_name(self.name)}.db"
-            self.spark.sql(f"{create} LOCATION :folder", {"folder": folder})
+            self.spark.sql(f"{create} LOCATION :folder", {"folder": self._folder})
+
+    @property
+    def namespace(self) -> str:
+        """The dataset's name for SQL. Once this is asked for, the catalog knows its tables."""
+        self._restore()
+        return self._namespace
 
     def identifier(self, table: str) -> str:
-        return f"{self._namespace}.{quoted(table)}"
+        return f"{self.namespace}.{quoted(table)}"
 
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.identifier(table))
 
     def tables(self, prefix: str = "") -> set[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {self._namespace} LIKE '{prefix}*'").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace} LIKE '{prefix}*'").collect()
         return {row["tableName"] for row in listed if not row["isTemporary"]}
 
     def read(self, table: str) -> DataFrame:
@@ -114,12 +156,15 @@ class Dataset:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)} AS JSON")
         return json.loads(described.collect()[0][0])
 
-    def check_complete(self, tables: Collection[str]) -> None:
-        """Raise :class:`IncompleteLoad` unless ``tables`` all come from the same load."""
+    def is_complete(self, tables: Sequence[str]) -> bool:
+        """Whether ``tables``, parent first, all come from the same finished load."""
         if self.is_plugged_in:
-            return
-        locations = [self.describe(table).get("location", "") for table in tables]
-        if len({tuple(storage.VERSION.findall(location)) for location in locations}) > 1:
+            finished = self._load_state(tables[0])
+            return all(finished.get(table) for table in tables)
+        return len({_versions(self.describe(table).get("location", "")) for table in tables}) == 1
+
+    def check_complete(self, tables: Sequence[str]) -> None:
+        if not self.is_complete(tables):
             raise IncompleteLoad(f"the last load of dataset {self.name} has not finished")
 
     def new_folder(self, table: str, version: str | None = None) -> str:
@@ -127,16 +172,18 @@ class Dataset:
         return f"{self._folder}/{table.lower()}.files/{version or storage.new_version()}"
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace the rows and columns of ``tables``, parent first; return the rows of each."""
+        """Replace the rows and columns of ``tables``, parent first; return the rows of each.
+
+        Child tables that an earlier load had and this one lacks leave the catalog; all other
+        tables of the dataset are left alone.
+        """
         counts = {check_table_name(table): Observation() for table in tables}
         counted = {
             table: rows.observe(counts[table], *named(rows="count(*)"))
             for table, rows in tables.items()
         }
         if self.is_plugged_in:
-            self.create()
-            for table, rows in counted.items():
-                rows.writeTo(self.identifier(table)).createOrReplace()
+            self._replace_through_connector(counted)
         else:
             log.info("Writing %d tables to %s", len(tables), self._folder)
             version = storage.new_version()
@@ -145,64 +192,158 @@ class Dataset:
             self.publish({table: rows.schema for table, rows in tables.items()}, folders)
         return {table: count.get["rows"] for table, count in counts.items()}
 
-    def publish(self, schemas: Mapping[str, StructType], folders: Mapping[str, str | None]) -> None:
-        """Point each table at its folder, or at an empty one. The first table is the parent.
+    def publish(self, schemas: Mapping[str, StructType], folders: Mapping[str, str]) -> None:
+        """Commit tables whose files are in place. The first is the parent."""
+        columns = {table: schema.toNullable().toDDL() for table, schema in schemas.items()}
+        stored = {table: StoredTable(columns[table], folders[table]) for table in schemas}
+        self.commit(Manifest(self.name, stored))
+
+    def commit(self, manifest: Manifest) -> None:
+        """Make ``manifest`` its family's newest, and have the catalog follow it."""
+        version = storage.new_version()
+        self._restore()
+        self.manifests.append(manifest, version)
+        self._enter(manifest, version)
+
+    def forget(self) -> None:
+        """Take the dataset's tables out of the catalog. Their files and manifests stay."""
+        for family in self.manifests.families():
+            if manifest := self.manifests.latest(family):
+                for table in [*manifest.views, *manifest.tables]:
+                    self._drop(table, self.describe(table))
+                _entered.pop(self._key(family), None)
+
+    def switch(self, table: str, stored: StoredTable, family: str) -> None:
+        """Point one table at its folder: in one step, keeping its grants, if its columns stay."""
+        identifier, described = self.identifier(table), self.describe(table)
+        if stored.partition_by is None:
+            stays = "partition_columns" not in described and _family(described) == family
+            stays = stays and _same_columns(self.read(table).schema, stored.columns)
+        else:
+            stays = _versions(described.get("location", "")) == _versions(stored.folder)
+        if not stays:
+            self._drop(table, described)
+            by = f"PARTITIONED BY ({quoted(stored.partition_by)})" if stored.partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {identifier} ({stored.columns}) USING parquet {by} "
+                f"LOCATION :folder TBLPROPERTIES ({FAMILY} = :family)",
+                {"folder": stored.folder, "family": family},
+            )
+        elif stored.partition_by is None:
+            self._move(table, stored.folder)
+        log.debug("Table %s.%s now reads %s", self.name, table, stored.folder)
+
+    def hand_over(self, table: str, rows: DataFrame) -> None:
+        """Have a connector replace one table."""
+        rows.writeTo(self.identifier(table)).createOrReplace()
+
+    def _replace_through_connector(self, tables: Mapping[str, DataFrame]) -> None:
+        parent = next(iter(tables))
+
+        def record(names: set[str], finished: bool) -> None:
+            state = placeholders(self.spark, "table_name", sorted(names))
+            self.hand_over(_state_table(parent), state.withColumn("finished", F.lit(finished)))
 
-        Child tables that an earlier load had and this one lacks leave the catalog; all other
-        tables of the dataset are left alone.
-        """
-        family = next(iter(schemas)).lower()
+        self.create()
+        earlier = set(self._load_state(parent))
+        record(earlier | set(tables), finished=False)
+        for table, rows in tables.items():
+            self.hand_over(table, rows)
+        for table in earlier - set(tables):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+        record(set(tables), finished=True)
+
+    def _load_state(self, parent: str) -> dict[str, bool]:
+        """For each table that a connector was given with ``parent``, whether that load finished."""
+        table = _state_table(parent)
+        return dict(self.read(table).collect()) if self.has(table) else {}
+
+    def _restore(self) -> None:
+        """Once, tell a catalog that began with this session what earlier jobs have stored."""
+        if self._is_restored:
+            return
+        self._is_restored = True
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            for family in self.manifests.families():
+                for version in self.manifests.versions(family)[-1:]:
+                    if version != _entered.get(self._key(family)):
+                        self._enter(self.manifests.read(family, version), version)
+
+    def _enter(self, manifest: Manifest, version: str) -> None:
+        """Partitions are added before the views change and dropped after, so a view is always whole."""
+        family = manifest.family
+        shown = _entered.pop(self._key(family), None)
+        is_known = shown in self.manifests.versions(family)
+        before = self.manifests.read(family, shown) if is_known else Manifest(self.name, {})
         self.create()
         present = self.tables(family)
-        for table, schema in schemas.items():
-            self.switch(table, schema, folders[table], family)
-        for table in present - {name.lower() for name in schemas}:
-            if _family(self.describe(table)) == family:
-                self.spark.sql(f"DROP TABLE {self.identifier(table)}")
-
-    def switch(self, table: str, schema: StructType, folder: str | None, family: str) -> None:
-        """Point one table at ``folder``: in one step, keeping its grants, if its columns stay."""
-        identifier = self.identifier(table)
-        move = f"ALTER TABLE {identifier} SET LOCATION :folder"
-        folder = folder or storage.make_folder(self.spark, self.new_folder(table))
-        described = self.describe(table)
-        if _family(described) == family and _same_columns(self.read(table).schema, schema):
-            self.spark.sql(move, {"folder": folder})
+        for table, stored in manifest.tables.items():
+            self.switch(table, stored, family)
+            known = before.tables[table].partitions if table in before.tables else {}
+            added = stored.partitions.items() - known.items()
+            run_together(self.spark, partial(self._point, table, stored.partition_by), added)
+        for view, sql in manifest.views.items() - before.views.items():
+            self._define_view(view, sql)
+        for table, stored in manifest.tables.items():
+            if stored.partition_by:
+                self._drop_other_partitions(table, stored)
+        for table in present - {name.lower() for name in manifest.tables}:
+            if _family(described := self.describe(table)) == family:
+                self._drop(table, described)
+        _entered[self._key(family)] = version
+
+    def _point(self, table: str, column: str, partition: tuple[str, str]) -> None:
+        alter, which = f"ALTER TABLE {self.identifier(table)}", f"PARTITION ({quoted(column)} = ?)"
+        self.spark.sql(f"{alter} ADD IF NOT EXISTS {which} LOCATION ?", list(partition))
+        self.spark.sql(f"{alter} {which} SET LOCATION ?", list(partition))
+
+    def _drop_other_partitions(self, table: str, stored: StoredTable) -> None:
+        identifier, column = self.identifier(table), quoted(stored.partition_by)
+        listed = self.spark.sql(f"SHOW PARTITIONS {identifier}").collect()
+        for value in {unquote(name.partition("=")[2]) for (name,) in listed} - set(stored.partitions):
+            self.spark.sql(f"ALTER TABLE {identifier} DROP PARTITION ({column} = ?)", [value])
+
+    def _define_view(self, view: str, sql: str) -> None:
+        described = self.describe(view)
+        if described.get("type") == "VIEW":
+            self.spark.sql(f"ALTER VIEW {self.identifier(view)} AS {sql}")
         else:
-            if described.get("type") == "MANAGED":
-                # Dropping it where it lies would delete its files.
-                self.spark.sql(move, {"folder": self.new_folder(table)})
-            if described:
-                self.spark.sql(f"DROP TABLE {identifier}")
-            self.define(table, schema, folder, {FAMILY: family})
-        log.info("Table %s.%s now reads %s", self.name, table, folder)
-
-    def define(
-        self,
-        table: str,
-        schema: StructType,
-        folder: str,
-        properties: Mapping[str, str],
-        partition_by: str | None = None,
-    ) -> None:
-        """Enter a new external Parquet table in the catalog."""
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        entries = ", ".join(f"{name} = ?" for name in properties)
-        self.spark.sql(
-            f"CREATE TABLE {self.identifier(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitioning} LOCATION ? TBLPROPERTIES ({entries})",
-            [folder, *properties.values()],
-        )
+            self._drop(view, described)
+            self.spark.sql(f"CREATE VIEW {self.identifier(view)} AS {sql}")
+
+    def _drop(self, table: str, described: dict) -> None:
+        """Take a table or view, if there is one, out of the catalog, and leave its files."""
+        if described.get("type") == "MANAGED":
+            # Dropping it where it lies would delete its files.
+            self._move(table, self.new_folder(table))
+        if described:
+            kind = "VIEW" if described["type"] == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {self.identifier(table)}")
+
+    def _move(self, table: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier(table)} SET LOCATION ?", [folder])
+
+    def _key(self, family: str) -> tuple[str, str, str]:
+        return self.spark.sparkContext.applicationId, self.name, family
 
     @cached_property
     def _folder(self) -> str:
-        self.create()
-        return unquote(self.spark.catalog.getDatabase(self._namespace).locationUri)
+        if self._location is None and self.spark.catalog.databaseExists(self._namespace):
+            return unquote(self.spark.catalog.getDatabase(self._namespace).locationUri)
+        return f"{warehouse_folder(self.spark, self._location)}/{catalog_name(self.name)}.db"
+
+
+def _state_table(parent: str) -> str:
+    return f"load_of_{parent}"
+
+
+def _versions(location: str) -> tuple[str, ...]:
+    return tuple(storage.VERSION.findall(location))
 
 
 def _family(described: dict) -> str | None:
     return described.get("table_properties", {}).get(FAMILY)
 
 
-def _same_columns(old: StructType, new: StructType) -> bool:
-    return old.simpleString() == new.simpleString()
+def _same_columns(schema: StructType, columns: str) -> bool:
+    return schema.simpleString() == StructType.fromDDL(columns).simpleString()

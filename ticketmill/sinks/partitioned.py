@@ -1,203 +1,77 @@
 """Tables of which a write replaces only some partitions.
 
-New rows go to a new folder, and the catalog's partitions are then pointed at it one by one. Other
-partitions are not rewritten, a job may read the partitions that it replaces, and after a failure
-each partition is either wholly old or wholly new.
+New rows go to a new folder, and the table's partitions are then pointed at it. Other partitions are
+not rewritten, and a job may read the partitions that it replaces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ticketmill import storage
-from ticketmill.functions.columns import quoted
-from ticketmill.parallel import run_together
-from ticketmill.sinks.datasets import FAMILY, Dataset, check_table_name
-
-BUCKET = "storage_bucket"
-BATCH = "stream_batch"
-
-# The table property that holds a keyed table's bucket expression.
-BUCKET_RULE = "ticketmill.bucket"
-
-SHORTEST_RUN = 8192
-ID_BUCKETS = 1024
-
-
-def id_buckets(rows: DataFrame, buckets: int = ID_BUCKETS) -> str:
-    """A bucket expression that keeps neighbouring ids together, fitted to the ids of ``rows``.
-
-    Issues of one age are active together, so a refresh tends to touch few buckets. Today's ids
-    fill a quarter of them at most, which leaves room to grow before old and new ids share one.
-    """
-    low, high = rows.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
-    run = max(SHORTEST_RUN, 4 * (high - low) // buckets)
-    return f"pmod(id div {run:d}, {buckets:d})"
+from ticketmill.sinks.datasets import Dataset, check_table_name
+from ticketmill.sinks.manifests import Manifest, StoredTable
 
 
 class PartitionedTable:
-    """A table of the session catalog that is partitioned by one column."""
+    """A table of the session catalog that is partitioned by one column. It takes one writer."""
 
     def __init__(self, dataset: Dataset, name: str, partition_by: str):
         if dataset.is_plugged_in:
             raise ValueError("tables that are refreshed in parts need the session catalog")
         self.spark = dataset.spark
         self.dataset = dataset
-        self.name = check_table_name(name)
+        self.name = check_table_name(name).lower()
         self.partition_by = partition_by
 
     def exists(self) -> bool:
-        return self.dataset.has(self.name)
+        return bool(self.dataset.manifests.versions(self.name))
 
     def read(self) -> DataFrame:
-        """The table's rows, without the columns that only serve its upkeep."""
-        return self.dataset.read(self.name).drop(BUCKET, BATCH)
-
-    def home(self) -> str:
-        """A folder that was new when the table was created, and stays its own."""
-        return self.dataset.describe(self.name)["location"]
-
-    def create(self, schema: StructType) -> None:
-        """Create the table if it is absent, else make sure that it has these columns."""
-        if not self.exists():
+        return self.dataset.read(self.name)
+
+    def manifest(self, schema: StructType | None = None) -> Manifest:
+        """The latest one, which must have these columns, or else one for a new and empty table."""
+        latest = self.dataset.manifests.latest(self.name)
+        if latest is None:
+            if schema is None:
+                raise ValueError(f"dataset {self.dataset.name} has no table {self.name}")
             home = storage.make_folder(self.spark, self.dataset.new_folder(self.name))
-            self.dataset.define(self.name, schema, home, self._properties(), self.partition_by)
-            return
-        wanted = {(field.name, field.dataType.simpleString()) for field in schema}
-        if mismatch := wanted ^ set(self.dataset.read(self.name).dtypes):
+            table = StoredTable(schema.toNullable().toDDL(), home, self.partition_by)
+            return Manifest(self.dataset.name, {self.name: table})
+        table = latest.tables[self.name]
+        if table.partition_by != self.partition_by:
+            raise ValueError(f"table {self.name} is not partitioned by {self.partition_by}")
+        stored = StructType.fromDDL(table.columns)
+        if mismatch := _columns(stored) ^ _columns(schema or stored):
             columns = sorted({name for name, _ in mismatch})
             raise ValueError(f"table {self.name} and the new rows differ in the columns {columns}")
+        return latest
 
     def replace_partitions(self, rows: DataFrame, scope: Iterable = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of those in ``scope``.
 
         Spark's dynamic overwrite would keep a partition for which no row came.
         """
-        self.create(rows.schema)
+        manifest = self.manifest(rows.schema)
         folder = self.dataset.new_folder(self.name)
         rows.write.partitionBy(self.partition_by).parquet(folder)
-        written = storage.partition_folders(self.spark, folder)
-        values = set(written) | {str(value) for value in scope}
-        run_together(self.spark, lambda value: self._point(value, written.get(value)), values)
-
-    def _properties(self) -> dict[str, str]:
-        return {FAMILY: self.name}
-
-    def _point(self, value: str, folder: str | None) -> None:
-        alter = f"ALTER TABLE {self.dataset.identifier(self.name)}"
-        partition = f"PARTITION ({quoted(self.partition_by)} = :value)"
-        if folder is None:
-            self.spark.sql(f"{alter} DROP IF EXISTS {partition}", {"value": value})
-            return
-        arguments = {"value": value, "folder": folder}
-        self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION :folder", arguments)
-        self.spark.sql(f"{alter} {partition} SET LOCATION :folder", arguments)
-
-
-class KeyedTable(PartitionedTable):
-    """One row per key, in buckets, so that a change rewrites only the buckets that it touches.
-
-    ``bucket`` gives a SQL expression that maps the keys to a whole number. It is asked only for a
-    new table, which then keeps that expression for life.
-    """
-
-    def __init__(
-        self, dataset: Dataset, name: str, bucket: Callable[[], str], keys: Sequence[str] = ("id",)
-    ):
-        super().__init__(dataset, name, BUCKET)
-        self.keys = list(keys)
-        stored = dataset.describe(name).get("table_properties", {})
-        self._rule = stored.get(BUCKET_RULE) or bucket()
-        self._bucket = f"bigint({self._rule}) AS {BUCKET}"
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only ones."""
-        before = self._buckets(self.read()) if self.exists() else []
-        self.replace_partitions(self._in_buckets(rows), before)
-
-    def merge(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows with these distinct ``keys`` and add ``rows``, which have some of them.
-
-        Store ``keys`` first: they are read twice, and if Spark knows them to be few, the rows
-        that stay are copied without a shuffle.
-        """
-        self._rewrite(self._buckets(keys), keys, rows)
-
-    def _properties(self) -> dict[str, str]:
-        return super()._properties() | {BUCKET_RULE: self._rule}
-
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", self._bucket).hint("rebalance", F.col(BUCKET))
-
-    def _buckets(self, keys: DataFrame) -> list[int]:
-        return [row[BUCKET] for row in keys.selectExpr(self._bucket).distinct().collect()]
-
-    def _stored(self, buckets: list[int]) -> DataFrame:
-        listed = ", ".join(map(str, buckets)) or "NULL"
-        return self.dataset.read(self.name).where(f"{BUCKET} IN ({listed})")
-
-    def _rewrite(self, buckets: list[int], keys: DataFrame, rows: DataFrame) -> None:
-        added = self._in_buckets(rows)
-        self.create(added.schema)
-        if buckets:
-            kept = self._stored(buckets).join(keys.select(self.keys), self.keys, "left_anti")
-            self.replace_partitions(kept.unionByName(added), buckets)
-
-
-class AppendedBatches(PartitionedTable):
-    """A stream's rows, a partition per batch. A batch that is repeated replaces its first try."""
-
-    def __init__(self, dataset: Dataset, name: str):
-        super().__init__(dataset, name, BATCH)
-
-    def prepare(self, columns: str) -> None:
-        self.create(StructType.fromDDL(f"{columns}, {BATCH} BIGINT"))
-
-    def add_batch(self, batch_id: int, rows: DataFrame) -> None:
-        self.replace_partitions(_stamped(rows, batch_id), [batch_id])
-
-
-class FoldedBatches(KeyedTable):
-    """A stream's totals per key.
-
-    ``combine`` has, for every other column, a SQL expression over ``old.<column>`` and
-    ``new.<column>``. Each row records the last batch it took in, so a batch that is repeated after
-    a failure changes only the rows that it had not reached.
-    """
-
-    def __init__(
-        self,
-        dataset: Dataset,
-        name: str,
-        bucket: Callable[[], str],
-        keys: Sequence[str],
-        combine: Mapping[str, str],
-    ):
-        super().__init__(dataset, name, bucket, keys)
-        self._combined = [
-            f"""CASE WHEN old.{BATCH} IS NULL THEN new.{column}
-                     WHEN old.{BATCH} = new.{BATCH} THEN old.{column}
-                     ELSE {sql} END AS {column}"""
-            for column, sql in combine.items()
-        ]
-
-    def prepare(self, columns: str) -> None:
-        self.create(StructType.fromDDL(f"{columns}, {BATCH} BIGINT, {BUCKET} BIGINT"))
-
-    def add_batch(self, batch_id: int, totals: DataFrame) -> None:
-        touched = Observation()
-        totals = totals.selectExpr("*", self._bucket)
-        totals = totals.observe(touched, F.collect_set(BUCKET).alias("buckets")).drop(BUCKET)
-        with storage.materialized(_stamped(totals, batch_id)) as news:
-            buckets = list(touched.get["buckets"])
-            both = news.alias("new").join(self._stored(buckets).alias("old"), self.keys, "left")
-            rows = both.selectExpr(*self.keys, *self._combined, f"new.{BATCH}")
-            self._rewrite(buckets, news, rows)
-
-
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.selectExpr("*", f"{batch_id:d}L AS {BATCH}")
+        emptied = set(map(str, scope))
+        kept = {value: at for value, at in self.partitions(manifest).items() if value not in emptied}
+        self.commit(manifest, kept | storage.partition_folders(self.spark, folder))
+
+    def partitions(self, manifest: Manifest) -> dict[str, str]:
+        return manifest.tables[self.name].partitions
+
+    def commit(self, manifest: Manifest, partitions: dict[str, str]) -> None:
+        """Commit ``manifest`` with exactly these folders as the table's partitions."""
+        table = replace(manifest.tables[self.name], partitions=partitions)
+        self.dataset.commit(replace(manifest, tables={self.name: table}))
+
+
+def _columns(schema: StructType) -> set[tuple[str, str]]:
+    return {(field.name, field.dataType.simpleString()) for field in schema}

@@ -6,6 +6,7 @@ may go, for whatever enforces retention on the storage.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from itertools import accumulate
@@ -14,18 +15,26 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from ticketmill import storage
-from ticketmill.sinks.datasets import SESSION_CATALOG, Dataset
+from ticketmill.sinks.datasets import SESSION_CATALOG, warehouse_folder
+from ticketmill.sinks.manifests import ManifestLog
 
 
-def superseded_folders(spark: SparkSession, min_age: timedelta) -> list[str]:
-    """The earlier versions of the catalog's tables and partitions, which no table reads any more.
+def superseded_folders(
+    spark: SparkSession, min_age: timedelta, location: str | None = None
+) -> list[str]:
+    """The folders that no table has read for ``min_age``, counted from when they were replaced.
 
-    A running load's folders look the same, so ``min_age`` must be longer than any load takes.
+    The datasets in ``location``, by default Spark's warehouse, and those of the catalog are looked
+    at. A running load's folders are read by nothing yet, so ``min_age`` must exceed any load's time.
     """
-    used = {storage.qualified(spark, folder) for folder in _folders_in_use(spark)}
+    too_young = storage.version_stamp(datetime.now(timezone.utc) - min_age)
+    used = {
+        storage.qualified(spark, folder)
+        for dataset in _dataset_folders(spark, location)
+        for folder in _folders_read_since(ManifestLog(spark, dataset), too_young)
+    }
     on_the_way = {above for folder in used for above in accumulate(folder.split("/"), _below)}
     homes = {storage.VERSION.split(folder)[0] for folder in used}
-    too_young = storage.version_stamp(datetime.now(timezone.utc) - min_age)
 
     def unused(folder: str) -> Iterator[str]:
         if folder not in on_the_way:
@@ -43,14 +52,21 @@ def superseded_folders(spark: SparkSession, min_age: timedelta) -> list[str]:
     ]
 
 
-def _folders_in_use(spark: SparkSession) -> Iterator[str]:
-    for (name,) in spark.sql(f"SHOW NAMESPACES IN {SESSION_CATALOG}").collect():
-        dataset = Dataset(spark, name.strip("`"), SESSION_CATALOG)
-        for table in dataset.tables():
-            location = dataset.describe(table).get("location", "")
-            if storage.VERSION.search(location):
-                files = dataset.read(table).inputFiles()
-                yield from {location, *(unquote(file).rpartition("/")[0] for file in files)}
+def _dataset_folders(spark: SparkSession, location: str | None) -> set[str]:
+    warehouse = warehouse_folder(spark, location)
+    listed = spark.sql(f"SHOW NAMESPACES IN {SESSION_CATALOG}").collect()
+    named = [spark.catalog.getDatabase(f"{SESSION_CATALOG}.{name}") for (name,) in listed]
+    stored = {_below(warehouse, name) for name in storage.subfolders(spark, warehouse)}
+    return stored | {unquote(database.locationUri) for database in named}
+
+
+def _folders_read_since(manifests: ManifestLog, stamp: str) -> Iterator[str]:
+    """Those of the manifest that was current at ``stamp``, and of all later ones."""
+    for family in manifests.families():
+        versions = manifests.versions(family)
+        for version in versions[max(bisect_left(versions, stamp) - 1, 0) :]:
+            for table in manifests.read(family, version).tables.values():
+                yield from table.folders()
 
 
 def _below(folder: str, name: str) -> str:

@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -98,9 +98,28 @@ def make_folder(spark: SparkSession, location: str) -> str:
 
 def subfolders(spark: SparkSession, location: str) -> list[str]:
     """The names of the folders directly inside ``location``; none if that doesn't exist."""
+    return _names(spark, location, of_folders=True)
+
+
+def file_names(spark: SparkSession, location: str) -> list[str]:
+    """The names of the files directly inside ``location``; none if that doesn't exist."""
+    return _names(spark, location, of_folders=False)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
     file_system, path = _open(spark, location)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    draft = path.suffix(".draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, path):
+        raise OSError(f"could not create {location}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = _open(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def partition_folders(spark: SparkSession, location: str) -> dict[str, str]:
@@ -109,6 +128,12 @@ def partition_folders(spark: SparkSession, location: str) -> dict[str, str]:
     return {unquote(name.partition("=")[2]): f"{location}/{name}" for name in names}
 
 
+def _names(spark: SparkSession, location: str, of_folders: bool) -> list[str]:
+    file_system, path = _open(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory() == of_folders)
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -50,8 +50,8 @@ COMMENT_LISTS = LiveTotals(
     """,
     rows=comment_lists,
     combine={
-        "n_comments": "old.n_comments + new.n_comments",
-        "commentaires": "sort_array(concat(old.commentaires, new.commentaires))",
+        "n_comments": "int(sum(n_comments))",
+        "commentaires": "sort_array(flatten(collect_list(commentaires)))",
     },
 )
 
@@ -66,9 +66,8 @@ DAILY_ACTIVITY = LiveTotals(
     rows=daily_activity,
     keys=("project_code", "activity_date"),
     combine={
-        "comments": "old.comments + new.comments",
-        "service_comments": "old.service_comments + new.service_comments",
-        "last_comment": "greatest(old.last_comment, new.last_comment)",
+        "comments": "sum(comments)",
+        "service_comments": "sum(service_comments)",
+        "last_comment": "max(last_comment)",
     },
-    bucket="pmod(year(activity_date), 16)",
 )

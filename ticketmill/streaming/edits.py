@@ -47,8 +47,6 @@ CHANGELOG = LiveTable(
     rows=changelog,
 )
 
-_IS_NEWER = "(new.changed_at, new.group_id) > (old.changed_at, old.group_id)"
-
 CURRENT_STATUS = LiveTotals(
     name="current_status",
     follows="changegroup",
@@ -58,9 +56,9 @@ CURRENT_STATUS = LiveTotals(
     """,
     rows=current_status,
     combine={
-        "status_edits": "old.status_edits + new.status_edits",
+        "status_edits": "sum(status_edits)",
         **{
-            column: f"if({_IS_NEWER}, new.{column}, old.{column})"
+            column: f"max_by({column}, (changed_at, group_id))"
             for column in ("status_id", "status_tache", "changed_at", "group_id")
         },
     },

@@ -1,8 +1,8 @@
 """Run a batch transformation on a stream, and store what each batch adds exactly once.
 
 The stored table is the only state. There is no watermark, so no row is ever too late, and no state
-store that grows with the number of issues. Spark repeats the batch during which a stream failed;
-both kinds of table below take a repeated batch without doubling it.
+store that grows with the number of issues. A batch writes only its own rows, as a layer of the
+table. Spark repeats the batch during which a stream failed, which then replaces its first try.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.sinks.datasets import Dataset
-from ticketmill.sinks.partitioned import BATCH, BUCKET, AppendedBatches, FoldedBatches, id_buckets
+from ticketmill.sinks.layered import FoldedTable, LayeredTable
 from ticketmill.sources.schemas import SCHEMAS
 from ticketmill.sources.tracker import Source, Tracker, open_tracker
 
@@ -48,44 +48,47 @@ class LiveTable:
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The table as it stands."""
-        return dataset.read(self.name).drop(BUCKET, BATCH)
+        return dataset.read(self.name)
 
     def start(
-        self, arrivals: DataFrame, source: Source, dataset: Dataset, every: str | None = None
+        self,
+        arrivals: DataFrame,
+        source: Source,
+        dataset: Dataset,
+        every: str | None = None,
+        compact_every: int | None = None,
     ) -> StreamingQuery:
         """Start or resume the stream: until it has caught up, or for good at interval ``every``.
 
         The other tables are looked up in ``source`` as they are when a batch runs, so an issue
-        must land there before its comments arrive, and an edit's items before the edit.
+        must land there before its comments arrive, and an edit's items before the edit. A table
+        takes one writer, so a stream that never stops compacts it after ``compact_every`` batches.
         """
         tracker = open_tracker(dataset.spark, source)
-        table = self._table(dataset, tracker)
+        table = self._table(dataset)
         table.prepare(self.columns)
 
         def take(batch: DataFrame, batch_id: int) -> None:
             table.add_batch(batch_id, self.rows(tracker.around_batch(self.follows, batch)))
             log.info("Table %s.%s has taken batch %d", dataset.name, self.name, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                table.compact()
 
         writer = arrivals.drop(*self.ignores).writeStream.foreachBatch(take)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # The checkpoint lives and dies with the table: a table made anew is filled from the start.
         return writer.trigger(**trigger).start(checkpointLocation=f"{table.home()}/_checkpoint")
 
-    def _table(self, dataset: Dataset, tracker: Tracker) -> AppendedBatches | FoldedBatches:
-        return AppendedBatches(dataset, self.name)
+    def _table(self, dataset: Dataset) -> LayeredTable:
+        return LayeredTable(dataset, self.name)
 
 
 @dataclass(frozen=True, kw_only=True)
 class LiveTotals(LiveTable):
-    """A live table with one row per key, into which ``combine`` folds each batch's row."""
+    """A live table with one row per key. ``combine`` has the aggregate that folds each column."""
 
     keys: Sequence[str] = ("id",)
     combine: Mapping[str, str]
-    # The bucket expression of a table that is not keyed by issue id.
-    bucket: str | None = None
 
-    def _table(self, dataset: Dataset, tracker: Tracker) -> FoldedBatches:
-        def bucket() -> str:
-            return self.bucket or id_buckets(tracker["issue"])
-
-        return FoldedBatches(dataset, self.name, bucket, self.keys, self.combine)
+    def _table(self, dataset: Dataset) -> LayeredTable:
+        return FoldedTable(dataset, self.name, self.keys, self.combine)
