@@ -3,7 +3,7 @@
 Documents are dealt into chunks of a few MB. That one shuffle of the texts serves three passes:
 
 1. Each chunk is recompressed and posts its windows' top symbols to buckets, which answer with the
-   symbols that occur more than once. A repeated window always has such a symbol.
+   symbols that several documents have. A repeated window always has such a symbol.
 2. Only those windows are verified. They are posted under a 128-bit fingerprint of all their words,
    and the buckets answer with the places that are not in the first document to hold them.
 3. The words at those places are cut.
@@ -94,7 +94,9 @@ def _post_symbols(window: int, buckets: int, chunk: pa.Table) -> Columns:
     found = []
     for _, words, _ in _batches(chunk):
         starts = words.window_starts(window)
-        found.append(_symbol_keys(words, words.hashes(), starts, window, buckets)[0])
+        keys, windows_per_key = _symbol_keys(words, words.hashes(), starts, window, buckets)
+        owner = words.owner[starts[arrays.bounds_of(windows_per_key)[:-1]]]
+        found += map(arrays.distinct, np.split(keys, np.flatnonzero(arrays.changes(owner))))
     keys = np.sort(np.concatenate(found))
     keys = np.delete(keys, 2 + np.flatnonzero(keys[2:] == keys[:-2]))
     bucket = (keys >> SYMBOL_BITS).astype(np.int64)
