@@ -33,7 +33,8 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFra
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     docs = unique_rows(docs.select("doc_id", "text"))
-    pieces = map_texts(docs, partial(_cut, encoder, capacity), "first long, pieces array<binary>")
+    cut = partial(_cut, encoder.for_tasks(docs.sparkSession), capacity)
+    pieces = map_texts(docs, cut, "first long, pieces array<binary>")
     return pieces.selectExpr("doc_id", "first", "posexplode(pieces) AS (piece, ids)").selectExpr(
         "doc_id",
         "piece",

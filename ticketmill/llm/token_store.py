@@ -74,7 +74,7 @@ class TokenStore:
         """
         docs = unique_rows(docs.select(F.col("doc_id").cast("long"), whole_text()))
         as_table = table_maker(self._spark, StructType.fromDDL(DOCUMENTS))
-        write_shard = partial(_write_shard, self.folder)
+        write_shard, encoder = partial(_write_shard, self.folder), encoder.for_tasks(self._spark)
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_shard = TaskContext.get().partitionId() << 32

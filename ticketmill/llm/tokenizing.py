@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import os
 import string
+from copy import copy
 from functools import cached_property
 from itertools import batched
 from pathlib import Path
 from struct import pack
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ticketmill.llm import arrays
@@ -22,8 +25,9 @@ from ticketmill.llm.words import WHITE_SPACE
 
 TOKEN_ID = np.dtype("<u4")
 
-# About 100 MB of a task's memory.
-REMEMBERED_SEGMENTS = 600_000
+# About 200 MB of a worker's memory.
+REMEMBERED_SEGMENTS = 1_300_000
+LONGEST_REMEMBERED = 32
 SEGMENTS_PER_CALL = 256
 
 # The kinds of byte that tell where a segment ends.
@@ -57,9 +61,17 @@ class Encoder:
     """
 
     def __init__(self, file: str, end_id: int):
-        self._definition = Path(file).read_text(encoding="utf-8")
         self._end = pack("<I", end_id)
-        self._known: dict[str, bytes] = {}
+        self._state = SimpleNamespace(value={"definition": Path(file).read_text(encoding="utf-8")})
+
+    def for_tasks(self, spark: SparkSession) -> Encoder:
+        """A copy that remembers segments from task to task.
+
+        Its state is a broadcast value, which a Python worker loads once and then keeps.
+        """
+        shared = copy(self)
+        shared._state = spark.sparkContext.broadcast({"definition": self._state.value["definition"]})
+        return shared
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
@@ -74,15 +86,17 @@ class Encoder:
         ids, bounds = arrays.unpack(encoded.take(codes), TOKEN_ID)
         return ids, bounds[np.append(0, ends) + np.arange(len(text_bounds))]
 
-    @cached_property
+    @property
     def _tokenizer(self) -> Tokenizer:
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        state = self._state.value
+        if "tokenizer" not in state:
+            # Spark runs a task on every core already.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer = state["tokenizer"] = Tokenizer.from_str(state["definition"])
+            tokenizer.encode_special_tokens = True
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        return state["tokenizer"]
 
     @cached_property
     def _splits_safely(self) -> bool:
@@ -92,13 +106,18 @@ class Encoder:
         return [b"".join(in_parts)] == self._tokenize([PROBE])
 
     def _look_up(self, segments: np.ndarray) -> list[bytes]:
-        known = self._known
-        if len(known) > REMEMBERED_SEGMENTS:
-            known.clear()
+        known = self._state.value.setdefault("known", {})
+        # The segments that came last are the rarest.
+        while len(known) > REMEMBERED_SEGMENTS:
+            known.popitem()
         unknown = [segment for segment in segments if segment not in known]
         for some in batched(unknown, SEGMENTS_PER_CALL):
             known.update(zip(some, self._tokenize(some)))
-        return [known[segment] for segment in segments]
+        found = [known[segment] for segment in segments]
+        for segment in unknown:
+            if len(segment) > LONGEST_REMEMBERED:
+                del known[segment]
+        return found
 
     def _tokenize(self, segments) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
