@@ -41,7 +41,8 @@ def quality_model(spark):
     def junk(seed):
         return sentences(seed, 6).upper().replace(" ", "!! ") + f"\n{sentences(-seed, 1)}"
 
-    return train_quality(*labelled(spark, [sentences(n, 6) if n % 2 else junk(n) for n in range(80)]))
+    texts = [sentences(n, 6) if n % 2 else junk(n) for n in range(80)]
+    return train_quality(*labelled(spark, texts))
 
 
 def test_marginals_equal_those_from_all_state_sequences():

@@ -23,7 +23,7 @@ def corpus(spark):
     """One source holds most rows, and the language depends on the source."""
     return spark.range(60_000).selectExpr(
         "id AS doc_id",
-        "CASE id % 10 WHEN 0 THEN 'books' WHEN 1 THEN NULL WHEN 2 THEN 'spam' ELSE 'web' END source",
+        "array('books', NULL, 'spam', 'web')[least(int(id % 10), 3)] AS source",
         "if(pmod(hash(id), 10) < if(id % 10 = 0, 5, 2), 'fr', 'en') AS lang",
         "least(pmod(hash(id, 1), 4), 2) AS topic",
         "pmod(hash(id, 2), 200) AS size",
@@ -45,7 +45,8 @@ def test_all_margins_are_met_in_expectation_and_nearly_in_the_sample(corpus):
         "topic": dict.fromkeys("012", 1 / 3),
     }
     for margin, target in wanted.items():
-        assert shares(planned, margin, lambda row: row.probability) == pytest.approx(target, abs=1e-3)
+        expected = shares(planned, margin, lambda row: row.probability)
+        assert expected == pytest.approx(target, abs=1e-3)
         assert shares(planned, margin, lambda row: row.selected) == pytest.approx(target, abs=0.02)
     assert shares(planned, "selected", lambda row: 1)[True] == pytest.approx(0.2, abs=0.01)
 
@@ -59,7 +60,8 @@ def test_a_scarce_source_is_taken_whole_and_never_twice(corpus, caplog):
 
 
 def test_many_cells_are_fitted_in_spark_to_the_same_rates(spark):
-    rows = [("ax", "a", "x", 900), ("ay", "a", "y", 50), ("bx", "b", "x", 300), ("by", "b", "y", 400)]
+    tokens = {"ax": 900, "ay": 50, "bx": 300, "by": 400}
+    rows = [(cell, *cell, count) for cell, count in tokens.items()]
     cells = spark.createDataFrame(rows, "cell STRING, one STRING, two STRING, tokens LONG")
     targets = {
         "one": spark.createDataFrame([("a", 300.0), ("b", 300.0)]),
@@ -75,11 +77,12 @@ def test_the_sample_gets_flatter_shares(spark, sample):
     for margin, exponent in (("source", 0.5), ("lang", 0.7), ("topic", 0.8)):
         powers = {value: share**exponent for value, share in shares(planned, margin, bool).items()}
         target = {value: power / sum(powers.values()) for value, power in powers.items()}
-        assert shares(planned, margin, lambda row: row.probability) == pytest.approx(target, abs=1e-3)
+        expected = shares(planned, margin, lambda row: row.probability)
+        assert expected == pytest.approx(target, abs=1e-3)
 
 
 def test_texts_with_much_the_same_words_mostly_share_a_topic():
-    texts = [f"{prose(seed, 400)} {prose(f'{seed}{own}', 4)}" for seed in range(100) for own in "ab"]
+    texts = [f"{prose(n, 400)} {prose(f'{n}{own}', 4)}" for n in range(100) for own in "ab"]
     topics = vocabulary_topics(Words(pa.array(texts)))
     assert len(set(topics)) == 8 and (topics[0::2] == topics[1::2]).mean() > 0.75
 

@@ -41,7 +41,8 @@ def random_sets(draw, count, size):
 
 
 def test_the_sample_matches_its_definition(spark, sample):
-    assert_matches_sql(queries.near_duplicates(spark, sample), definition("near_duplicates"), sample)
+    groups = queries.near_duplicates(spark, sample)
+    assert_matches_sql(groups, definition("near_duplicates"), sample)
 
 
 def test_a_crowd_of_copies_in_tiny_tiles_loses_no_link(spark, as_if_huge):
@@ -81,7 +82,8 @@ def test_estimates_are_close(words):
     texts = pa.array([" ".join(text[: words * 5 // 6]), " ".join(text[words // 6 :])])
     one, other = (shingles(text, 2) for text in texts.to_pylist())
     registers = hyperminhash.sketch(*hyperminhash.shingle_sets(texts, 2))
-    estimate, _ = hyperminhash.estimate(registers[0], len(one), registers[1:], np.array([len(other)]))
+    sizes = np.array([len(one), len(other)])
+    estimate, _ = hyperminhash.estimate(registers[0], sizes[0], registers[1:], sizes[1:])
     assert estimate[0] == pytest.approx(len(one & other) / len(one | other), abs=0.08)
 
 

@@ -36,13 +36,15 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, sample, results):
 
 def test_copies_go(results):
     before, after = (results[name].select("text") for name in ("toxicity", "near_duplicates"))
-    assert 0.8 * before.count() < after.count() == after.distinct().count() < before.distinct().count()
+    assert after.count() == after.distinct().count()
+    assert 0.8 * before.count() < after.count() < before.distinct().count()
 
 
 def test_secrets_go_and_their_documents_stay(results):
     before, after = results["near_duplicates"], results["secrets"]
     assert ids(after) == ids(before)
-    assert ids(after.exceptAll(before)) == ids(find_secrets(before).where("size(secrets) > 0")) != set()
+    leaking = ids(find_secrets(before).where("size(secrets) > 0"))
+    assert leaking and ids(after.exceptAll(before)) == leaking
     assert find_secrets(after).where("size(secrets) > 0").isEmpty()
     assert after.where("n_chars <> length(text)").isEmpty()
 
@@ -65,5 +67,6 @@ def test_no_documents_give_no_sequences(spark, no_documents, sample):
 
 def test_one_whole_row_stands_for_a_repeated_id(spark, as_if_huge):
     rows = [(1, "b", {"k": 1}), (1, "c", {"k": 2}), *[(1, None, None)] * 50, (2, None, None)]
-    docs = spark.createDataFrame([*rows, (None, "x", None)], "doc_id INT, text STRING, row MAP<STRING, INT>")
+    schema = "doc_id INT, text STRING, row MAP<STRING, INT>"
+    docs = spark.createDataFrame([*rows, (None, "x", None)], schema)
     assert tuples(unique_rows(docs)) == [(1, "c", {"k": 2}), (2, None, None)]

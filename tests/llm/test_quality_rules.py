@@ -55,10 +55,11 @@ def test_odd_rows(spark, odd, no_documents, no_labels):
 
 def test_each_stratum_gets_the_cutoff_that_its_holdout_supports(spark):
     draw = np.random.default_rng(0)
-    kinds = [("prose", 1, 5, 6000), ("prose", 0, 80, 6000), ("code", 1, 60, 1500), ("rare", 1, 5, 30)]
+    kinds = [("prose", 1, 5, 6000), ("prose", 0, 80, 6000), ("code", 1, 60, 1500)]
+    kinds += [("rare", 1, 5, 30), ("rare", 0, 80, 30)]
     rows = [
         (stratum, label, int(symbols))
-        for stratum, label, typical, count in [*kinds, ("rare", 0, 80, 30)]
+        for stratum, label, typical, count in kinds
         for symbols in typical * draw.lognormal(0, 0.5, count)
     ]
     measured, labels = signals(spark, [(number, *row) for number, row in enumerate(rows)])

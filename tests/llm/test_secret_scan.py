@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,8 +16,9 @@ from ticketmill.llm.secret_scan import GENERIC_RULES, RULES, find_secrets, redac
 from ticketmill.llm.trigram_index import build_index, with_candidates
 from ticketmill.llm.trigram_queries import EVERYTHING, AllOf, trigram_query
 
+KEYWORDS = "password|passwd|secret|token|api_?key"
 PLAIN_RULES = {
-    "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (rf"""(?ai:{KEYWORDS})["']? *[:=] *["']?([\w+/.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]+)", 16),
 }
@@ -58,7 +58,8 @@ def test_jumbled_fragments_match_brute_force(spark, as_if_huge):
     fragments = ["password", "ToKeN", "api_key", "APIKEY", "ſecret", "=", ": ", " = '", '"', "😀é"]
     fragments += ["AKIA", "ABCDEFG", "01234567", "89abcdef", "x/y+z", " ", "\n", "=" * 6, "İ"]
     draw = random.Random(0)
-    texts = {7 * n - 500: "".join(draw.choices(fragments, k=draw.randrange(60))) for n in range(900)}
+    ids = range(-500, 5800, 7)
+    texts = {n: "".join(draw.choices(fragments, k=draw.randrange(60))) for n in ids}
     expected = [(doc_id, brute_force(text)) for doc_id, text in texts.items()]
     assert {kind for _, found in expected for kind, *_ in found} == set(PLAIN_RULES)
     assert tuples(find_secrets(documents(spark, texts), GENERIC_RULES)) == expected
@@ -90,7 +91,8 @@ def test_odd_rows(spark, odd, no_documents):
     assert find_secrets(no_documents).isEmpty()
     rows = [(None, "token=abcdefghijkl"), (None, "x"), (1, "x"), (1, " token=abcdefghijkl")]
     found = find_secrets(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
-    assert tuples(found) == [(None, []), (None, [("assign", 6, 18)]), (1, []), (1, [("assign", 7, 19)])]
+    early, late = [("assign", 6, 18)], [("assign", 7, 19)]
+    assert tuples(found) == [(None, []), (None, early), (1, []), (1, late)]
 
 
 def test_a_stored_index_picks_the_candidates(spark, tmp_path):

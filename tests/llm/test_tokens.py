@@ -109,7 +109,8 @@ def test_packing_the_sample(spark, sample):
         ids = ids_of(text, BYTE_LEVEL, 2)
         for piece, end in enumerate(reversed(range(len(ids), 0, -1024))):
             start = max(end - 1024, 0)
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(as_bytes(ids[start:end]))))
+            checksum = zlib.crc32(as_bytes(ids[start:end]))
+            expected.append((doc_id, piece, start, end - start, checksum))
     rows = tuples(queries.best_fit_packing(spark, sample))
     assert [row[:5] for row in rows] == expected
 
@@ -129,7 +130,7 @@ def test_sequences_of_odd_rows_give_back_every_document(odd, no_documents):
         for row in build_sequences(odd, fresh, 64).collect()
         for piece in row.pieces
     )
-    joined = [b"".join(ids for *_, ids in own) for _, own in groupby(pieces, lambda piece: piece[0])]
+    joined = [b"".join(ids for *_, ids in own) for _, own in groupby(pieces, lambda row: row[0])]
     assert joined == [as_bytes(ids_of(text, BYTE_LEVEL)) for text in ODD_TEXTS]
     assert build_sequences(no_documents, fresh, 64).isEmpty()
 
@@ -179,5 +180,5 @@ def test_storing_odd_rows(spark, odd, no_documents, tmp_path, configured):
         stored = tuples(TokenStore(spark, f"{tmp_path}/odd").write(odd, fresh, 10).read())
     ids = [ids_of(text, WORD_LEVEL) for text in ODD_TEXTS]
     starts = accumulate(map(len, ids), initial=0)
-    assert stored == [(n, at, len(own), as_bytes(own)) for n, (own, at) in enumerate(zip(ids, starts))]
+    assert stored == list(zip(range(len(ids)), starts, map(len, ids), map(as_bytes, ids)))
     assert TokenStore(spark, f"{tmp_path}/none").write(no_documents, fresh).read().isEmpty()

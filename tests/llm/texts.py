@@ -9,7 +9,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def prose(seed, words):
     """Words from a vocabulary so large that two such texts have next to nothing in common."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("ghiklmnoprstu", k=draw.randint(2, 7))) for _ in range(words))
+    letters = (draw.choices("ghiklmnoprstu", k=draw.randint(2, 7)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 ODD_TEXTS = [

@@ -55,7 +55,8 @@ def fit(
             features @ weights, is_first, transitions.reshape(2, 2)
         )
         before, after = forward[follows - 1], backward[follows]
-        pairs = np.exp(transitions)[:, None] * [np.ones(len(follows)), after, before, before * after]
+        odds = [np.ones(len(follows)), after, before, before * after]
+        pairs = np.exp(transitions)[:, None] * odds
         expected = pairs @ (1 / pairs.sum(axis=0))
         residuals = 1 / (1 + own / (forward * backward)) - states
         return np.append(residuals @ features, (expected - seen) * is_learnt) + penalty * parameters
@@ -64,7 +65,9 @@ def fit(
     return parameters[:-4], parameters[-4:].reshape(2, 2)
 
 
-def fit_unchained(features: Features, states: np.ndarray, penalty: float, passes: int) -> np.ndarray:
+def fit_unchained(
+    features: Features, states: np.ndarray, penalty: float, passes: int
+) -> np.ndarray:
     """The weights for chains of one item each, which is logistic regression."""
     return fit(features, states, np.ones(len(states), bool), penalty, passes)[0]
 

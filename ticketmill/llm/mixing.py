@@ -69,16 +69,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """
     margins = {f"margin_{number}": column for number, column in enumerate(recipe.targets)}
     measured = materialize(_measure(unique_rows(docs), recipe, margins))
-    keys = {margin: F.to_json(F.array(margin)) for margin in margins}
-    cells = measured.groupBy("cell", *margins).agg(*named(tokens="sum(n_tokens)"))
-    cells = materialize(cells)
+    cells = materialize(measured.groupBy("cell", *margins).agg(*named(tokens="sum(n_tokens)")))
     (total,) = cells.agg(F.sum("tokens")).first()
     budget = recipe.share * (total or 0)
     targets = {
-        margin: _targets(cells, margin, recipe.targets[column], budget).select(keys[margin], "target")
+        margin: _targets(cells, margin, recipe.targets[column], budget)
         for margin, column in margins.items()
     }
-    rates = rake(cells.withColumns(keys), targets)
+    rates = rake(cells.withColumns({margin: _key(margin) for margin in margins}), targets)
 
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(recipe.seed)), 11) / float(1 << 53)
     return join_dimension(measured, rates, "cell").select(
@@ -116,11 +114,16 @@ def _measure(docs: DataFrame, recipe: Recipe, margins: Mapping[str, str]) -> Dat
     return rows.select(
         "doc_id",
         *values,
-        F.to_json(F.array(*values)).alias("cell"),
+        _key(*values).alias("cell"),
         F.col("n_tokens" if recipe.token_column else "n_words").alias("n_tokens"),
     )
 
 
+def _key(*values: Column | str) -> Column:
+    """The values as one text that joins match even where they are null."""
+    return F.to_json(F.array(*values))
+
+
 def _describe(texts: pa.Array) -> Columns:
     words = Words(texts)
     return {"n_words": words.counts, TOPIC: vocabulary_topics(words)}
@@ -140,4 +143,4 @@ def _targets(cells: DataFrame, margin: str, target: Target, budget: float) -> Da
     weight = F.greatest(F.when(F.col("tokens") > 0, weight), F.lit(0.0))
     values = materialize(values.select(margin, weight.alias("weight")))
     (total,) = values.agg(F.sum("weight")).first()
-    return values.select(margin, (F.col("weight") * budget / (total or 1)).alias("target"))
+    return values.select(_key(margin), (F.col("weight") * budget / (total or 1)).alias("target"))

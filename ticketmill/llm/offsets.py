@@ -11,7 +11,9 @@ from ticketmill.operators.joins import broadcast_if_small
 from ticketmill.storage import materialize
 
 
-def with_total_before(rows: DataFrame, order: Sequence[Column], size: Column, name: str) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, order: Sequence[Column], size: Column, name: str
+) -> DataFrame:
     """Add ``name``, the sum of ``size`` over all rows that come earlier in the unique ``order``.
 
     The rows are cut into ranges and stored, because the ranges' bounds come from a sample and both
@@ -24,4 +26,5 @@ def with_total_before(rows: DataFrame, order: Sequence[Column], size: Column, na
     bases = materialize(totals.select("_range", earlier.alias("_base")))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("_base") + F.sum(size).over(so_far) - size
-    return ranged.join(broadcast_if_small(bases), "_range").select(*rows.columns, before.alias(name))
+    based = ranged.join(broadcast_if_small(bases), "_range")
+    return based.select(*rows.columns, before.alias(name))

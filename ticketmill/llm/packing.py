@@ -80,15 +80,12 @@ def build_sequences(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFra
     places = pack_pieces(pieces.select("doc_id", "piece", "length"), capacity)
     fields = ["offset", "length", "doc_id", "piece"]
     parts = F.sort_array(F.collect_list(F.struct(F.struct(*fields).alias("place"), "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         places.join(pieces, ["doc_id", "piece", "length"])
         .groupBy("sequence_id")
         .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.place").alias("pieces"),
-        )
+        .select("sequence_id", ids.alias("ids"), F.col("parts.place").alias("pieces"))
     )
 
 

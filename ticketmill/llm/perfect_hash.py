@@ -2,7 +2,7 @@
 
 It numbers ``n`` keys from 0 to ``n - 1`` without storing them. Each level is a bitmap with two bits
 per key that reaches it. A key that hashes to a bit alone sets it, and the others try the next
-level; a key's number is the count of set bits before its own. A look-up tries 1.6 levels on average.
+level; a key's number is the count of set bits before its own. A look-up tries about 1.6 levels.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ class PerfectHash:
             if not len(waiting):
                 break
             places = _places(keys[waiting], level, (end - start) * WORD_BITS)
-            word, bit = start + places // WORD_BITS, np.uint64(1) << (places % WORD_BITS).astype(WORD)
+            word = start + places // WORD_BITS
+            bit = np.uint64(1) << (places % WORD_BITS).astype(WORD)
             is_set = self._words[word] & bit != 0
             rank = self._set_before[word] + np.bitwise_count(self._words[word] & (bit - 1))
             slots[waiting[is_set]] = rank[is_set]

@@ -6,8 +6,8 @@ until an exact binomial test shows that they reject at most a given share of its
 
 Two corrections make that hold for all strata at once (Angelopoulos et al., "Learn then Test"). The
 allowed error is divided among the strata, and within one the candidates are tested in a fixed
-sequence, from loose to strict, that stops at the first failure. A stratum whose holdout is too small
-to prove anything gets no cutoffs, and only the base rules apply to it.
+sequence, from loose to strict, that stops at the first failure. A stratum whose holdout is too
+small to prove anything gets no cutoffs, and only the base rules apply to it.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ class Cutoffs:
 
 
 def measure_documents(docs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Per row: ``doc_id``, the value of ``stratum`` as text, the ``SIGNALS`` and ``base_failed``."""
+    """Per row: ``doc_id``, its ``stratum`` as text, the ``SIGNALS`` and ``base_failed``."""
     name = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
     signals = map_texts(docs, _measure, SIGNALS, ["doc_id", name])
     return signals.withColumn("base_failed", F.expr(BASE_FAILURE))
@@ -93,8 +93,8 @@ def calibrate(
     """
     if not (0 < false_rejection < 1 and 0 < error < 1):
         raise ValueError("false_rejection and error must lie between 0 and 1")
-    passing = signals.where("NOT base_failed").distinct()
-    labelled = materialize(passing.join(agreed_labels(labels), "doc_id"))
+    passing = signals.where("NOT base_failed")
+    labelled = materialize(passing.join(agreed_labels(labels), "doc_id").distinct())
     steps = _propose(labelled.where(fold(FOLDS) == 0))
 
     holdout = labelled.where((fold(FOLDS) != 0) & (F.col("label") == 1))
@@ -177,7 +177,8 @@ def _propose(examples: DataFrame) -> dict[str, int]:
     downwards = Window.partitionBy("rule").orderBy(F.desc("step"))
     values = [F.pow(GRID_RATIO, step) for step in (F.col("step"), F.lead("step").over(downwards))]
     midway = F.floor(F.log(GRID_RATIO, (values[0] + values[1]) / 2))
-    options = counts.select("rule", F.sum("gain").over(downwards).alias("gain"), midway.alias("cut"))
+    gain = F.sum("gain").over(downwards)
+    options = counts.select("rule", gain.alias("gain"), midway.alias("cut"))
     best = options.where("gain > 0 AND cut IS NOT NULL").groupBy("rule")
     return dict(sorted(best.agg(F.max(F.struct("gain", "cut"))["cut"]).collect()))
 

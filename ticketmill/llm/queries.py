@@ -56,7 +56,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
+    """The secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
     kinds = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*wanted: str) -> Column:

@@ -69,7 +69,8 @@ def interior_symbols(words: np.ndarray, starts: np.ndarray, size: int) -> np.nda
     for number in count():
         if not len(rising):
             break
-        step = compress_pairs(names, number) if number % STEPS_PER_RUN_STEP else compress_runs(names)
+        is_run_step = number % STEPS_PER_RUN_STEP == 0
+        step = compress_runs(names) if is_run_step else compress_pairs(names, number)
         places = places[step.gaps]
         next_begin, next_end = step.begins[begin], step.ends[end]
         rises = places[next_end] - places[next_begin] >= least

@@ -151,7 +151,8 @@ def _answer_repeats(mail: pa.Table) -> Columns:
 
 def _cut(window: int, chunk: pa.Table, answers: pa.Table) -> Columns:
     received, senders = _open(answers, PLACE, "bucket")
-    places, (twins, leaders) = received[senders != TWINS], received[senders == TWINS].reshape(-1, 2).T
+    places = received[senders != TWINS]
+    twins, leaders = received[senders == TWINS].reshape(-1, 2).T
     places = np.sort(np.append(places, twins[np.isin(leaders, places)])).astype(np.int64)
     parts = []
     for doc_ids, words, origin in _batches(chunk):
@@ -220,7 +221,8 @@ def _mail(values: np.ndarray, chunk: np.ndarray | int, bucket: np.ndarray | int)
     order = np.argsort(chunk + bucket, kind="stable")
     heads = np.flatnonzero(arrays.changes(chunk[order], bucket[order]))
     content = arrays.pack(values[order], np.append(heads, len(values)))
-    return pa.table({"chunk": chunk[order[heads]], "bucket": bucket[order[heads]], "content": content})
+    firsts = order[heads]
+    return pa.table({"chunk": chunk[firsts], "bucket": bucket[firsts], "content": content})
 
 
 def _open(mail: pa.Table, dtype: np.dtype, sender: str) -> tuple[np.ndarray, np.ndarray]:

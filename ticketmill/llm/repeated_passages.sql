@@ -19,6 +19,7 @@ marked AS (
     WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW)
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
-       sha256(ifnull(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+       sha256(ifnull(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id

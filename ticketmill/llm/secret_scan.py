@@ -112,7 +112,7 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
 
 
 def _locate(text: Column, rule: Rule, number: int) -> Column:
-    """A rule's findings. Spark reports no offsets, so they are added up from the pieces' lengths."""
+    """A rule's findings. Spark reports no offsets, so they are added up from lengths."""
 
     def lengths(pieces: Column) -> Column:
         return F.transform(pieces, lambda piece: F.length(piece))
@@ -121,7 +121,8 @@ def _locate(text: Column, rule: Rule, number: int) -> Column:
         return lengths(F.regexp_extract_all(text, F.lit(rule.pattern), group))
 
     def finding(end: Column, length: Column) -> Column:
-        return F.struct((end - length).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
+        start = (end - length).alias("start")
+        return F.struct(start, F.lit(number).alias("rule"), end.alias("end"))
 
     gaps = lengths(F.split(text, rule.pattern))
     advances = F.array_compact(F.zip_with(gaps, matched(0), lambda gap, match: gap + match))

@@ -43,7 +43,9 @@ from ticketmill.llm.words import batch_ranges
 from ticketmill.operators.joins import broadcast_if_small
 from ticketmill.storage import qualified
 
-RECORD = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<u4"), ("n_tokens", "<u4")])
+RECORD = np.dtype(
+    [("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<u4"), ("n_tokens", "<u4")]
+)
 FINGERPRINT_SEED = 1000
 
 # Reading takes the wanted documents of this many consecutive ids together.
@@ -77,8 +79,8 @@ class TokenStore:
         write_shard, encoder = partial(_write_shard, self.folder), encoder.for_tasks(self._spark)
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first_shard = TaskContext.get().partitionId() << 32
-            for shard, parts in enumerate(_fill_shards(batches, encoder, shard_tokens), first_shard):
+            shards = _fill_shards(batches, encoder, shard_tokens)
+            for shard, parts in enumerate(shards, TaskContext.get().partitionId() << 32):
                 yield from as_table(write_shard(shard, parts)).to_batches()
 
         in_order = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")

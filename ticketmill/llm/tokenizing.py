@@ -10,7 +10,6 @@ import os
 import string
 from copy import copy
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 from struct import pack
 from types import SimpleNamespace
@@ -39,7 +38,7 @@ KINDS = {
 }
 
 # Unicode's white space beyond ASCII. It may form one token with the white space that follows.
-WIDE_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 # A tokenizer that encodes this differently in segments is given whole texts instead.
 PROBE = "It's 12.50, isn't it?\n\n  Yes:\tof the Straße. \r\nend.Next,word!! a\u00a0 b c"
@@ -69,8 +68,8 @@ class Encoder:
 
         Its state is a broadcast value, which a Python worker loads once and then keeps.
         """
-        shared = copy(self)
-        shared._state = spark.sparkContext.broadcast({"definition": self._state.value["definition"]})
+        shared, definition = copy(self), self._state.value["definition"]
+        shared._state = spark.sparkContext.broadcast({"definition": definition})
         return shared
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,13 +109,15 @@ class Encoder:
         # The segments that came last are the rarest.
         while len(known) > REMEMBERED_SEGMENTS:
             known.popitem()
-        unknown = [segment for segment in segments if segment not in known]
-        for some in batched(unknown, SEGMENTS_PER_CALL):
-            known.update(zip(some, self._tokenize(some)))
-        found = [known[segment] for segment in segments]
-        for segment in unknown:
-            if len(segment) > LONGEST_REMEMBERED:
-                del known[segment]
+        found = list(map(known.get, segments))
+        unknown = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(unknown), SEGMENTS_PER_CALL):
+            places = unknown[start : start + SEGMENTS_PER_CALL]
+            some = segments[places].tolist()
+            for place, segment, ids in zip(places, some, self._tokenize(some)):
+                found[place] = ids
+                if len(segment) <= LONGEST_REMEMBERED:
+                    known[segment] = ids
         return found
 
     def _tokenize(self, segments) -> list[bytes]:
@@ -135,7 +136,7 @@ def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     tails = sum(data.take(after_wide - 1 - k, mode="clip").astype(int) << 8 * k for k in range(3))
-    wide = [int.from_bytes(space.encode()) for space in WIDE_SPACES]
+    wide = [int.from_bytes(chr(space).encode()) for space in WIDE_SPACES]
     is_cut[after_wide[np.isin(tails, wide) | np.isin(tails & 0xFFFF, wide)]] = False
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -48,7 +48,7 @@ SCORES = "score double, spans array<struct<start: long, end: long, probability:
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """A fitted CRF, with the ascending hashes of its ``features``, and a logistic ``calibration``."""
+    """A fitted CRF, with the ascending hashes of its ``features``, and its ``calibration``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -109,7 +109,7 @@ def score_toxicity(docs: DataFrame, tagger: ToxicityTagger, threshold: float = 0
 
 
 def drop_toxic(docs: DataFrame, tagger: ToxicityTagger, threshold: float = 0.3) -> DataFrame:
-    """The :func:`unique_rows` of ``docs`` that score below ``threshold``, with all their columns."""
+    """The :func:`unique_rows` of ``docs`` that score below ``threshold``, with all columns."""
     docs = unique_rows(docs)
     return keep_documents(docs, score_toxicity(docs, tagger, threshold).where("NOT toxic"))
 
