@@ -27,14 +27,15 @@ def test_load_and_verify(spark, run, tmp_path, caplog):
 
 
 def test_a_load_outlives_its_process(messy, tmp_path):
-    options = "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2"
-    environment = os.environ | {
+    settings = "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2"
+    env = os.environ | {
         "PYTHONPATH": str(Path(__file__).parents[1]),
-        "PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell",
+        "PYSPARK_SUBMIT_ARGS": f"--master local[2] {settings} pyspark-shell",
     }
+    options = [f"--source={messy}", "--project-key=OPS"]
     for name in ("load", "verify"):
-        command = [sys.executable, "-m", "ticketmill", name, f"--source={messy}", "--project-key=OPS"]
-        ended = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=600)
+        command = [sys.executable, "-m", "ticketmill", name, *options]
+        ended = subprocess.run(command, cwd=tmp_path, env=env, capture_output=True, timeout=600)
         assert ended.returncode == 0, ended.stderr
     assert b"matches the source" in ended.stderr
 
@@ -46,7 +47,8 @@ def test_nested_load_share_and_inventory(spark, run, messy, tmp_path, capsys):
     # This secret is made up for the test.
     (tmp_path / "secret").write_text("share-1\n")
     assert run(f"share SOURCE --dataset public --secret-file {tmp_path}/secret") == 0
-    assert_matches_sql(spark.table("public.shared_issues"), definition("pseudonymised_share"), messy)
+    shared = spark.table("public.shared_issues")
+    assert_matches_sql(shared, definition("pseudonymised_share"), messy)
 
     assert run(f"load SOURCE --project-key R-D --location {tmp_path}") == 0
     capsys.readouterr()

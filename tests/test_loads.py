@@ -39,7 +39,9 @@ def test_dataset_names():
     assert dataset_name("CORE", "Shared_Export") == "shared_export"
 
 
-@pytest.mark.parametrize("wrong", [{"project_key": ""}, {"table": ""}, {"table": "a.b"}, {"catalog": "x"}])
+@pytest.mark.parametrize(
+    "wrong", [{"project_key": ""}, {"table": ""}, {"table": "a.b"}, {"catalog": "x"}]
+)
 def test_parameters_are_checked_before_reading(spark, wrong):
     with pytest.raises(ValueError):
         run_load(spark, "/no/such/folder", **{"project_key": "CORE"} | wrong)

@@ -30,6 +30,15 @@ def test_the_probe_finds_hot_keys_and_null(skewed, as_if_huge):
     assert HotKeys.probe(skewed, "key").values == {0, None}
 
 
+@pytest.mark.parametrize(("partitions", "hot"), [(8, 1), (1000, 1501)])
+def test_among_very_many_large_keys_the_partitions_set_the_limit(
+    spark, as_if_huge, monkeypatch, partitions, hot
+):
+    monkeypatch.setattr(settings, "shuffle_partitions", lambda _: partitions)
+    rows = spark.range(60_000).selectExpr("if(id < 15000, -1, id % 1500) AS key")
+    assert len(HotKeys.probe(rows, "key").values) == hot
+
+
 def test_small_inputs_are_not_probed(skewed, configured):
     with configured({settings.HOT_KEY_ROWS: "20"}):
         assert not HotKeys.probe(skewed, "key").values

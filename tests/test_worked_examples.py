@@ -90,7 +90,8 @@ def test_issue_state_as_of(spark, history):
     folder = history(
         [issue(1, MONDAY, **present), issue(2, MONDAY + TICK)],
         [
-            (1, MONDAY, ("status", "a", "open"), ("status", "b", "busy"), ("resolution", "x", None)),
+            (1, MONDAY, ("status", "a", "open"), ("status", "b", "busy")),
+            (1, MONDAY, ("resolution", "x", None)),
             (1, MONDAY + TICK, ("assignee", "u", "w"), ("status", "open", "done")),
             (1, MONDAY + DAY, ("assignee", "w", "v")),
             (1, None, ("priority", "low", "middle")),

@@ -22,7 +22,8 @@ shifts AS (
 ),
 clocked AS (
     SELECT *, 40 * 3600000000 + micros
-              - sum(micros) FILTER (NOT is_paused) OVER (PARTITION BY id ORDER BY begins) AS remaining
+              - sum(micros) FILTER (NOT is_paused) OVER (PARTITION BY id ORDER BY begins)
+              AS remaining
     FROM shifts
 )
 SELECT id, project_code,

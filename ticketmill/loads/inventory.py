@@ -39,7 +39,7 @@ def stored_issues(
             for child, name in zip(children, CHILD_COUNTS, strict=True):
                 parts.append(dataset.read(child).groupBy(*keys).agg(F.count("*").alias(name)))
     if not parts:
-        raise ValueError(f"no dataset in {location or 'the warehouse'} has an export called {table}")
+        raise ValueError(f"no dataset in {location or 'the warehouse'} has an export {table}")
     values = {name: f"max({name})" for name in SUMMARY_COLUMNS}
     counts = {name: f"coalesce(max({name}), 0)" for name in CHILD_COUNTS}
     return union_all(parts).groupBy("dataset", "id").agg(*named(**values, **counts))
@@ -70,17 +70,24 @@ def delivery_report(
     catalog, tables = check_catalog(spark, catalog), table_names(table)
     listed = spark.sql(f"SHOW NAMESPACES IN {quoted(catalog)}").collect()
     names = {plain_name(name.strip("`")) for (name,) in listed}
-
-    def inspect(name: str) -> list[tuple]:
-        dataset = Dataset(spark, name, catalog)
-        if not dataset.is_complete(tables):
-            return [(name, stored, False, None, None) for stored in tables]
-        report = []
-        for stored, text in zip(tables, WITNESS_TEXTS, strict=True):
-            sizes = F.count("*"), F.zeroifnull(F.sum(text_bytes(text)))
-            report.append((name, stored, True, *dataset.read(stored).agg(*sizes).first()))
-        return report
-
-    found = run_together(spark, inspect, sorted(n for n in names if n.startswith(prefix.lower())))
-    schema = "dataset STRING, table_name STRING, finished BOOLEAN, row_count LONG, text_bytes LONG"
-    return spark.createDataFrame([row for rows in found.values() for row in rows], schema)
+    datasets = [Dataset(spark, name, catalog) for name in names if name.startswith(prefix.lower())]
+    finished = run_together(spark, lambda dataset: dataset.is_complete(tables), datasets)
+
+    states = [(dataset.name, name, finished[dataset]) for dataset in datasets for name in tables]
+    states = spark.createDataFrame(states, "dataset STRING, table_name STRING, finished BOOLEAN")
+    rows = [
+        dataset.read(name).select(
+            F.lit(dataset.name).alias("dataset"),
+            F.lit(name).alias("table_name"),
+            text_bytes(text).alias("size"),
+        )
+        for dataset in filter(finished.get, datasets)
+        for name, text in zip(tables, WITNESS_TEXTS, strict=True)
+    ]
+    figures = named(
+        finished="max(finished)",
+        row_count="if(max(finished), count(size), NULL)",
+        text_bytes="if(max(finished), coalesce(sum(size), 0), NULL)",
+    )
+    every_table = states.selectExpr("*", "bigint(NULL) AS size")
+    return union_all([every_table, *rows]).groupBy("dataset", "table_name").agg(*figures)

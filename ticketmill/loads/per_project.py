@@ -2,8 +2,8 @@
 
 Each of the five tables is written once for all projects, into one folder per dataset. The
 datasets' tables are then pointed at their folders, so the number of Spark jobs doesn't depend on
-the number of projects. A connector's catalog cannot be pointed at files, and is handed each folder's
-rows instead.
+the number of projects. A connector's catalog cannot be pointed at files, and is handed each
+folder's rows instead.
 """
 
 from __future__ import annotations
@@ -77,7 +77,8 @@ def issue_export_per_project_datasets(
         target = Dataset(spark, dataset, catalog, location)
         folders = {t: storage.make_folder(spark, f"{root}/{t}/folder={number}") for t in tables}
         if target.is_plugged_in:
-            target.replace_tables({t: spark.read.schema(schemas[t]).parquet(folders[t]) for t in tables})
+            staged = {t: spark.read.schema(schemas[t]).parquet(folders[t]) for t in tables}
+            target.replace_tables(staged)
         else:
             target.publish(schemas, folders)
 

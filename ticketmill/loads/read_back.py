@@ -67,7 +67,7 @@ def reconcile(expected: Mapping[str, DataFrame], dataset: Dataset) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Load the main project on trial and prove, value by value, that the tables match the source."""
+    """Load the main project on trial and prove, value by value, that it matches the source."""
     tracker, dataset = open_tracker(spark, source), Dataset.scratch(spark)
     load_project(tracker, defaults.MAIN_PROJECT, dataset)
     return reconcile(project_tables(tracker, defaults.MAIN_PROJECT), dataset)

@@ -14,7 +14,7 @@ from ticketmill.sources.tracker import Source, Tracker, open_tracker
 
 SHARED_TABLE = "shared_issues"
 
-# Anyone who reads this can test a guessed user key against the pseudonyms, so it is for trials only.
+# For trials only: anyone who reads this can test a guessed user key against the pseudonyms.
 TRIAL_SECRET = "share-1"
 
 

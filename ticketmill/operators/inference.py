@@ -48,7 +48,8 @@ def unnest_json(
         tables[name] = _as_known(tables[name], known.get(name, StructType()))
         below = {other for other in known if other.startswith(name + SEPARATOR)} - set(tables)
         if below and tables[name].isEmpty():
-            tables |= {other: parsed.sparkSession.createDataFrame([], known[other]) for other in below}
+            for other in sorted(below):
+                tables[other] = parsed.sparkSession.createDataFrame([], known[other])
     return tables
 
 
@@ -92,7 +93,8 @@ def _infer(rows: DataFrame, texts: Mapping[str, Column]) -> dict[str, str]:
 
 
 def _as_list(text: Column) -> Column:
-    return F.when(text.rlike(r"\A\s*(\[|null)"), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.when(text.rlike(r"\A\s*(\[|null)"), text).otherwise(wrapped)
 
 
 def _with_distinct_names(data_type: DataType) -> DataType:
@@ -123,7 +125,8 @@ def _as_known(rows: DataFrame, known: StructType) -> DataFrame:
         keeps_type = field.dataType == StringType() or not counts.get(field.name)
         columns.append((value.cast(field.dataType) if keeps_type else value).alias(field.name))
     # A list without elements looks like one of plain values.
-    new = [name for name in counts if name not in known.names and (counts[name] or name != PLAIN_VALUE)]
+    real = [name for name in counts if counts[name] or name != PLAIN_VALUE]
+    new = [name for name in real if name not in known.names]
     replaced = {name.lower() for name in new}
     kept = [column for column, name in zip(columns, known.names) if name.lower() not in replaced]
     return rows.select(*kept, *map(quoted, new))

@@ -65,7 +65,7 @@ def nest(
 
 
 def sorted_slices(children: DataFrame, key: str, name: str) -> DataFrame:
-    """Per key and slice of its list, a struct ``name`` of the slice's number and its ``elements``."""
+    """Per key and slice of its list, a struct ``name`` of its number and ``elements``."""
     order = _element_order(children, key)
     elements = F.sort_array(F.collect_list(F.struct(*order))).alias("elements")
     return (
@@ -123,7 +123,7 @@ def nest_in_pages(
 
 
 def _with_offsets(rows: DataFrame, key: str, page_size: int, page_bytes: int | None) -> DataFrame:
-    """Add the position at which each element's page starts. Pages by number are cut again by size."""
+    """Add the position at which each element's page starts. Large pages are cut again."""
     index = F.col(LIST_INDEX)
     size = row_bytes(rows.drop(key, LIST_INDEX))
     rows = rows.withColumn(LIST_OFFSET, index - index % page_size)

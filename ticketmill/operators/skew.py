@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
-from math import ceil, inf
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ticketmill import settings
 from ticketmill.operators.sizes import input_bytes
 
-# A key is hot only if it fills this share of an average partition by itself. However large the
-# table, so many keys can do that only in proportion to the partitions, and all of them are split.
+# In a huge table, very many keys may pass the configured number of rows. Where more than a few do,
+# a key must also fill this share of an average partition by itself. All that do are split.
+FEW_KEYS = 1000
 PARTITION_SHARE = 0.25
 
 # A key right at the limit shows up this often in the sample, which puts it within about 10%.
@@ -111,10 +112,10 @@ def _heavy(counts: DataFrame, columns: int = 1) -> dict:
     """The hot ones among pairs of key and rows, which come from that many key ``columns``."""
     spark = counts.sparkSession
     counts = counts.toDF("key", "rows")
-    most = columns * ceil(settings.shuffle_partitions(spark) / PARTITION_SHARE)
     large = counts.where(F.col("rows") >= settings.hot_key_rows(spark))
-    heaviest = dict(large.orderBy(F.desc("rows")).take(most + 1))
-    if len(heaviest) <= most:
-        return heaviest
-    (total,) = counts.agg(F.sum("rows")).first()
-    return {key: rows for key, rows in heaviest.items() if rows * most >= total}
+    heaviest = large.orderBy(F.desc("rows")).take(FEW_KEYS + 1)
+    if len(heaviest) > FEW_KEYS:
+        (total,) = counts.agg(F.sum("rows") / columns).first()
+        least = PARTITION_SHARE * total / settings.shuffle_partitions(spark)
+        heaviest = large.where(F.col("rows") >= least).collect()
+    return dict(heaviest)

@@ -2,7 +2,7 @@
 -- pass it as the query file. Keep the column id: the child tables of a load point to it.
 --
 -- The parameter project_key is bound as a value. The tables of issues and of their child rows
--- have already been cut down to that project. Join users through salted_user and user_salt(key, id),
+-- have already been cut down to that project. Join users via salted_user and user_salt(key, id),
 -- which deal the rows of a very busy account out over many tasks.
 --
 -- Issues and all their elements meet in one aggregation, so no list is ever joined or broadcast.

@@ -41,7 +41,7 @@ def source_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_issue_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """The issue keys that several issues share, although the export's readers take them for unique."""
+    """The issue keys that several issues share, although readers take them for unique."""
     tracker = open_tracker(spark, source)
     return (
         with_project_code(tracker["issue"].where("issuenum IS NOT NULL"), tracker)

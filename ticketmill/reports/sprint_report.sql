@@ -21,7 +21,8 @@ SELECT project_code, sprint,
        count(*) FILTER (tie = 'belongs') AS issues,
        count(resolution) FILTER (tie = 'belongs') AS resolved_issues,
        ifnull(sum(estimate) FILTER (tie = 'belongs'), 0) AS points,
-       ifnull(sum(estimate) FILTER (tie = 'belongs' AND resolution IS NOT NULL), 0) AS resolved_points,
+       ifnull(sum(estimate) FILTER (tie = 'belongs' AND resolution IS NOT NULL), 0)
+           AS resolved_points,
        count(*) FILTER (tie = 'entered') AS moved_in,
        count(*) FILTER (tie = 'left') AS moved_out,
        count(*) FILTER (tie = 'carried') AS carried_over

@@ -270,7 +270,7 @@ class Dataset:
                         self._enter(self.manifests.read(family, version), version)
 
     def _enter(self, manifest: Manifest, version: str) -> None:
-        """Partitions are added before the views change and dropped after, so a view is always whole."""
+        """Partitions come before the views change and go after, so a view is always whole."""
         family = manifest.family
         shown = _entered.pop(self._key(family), None)
         is_known = shown in self.manifests.versions(family)
@@ -300,7 +300,8 @@ class Dataset:
     def _drop_other_partitions(self, table: str, stored: StoredTable) -> None:
         identifier, column = self.identifier(table), quoted(stored.partition_by)
         listed = self.spark.sql(f"SHOW PARTITIONS {identifier}").collect()
-        for value in {unquote(name.partition("=")[2]) for (name,) in listed} - set(stored.partitions):
+        present = {unquote(name.partition("=")[2]) for (name,) in listed}
+        for value in present - set(stored.partitions):
             self.spark.sql(f"ALTER TABLE {identifier} DROP PARTITION ({column} = ?)", [value])
 
     def _define_view(self, view: str, sql: str) -> None:

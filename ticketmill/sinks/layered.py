@@ -28,7 +28,7 @@ DELETED = "storage_deleted"
 
 
 class LayeredTable:
-    """A table that shows all rows of its layers. Any existing layered table can be opened as one."""
+    """A table that shows all rows of its layers. Any layered table can be opened as one."""
 
     def __init__(self, dataset: Dataset, name: str):
         self.dataset = dataset
@@ -77,8 +77,8 @@ class LayeredTable:
 
     def _based(self, manifest: Manifest, base: int) -> Manifest:
         layers = f"SELECT * FROM {self.dataset.identifier(self._layers.name)} WHERE {LAYER}"
-        view = f"""WITH base AS ({layers} = {base}), deltas AS ({layers} > {base} AND {LAYER} % 2 = 1)
-                   {manifest.notes["sql"]}"""
+        deltas = f"{layers} > {base} AND {LAYER} % 2 = 1"
+        view = f"WITH base AS ({layers} = {base}), deltas AS ({deltas}) {manifest.notes['sql']}"
         return replace(manifest, views={self.name: view}, notes=manifest.notes | {"base": base})
 
     def _rebase(self, manifest: Manifest, base: int, rows: DataFrame) -> None:
@@ -130,7 +130,9 @@ class FoldedTable(LayeredTable):
     ``combine`` has a SQL aggregate for every other column, which may be applied to its own results.
     """
 
-    def __init__(self, dataset: Dataset, name: str, keys: Sequence[str], combine: Mapping[str, str]):
+    def __init__(
+        self, dataset: Dataset, name: str, keys: Sequence[str], combine: Mapping[str, str]
+    ):
         super().__init__(dataset, name)
         self.keys = list(keys)
         self._combine = combine

@@ -60,8 +60,8 @@ class PartitionedTable:
         manifest = self.manifest(rows.schema)
         folder = self.dataset.new_folder(self.name)
         rows.write.partitionBy(self.partition_by).parquet(folder)
-        emptied = set(map(str, scope))
-        kept = {value: at for value, at in self.partitions(manifest).items() if value not in emptied}
+        emptied, before = set(map(str, scope)), self.partitions(manifest)
+        kept = {value: at for value, at in before.items() if value not in emptied}
         self.commit(manifest, kept | storage.partition_folders(self.spark, folder))
 
     def partitions(self, manifest: Manifest) -> dict[str, str]:

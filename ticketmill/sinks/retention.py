@@ -25,7 +25,7 @@ def superseded_folders(
     """The folders that no table has read for ``min_age``, counted from when they were replaced.
 
     The datasets in ``location``, by default Spark's warehouse, and those of the catalog are looked
-    at. A running load's folders are read by nothing yet, so ``min_age`` must exceed any load's time.
+    at. Nothing reads a running load's folders yet, so ``min_age`` must exceed any load's time.
     """
     too_young = storage.version_stamp(datetime.now(timezone.utc) - min_age)
     used = {

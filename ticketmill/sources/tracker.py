@@ -113,8 +113,9 @@ class TrackerPart(Tracker):
         return cls(whole, keys.keep(whole["issue"], "id", HotKeys.of()), keys)
 
     def _probes(self, table: str) -> dict[str, HotKeys]:
-        """Of the part's own rows, unless cutting them out takes a shuffle and so needs the whole's."""
-        if input_bytes(self._whole[table]) > settings.probe_above(self.spark) and self._ids.is_small:
+        """Of the part's own rows, unless cutting them out takes a salted shuffle itself."""
+        is_large = input_bytes(self._whole[table]) > settings.probe_above(self.spark)
+        if is_large and self._ids.is_small:
             return super()._probes(table)
         return self._whole._probes(table)
 

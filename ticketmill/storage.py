@@ -131,7 +131,8 @@ def partition_folders(spark: SparkSession, location: str) -> dict[str, str]:
 def _names(spark: SparkSession, location: str, of_folders: bool) -> list[str]:
     file_system, path = _open(spark, location)
     entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory() == of_folders)
+    wanted = (entry for entry in entries if entry.isDirectory() == of_folders)
+    return sorted(entry.getPath().getName() for entry in wanted)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
