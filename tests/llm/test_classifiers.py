@@ -101,7 +101,7 @@ def test_an_unseen_form_of_an_insult_is_located_in_a_long_text(spark, tagger):
 
 def test_marked_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     texts = [
-        f"go away {prose(n, 9)}" if n % 2 else f"go {prose(n, 4)} away {prose(-n - 0.5, 4)}"
+        f"go away {prose(n, 9)}" if n % 2 else f"go {prose(n, 1 + n % 3)} away {prose(~n, 4)}"
         for n in range(200)
     ]
     docs, labels = labelled(spark, texts)

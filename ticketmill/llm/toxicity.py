@@ -37,8 +37,14 @@ CLINGING = "¡«»¿–—‘’‚“”„…"
 SLICES = [(0, None), (0, 8), (0, 6), (0, 5), (0, 4), (-4, None)]
 CAUSES = len(SLICES) - 1
 
-# A cause is at least this many times as frequent in toxic documents as in the others.
+# A cause is at least this many times as frequent in toxic documents as in the others, and is among
+# the strongest in this many of them.
 MIN_LIFT = 8
+MIN_DOCUMENTS = 2
+
+# A text's toxic mass is the sum of its squared marginals, so that a sure token counts in full and
+# thousands of faint ones hardly at all. Below this mass, no calibration makes a text toxic.
+FAINT_MASS = 0.01
 
 # Examples that share one of this many sketch registers are near copies, and count once.
 COPY_REGISTERS = 3
@@ -69,7 +75,9 @@ class ToxicityTagger:
         """Each text's score, and its runs of tokens whose marginal reaches ``threshold``."""
         tokens = Words(texts, SEPARATORS)
         toxic = self.marginals(tokens)
-        score = (tokens.counts > 0) / (1 + np.exp(-_evidence(tokens, toxic) @ self.calibration))
+        mass = arrays.sums(toxic**2, tokens.bounds)
+        odds_against = np.exp(-_evidence(mass, tokens.counts) @ self.calibration)
+        score = mass / (mass + FAINT_MASS) / (1 + odds_against)
         begin, end = arrays.flagged_runs(toxic >= threshold, tokens.owner)
         owner = tokens.owner[begin]
         spans = arrays.struct_lists(
@@ -126,8 +134,7 @@ def _fit(sample: pa.Table, penalty: float, passes: int) -> ToxicityTagger:
         _apply_spans(is_toxic, tokens, sample["spans"].to_pylist())
     if not is_toxic.any():
         log.warning("the labels point to no toxic token; every document will pass")
-        never = np.array([-crf.MAX_SCORE, 0, 0])
-        return ToxicityTagger(features[:0], np.zeros(0), -crf.MAX_SCORE, np.zeros((2, 2)), never)
+        return ToxicityTagger(features[:0], np.zeros(0), -np.inf, np.zeros((2, 2)), np.zeros(3))
 
     matrix = _TokenMatrix(codes, columns, len(features))
     is_first = arrays.changes(tokens.owner)
@@ -136,34 +143,44 @@ def _fit(sample: pa.Table, penalty: float, passes: int) -> ToxicityTagger:
     tagger = ToxicityTagger(
         features[matters], weights[:-1][matters], weights[-1], transitions, np.zeros(3)
     )
-    evidence = _evidence(tokens, tagger.marginals(tokens))
-    return replace(tagger, calibration=crf.fit_unchained(evidence, labels, 1.0, 5 * passes))
+    mass = arrays.sums(tagger.marginals(tokens) ** 2, tokens.bounds)
+    return replace(tagger, calibration=_calibrate(_evidence(mass, tokens.counts), labels))
 
 
-def _evidence(tokens: Words, toxic: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and the logarithms of its toxic mass and of its length.
+def _evidence(mass: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(mass)), np.log(mass + FAINT_MASS), np.log1p(lengths / 100)])
 
-    The mass adds up squared marginals, so a sure token counts in full and thousands of faint ones
-    hardly at all.
-    """
-    mass = arrays.sums(toxic**2, tokens.bounds)
-    return np.column_stack([np.ones(len(mass)), np.log(mass + 0.01), np.log1p(tokens.counts / 100)])
+
+def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights for the evidence. Length may excuse an ambiguous word, but never accuses a text."""
+    typical = evidence[:, 2].mean()
+    bias, mass, length = crf.fit_unchained(evidence - [0, 0, typical], labels, 1.0, 200)
+    if length > 0:
+        return np.append(crf.fit_unchained(evidence[:, :2], labels, 1.0, 200), 0)
+    return np.array([bias - length * typical, mass, length])
 
 
 class _TokenMatrix:
-    """Tokens by features, stored once per distinct word. The last feature is a constant."""
+    """Tokens by features, stored once per distinct word. The last feature is a constant.
+
+    A feature that only one token has gets no gradient. Such tokens then stand in for unseen words.
+    """
 
     __array_ufunc__ = None
 
     def __init__(self, codes: np.ndarray, columns: np.ndarray, features: int):
         self._codes, self._columns = codes, columns
         self.shape = (len(codes), features + 1)
+        self._recurs = self._totals(np.ones(len(codes))) > 1
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
         return (weights[self._columns].sum(axis=1) + weights[-1])[self._codes]
 
     def __rmatmul__(self, residuals: np.ndarray) -> np.ndarray:
-        by_word = np.bincount(self._codes, residuals, len(self._columns))
+        return self._totals(residuals) * self._recurs
+
+    def _totals(self, values: np.ndarray) -> np.ndarray:
+        by_word = np.bincount(self._codes, values, len(self._columns))
         spread = np.repeat(by_word, self._columns.shape[1])
         return np.append(np.bincount(self._columns.ravel(), spread), by_word.sum())
 
@@ -218,7 +235,8 @@ def _infer_causes(
     strongest = np.zeros(len(is_toxic))
     np.maximum.at(strongest, docs, strength[causes])
     leads = is_toxic[docs] & (strength[causes] > strongest[docs] / 2)
-    is_cause = np.bincount(causes[leads], minlength=size) > 0
+    led = arrays.distinct(docs[leads] * size + causes[leads]) % size
+    is_cause = np.bincount(led, minlength=size) >= MIN_DOCUMENTS
     is_suspect = is_cause[columns].any(axis=1) & is_lifted[columns[:, 0]]
     return is_suspect[codes] & is_toxic[tokens.owner]
 
