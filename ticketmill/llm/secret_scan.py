@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.functions.columns import quoted
 from ticketmill.llm.corpus import whole_text
 from ticketmill.llm.trigram_index import build_index, with_candidates
 from ticketmill.llm.trigram_queries import trigram_query
@@ -84,15 +85,23 @@ def redact_secrets(
     rules: Sequence[Rule] = RULES,
     index: DataFrame | None = None,
     placeholder: str = "[REDACTED]",
+    length_column: str = "n_chars",
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``placeholder`` for each stretch of secrets in a text.
 
-    Texts in which :func:`find_secrets` finds nothing, null included, stay as they are.
+    The ``length_column``, if there is one, is brought up to date. Rows in which
+    :func:`find_secrets` finds nothing, those with a null text included, stay as they are.
     """
-    clean = _without(F.col("row.text"), F.col("findings"), placeholder)
-    text = F.when(F.size("findings") > 0, clean).otherwise(F.col("row.text"))
-    scanned = _scan(docs, rules, index)
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if length_type := dict(docs.dtypes).get(length_column):
+            return row.withField(quoted(length_column), F.length(text).cast(length_type))
+        return row
+
+    redacted = _let(_without(F.col("row.text"), F.col("findings"), placeholder), with_text)
+    row = F.when(F.size("findings") > 0, redacted).otherwise(F.col("row"))
+    return _scan(docs, rules, index).select(F.inline(F.array(row)))
 
 
 def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
