@@ -44,7 +44,7 @@ def suggest_assignees(
     issues: DataFrame, model: DataFrame, *carried: str, count: int = SUGGESTIONS
 ) -> DataFrame:
     """``id``, the ``carried`` columns and the ``suggestions`` of each issue, best first."""
-    common = HotKeys.probe(issues, "clue", through=_clues)
+    common = HotKeys.probe_together(issues, ["clue"], through=_clues)["clue"]
     # Spark takes the clues to be as few as the issues, and without the hint might broadcast them.
     matches = lookup(_clues(issues, "id").hint("merge"), model, "clue", "inner", common, "id")
     ranked = "array_distinct(sort_array(flatten(collect_list(rules))).assignee)"
