@@ -85,6 +85,8 @@ def map_texts(
                 part = batch.slice(offset, length)
                 kept = dict(zip(part.schema.names, part.columns))
                 yield from as_table(kept | dict(describe(part["text"]))).to_batches()
+        # The worker lives on, and Arrow would hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(run, result)
 

@@ -7,14 +7,19 @@ the log-weight of state ``a`` followed by ``b``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
 
+from ticketmill.llm import arrays
+
 # Scores beyond this say no more, and would let products of weights overflow.
 MAX_SCORE = 30.0
 
+# Chains are worked on in blocks of about this many items, whose arrays fit the CPU's cache.
+BLOCK_ITEMS = 1 << 15
+
 
 class Features(Protocol):
     """A matrix with a row per item, in whatever form suits it."""
@@ -28,8 +33,11 @@ class Features(Protocol):
 
 def marginals(scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Each item's probability of state 1, given its whole chain."""
-    own, forward, backward = _forward_backward(scores, is_first, transitions)
-    return 1 / (1 + own / (forward * backward))
+    found = np.empty(len(scores))
+    for block in _blocks(is_first):
+        own, forward, backward = _forward_backward(scores[block], is_first[block], transitions)
+        found[block] = 1 / (1 + own / (forward * backward))
+    return found
 
 
 def fit(
@@ -50,16 +58,10 @@ def fit(
     seen = np.bincount(2 * states[follows - 1].astype(int) + states[follows], minlength=4)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        weights, transitions = parameters[:-4], parameters[-4:]
-        own, forward, backward = _forward_backward(
-            features @ weights, is_first, transitions.reshape(2, 2)
-        )
-        before, after = forward[follows - 1], backward[follows]
-        odds = [np.ones(len(follows)), after, before, before * after]
-        pairs = np.exp(transitions)[:, None] * odds
-        expected = pairs @ (1 / pairs.sum(axis=0))
-        residuals = 1 / (1 + own / (forward * backward)) - states
-        return np.append(residuals @ features, (expected - seen) * is_learnt) + penalty * parameters
+        scores, transitions = features @ parameters[:-4], parameters[-4:].reshape(2, 2)
+        in_1, expected = _expectations(scores, is_first, transitions)
+        slopes = np.append((in_1 - states) @ features, (expected - seen) * is_learnt)
+        return slopes + penalty * parameters
 
     parameters = minimize(gradient, features.shape[1] + 4, passes)
     return parameters[:-4], parameters[-4:].reshape(2, 2)
@@ -84,6 +86,28 @@ def minimize(gradient: Callable[[np.ndarray], np.ndarray], size: int, passes: in
     return parameters
 
 
+def _blocks(is_first: np.ndarray) -> Iterator[slice]:
+    """Consecutive blocks of whole chains."""
+    starts = np.flatnonzero(is_first)
+    starts = starts[arrays.changes(starts // BLOCK_ITEMS)]
+    return map(slice, starts, [*starts[1:], len(is_first)])
+
+
+def _expectations(
+    scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`marginals`, and how often each of the four transitions is expected to occur."""
+    in_1, expected = np.empty(len(scores)), np.zeros(4)
+    for block in _blocks(is_first):
+        own, forward, backward = _forward_backward(scores[block], is_first[block], transitions)
+        in_1[block] = 1 / (1 + own / (forward * backward))
+        before, after = forward[:-1], backward[1:]
+        odds = [np.ones(len(before)), after, before, before * after]
+        pairs = np.exp(transitions).reshape(4, 1) * odds
+        expected += pairs @ (~is_first[block][1:] / pairs.sum(axis=0))
+    return in_1, expected
+
+
 def _forward_backward(
     scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -24,8 +24,8 @@ from ticketmill.llm.words import WHITE_SPACE
 
 TOKEN_ID = np.dtype("<u4")
 
-# About 200 MB of a worker's memory.
-REMEMBERED_SEGMENTS = 1_300_000
+# About 80 MB of a worker's memory.
+REMEMBERED_SEGMENTS = 500_000
 LONGEST_REMEMBERED = 32
 SEGMENTS_PER_CALL = 256
 
@@ -106,9 +106,6 @@ class Encoder:
 
     def _look_up(self, segments: np.ndarray) -> list[bytes]:
         known = self._state.value.setdefault("known", {})
-        # The segments that came last are the rarest.
-        while len(known) > REMEMBERED_SEGMENTS:
-            known.popitem()
         found = list(map(known.get, segments))
         unknown = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(unknown), SEGMENTS_PER_CALL):
@@ -116,7 +113,8 @@ class Encoder:
             some = segments[places].tolist()
             for place, segment, ids in zip(places, some, self._tokenize(some)):
                 found[place] = ids
-                if len(segment) <= LONGEST_REMEMBERED:
+                # Frequent segments come early, so those that find no room are rare.
+                if len(known) < REMEMBERED_SEGMENTS and len(segment) <= LONGEST_REMEMBERED:
                     known[segment] = ids
         return found
 

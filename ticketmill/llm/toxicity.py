@@ -23,7 +23,7 @@ from ticketmill.llm import arrays, crf
 from ticketmill.llm.corpus import Columns, keep_documents, map_texts, unique_rows
 from ticketmill.llm.examples import SampleBound, labelled_sample
 from ticketmill.llm.hyperminhash import shingle_sets, sketch
-from ticketmill.llm.words import WHITE_SPACE, Words
+from ticketmill.llm.words import WHITE_SPACE, Words, batch_ranges
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,8 @@ MIN_DOCUMENTS = 2
 # thousands of faint ones hardly at all. Below this mass, no calibration makes a text toxic.
 FAINT_MASS = 0.01
 
-# Examples that share one of this many sketch registers are near copies, and count once.
-COPY_REGISTERS = 3
+# Examples that share one of this many pairs of sketch registers are near copies, and count once.
+COPY_BANDS = 3
 
 SCORES = "score double, spans array<struct<start: long, end: long, probability: double>>"
 
@@ -198,10 +198,13 @@ def _token_features(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _is_original(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """False for a near copy of an earlier example, whose every word would look like a cause."""
-    hashes, bounds = shingle_sets(texts, 5)
+    bands = np.zeros((len(labels), COPY_BANDS), np.int64)
+    for offset, length in batch_ranges(texts):
+        registers = sketch(*shingle_sets(texts.slice(offset, length), 5))
+        bands[offset : offset + length] = registers.view("<u4")[:, :COPY_BANDS]
     is_original = np.ones(len(labels), bool)
-    for pair in sketch(hashes, bounds).view("<u4").T[:COPY_REGISTERS]:
-        _, firsts, groups = np.unique(2 * pair.astype(int) + labels, True, True)
+    for band in bands.T:
+        _, firsts, groups = np.unique(2 * band + labels, return_index=True, return_inverse=True)
         is_original &= firsts[groups] == np.arange(len(labels))
     return is_original
 
@@ -215,10 +218,15 @@ def _infer_causes(
     size = columns.max() + 1
     # A word counts once per document, and a stem once for each of its words there.
     docs, words = np.divmod(arrays.distinct(tokens.owner * len(columns) + codes), len(columns))
-    docs, causes = np.repeat(docs, CAUSES), columns[words, :CAUSES].ravel()
-    support = np.maximum(np.bincount(causes, minlength=size), 1)
-    share = np.clip(np.bincount(causes, is_toxic[docs], size) / support, 1e-9, 1 - 1e-9)
-    chance = np.clip(is_toxic[docs].mean(), 1e-9, 1 - 1e-9)
+    causes, in_toxic = columns[:, :CAUSES], is_toxic[docs]
+
+    def uses(words: np.ndarray) -> np.ndarray:
+        per_word = np.bincount(words, minlength=len(columns))
+        return np.bincount(causes.ravel(), np.repeat(per_word, CAUSES), size)
+
+    support = np.maximum(uses(words), 1)
+    share = np.clip(uses(words[in_toxic]) / support, 1e-9, 1 - 1e-9)
+    chance = np.clip(in_toxic.mean(), 1e-9, 1 - 1e-9)
     is_lifted = share / chance >= MIN_LIFT * (1 - share) / (1 - chance)
 
     # The log-likelihood ratio against chance must outweigh the number of rivals that are as common.
@@ -228,14 +236,16 @@ def _infer_causes(
 
     # A stem that is weaker than one of its own continuations merely borrows from that.
     continued = np.zeros(size)
-    longer = np.maximum.accumulate(strength[columns[:, : CAUSES - 1]], axis=1)
-    np.maximum.at(continued, columns[:, 1:CAUSES].ravel(), longer.ravel())
+    longer = np.maximum.accumulate(strength[causes[:, :-1]], axis=1)
+    np.maximum.at(continued, causes[:, 1:].ravel(), longer.ravel())
     strength[strength < continued] = 0
 
+    in_toxic &= strength[causes].any(axis=1)[words]
+    docs, found = np.repeat(docs[in_toxic], CAUSES), causes[words[in_toxic]].ravel()
     strongest = np.zeros(len(is_toxic))
-    np.maximum.at(strongest, docs, strength[causes])
-    leads = is_toxic[docs] & (strength[causes] > strongest[docs] / 2)
-    led = arrays.distinct(docs[leads] * size + causes[leads]) % size
+    np.maximum.at(strongest, docs, strength[found])
+    leads = strength[found] > strongest[docs] / 2
+    led = arrays.distinct(docs[leads] * size + found[leads]) % size
     is_cause = np.bincount(led, minlength=size) >= MIN_DOCUMENTS
     is_suspect = is_cause[columns].any(axis=1) & is_lifted[columns[:, 0]]
     return is_suspect[codes] & is_toxic[tokens.owner]
