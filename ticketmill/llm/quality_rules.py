@@ -54,6 +54,10 @@ GRID_LIMIT = 200
 # One of this many folds proposes the cutoffs.
 FOLDS = 3
 
+# A rule may reject one good document for this many poor ones. The price is high because the rules
+# mostly catch the same poor documents, whereas each loses other good ones.
+GOOD_WEIGHT = 20
+
 CERTIFICATE = """stratum string, slack int, good_documents long, good_rejected long,
                  false_rejection_bound double"""
 
@@ -164,7 +168,7 @@ def _grid_step(rule: str) -> Column:
 
 
 def _propose(examples: DataFrame) -> dict[str, int]:
-    """For each rule that helps, the step that rejects the most poor documents less good ones.
+    """For each rule that helps, the step that rejects the most poor documents net of good ones.
 
     The cutoff lies midway in the gap below the first value that it rejects.
     """
@@ -172,7 +176,7 @@ def _propose(examples: DataFrame) -> dict[str, int]:
     counts = (
         steps.unpivot("label", list(RULES), "rule", "step")
         .groupBy("rule", "step")
-        .agg(*named(gain="sum(1 - 2 * label)"))
+        .agg(*named(gain=f"sum(if(label = 1, -{GOOD_WEIGHT}, 1))"))
     )
     downwards = Window.partitionBy("rule").orderBy(F.desc("step"))
     values = [F.pow(GRID_RATIO, step) for step in (F.col("step"), F.lead("step").over(downwards))]
