@@ -1,7 +1,7 @@
 """Heuristic quality rules whose cutoffs come with a guarantee against rejecting good documents.
 
-The labelled documents are split in two. The smaller part proposes for each rule the cutoff that
-best tells poor from good. The rest is a holdout: in each stratum, all cutoffs are loosened together
+The labelled documents are split in two. The smaller part proposes the rules' cutoffs that
+best tell poor from good. The rest is a holdout: in each stratum, all cutoffs are loosened together
 until an exact binomial test shows that they reject at most a given share of its good documents.
 
 Two corrections make that hold for all strata at once (Angelopoulos et al., "Learn then Test"). The
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import named
@@ -54,10 +54,6 @@ GRID_LIMIT = 200
 # One of this many folds proposes the cutoffs.
 FOLDS = 3
 
-# A rule may reject one good document for this many poor ones. The price is high because the rules
-# mostly catch the same poor documents, whereas each loses other good ones.
-GOOD_WEIGHT = 20
-
 CERTIFICATE = """stratum string, slack int, good_documents long, good_rejected long,
                  false_rejection_bound double"""
 
@@ -168,23 +164,39 @@ def _grid_step(rule: str) -> Column:
 
 
 def _propose(examples: DataFrame) -> dict[str, int]:
-    """For each rule that helps, the step that rejects the most poor documents net of good ones.
+    """The grid step of each rule that helps.
+
+    Rules are taken best first, each judged on the examples that the earlier ones let through, so
+    that none gives up good documents for poor ones that are caught anyway.
+    """
+    steps: dict[str, int] = {}
+    while unused := [rule for rule in RULES if rule not in steps]:
+        best = _best_cutoff(examples, unused)
+        if best is None:
+            break
+        steps[best.rule] = best.cut
+        examples = examples.where(_grid_step(best.rule) <= best.cut)
+    return steps
+
+
+def _best_cutoff(examples: DataFrame, rules: list[str]) -> Row | None:
+    """The ``rule`` and step ``cut`` that reject the most poor documents less good ones, if any.
 
     The cutoff lies midway in the gap below the first value that it rejects.
     """
-    steps = examples.select("label", *[_grid_step(rule).alias(rule) for rule in RULES])
+    steps = examples.select("label", *[_grid_step(rule).alias(rule) for rule in rules])
     counts = (
-        steps.unpivot("label", list(RULES), "rule", "step")
+        steps.unpivot("label", rules, "rule", "step")
         .groupBy("rule", "step")
-        .agg(*named(gain=f"sum(if(label = 1, -{GOOD_WEIGHT}, 1))"))
+        .agg(*named(gain="sum(1 - 2 * label)"))
     )
     downwards = Window.partitionBy("rule").orderBy(F.desc("step"))
     values = [F.pow(GRID_RATIO, step) for step in (F.col("step"), F.lead("step").over(downwards))]
     midway = F.floor(F.log(GRID_RATIO, (values[0] + values[1]) / 2))
     gain = F.sum("gain").over(downwards)
     options = counts.select("rule", gain.alias("gain"), midway.alias("cut"))
-    best = options.where("gain > 0 AND cut IS NOT NULL").groupBy("rule")
-    return dict(sorted(best.agg(F.max(F.struct("gain", "cut"))["cut"]).collect()))
+    useful = options.where("gain > 0 AND cut IS NOT NULL")
+    return useful.orderBy(F.desc("gain"), "rule", F.desc("cut")).first()
 
 
 def _certify(false_rejection: float, error: float, counts: pa.Table) -> Columns:
