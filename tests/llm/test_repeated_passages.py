@@ -84,4 +84,4 @@ def test_the_texts_are_shuffled_once(spark, sample):
     cut = queries.repeated_passages(spark, sample)
     cut.collect()
     plan = cut._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert plan.count("FileScan") == 1
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan

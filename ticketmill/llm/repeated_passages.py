@@ -42,7 +42,7 @@ WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("place",
 
 ROW_BYTES = 64
 
-MAIL = "chunk long, bucket long, content binary"
+MAIL = "chunk int, bucket int, content binary"
 RESULT = """doc_id long, n_words long, n_removed long,
             removed array<struct<start: long, end: long>>, text string"""
 
@@ -70,23 +70,27 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     docs = unique_rows(docs.select(F.col("doc_id").cast("long"), whole_text()))
     (size,) = docs.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()
-    parts = max(settings.shuffle_partitions(spark), ceil((size or 0) / chunk_bytes))
+    tasks = settings.shuffle_partitions(spark)
+    parts = tasks * ceil((size or 1) / chunk_bytes / tasks)
+
+    def dealt(rows: DataFrame, key: str) -> DataFrame:
+        """In turn rather than by hash, which would give some tasks several times their share."""
+        return rows.repartitionById(tasks, key)
 
     def chunks() -> DataFrame:
-        return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)), "doc_id", "text").toDF(
-            "chunk", "doc_id", "text"
-        )
+        number = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
+        return dealt(docs.withColumn("chunk", number), "chunk")
 
     def answered(mail: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
         as_table = table_maker(spark, StructType.fromDDL(schema))
-        both = chunks().groupBy("chunk").cogroup(mail.groupBy("chunk"))
+        both = chunks().groupBy("chunk").cogroup(dealt(mail, "chunk").groupBy("chunk"))
         return both.applyInArrow(lambda chunk, answers: as_table(work(chunk, answers)), schema)
 
     symbols = map_groups(chunks(), ["chunk"], partial(_post_symbols, window, parts), MAIL)
-    shared = map_groups(symbols, ["bucket"], _answer_shared, MAIL)
+    shared = map_groups(dealt(symbols, "bucket"), ["bucket"], _answer_shared, MAIL)
     windows = answered(shared, partial(_post_windows, window, parts), MAIL)
-    routed = windows.withColumn("route", F.expr("if(bucket < 0, -1 - chunk, bucket)"))
-    repeats = map_groups(routed, ["route"], _answer_repeats, MAIL)
+    routed = windows.withColumn("route", F.expr(f"if(bucket < 0, {parts} + chunk, bucket)"))
+    repeats = map_groups(dealt(routed, "route"), ["route"], _answer_repeats, MAIL)
     return answered(repeats, partial(_cut, window), RESULT)
 
 
