@@ -52,11 +52,39 @@ def test_recall_at_the_threshold_is_as_calibrated(spark, cosine, least, most):
 def test_collision_counts_leave_few_pairs_to_verify():
     vectors = units(np.random.default_rng(2).normal(size=(500, 64)))
     projections = Projections.calibrated(0.95, 0.999, 32, cells=1)
-    counts = projections.windows(vectors).collisions(slice(0, 500), slice(0, 500))
+    windows = projections.windows(projections.positions(vectors))
+    counts = windows.collisions(slice(0, 500), slice(0, 500))
     assert (counts == counts.T).all() and (counts.diagonal() == 32).all()
     assert np.triu(counts >= projections.min_collisions, 1).sum() < 50
 
 
+@pytest.mark.parametrize("cosine", [0.5, 0.95, 0.9999, 1])
+def test_rounded_positions_lose_no_collision(cosine):
+    draw = np.random.default_rng(3)
+    vectors = units(1 + draw.normal(size=(200, 16)) * draw.uniform(0, 1, (200, 1)) ** 4)
+    projections = Projections.calibrated(cosine, 0.999, 32, cells=1)
+    exact = vectors @ projections._directions(16, 32, 1)
+    wanted = (np.abs(exact[:, None] - exact) <= projections.reach).sum(axis=2)
+    windows = projections.windows(projections.positions(vectors))
+    assert (windows.collisions(slice(0, 200), slice(0, 200)) >= wanted).all()
+
+
+@pytest.mark.parametrize("sign_bits", [1, 8, 9, 20, 33])
+def test_cell_numbers_tell_exactly_the_cells_apart(sign_bits):
+    vectors = units(1 + 0.2 * np.random.default_rng(4).normal(size=(60, 16)))
+    projections = Projections.calibrated(0.95, 0.9, 32, cells=2**sign_bits)
+    cells = projections.cells(vectors)
+    by_cut, numbers = cells.reshape(60, projections.cuts, -1), projections.cell_numbers(cells)
+    assert ((numbers[:, None] == numbers) == (by_cut[:, None] == by_cut).all(axis=3)).all()
+
+
+def test_cells_that_take_several_bytes(spark):
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(30, 24)), 10, axis=0) + 0.2 * draw.normal(size=(300, 24))
+    groups = similar_vector_groups(table(spark, vectors), recall=1 - 1e-5, cell_size=1)
+    assert tuples(groups) == brute_force(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 1.0], [-1.0, -1.0]]

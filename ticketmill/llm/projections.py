@@ -19,6 +19,10 @@ from ticketmill.llm import binomial
 # A window reaches this many times the largest linked distance to either side.
 WINDOW_DISTANCES = 1.8
 
+# A position takes one byte. Steps of this size cover four standard deviations to either side.
+POSITION = np.int8
+SMALLEST_STEP = 1 / 32
+
 
 @dataclass(frozen=True)
 class Projections:
@@ -55,14 +59,40 @@ class Projections:
         cuts = math.ceil(math.log(loss) / math.log1p(-together)) if together < 1 else 1
         return cls(cosine, lines, reach, least, sign_bits, cuts, seed)
 
+    @property
+    def cell_bytes(self) -> int:
+        return math.ceil(self.sign_bits / 8)
+
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, its cell in each cut."""
+        """For each vector, the ``cell_bytes`` that name its cell, cut after cut."""
         directions = self._directions(vectors.shape[1], self.cuts * self.sign_bits, 0)
         signs = (vectors @ directions > 0).reshape(len(vectors), self.cuts, self.sign_bits)
-        return signs @ (1 << np.arange(self.sign_bits))
+        return np.packbits(signs, axis=2).reshape(len(vectors), -1)
+
+    def cell_numbers(self, cells: np.ndarray) -> np.ndarray:
+        """One number for each cut of which :meth:`cells` are given."""
+        numbers = cells[:, :: self.cell_bytes or 1]
+        numbers = numbers.astype(np.min_scalar_type(256**self.cell_bytes - 1))
+        for byte in range(1, self.cell_bytes):
+            numbers = numbers << 8 | cells[:, byte :: self.cell_bytes]
+        return numbers
+
+    def positions(self, units: np.ndarray) -> np.ndarray:
+        """For each unit vector, the step of each line on which it lies."""
+        steps = np.floor(units @ self._directions(units.shape[1], self.lines, 1) / self._step)
+        return steps.clip(np.iinfo(POSITION).min, np.iinfo(POSITION).max).astype(POSITION)
+
+    def windows(self, positions: np.ndarray) -> Windows:
+        """Windows of whole steps. They hold the exact ones, so rounding loses no collision."""
+        return Windows(positions.T.astype(np.int16, order="C"), self._steps_in_reach)
+
+    @property
+    def _steps_in_reach(self) -> int:
+        return max(math.floor(self.reach / SMALLEST_STEP), 1)
 
-    def windows(self, units: np.ndarray) -> Windows:
-        return Windows((units @ self._directions(units.shape[1], self.lines, 1)).T, self.reach)
+    @property
+    def _step(self) -> float:
+        return max(self.reach / self._steps_in_reach, SMALLEST_STEP)
 
     def _directions(self, dimensions: int, number: int, purpose: int) -> np.ndarray:
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, number))
@@ -75,7 +105,7 @@ class Windows:
         rank_type = np.min_scalar_type(2 * positions.shape[1])
         self._ranks, self._firsts, self._widths = np.empty((3, *positions.shape), rank_type)
         for line, along in enumerate(positions):
-            order = np.argsort(along)
+            order = np.argsort(along, kind="stable")
             ordered = along[order]
             firsts = np.searchsorted(ordered, ordered - reach)
             self._ranks[line, order] = np.arange(len(order))

@@ -1,34 +1,42 @@
 """Group embeddings that point in nearly the same direction, by counting projection collisions.
 
-Equal vectors shrink to the first of them. The rest are dealt into the cells of several cuts, and
-crowded cells into tiles. A tile sorts its members along many lines, counts for each pair the
-windows in which it collides, and computes the exact cosine of the pairs with enough collisions. It
-returns each member's number of links and one spanning link, never the pairs themselves.
+1. Every vector is sketched by its positions on many lines, and equal vectors shrink to the first.
+2. The sketches are dealt into the cells of several cuts, and crowded cells into tiles. A tile sorts
+   its members along each line and counts for each pair the windows in which it collides.
+3. Only the members of a pair with enough collisions are joined to their full vectors, for the exact
+   cosine. What is repeated for every cut therefore doesn't grow with the number of dimensions.
+
+A tile returns each member's number of links and one spanning link, never the pairs themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketmill.functions.columns import named
-from ticketmill.llm.corpus import Columns, map_groups, unique_rows
-from ticketmill.llm.projections import Projections
+from ticketmill.llm import arrays
+from ticketmill.llm.corpus import Columns, map_groups, table_maker, unique_rows
+from ticketmill.llm.projections import POSITION, Projections
 from ticketmill.llm.tiles import TILE, deal_to_tiles
 from ticketmill.operators.graphs import connected_components
-from ticketmill.operators.joins import lookup
+from ticketmill.operators.joins import KeySet, lookup
 from ticketmill.operators.skew import HotKeys
-from ticketmill.storage import materialize, materialize_counting
+from ticketmill.storage import materialize
 
 HAS_DIRECTION = """forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))
                    AND exists(embedding, x -> x <> 0)"""
 
+SKETCH = "vec_id long, digest string, dimensions int, positions binary, cells binary"
+
 # Collisions are counted for this many queries at a time, which keeps the counts in the CPU's cache.
 QUERIES_AT_ONCE = 128
 
@@ -52,17 +60,22 @@ def similar_vector_groups(
     count once (see :func:`unique_rows`), and no vectors give no rows.
     """
     vectors = unique_rows(vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding"), "vec_id")
-    vectors = materialize(
-        vectors.selectExpr("*", f"if({HAS_DIRECTION}, md5(string(embedding)), NULL) AS digest")
+    projections = Projections.calibrated(cosine, recall, lines, vectors.count() / cell_size)
+    sketches = materialize(_sketches(vectors.where(HAS_DIRECTION), projections))
+    first = "min(struct(vec_id, dimensions, positions, cells))"
+    originals = materialize(
+        sketches.groupBy("digest")
+        .agg(*named(first=first, copies="count(*)"))
+        .select("digest", "copies", "first.*")
     )
-    usable = vectors.where("digest IS NOT NULL")
-    originals, count = materialize_counting(
-        usable.groupBy("digest", "embedding").agg(*named(vec_id="min(vec_id)", copies="count(*)"))
-    )
-    projections = Projections.calibrated(cosine, recall, lines, count / cell_size)
-    tiles = _tiles(originals.drop("digest"), projections, 2 * cell_size)
+
+    tiles = _tiles(originals, projections, 2 * cell_size)
+    member = tiles.schema.toNullable().toDDL()
+    needed = materialize(map_groups(tiles, TILE, partial(_screen, projections), member))
+    ids = KeySet(materialize(needed.select("vec_id").distinct()))
+    full = needed.join(ids.keep(vectors, "vec_id", HotKeys.of()).hint("merge"), "vec_id")
     schema = "vec_id long, n_links long, root long"
-    found = materialize(map_groups(tiles, TILE, partial(_link, projections), schema))
+    found = materialize(map_groups(full, TILE, partial(_verify, projections), schema))
 
     degrees = found.groupBy("vec_id").agg(*named(n_links="sum(n_links)"))
     components = connected_components(found.select("vec_id", "root")).toDF("vec_id", "root")
@@ -78,63 +91,72 @@ def similar_vector_groups(
         .where("n_links > 0")
     )
     hot = HotKeys.counted(classes, "digest", "copies")
-    return (
-        lookup(usable, classes, "digest", "left", hot, "vec_id")
-        .unionByName(vectors.where("digest IS NULL"), allowMissingColumns=True)
-        .selectExpr(
-            "vec_id",
-            "coalesce(n_links, 0) AS n_links",
-            "coalesce(root, vec_id) AS component_id",
-            "coalesce(root, vec_id) = vec_id AS kept",
-        )
+    linked = lookup(sketches, classes, "digest", "inner", hot, "vec_id")
+    return vectors.join(linked, "vec_id", "left").selectExpr(
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(root, vec_id) AS component_id",
+        "coalesce(root, vec_id) = vec_id AS kept",
     )
 
 
-def _tiles(vectors: DataFrame, projections: Projections, block_size: int) -> DataFrame:
-    """Each vector in its cell of every ``cut``, repeated for the tiles of a crowded cell."""
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    placed = materialize(vectors.mapInArrow(partial(_add_cells, projections), schema))
-    members = placed.selectExpr("*", "posexplode(cells) AS (cut, cell)").selectExpr(
-        *placed.columns, "cut", "concat_ws(' ', size(embedding), cut, cell) AS bucket"
-    )
-    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > block_size))
-    hot = HotKeys.counted(crowded, "bucket", "count")
-    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
-    members = lookup(members, crowded, "bucket", "left", hot, "vec_id")
-    return deal_to_tiles(members, F.pmod(F.xxhash64("vec_id"), blocks), blocks).drop("count")
+def _sketches(vectors: DataFrame, projections: Projections) -> DataFrame:
+    as_table = table_maker(vectors.sparkSession, StructType.fromDDL(SKETCH))
+    return vectors.mapInArrow(partial(_sketch, projections, as_table), SKETCH)
 
 
-def _add_cells(
-    projections: Projections, batches: Iterator[pa.RecordBatch]
+def _sketch(
+    projections: Projections,
+    as_table: Callable[[Columns], pa.Table],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-        cells = np.zeros((len(batch), projections.cuts), np.int64)
         for length in np.unique(lengths):
-            alike = lengths == length
-            cells[alike] = projections.cells(_matrix(batch["embedding"].filter(alike)))
-        bounds = np.arange(len(batch) + 1, dtype=np.int32) * projections.cuts
-        yield batch.append_column("cells", pa.ListArray.from_arrays(bounds, cells.ravel()))
-
+            alike = batch.filter(lengths == length)
+            vectors = _matrix(alike["embedding"])
+            units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            sketch = {
+                "vec_id": alike["vec_id"],
+                "digest": [xxhash.xxh3_128_hexdigest(vector) for vector in vectors],
+                "dimensions": np.full(len(alike), length),
+                "positions": _pack_rows(projections.positions(units)),
+                "cells": _pack_rows(projections.cells(units)),
+            }
+            yield from as_table(sketch).to_batches()
+
+
+def _tiles(originals: DataFrame, projections: Projections, block_size: int) -> DataFrame:
+    """Each sketch in its cell of every cut, repeated for the tiles of a crowded cell."""
+    width = projections.cell_bytes
+    cell = f"hex(substring(cells, cut * {width} + 1, {width}))"
+    members = originals.selectExpr(
+        "*", f"explode(sequence(0, {projections.cuts - 1})) AS cut"
+    ).selectExpr(
+        "vec_id",
+        "copies",
+        "positions",
+        f"substring(cells, 1, cut * {width}) AS earlier_cells",
+        f"concat_ws(' ', dimensions, cut, {cell}) AS bucket",
+    )
+    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > block_size))
+    hot = HotKeys.counted(crowded, "bucket", "count")
+    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
+    members = lookup(members, crowded, "bucket", "left", hot, "vec_id")
+    return deal_to_tiles(members, F.pmod(F.xxhash64("vec_id"), blocks), blocks).drop("count")
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows, scaled by powers of two so that no square overflows."""
-    values = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
+def _candidates(
+    projections: Projections, tile: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Two lists of members of a tile in block order, and which of their pairs collide enough.
 
-def _link(projections: Projections, tile: pa.Table) -> Columns:
-    """The linked members of a tile. A pair counts only in the first cut that keeps it together."""
-    tile = tile.sort_by([("block", "ascending"), ("vec_id", "ascending")])
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
-    cut, low, high = (tile[name][0].as_py() for name in ("cut", "low_block", "high_block"))
-    earlier_cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1).T[:cut]
-    vectors = _matrix(tile["embedding"])
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    windows = projections.windows(vectors / np.sqrt(squares)[:, None])
-
-    n_links, roots = np.zeros(len(tile), np.int64), ids.copy()
-    in_low = int(np.count_nonzero(blocks == low))
+    A pair counts only in the first cut that keeps it together.
+    """
+    low, high = (tile[name][0].as_py() for name in ("low_block", "high_block"))
+    windows = projections.windows(_unpack_rows(tile["positions"], POSITION))
+    earlier_cells = projections.cell_numbers(_unpack_rows(tile["earlier_cells"], np.uint8)).T
+    in_low = int(np.count_nonzero(tile["block"].to_numpy() == low))
     for start in range(0, in_low, QUERIES_AT_ONCE):
         queries = slice(start, min(start + QUERIES_AT_ONCE, in_low))
         others = slice(start if low == high else in_low, len(tile))
@@ -142,13 +164,33 @@ def _link(projections: Projections, tile: pa.Table) -> Columns:
         if low == high:
             passes = np.triu(passes, 1)
         rows, columns = np.flatnonzero(passes.any(axis=1)), np.flatnonzero(passes.any(axis=0))
-        linked = passes[np.ix_(rows, columns)]
+        passes = passes[np.ix_(rows, columns)]
         rows, columns = rows + queries.start, columns + others.start
         for cells in earlier_cells:
-            linked &= cells[rows, None] != cells[columns]
-        lengths = np.sqrt(squares[rows, None] * squares[columns])
-        linked &= vectors[rows] @ vectors[columns].T / lengths >= projections.cosine
+            passes &= cells[rows, None] != cells[columns]
+        yield rows, columns, passes
+
+
+def _screen(projections: Projections, tile: pa.Table) -> pa.Table:
+    """The members of a tile whose full vectors are needed."""
+    tile = tile.sort_by("block")
+    needed = np.zeros(len(tile), bool)
+    for rows, columns, passes in _candidates(projections, tile):
+        needed[rows[passes.any(axis=1)]] = needed[columns[passes.any(axis=0)]] = True
+    return tile.filter(needed)
+
+
+def _verify(projections: Projections, tile: pa.Table) -> Columns:
+    """The linked members of a tile, each with its links and the smallest id that they lead to."""
+    tile = tile.sort_by([("block", "ascending"), ("vec_id", "ascending")])
+    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+    vectors = _matrix(tile["embedding"])
+    squares = np.einsum("ij,ij->i", vectors, vectors)
 
+    n_links, roots = np.zeros(len(tile), np.int64), ids.copy()
+    for rows, columns, passes in _candidates(projections, tile):
+        lengths = np.sqrt(squares[rows, None] * squares[columns])
+        linked = passes & (vectors[rows] @ vectors[columns].T / lengths >= projections.cosine)
         n_links[rows] += linked @ copies[columns]
         n_links[columns] += copies[rows] @ linked
         for row in np.flatnonzero(linked.any(axis=1)):
@@ -157,3 +199,17 @@ def _link(projections: Projections, tile: pa.Table) -> Columns:
                 roots[np.isin(roots, joined)] = joined.min()
     has_links = n_links > 0
     return {"vec_id": ids[has_links], "n_links": n_links[has_links], "root": roots[has_links]}
+
+
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows, scaled by powers of two so that no square overflows."""
+    values = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+
+
+def _pack_rows(matrix: np.ndarray) -> pa.Array:
+    return arrays.pack(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _unpack_rows(column: pa.ChunkedArray, dtype) -> np.ndarray:
+    return arrays.unpack(column, dtype)[0].reshape(len(column), -1)
