@@ -20,11 +20,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ticketmill.llm import arrays
+from ticketmill.llm.lexicon import Lexicon
 from ticketmill.llm.words import WHITE_SPACE
 
 TOKEN_ID = np.dtype("<u4")
 
-# About 80 MB of a worker's memory.
+# About 30 MB of a worker's memory.
 REMEMBERED_SEGMENTS = 500_000
 LONGEST_REMEMBERED = 32
 SEGMENTS_PER_CALL = 256
@@ -77,8 +78,8 @@ class Encoder:
         data, text_bounds = arrays.unpack(texts, np.uint8)
         cuts = _segment_bounds(data, text_bounds) if self._splits_safely else text_bounds
         segments = arrays.pack(data, cuts).view(pa.large_string()).dictionary_encode()
-        vocabulary = segments.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([*self._look_up(vocabulary), self._end], pa.large_binary())
+        vocabulary, end = segments.dictionary, pa.array([self._end], pa.large_binary())
+        encoded = pa.concat_arrays([self._look_up(vocabulary), end])
 
         ends = np.searchsorted(cuts, text_bounds[1:], "right") - 1
         codes = np.insert(segments.indices.to_numpy(), ends, len(vocabulary))
@@ -104,19 +105,17 @@ class Encoder:
         in_parts = self._tokenize(segments.view(pa.large_string()).to_pylist())
         return [b"".join(in_parts)] == self._tokenize([PROBE])
 
-    def _look_up(self, segments: np.ndarray) -> list[bytes]:
-        known = self._state.value.setdefault("known", {})
-        found = list(map(known.get, segments))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(unknown), SEGMENTS_PER_CALL):
-            places = unknown[start : start + SEGMENTS_PER_CALL]
-            some = segments[places].tolist()
-            for place, segment, ids in zip(places, some, self._tokenize(some)):
-                found[place] = ids
-                # Frequent segments come early, so those that find no room are rare.
-                if len(known) < REMEMBERED_SEGMENTS and len(segment) <= LONGEST_REMEMBERED:
-                    known[segment] = ids
-        return found
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        state = self._state.value
+        if "known" not in state:
+            state["known"] = Lexicon(REMEMBERED_SEGMENTS, LONGEST_REMEMBERED)
+        return state["known"].values(segments, self._tokenize_all)
+
+    def _tokenize_all(self, segments: pa.Array) -> pa.Array:
+        segments, found = segments.to_numpy(zero_copy_only=False), []
+        for start in range(0, len(segments), SEGMENTS_PER_CALL):
+            found += self._tokenize(segments[start : start + SEGMENTS_PER_CALL].tolist())
+        return pa.array(found, pa.large_binary())
 
     def _tokenize(self, segments) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
