@@ -5,6 +5,9 @@ A list of lists is kept flat, with ``bounds``: list ``i`` is ``values[bounds[i]:
 
 from __future__ import annotations
 
+import ctypes
+import sys
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -123,3 +126,10 @@ def struct_lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.Array:
     """A column of lists of structs with these fields."""
     structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(bounds.astype(np.int32), structs)
+
+
+def release_memory() -> None:
+    """Give the room of freed arrays back to the system; a process would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

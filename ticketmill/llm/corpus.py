@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ticketmill.llm import arrays
 from ticketmill.llm.words import batch_ranges
 from ticketmill.operators.joins import KeySet, lookup
 from ticketmill.operators.sizes import spread
@@ -85,8 +86,7 @@ def map_texts(
                 part = batch.slice(offset, length)
                 kept = dict(zip(part.schema.names, part.columns))
                 yield from as_table(kept | dict(describe(part["text"]))).to_batches()
-        # The worker lives on, and Arrow would hold on to its peak.
-        pa.default_memory_pool().release_unused()
+        arrays.release_memory()
 
     return texts.mapInArrow(run, result)
 

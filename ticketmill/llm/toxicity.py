@@ -103,7 +103,9 @@ def train_toxicity(
     from, as with empty tables, the tagger finds everything harmless.
     """
     marked = ["spans"] if "spans" in labels.columns else []
-    return _fit(labelled_sample(docs, labels, bound, marked), penalty, passes)
+    tagger = _fit(labelled_sample(docs, labels, bound, marked), penalty, passes)
+    arrays.release_memory()
+    return tagger
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger, threshold: float = 0.3) -> DataFrame:
