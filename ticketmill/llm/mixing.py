@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import named, quoted
@@ -67,8 +67,19 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     are left out, rows that share one count once (see :func:`unique_rows`), and no documents give no
     rows.
     """
+    return _plan(unique_rows(docs), recipe)
+
+
+def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The documents that :func:`plan_mix` selects, with all their columns."""
+    docs = unique_rows(docs)
+    return keep_documents(docs, _plan(docs, recipe).where("selected"))
+
+
+def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """:func:`plan_mix` for documents whose ids are known to be unique."""
     margins = {f"margin_{number}": column for number, column in enumerate(recipe.targets)}
-    measured = materialize(_measure(unique_rows(docs), recipe, margins))
+    measured = materialize(_measure(docs, recipe, margins))
     cells = materialize(measured.groupBy("cell", *margins).agg(*named(tokens="sum(n_tokens)")))
     (total,) = cells.agg(F.sum("tokens")).first()
     budget = recipe.share * (total or 0)
@@ -88,12 +99,6 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The documents that :func:`plan_mix` selects, with all their columns."""
-    docs = unique_rows(docs)
-    return keep_documents(docs, plan_mix(docs, recipe).where("selected"))
-
-
 def _measure(docs: DataFrame, recipe: Recipe, margins: Mapping[str, str]) -> DataFrame:
     """Per document, each margin's value as text, a key for their combination, and its tokens."""
     given = {

@@ -36,7 +36,9 @@ from ticketmill.storage import materialize
 
 # A document weighs its shingles plus this much, so that a block's members are bounded too.
 DOCUMENT_WEIGHT = 1024
+BLOCK_WEIGHT = 1 << 20
 
+ID_AND_TEXT = ["bigint(doc_id) AS doc_id", "text"]
 MEMBER = "bucket long, low_block long, high_block long, block long, doc_id long, component long"
 
 
@@ -58,7 +60,7 @@ class Likeness:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, likeness: Likeness = Likeness(), block_weight: int = 1 << 20
+    docs: DataFrame, likeness: Likeness = Likeness(), block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -69,7 +71,18 @@ def near_duplicate_groups(
     in full. Rows without an id are left out, rows that share one count once (see
     :func:`unique_rows`), and no documents give no rows.
     """
-    docs = unique_rows(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    return _groups(unique_rows(docs.selectExpr(*ID_AND_TEXT)), likeness, block_weight)
+
+
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The first document of each of the :func:`near_duplicate_groups`, with all its columns."""
+    docs = unique_rows(docs)
+    groups = _groups(docs.selectExpr(*ID_AND_TEXT), likeness, BLOCK_WEIGHT)
+    return keep_documents(docs, groups.where("kept"))
+
+
+def _groups(docs: DataFrame, likeness: Likeness, block_weight: int) -> DataFrame:
+    """:func:`near_duplicate_groups` for documents whose ids are known to be unique."""
     describe = partial(_describe, likeness)
     sketches = materialize(
         map_texts(docs, describe, "n_shingles long, fingerprint string, registers binary")
@@ -118,12 +131,6 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The first document of each of the :func:`near_duplicate_groups`, with all its columns."""
-    docs = unique_rows(docs)
-    return keep_documents(docs, near_duplicate_groups(docs, likeness).where("kept"))
-
-
 def _shared_buckets(originals: DataFrame, likeness: Likeness) -> DataFrame:
     """``doc_id``, ``weight`` and ``bucket`` for every band that a document shares with another.
 
