@@ -186,3 +186,19 @@ def test_duplicate_issue_keys(spark, history):
     numbers = {9: 1, 2: 1, 3: 2, 4: None, 5: None}
     folder = history([issue(number, None, issuenum=key) for number, key in numbers.items()])
     assert tuples(duplicate_issue_keys(spark, folder)) == [("A", 1, "A-1", 2, [2, 9])]
+
+
+def test_a_key_of_a_third_of_all_issues_lists_them_all(spark, history, as_if_huge):
+    issues = [issue(number, None, issuenum=number if number % 3 else 0) for number in range(600)]
+    found = duplicate_issue_keys(spark, history(issues[::-1]))
+    assert tuples(found) == [("A", 0, "A-0", 200, list(range(0, 600, 3)))]
+
+
+def test_keys_that_only_print_alike_stay_apart(spark, tmp_path):
+    keys = [(1, -1), (2, 1), (2, 1)]
+    folder = write_tables(
+        tmp_path,
+        project=[{"id": 1, "pkey": "A"}, {"id": 2, "pkey": "A-"}],
+        issue=[{"id": n, "project": key[0], "issuenum": key[1]} for n, key in enumerate(keys)],
+    )
+    assert tuples(duplicate_issue_keys(spark, folder)) == [("A-", 1, "A--1", 2, [1, 2])]

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from ticketmill.functions.columns import named
 from ticketmill.functions.digests import text_digest
 from ticketmill.operators.frames import union_all
+from ticketmill.operators.joins import lookup
+from ticketmill.operators.nesting import PLAIN_VALUE, nest
+from ticketmill.operators.skew import HotKeys
 from ticketmill.plans.lookups import edits, with_project_code
 from ticketmill.sources.tracker import Source, open_tracker
+from ticketmill.storage import materialize
 
 TOTALS = {
     "row_count": "sum(row_count)",
@@ -41,20 +45,24 @@ def source_repeated_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_issue_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """The issue keys that several issues share, although readers take them for unique."""
+    """The issue keys that several issues share, although readers take them for unique.
+
+    Keys are counted first, so lists are built for the shared ones alone, and the ids of a key that
+    a faulty import gave to a large part of all issues are sorted on many tasks.
+    """
     tracker = open_tracker(spark, source)
-    return (
-        with_project_code(tracker["issue"].where("issuenum IS NOT NULL"), tracker)
-        .groupBy("project_code", F.col("issuenum").alias("numero"))
-        .agg(
-            *named(
-                issue_key="project_code || '-' || issuenum",
-                issues="count(*)",
-                issue_ids="sort_array(collect_list(id))",
-            )
-        )
+    issues = with_project_code(tracker["issue"].where("issuenum IS NOT NULL"), tracker)
+    # The printed key would confuse number -1 of project A with number 1 of project A-.
+    keyed = issues.withColumn("pair", F.to_json(F.struct("project_code", "issuenum")))
+    shared = materialize(
+        keyed.groupBy("pair", "project_code", F.col("issuenum").alias("numero"))
+        .agg(*named(issue_key="project_code || '-' || issuenum", issues="count(*)"))
         .where("issues > 1")
     )
+    hot = HotKeys.counted(shared, "pair", "issues")
+    ids = keyed.select("pair", F.col("id").alias(PLAIN_VALUE))
+    ids = lookup(ids, shared.select("pair"), "pair", "left_semi", hot, PLAIN_VALUE)
+    return nest(shared, "pair", {"issue_ids": ids}, {"issue_ids": hot}).drop("pair")
 
 
 def _copies(rows: DataFrame, owner: str) -> DataFrame:
