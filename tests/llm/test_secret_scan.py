@@ -24,9 +24,9 @@ PLAIN_RULES = {
 }
 
 
-def brute_force(text):
+def brute_force(text, span_group=1):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(span_group))
         for kind, (pattern, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -43,7 +43,7 @@ def meets(text, query):
 def test_the_sample_is_scanned_without_python(spark, sample, capsys):
     expected = []
     for doc_id, text in tuples(read_table(spark, sample, "documents").select("doc_id", "text")):
-        found = brute_force(text)
+        found = brute_force(text, span_group=0)
         counts = Counter(kind for kind, *_ in found)
         spans = ",".join(":".join(map(str, secret)) for secret in found)
         digest = hashlib.sha256(spans.encode()).hexdigest()
@@ -54,6 +54,22 @@ def test_the_sample_is_scanned_without_python(spark, sample, capsys):
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
+def test_the_scan_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = {
+        "é😀 token=abcdefghijkl": (1, 0, 0, "assign:3:21"),
+        "password = 'abcdefghijk'": (0, 0, 0, ""),
+        'token=x {"API_KEY": "0123456789abcdef"}': (1, 0, 1, "assign:10:37,hex:21:37"),
+        "secret:AKIA0123456789ABCD": (1, 1, 0, "assign:0:25,access:7:25"),
+        "0123456789abcdeapikey=abcdefghijkl": (1, 0, 1, "hex:0:16,assign:15:34"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(queries.secret_scan(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_jumbled_fragments_match_brute_force(spark, as_if_huge):
     fragments = ["password", "ToKeN", "api_key", "APIKEY", "ſecret", "=", ": ", " = '", '"', "😀é"]
     fragments += ["AKIA", "ABCDEFG", "01234567", "89abcdef", "x/y+z", " ", "\n", "=" * 6, "İ"]

@@ -26,13 +26,15 @@ class Rule:
     """A kind of secret: the leftmost matches of a Java ``pattern`` that don't overlap.
 
     The secret is the ``group`` with which the match ends, and counts from ``min_length``
-    characters on. The pattern must not match the empty text.
+    characters on. Its span is that group or, with ``whole_match``, all of the match, such as a
+    value with the name that it is assigned to. The pattern must not match the empty text.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -133,10 +135,14 @@ def _locate(text: Column, rule: Rule, number: int) -> Column:
         start = (end - length).alias("start")
         return F.struct(start, F.lit(number).alias("rule"), end.alias("end"))
 
+    def if_long_enough(found: Column, secret_length: Column) -> Column:
+        return F.when(secret_length >= rule.min_length, found)
+
     gaps = lengths(F.split(text, rule.pattern))
     advances = F.array_compact(F.zip_with(gaps, matched(0), lambda gap, match: gap + match))
-    findings = F.zip_with(_running_totals(advances), matched(rule.group), finding)
-    return F.filter(findings, lambda found: found["end"] - found["start"] >= rule.min_length)
+    spans = matched(0 if rule.whole_match else rule.group)
+    findings = F.zip_with(_running_totals(advances), spans, finding)
+    return F.array_compact(F.zip_with(findings, matched(rule.group), if_long_enough))
 
 
 def _running_totals(sizes: Column) -> Column:
