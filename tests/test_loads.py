@@ -129,6 +129,17 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, dataset):
     assert (opened.count(), dataset.read("t").count()) == (2, 5)
 
 
+def test_a_session_that_finds_a_dataset_again_reads_its_newest_load(spark, tmp_path):
+    def opened(session):
+        return Dataset(session, "found_again", location=str(tmp_path))
+
+    for rows in (2, 5):
+        loader = opened(spark.newSession())
+        loader.replace_tables({"t": loader.spark.range(rows)})
+        loader.forget()
+        assert opened(spark).read("t").count() == rows
+
+
 def test_a_saved_query_loads_the_same_tables(tracker, messy, dataset):
     load_project(tracker, "CORE", dataset, query=export_query())
     assert_matches_sql(read_nested(dataset), export_of("CORE"), messy)

@@ -229,6 +229,8 @@ class Dataset:
                 f"LOCATION :folder TBLPROPERTIES ({FAMILY} = :family)",
                 {"folder": stored.folder, "family": family},
             )
+            # This session may remember the files of a namesake that another session dropped.
+            self.spark.catalog.refreshTable(identifier)
         elif stored.partition_by is None:
             self._move(table, stored.folder)
         log.debug("Table %s.%s now reads %s", self.name, table, stored.folder)
