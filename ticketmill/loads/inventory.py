@@ -12,7 +12,6 @@ from ticketmill.operators.frames import union_all
 from ticketmill.operators.nesting import LIST_INDEX
 from ticketmill.operators.sizes import text_bytes
 from ticketmill.operators.unnesting import SEPARATOR
-from ticketmill.parallel import run_together
 from ticketmill.plans.tables import PARENT_TABLE, table_names
 from ticketmill.sinks.datasets import Dataset, check_catalog, plain_name
 
@@ -24,6 +23,10 @@ CHILD_COUNTS = ["n_labels", "n_comments", "n_fields", "n_changes"]
 # For the five tables in their order, the text whose size shows that text arrived unchanged.
 WITNESS_TEXTS = ["description", "value", "description", "field", "newstring"]
 
+DELIVERY = (
+    "dataset STRING, table_name STRING, finished BOOLEAN, row_count BIGINT, text_bytes BIGINT"
+)
+
 
 def stored_issues(
     spark: SparkSession, location: str | None = None, table: str = PARENT_TABLE
@@ -71,23 +74,19 @@ def delivery_report(
     listed = spark.sql(f"SHOW NAMESPACES IN {quoted(catalog)}").collect()
     names = {plain_name(name.strip("`")) for (name,) in listed}
     datasets = [Dataset(spark, name, catalog) for name in names if name.startswith(prefix.lower())]
-    finished = run_together(spark, lambda dataset: dataset.is_complete(tables), datasets)
-
-    states = [(dataset.name, name, finished[dataset]) for dataset in datasets for name in tables]
-    states = spark.createDataFrame(states, "dataset STRING, table_name STRING, finished BOOLEAN")
-    rows = [
-        dataset.read(name).select(
-            F.lit(dataset.name).alias("dataset"),
-            F.lit(name).alias("table_name"),
-            text_bytes(text).alias("size"),
-        )
-        for dataset in filter(finished.get, datasets)
+    # One plan over the tables of all datasets would grow with the number of projects.
+    rows = [row for dataset in datasets for row in _delivered(dataset, tables)]
+    return spark.createDataFrame(rows, DELIVERY)
+
+
+def _delivered(dataset: Dataset, tables: list[str]) -> list[tuple]:
+    """One dataset's five rows of the :func:`delivery_report`."""
+    if not dataset.is_complete(tables):
+        return [(dataset.name, name, False, None, None) for name in tables]
+    sizes = union_all(
+        dataset.read(name).select(F.lit(name).alias("table_name"), text_bytes(text).alias("size"))
         for name, text in zip(tables, WITNESS_TEXTS, strict=True)
-    ]
-    figures = named(
-        finished="max(finished)",
-        row_count="if(max(finished), count(size), NULL)",
-        text_bytes="if(max(finished), coalesce(sum(size), 0), NULL)",
     )
-    every_table = states.selectExpr("*", "bigint(NULL) AS size")
-    return union_all([every_table, *rows]).groupBy("dataset", "table_name").agg(*figures)
+    totals = sizes.groupBy("table_name").agg(F.count("size"), F.sum("size"))
+    held = {name: figures for name, *figures in totals.collect()}
+    return [(dataset.name, name, True, *held.get(name, (0, 0))) for name in tables]

@@ -69,7 +69,13 @@ def issue_export_per_project_datasets(
         rows = gathered(tables[name], "folder", len(targets))
         rows.write.parquet(f"{root}/{name}", partitionBy="folder")
 
-    run_together(spark, write, tables)
+    if catalog == SESSION_CATALOG:
+        run_together(spark, write, tables)
+    else:
+        # The staged copy takes scratch space too, so keep only one table's shuffles beside it.
+        for name in tables:
+            write(name)
+            storage.release_shuffles(spark)
     schemas = {name: rows.drop("folder").schema for name, rows in tables.items()}
 
     def publish(route: tuple[str, int]) -> None:

@@ -84,6 +84,11 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(path, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs; it waits for a garbage collection."""
+    spark._jvm.System.gc()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute path with its file system's scheme."""
     file_system, path = _open(spark, location)
